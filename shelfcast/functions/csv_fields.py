@@ -6,6 +6,8 @@ delivery has to notice the first and cannot assume the second.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ NULL_TOKENS = ("", "NA", "NaN", "NULL")
 # possessive, so that a line of any length is matched without backtracking or recursion.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
+# A number, or a stand-in for a missing one, with any padding and quotes around it.
+_WHOLE_NUMBER = r'\A"?+ *+(-?\d++) *+"?\z'
+_DECIMAL_NUMBER = r'\A"?+ *+(-?\d++(?:\.\d++)?) *+"?\z'
+_MISSING_NUMBER = rf'\A"?+ *+(?:{"|".join(NULL_TOKENS)}) *+"?\z'
+
 
 def strip_line_marks(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
@@ -43,7 +50,23 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), content).otherwise(field)
 
 
+def column_name(field: Column) -> Column:
+    """A header field without quotes and padding, with its ASCII letters in lower case."""
+    return F.translate(F.trim(unquote(field)), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def number_text(content: Column) -> Column:
     """A number field without its padding, or null if it stands for a missing value."""
     trimmed = F.trim(content)
     return F.when(~trimmed.isin(*NULL_TOKENS), trimmed)
+
+
+def plain_number(field: Column, *, fraction: bool) -> Column:
+    """The text of a field that holds just ASCII digits, perhaps with a minus; else null."""
+    pattern = _DECIMAL_NUMBER if fraction else _WHOLE_NUMBER
+    return F.nullif(F.regexp_extract(field, pattern, 1), F.lit(""))
+
+
+def is_missing_number(field: Column) -> Column:
+    """Whether a field, quoted or not, holds one of the :data:`NULL_TOKENS`."""
+    return field.rlike(_MISSING_NUMBER)

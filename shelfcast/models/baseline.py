@@ -12,8 +12,9 @@ from shelfcast.columns import PAIR, PREDICTION
 from shelfcast.functions.demand import to_log, to_units
 from shelfcast.functions.keys import all_known
 from shelfcast.operators.frames import stack
-from shelfcast.operators.joins import attach
+from shelfcast.operators.lookups import Lookup, apply_all
 from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.scratch import with_known_size
 
 # What levels 0, 1 and 2 of the default product and client model are called.
 GRAINS = ("global", "product", "pair")
@@ -31,37 +32,47 @@ class BaselineModel:
     """Mean log demand for every prefix of ``keys``: level N has N keys, level 0 is all history."""
 
     keys: tuple[str, ...]
-    table: DataFrame
+    levels: tuple[DataFrame, ...]
 
     @classmethod
     def fit(cls, history: DataFrame, keys: Sequence[str] = PAIR) -> BaselineModel:
         """A row with a null key counts only at the levels before that key."""
-        levels = [
-            history.where(all_known(keys[:level]))
-            .groupBy(*keys[:level])
-            .agg(F.count("*").alias("n_rows"), F.avg(to_log()).alias("log_demand_mean"))
-            .withColumn("level_no", F.lit(level))
-            for level in range(len(keys) + 1)
-        ]
-        return cls(tuple(keys), stack(levels).select("level_no", *keys, *_STATISTICS))
+        statistics = F.count("*").alias("n_rows"), F.avg(to_log()).alias("log_demand_mean")
+        top = with_known_size(history.groupBy(keys[0]).agg(*statistics))
+        deeper = [history.groupBy(*keys[:n]).agg(*statistics) for n in range(2, len(keys) + 1)]
+        total = F.sum(F.col("n_rows") * F.col("log_demand_mean"))
+        overall = top.agg(
+            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+            (total / F.sum("n_rows")).alias("log_demand_mean"),
+        )
+        levels = enumerate([overall, top, *deeper])
+        return cls(tuple(keys), tuple(level.where(all_known(keys[:n])) for n, level in levels))
+
+    @property
+    def table(self) -> DataFrame:
+        """All levels as one table. The keys beyond a row's ``level_no`` are null."""
+        numbered = (level.withColumn("level_no", F.lit(n)) for n, level in enumerate(self.levels))
+        return stack(numbered).select("level_no", *self.keys, *_STATISTICS)
 
     def save(self, folder: OutputFolder, name: str = "baseline_model") -> BaselineModel:
         """Store the model by level and return the stored model, which needs no history."""
-        return BaselineModel(self.keys, folder.write(name, self.table, ["level_no"]))
+        folder.write(name, self.table, ["level_no"])
+        return self.load(folder, name)
 
     @classmethod
     def load(cls, folder: OutputFolder, name: str = "baseline_model") -> BaselineModel:
-        table = folder.read(name)
-        return cls(tuple(table.drop("level_no", *_STATISTICS).columns), table)
-
-    def with_levels(self, rows: DataFrame) -> DataFrame:
-        """Append ``level<N>_rows`` and ``level<N>_mean`` for all levels; null without a match."""
-        overall = self._level(0).select(F.struct(*_STATISTICS)).scalar()
-        for level in range(len(self.keys), 0, -1):
-            keys = self.keys[:level]
-            lookup = self._level(level).toDF(*keys, f"level{level}_rows", f"level{level}_mean")
-            rows = attach(rows, lookup, keys)
-        return rows.withColumns(
+        keys = folder.read(name).drop("level_no", *_STATISTICS).columns
+        levels = folder.read_partitions(name, "level_no", range(len(keys) + 1))
+        return cls(tuple(keys), tuple(levels))
+
+    def with_levels(self, rows: DataFrame, further: Sequence[Lookup] = ()) -> DataFrame:
+        """Append ``level<N>_rows`` and ``level<N>_mean`` for all levels; null without a match.
+
+        ``further`` lookups are applied in the same go.
+        """
+        lookups = [self._lookup(depth) for depth in range(1, len(self.keys) + 1)]
+        overall = self.levels[0].select(F.struct(*_STATISTICS)).scalar()
+        return apply_all(rows, [*lookups, *further]).withColumns(
             {"level0_rows": overall["n_rows"], "level0_mean": overall["log_demand_mean"]}
         )
 
@@ -87,5 +98,7 @@ class BaselineModel:
             "id", to_units().alias("demanda_uni_equil"), grain_name().alias("answered_by")
         )
 
-    def _level(self, level: int) -> DataFrame:
-        return self.table.where(F.col("level_no") == level).select(*self.keys[:level], *_STATISTICS)
+    def _lookup(self, depth: int) -> Lookup:
+        keys = self.keys[:depth]
+        table = self.levels[depth].select(*keys, *_STATISTICS)
+        return Lookup(keys, table.toDF(*keys, f"level{depth}_rows", f"level{depth}_mean"))

@@ -7,7 +7,8 @@ and gives a forecast for a product and a client that have never met.
 The fit is a ridge regression with one unknown per product and per client. Given the product
 effects, each client effect is a shrunken mean. That leaves a system in the product effects alone,
 which is solved by conjugate gradients with the row counts as preconditioner. History is reduced
-once to a table of product and client pairs; a step is two joins and two aggregations over it.
+once to its product and client pairs, which stay partitioned by client. A step is then one pass
+over the pairs, and shuffles only sums per product.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, PREDICTION
 from shelfcast.functions.demand import to_log
 from shelfcast.functions.keys import all_known
-from shelfcast.operators.joins import attach
+from shelfcast.operators.lookups import Lookup, apply_all
 from shelfcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -55,17 +56,23 @@ class EffectsModel:
         )
         mean = pairs.agg(F.sum("total") / F.sum("n_rows")).first()[0]
         centred = pairs.withColumn("total", F.col("total") - F.col("n_rows") * F.lit(mean))
-        system = _RidgeSystem(centred, penalty)
-        products = system.solve(tolerance, max_steps)
-        return cls(mean, products, system.client_effects(products, "effect", F.col("total")))
+        by_client = centred.repartition(CLIENT).sortWithinPartitions(CLIENT).persist()
+        try:
+            system = _RidgeSystem(by_client, penalty)
+            products = system.solve(tolerance, max_steps)
+            return cls(mean, products, materialize(system.client_effects(products)))
+        finally:
+            by_client.unpersist()
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Append the ``prediction`` of log demand. An unknown product or client has no effect."""
-        for key, effects in ((CLIENT, self.clients), (PRODUCT, self.products)):
-            rows = attach(rows, effects.select(key, F.col("effect").alias(f"{key}_effect")), [key])
         names = [f"{key}_effect" for key in PAIR]
+        lookups = [
+            Lookup([key], effects.select(key, F.col("effect").alias(name)), {name: 0.0})
+            for key, name, effects in zip(PAIR, names, (self.products, self.clients))
+        ]
         prediction = sum(map(F.col, names), F.lit(self.mean))
-        return rows.fillna(0.0, names).withColumn(PREDICTION, prediction).drop(*names)
+        return apply_all(rows, lookups).withColumn(PREDICTION, prediction).drop(*names)
 
 
 @dataclass(frozen=True)
@@ -79,11 +86,8 @@ class _RidgeSystem:
         """The product effects. ``gap`` is how far each still is from its own best value."""
         gap, direction, response = F.col("gap"), F.col("direction"), F.col("response")
         weight = F.col("n_rows") + self.penalty
-        clients = self._shrunken_means(self.pairs, CLIENT, F.col("total"))
-        start = self.product_effects(clients, "effect", F.col("total"))
-        state = start.withColumns(
-            {"gap": F.col("effect"), "direction": F.col("effect"), "effect": F.lit(0.0)}
-        )
+        state = self._left_to_products(self.pairs, F.col("total"), "gap")
+        state = state.withColumns({"direction": gap, "effect": F.lit(0.0)})
         for step_no in range(max_steps + 1):
             state = materialize(self._with_response(state))
             widest, norm, curvature, overlap, response_norm = state.agg(
@@ -108,26 +112,29 @@ class _RidgeSystem:
             )
         raise RuntimeError(f"the effects did not converge in {max_steps} steps")
 
-    def client_effects(self, products: DataFrame, column: str, target: Column) -> DataFrame:
-        """The best client effects if the product effects are those in ``column``."""
-        return self._refit(CLIENT, products.select(PRODUCT, column), target)
-
-    def product_effects(self, clients: DataFrame, column: str, target: Column) -> DataFrame:
-        """The best product effects if the client effects are those in ``column``."""
-        return self._refit(PRODUCT, clients.select(CLIENT, column), target)
+    def client_effects(self, products: DataFrame) -> DataFrame:
+        """The best client effects for the given product effects."""
+        pairs = Lookup([PRODUCT], products.select(PRODUCT, "effect")).apply(self.pairs)
+        unexplained = F.col("total") - F.col("n_rows") * F.col("effect")
+        return self._shrunken_means(pairs, CLIENT, unexplained, "effect")
 
     def _with_response(self, state: DataFrame) -> DataFrame:
-        """Add how much each gap closes per step along ``direction``, once the clients adapt."""
-        clients = self.client_effects(state, "direction", F.lit(0.0))
-        echo = self.product_effects(clients, "effect", F.lit(0.0))
-        joined = state.join(echo.select(PRODUCT, F.col("effect").alias("echo")), PRODUCT)
-        return joined.withColumn("response", F.col("direction") - F.col("echo")).drop("echo")
-
-    def _refit(self, key: str, others: DataFrame, target: Column) -> DataFrame:
-        other_key = others.columns[0]
-        pairs = attach(self.pairs, others.toDF(other_key, "other"), [other_key])
-        return self._shrunken_means(pairs, key, target - F.col("n_rows") * F.col("other"))
-
-    def _shrunken_means(self, pairs: DataFrame, key: str, total: Column) -> DataFrame:
-        effect = F.sum(total) / (F.sum("n_rows") + self.penalty)
-        return pairs.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), effect.alias("effect"))
+        """Add how much of each gap a step along ``direction`` closes, once the clients adapt."""
+        n_rows, direction = F.col("n_rows"), F.col("direction")
+        pairs = Lookup([PRODUCT], state.select(PRODUCT, direction)).apply(self.pairs)
+        of_errors = self._left_to_products(pairs, n_rows * direction, "response").drop("n_rows")
+        of_penalty = self.penalty * direction / (n_rows + self.penalty)
+        joined = state.drop("response").join(of_errors, PRODUCT)
+        return joined.withColumn("response", F.col("response") + of_penalty)
+
+    def _left_to_products(self, pairs: DataFrame, amount: Column, name: str) -> DataFrame:
+        """Per product: the shrunken mean of what the best client effects leave of ``amount``."""
+        # A client has one row per product here, however many deliveries it had.
+        client = Window.partitionBy(CLIENT)
+        absorbed = F.sum(amount).over(client) / (F.sum("n_rows").over(client) + self.penalty)
+        rest = pairs.withColumn("rest", amount - F.col("n_rows") * absorbed)
+        return self._shrunken_means(rest, PRODUCT, F.col("rest"), name)
+
+    def _shrunken_means(self, pairs: DataFrame, key: str, amount: Column, name: str) -> DataFrame:
+        mean = F.sum(amount) / (F.sum("n_rows") + self.penalty)
+        return pairs.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), mean.alias(name))

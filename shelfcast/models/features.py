@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HIERARCHY, KEYS, LOG_DEMAND
-from shelfcast.operators.encoders import (
-    Encoding,
-    apply_all,
-    hierarchy_statistics,
-    level_encodings,
-)
+from shelfcast.operators.encoders import hierarchy_statistics, level_lookup
 from shelfcast.operators.frames import fill_sentinel, flag_sentinel, stack
+from shelfcast.operators.lookups import Lookup, apply_all
 from shelfcast.operators.statistics import TIMES, VALUE, count_values, describe_counts
 from shelfcast.session import run_together
 from shelfcast.sources.outputs import OutputFolder
@@ -78,12 +74,24 @@ _LEVELS_OUTPUT = "hierarchy_statistics"
 _CATEGORIES_OUTPUT = "category_statistics"
 
 
+def store_hierarchy(history: DataFrame, folder: OutputFolder) -> DataFrame:
+    """Learn the statistics of all hierarchy levels, store them by level and return them."""
+    return folder.write(_LEVELS_OUTPUT, hierarchy_statistics(history), ["level_no"])
+
+
+def load_hierarchy(folder: OutputFolder) -> list[Lookup]:
+    """The stored levels as lookups that append the :data:`LEVEL_FEATURES`."""
+    depths = range(1, len(HIERARCHY) + 1)
+    levels = folder.read_partitions(_LEVELS_OUTPUT, "level_no", depths)
+    return [level_lookup(level, HIERARCHY[:depth]) for level, depth in zip(levels, depths)]
+
+
 @dataclass(frozen=True)
 class FeatureModel:
     """Stored statistics of one history, from which any enriched table gets its features."""
 
-    levels: DataFrame
-    categories: DataFrame
+    levels: list[Lookup]
+    categories: dict[str, DataFrame]
     priors: dict[str, float | None]
 
     @classmethod
@@ -91,18 +99,18 @@ class FeatureModel:
         """Learn all statistics from enriched history and store them in ``folder``."""
         run_together(
             history.sparkSession,
-            lambda: folder.write(_LEVELS_OUTPUT, hierarchy_statistics(history), ["level_no"]),
+            lambda: store_hierarchy(history, folder),
             lambda: folder.write(_CATEGORIES_OUTPUT, _category_statistics(history), ["category"]),
         )
         return cls.load(folder)
 
     @classmethod
     def load(cls, folder: OutputFolder) -> FeatureModel:
-        categories = folder.read(_CATEGORIES_OUTPUT)
-        overall = categories.where(F.col("category") == _OVERALL).select("mean", "median").first()
-        mean, median = overall or (None, None)
+        names = (_OVERALL, *CATEGORIES)
+        overall, *categories = folder.read_partitions(_CATEGORIES_OUTPUT, "category", names)
+        mean, median = overall.select("mean", "median").first() or (None, None)
         priors = {"mean": mean, "count": 0, "median": median}
-        return cls(folder.read(_LEVELS_OUTPUT), categories, priors)
+        return cls(load_hierarchy(folder), dict(zip(CATEGORIES, categories)), priors)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The keys, attributes and :data:`FEATURES` of enriched rows, with their id and label.
@@ -110,26 +118,32 @@ class FeatureModel:
         Missing keys, attributes and hierarchy statistics become the sentinel. A category value
         that history has not seen gets the overall mean and median, and a count of 0.
         """
-        with_levels = apply_all(rows, level_encodings(self.levels)[::-1])
-        filled = fill_sentinel(with_levels, (*KEYS, *ATTRIBUTES, *LEVEL_FEATURES))
+        # "Missing" is a category but no part of the hierarchy, which joins on unfilled copies.
+        copies = rows.withColumns({_unfilled(key): F.col(key) for key in HIERARCHY})
+        filled = fill_sentinel(copies, (*KEYS, *ATTRIBUTES))
         types = dict(rows.dtypes)
-        encodings = [self._category_encoding(name, types[name]) for name in _clients_first()]
-        encoded = flag_sentinel(apply_all(filled, encodings), CATEGORIES)
+        lookups = [_on_unfilled_keys(level) for level in self.levels]
+        lookups += (self._category_lookup(name, types[name]) for name in CATEGORIES)
+        encoded = flag_sentinel(apply_all(filled, lookups), CATEGORIES)
         carried = [name for name in _CARRIED if name in types]
         return encoded.select(*carried, *KEYS, *ATTRIBUTES, *FEATURES)
 
-    def _category_encoding(self, column: str, dtype: str) -> Encoding:
-        lookup = self.categories.where(F.col("category") == column).select(
-            F.col("member").try_cast(dtype).alias(column),
+    def _category_lookup(self, column: str, dtype: str) -> Lookup:
+        table = self.categories[column].select(
+            F.col("member").cast(dtype).alias(column),
             *(F.col(name).alias(f"{column}_{name}") for name in CATEGORY_STATISTICS),
         )
         defaults = {f"{column}_{name}": prior for name, prior in self.priors.items()}
-        return Encoding([column], lookup, defaults)
+        return Lookup([column], table, defaults)
+
+
+def _unfilled(key: str) -> str:
+    return f"unfilled_{key}"
 
 
-def _clients_first() -> list[str]:
-    """Only client lookups outgrow a broadcast, so they are joined while the rows are narrow."""
-    return sorted(CATEGORIES, key=lambda column: not column.startswith("client"))
+def _on_unfilled_keys(level: Lookup) -> Lookup:
+    names = {key: _unfilled(key) for key in level.keys}
+    return replace(level, keys=list(names.values()), table=level.table.withColumnsRenamed(names))
 
 
 def _category_statistics(history: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DEMAND, LOG_DEMAND
 from shelfcast.functions import text
 from shelfcast.functions.demand import to_log
-from shelfcast.operators.joins import attach
+from shelfcast.operators.lookups import Lookup, apply_all
 from shelfcast.operators.ranking import first_per_key
 
 # What a product is taken to have when its name does not say.
@@ -54,13 +54,8 @@ class Dimensions:
 
     def enrich(self, rows: DataFrame) -> DataFrame:
         """Append all attributes. A null or unlisted id keeps its row and gets nulls."""
-        lookups = {"product_id": self.products, "depot_id": self.depots, "client_id": self.clients}
-        attributes = [name for key, table in lookups.items() for name in table.drop(key).columns]
-        enriched = rows
-        # Clients go first: that join may need a shuffle, and the rows are still narrow then.
-        for key in reversed(lookups):
-            enriched = attach(enriched, lookups[key], [key])
-        return enriched.select(*rows.columns, *attributes)
+        tables = {"product_id": self.products, "depot_id": self.depots, "client_id": self.clients}
+        return apply_all(rows, [Lookup([key], table) for key, table in tables.items()])
 
     def enrich_history(self, history: DataFrame) -> DataFrame:
         """Append all attributes, and put log demand in place of the demand in units."""

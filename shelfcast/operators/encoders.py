@@ -2,51 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HIERARCHY, LOG_DEMAND, WEEK
-from shelfcast.functions.keys import count_known, rollup_level
-from shelfcast.operators.frames import fill_sentinel, flag_sentinel
-from shelfcast.operators.joins import attach, require_keys
+from shelfcast.functions.keys import all_known, count_known
+from shelfcast.operators.frames import SENTINEL, fill_sentinel, flag_sentinel, stack
+from shelfcast.operators.joins import require_keys
+from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.periods import latest_period
 from shelfcast.operators.statistics import TIMES, VALUE, describe, mark_middle, median_of_marked
+from shelfcast.sources.scratch import with_known_size
 
+_LEVEL_STATISTICS = ("n_rows", "log_demand_mean", "log_demand_median_week")
 
-@dataclass(frozen=True)
-class Encoding:
-    """A ``lookup`` with one row per combination of ``keys``, and ``defaults`` for all others.
 
-    A null key matches nothing unless ``match_nulls`` is set.
-    """
-
-    keys: Sequence[str]
-    lookup: DataFrame
-    defaults: Mapping[str, float | None] = field(default_factory=dict)
-    match_nulls: bool = False
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Append the statistics. No row is lost or multiplied."""
-        encoded = attach(rows, self.lookup, self.keys, match_nulls=self.match_nulls)
-        defaults = {name: value for name, value in self.defaults.items() if value is not None}
-        return encoded.fillna(defaults) if defaults else encoded
-
-
-@dataclass(frozen=True)
-class CategoryEncoding(Encoding):
-    """An encoding in which "missing" is a category of its own, with a flag that says so."""
+class CategoryLookup(Lookup):
+    """A lookup in which "missing" is a category of its own, with a flag that says so."""
 
     def apply(self, rows: DataFrame) -> DataFrame:
         return super().apply(flag_sentinel(fill_sentinel(rows, self.keys), self.keys))
 
 
-def mean_encoding(history: DataFrame, measure: str, keys: Sequence[str]) -> Encoding:
+def mean_encoding(history: DataFrame, measure: str, keys: Sequence[str]) -> Lookup:
     """Learn ``<measure>_mean``: the mean of a measure per combination of keys."""
-    means = describe(history, keys, measure, ["mean"])
-    return Encoding(keys, means.withColumnRenamed("mean", f"{measure}_mean"))
+    means = with_known_size(describe(history, keys, measure, ["mean"]))
+    return Lookup(keys, means.withColumnRenamed("mean", f"{measure}_mean"))
 
 
 def week_median_encoding(
@@ -56,11 +39,11 @@ def week_median_encoding(
     week: int | None = None,
     *,
     few_values: bool = False,
-) -> Encoding:
+) -> Lookup:
     """Learn ``<measure>_median_week``: the median within one week, by default the latest."""
     in_week = history.where(F.col(WEEK) == (latest_period(history) if week is None else week))
-    medians = describe(in_week, keys, measure, ["median"], few_values=few_values)
-    return Encoding(keys, medians.withColumnRenamed("median", f"{measure}_median_week"))
+    medians = with_known_size(describe(in_week, keys, measure, ["median"], few_values=few_values))
+    return Lookup(keys, medians.withColumnRenamed("median", f"{measure}_median_week"))
 
 
 def category_encoding(
@@ -68,7 +51,7 @@ def category_encoding(
     column: str,
     statistics: Sequence[str],
     defaults: Sequence[float | None],
-) -> CategoryEncoding:
+) -> CategoryLookup:
     """Learn ``<column>_<statistic>``: named statistics of log demand per value of one column.
 
     ``defaults`` has one entry per statistic, for the values that history has not seen.
@@ -76,62 +59,55 @@ def category_encoding(
     if len(defaults) != len(statistics):
         raise ValueError(f"{len(statistics)} statistics need as many defaults, got {defaults!r}")
     filled = fill_sentinel(history, [column])
-    described = describe(filled, [column], LOG_DEMAND, statistics, few_values=True)
+    described = with_known_size(describe(filled, [column], LOG_DEMAND, statistics, few_values=True))
     names = [f"{column}_{statistic}" for statistic in statistics]
-    return CategoryEncoding([column], described.toDF(column, *names), dict(zip(names, defaults)))
+    return CategoryLookup([column], described.toDF(column, *names), dict(zip(names, defaults)))
 
 
 def hierarchy_statistics(history: DataFrame, keys: Sequence[str] = HIERARCHY) -> DataFrame:
     """Log demand at every level of a hierarchy: its mean, and its median in the latest week.
 
     Level N groups by the first N keys and leaves the others null. A row with a null key counts
-    only at the levels before that key. All levels come from one aggregation of history.
+    only at the levels before that key.
     """
     require_keys(keys)
     in_latest_week = F.when(F.col(WEEK) == latest_period(history), F.col(LOG_DEMAND))
-    finest = (
-        history.withColumn(VALUE, in_latest_week)
+    marked = history.withColumn(VALUE, in_latest_week)
+    parts = [_nested_levels(marked, keys[:1], first_level=1)]
+    if len(keys) > 1:
+        parts.append(_nested_levels(marked, keys, first_level=2))
+    return stack(parts).select("level_no", *keys, *_LEVEL_STATISTICS)
+
+
+def _nested_levels(history: DataFrame, keys: Sequence[str], first_level: int) -> DataFrame:
+    """The levels from ``first_level`` on, from value counts that are partitioned only once."""
+    shared, further = keys[:first_level], keys[first_level:]
+    level_no = F.col("level_no")
+    counts = (
+        history.where(all_known(shared))
         .groupBy(*keys, VALUE)
         .agg(F.count("*").alias(TIMES), F.sum(LOG_DEMAND).alias("total"))
-    )
-    levels = [[*keys[:depth], VALUE] for depth in range(1, len(keys) + 1)]
-    level_no = rollup_level(keys).alias("level_no")
-    counts = (
-        finest.groupingSets(levels, *keys, VALUE)
-        .agg(level_no, F.sum(TIMES).alias(TIMES), F.sum("total").alias("total"))
-        .where(count_known(keys) == F.col("level_no"))
+        .repartition(*shared)
+        .withColumn("level_no", F.explode(F.lit(list(range(first_level, len(keys) + 1)))))
+        .withColumns({key: F.when(level_no > keys.index(key), F.col(key)) for key in further})
+        .where(count_known(keys) == level_no)
     )
     return (
-        mark_middle(counts, [*keys, "level_no"])
+        mark_middle(counts, [*reversed(shared), *further, "level_no"])
         .groupBy("level_no", *keys)
-        .agg(
-            F.sum(TIMES).alias("n_rows"),
-            (F.sum("total") / F.sum(TIMES)).alias("log_demand_mean"),
-            median_of_marked().alias("log_demand_median_week"),
-        )
+        .agg(F.sum(TIMES), F.sum("total") / F.sum(TIMES), median_of_marked())
+        .toDF("level_no", *keys, *_LEVEL_STATISTICS)
     )
 
 
-def level_encodings(statistics: DataFrame, keys: Sequence[str] = HIERARCHY) -> list[Encoding]:
-    """One encoding per level of stored :func:`hierarchy_statistics`.
+def level_lookup(statistics: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The level of :func:`hierarchy_statistics` with these keys, as a lookup.
 
-    They append ``level<N>_mean`` and ``level<N>_median_week``.
+    It appends ``level<N>_mean`` and ``level<N>_median_week``, or the sentinel where it has none.
     """
-    return [
-        Encoding(
-            keys[:level],
-            statistics.where(F.col("level_no") == level).select(
-                *keys[:level],
-                F.col("log_demand_mean").alias(f"level{level}_mean"),
-                F.col("log_demand_median_week").alias(f"level{level}_median_week"),
-            ),
-        )
-        for level in range(1, len(keys) + 1)
-    ]
-
-
-def apply_all(rows: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
-    """Apply several encodings, one after the other."""
-    for encoding in encodings:
-        rows = encoding.apply(rows)
-    return rows
+    names = {
+        f"log_demand_{statistic}": f"level{len(keys)}_{statistic}"
+        for statistic in ("mean", "median_week")
+    }
+    table = statistics.select(*keys, *names).withColumnsRenamed(names)
+    return Lookup(keys, table, dict.fromkeys(names.values(), SENTINEL))

@@ -5,13 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 # Stands for "missing" wherever a null cannot be used. Text columns hold it as "-1".
 SENTINEL = -1
 
+_MORE_THAN_ANY_TASK_COUNT = 2**30
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, with columns matched by name and null where a table lacks one."""
@@ -40,6 +48,15 @@ def align_columns(
     return first.drop(*unshared), second.drop(*unshared)
 
 
+def end_code_block(rows: DataFrame) -> DataFrame:
+    """Make Spark start a new generated method here. No data moves and no tasks are merged.
+
+    Spark compiles a chain of projections and broadcast joins into one method. Above 8000 bytes,
+    the JVM only interprets such a method, at about a third of the speed.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_TASK_COUNT)
+
+
 def fill_sentinel(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace nulls by the sentinel in the given number and text columns."""
     schema = rows.schema

@@ -1,11 +1,7 @@
-"""Joins from a large table to a lookup, shaped so that a hot key is spread over many tasks.
-
-Nothing here forces a broadcast. Spark broadcasts a lookup that it finds to be smaller than
-``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise. Adaptive execution
-then splits an oversized partition, but only if *both* sides come straight out of a shuffle. A
-lookup that was just aggregated by the join keys does not: Spark reuses its partitioning, and all
-rows of a hot key land in one task. A null-safe comparison is hashed differently from a plain
-column, so comparing at least one key that way gives the lookup a shuffle of its own.
+"""Plain equi-joins that keep the column order of their left side.
+
+They suit tables that are already aggregated. To join single deliveries, of which one key may hold
+a large share, see :mod:`shelfcast.operators.lookups`.
 """
 
 from __future__ import annotations
@@ -16,46 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
-) -> DataFrame:
-    """Append the other columns of ``lookup`` to every row; null where it has no such key.
-
-    A null key matches nothing, unless ``match_nulls`` makes it a value like any other.
-    """
-    return _join(rows, lookup, keys, "left", match_nulls)
-
-
-def matching(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool = False
 ) -> DataFrame:
-    """The rows whose key occurs in ``lookup``."""
-    return _join(rows, lookup.select(*keys), keys, "left_semi", match_nulls)
+    """Join by ``keys``. A null key matches nothing, unless ``match_nulls`` makes it a value."""
+    require_keys(keys)
+    renamed = {key: f"other_{key}" for key in keys}
+    condition = [
+        F.col(key).eqNullSafe(F.col(twin)) if match_nulls else F.col(key) == F.col(twin)
+        for key, twin in renamed.items()
+    ]
+    return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def not_matching(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
+def attach(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
 ) -> DataFrame:
-    """The rows whose key does not occur in ``lookup``."""
-    return _join(rows, lookup.select(*keys), keys, "left_anti", match_nulls)
+    """Append the further columns of ``other`` to every row; null where it has no such key."""
+    return join_on(rows, other, keys, "left", match_nulls=match_nulls)
 
 
 def require_keys(keys: Sequence[str]) -> None:
     """Refuse an empty key list, which would pair every row with every other."""
     if isinstance(keys, str) or not keys:
         raise ValueError(f"expected a non-empty list of key columns, got {keys!r}")
-
-
-def _join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
-) -> DataFrame:
-    require_keys(keys)
-    null_safe = keys if match_nulls else keys[-1:]
-    if not match_nulls:
-        lookup = lookup.where(F.col(keys[-1]).isNotNull())
-    renamed = {key: f"lookup_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(other)) if key in null_safe else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

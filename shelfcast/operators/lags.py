@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HIERARCHY, LOG_DEMAND, PAIR, WEEK
 from shelfcast.functions.keys import all_known
-from shelfcast.operators.encoders import Encoding
 from shelfcast.operators.frames import SENTINEL
+from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.periods import earlier_periods
 from shelfcast.operators.statistics import count_values, describe_counts
+from shelfcast.sources.scratch import with_known_size
 
 
 def weekly_totals(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,19 +43,20 @@ def overall_mean_before(gap: int) -> Column:
     return F.try_divide(total("total"), total("n_rows"))
 
 
-def expanding_encodings(history: DataFrame, keys: Sequence[str] = HIERARCHY) -> list[Encoding]:
+def expanding_encodings(history: DataFrame, keys: Sequence[str] = HIERARCHY) -> list[Lookup]:
     """Learn ``level<N>_count`` and ``level<N>_mean`` of all earlier weeks, for history's own rows.
 
     The first level is a small table. All deeper levels share one partitioning by the first two
     keys, and so one shuffle and one join.
     """
-    encodings = [_expanding_levels(weekly_totals(history, keys[:1]), keys[:1], first_level=1)]
+    top = with_known_size(weekly_totals(history, keys[:1]))
+    encodings = [_expanding_levels(top, keys[:1], first_level=1)]
     if len(keys) > 1:
         encodings.append(_expanding_levels(weekly_totals(history, keys), keys, first_level=2))
     return encodings
 
 
-def _expanding_levels(weekly: DataFrame, keys: Sequence[str], first_level: int) -> Encoding:
+def _expanding_levels(weekly: DataFrame, keys: Sequence[str], first_level: int) -> Lookup:
     features, defaults = {}, {}
     for level in range(first_level, len(keys) + 1):
         prefix = keys[:level]
@@ -62,12 +64,12 @@ def _expanding_levels(weekly: DataFrame, keys: Sequence[str], first_level: int)
         features |= {f"level{level}_count": count, f"level{level}_mean": mean_before(prefix)}
         defaults |= {f"level{level}_count": 0, f"level{level}_mean": SENTINEL}
     lookup = weekly.withColumns(features).select(*keys, WEEK, *features)
-    return Encoding([*keys, WEEK], lookup, defaults, match_nulls=True)
+    return Lookup([*keys, WEEK], lookup, defaults, match_nulls=True)
 
 
 def lagged_median_encoding(
     history: DataFrame, lags: Sequence[int], keys: Sequence[str] = PAIR
-) -> Encoding:
+) -> Lookup:
     """Learn ``lag<K>_median``: the key's median log demand exactly K weeks before a row's week."""
     if not lags or min(lags) < 1:
         raise ValueError(f"expected lags of at least one week, got {lags!r}")
@@ -85,7 +87,7 @@ def lagged_median_encoding(
             )
         )
     )
-    return Encoding(groups, lookup, dict.fromkeys(names.values(), SENTINEL))
+    return Lookup(groups, lookup, dict.fromkeys(names.values(), SENTINEL))
 
 
 def smooth_weeks(history: DataFrame, keys: Sequence[str], weight: float) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import KEYS, MEASURES
-from shelfcast.operators.joins import attach, not_matching
+from shelfcast.operators.joins import attach
+from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.ranking import first_per_key
 
 
@@ -40,9 +41,13 @@ def superseding(revisions: DataFrame, applied: DataFrame) -> DataFrame:
     return contest.where(wins).drop("to_beat")
 
 
+def revised_keys(winners: DataFrame) -> Lookup:
+    """The keys of revisions, one per key, to find the history rows that they replace."""
+    return Lookup(KEYS, winners.select(*KEYS), match_nulls=True)
+
+
 def revise_history(history: DataFrame, revisions: DataFrame) -> DataFrame:
     """The keys and measures of history once all revisions are applied."""
     winners = winning_revisions(revisions).select(*KEYS, *MEASURES)
-    revised_keys = revisions.select(*KEYS).distinct()
-    kept = not_matching(history, revised_keys, KEYS, match_nulls=True)
+    kept = revised_keys(revisions.select(*KEYS).distinct()).not_matching(history)
     return kept.select(*KEYS, *MEASURES).unionByName(winners)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import attach, require_keys
+from shelfcast.sources.scratch import fits_broadcast, with_known_size
 
 # The columns of a table of value counts, beside its keys.
 VALUE = "value"
@@ -36,15 +37,17 @@ def describe_counts(
 ) -> DataFrame:
     """One row per key with the named statistics of its non-null values.
 
-    A median is the mean of the two middle values. Pass ``few_values`` for a measure such as
-    demand in whole units, whose distinct values do not multiply with the number of rows: that
-    saves narrowing each group down to its middle first.
+    A median is the mean of the two middle values. Unless all counts together are small, each
+    group is first narrowed down to its middle. Pass ``few_values`` to save that for a measure
+    such as demand in whole units, whose distinct values do not multiply with the number of rows.
     """
     require_keys(keys)
     require_statistics(statistics)
     if "median" not in statistics:
         return _aggregate(counts, keys, statistics)
-    if few_values:
+    if not few_values:
+        counts = with_known_size(counts)
+    if few_values or fits_broadcast(counts):
         return _aggregate(mark_middle(counts, keys), keys, statistics)
     medians = banded_median(counts, keys)
     others = [name for name in statistics if name != "median"]
@@ -71,7 +74,10 @@ def describe(
 
 
 def mark_middle(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_middle`` to value counts: true for the one or two middle values of each key."""
+    """Add ``is_middle`` to value counts: true for the one or two middle values of each key.
+
+    The count of a value may be split over several rows.
+    """
     in_order = Window.partitionBy(*keys).orderBy(VALUE)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

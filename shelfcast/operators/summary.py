@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import attach, require_keys
-from shelfcast.operators.statistics import TIMES, banded_median, count_values
+from shelfcast.operators.statistics import TIMES, count_values, describe_counts
 
 SUMMARY_STATISTICS = ("count", "sum", "min", "max", "median", "mean")
 
@@ -38,7 +38,7 @@ def _medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
     as_doubles = distinct_rows.withColumns({name: F.col(name).cast("double") for name in measures})
     amounts = as_doubles.unpivot([*keys, TIMES], list(measures), "measure", "amount")
     groups = [*keys, "measure"]
-    medians = banded_median(count_values(amounts, groups, "amount", TIMES), groups)
+    medians = describe_counts(count_values(amounts, groups, "amount", TIMES), groups, ["median"])
     return medians.groupBy(*keys).agg(
         *(
             F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"{name}_median")

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LOG_DEMAND, PAIR, WEEK
 from shelfcast.functions.demand import root_error, squared_error
 from shelfcast.models.baseline import BaselineModel, grain_name
-from shelfcast.operators.encoders import apply_all, mean_encoding, week_median_encoding
+from shelfcast.operators.encoders import mean_encoding, week_median_encoding
 from shelfcast.operators.evaluation import ERROR_TOTALS, error_report, error_totals
 from shelfcast.operators.frames import add_up
 from shelfcast.operators.joins import attach
 from shelfcast.operators.lags import mean_before, overall_mean_before, weekly_totals
+from shelfcast.operators.lookups import Lookup, apply_all
 from shelfcast.operators.periods import with_all_periods
 from shelfcast.operators.ranking import top_per_key
 from shelfcast.plans.inputs import read_labelled_history, read_products
 from shelfcast.sources.schemas import DEPOTS
+from shelfcast.sources.scratch import with_known_size
 from shelfcast.sources.tables import read_table
 
 LAST_KNOWN_WEEK = 7
@@ -70,7 +72,7 @@ def compare_simple_forecasts(
         week_median_encoding(known, LOG_DEMAND, PAIR, few_values=True),
         mean_encoding(known, LOG_DEMAND, ["client_id"]),
     ]
-    scored = BaselineModel.fit(known).with_levels(apply_all(tested, further_lookups))
+    scored = BaselineModel.fit(known).with_levels(tested, further_lookups)
     fallbacks = {
         "global": ["level0_mean"],
         "product": ["level1_mean", "level0_mean"],
@@ -108,7 +110,7 @@ def rolling_backtest(
         F.var_pop(LOG_DEMAND).alias("variance"),
     )
     pairs = pairs.withColumn("pair", F.array(*(mean_before(PAIR, gap) for gap in horizons)))
-    answers = attach(pairs, _fallbacks_by_week(history, horizons), ["product_id", WEEK])
+    answers = apply_all(pairs, _fallbacks_by_week(history, horizons))
     per_horizon = F.arrays_zip(F.lit(horizons).alias("horizon"), "pair", "product", "global")
     miss = F.coalesce("pair", "product", "global") - F.col("total") / n_rows
 
@@ -130,14 +132,15 @@ def rolling_backtest(
     )
 
 
-def _fallbacks_by_week(history: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def _fallbacks_by_week(history: DataFrame, horizons: Sequence[int]) -> list[Lookup]:
     """Per product and week: the ``product`` and the ``global`` mean known at each horizon."""
-    weekly = weekly_totals(history, ["product_id"])
+    weekly = with_known_size(weekly_totals(history, ["product_id"]))
     by_product = F.array(*(mean_before(["product_id"], gap) for gap in horizons))
     overall = with_all_periods(add_up(weekly, [WEEK], ["n_rows", "total"])).select(
         WEEK, F.array(*map(overall_mean_before, horizons)).alias("global")
     )
-    return attach(weekly.select("product_id", WEEK, by_product.alias("product")), overall, [WEEK])
+    products = weekly.select("product_id", WEEK, by_product.alias("product"))
+    return [Lookup(["product_id", WEEK], products), Lookup([WEEK], overall)]
 
 
 def _baseline_errors(

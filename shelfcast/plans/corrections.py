@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import DEMAND, PAIR
 from shelfcast.models.baseline import BaselineModel
 from shelfcast.operators.revisions import revise_history
 from shelfcast.sources.booked_history import BookedHistory
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REQUESTS, REVISIONS
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import KeyedTable
 from shelfcast.sources.tables import read_table
 
@@ -50,6 +52,8 @@ def reforecast_after_revisions(
         published.upsert(original.select("id", *first, *current))
 
     revised = revise_history(history, read_table(spark, data_dir, REVISIONS))
+    # The model reads its history once per level, and revising it is the costly part.
+    revised = materialize(revised.select(*PAIR, DEMAND))
     same_units = units.eqNullSafe(F.col("forecast_after")) | (
         F.abs(units - F.col("forecast_after")) <= _SUMMATION_NOISE * units
     )

@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import DEMAND, PAIR, WEEK
 from shelfcast.functions.demand import to_log
-from shelfcast.models.features import LEVEL_FEATURES
+from shelfcast.models.features import LEVEL_FEATURES, load_hierarchy, store_hierarchy
 from shelfcast.models.key_statistics import KeyStatistics
-from shelfcast.operators.encoders import (
-    apply_all,
-    category_encoding,
-    hierarchy_statistics,
-    level_encodings,
-    mean_encoding,
-    week_median_encoding,
-)
-from shelfcast.operators.frames import fill_sentinel, stack_sides
+from shelfcast.operators.encoders import category_encoding, mean_encoding, week_median_encoding
+from shelfcast.operators.frames import stack_sides
 from shelfcast.operators.joins import require_keys
 from shelfcast.operators.lags import expanding_encodings, lagged_median_encoding
+from shelfcast.operators.lookups import apply_all
 from shelfcast.operators.periods import list_periods
 from shelfcast.plans.inputs import read_labelled_history
 from shelfcast.sources.outputs import OutputFolder
@@ -77,17 +71,17 @@ def hierarchy_lookups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store log demand by product, then client, route and depot, with one partition per level."""
-    statistics = hierarchy_statistics(read_labelled_history(spark, data_dir))
-    return OutputFolder(spark, output_dir).write("hierarchy_statistics", statistics, ["level_no"])
+    return store_hierarchy(read_labelled_history(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def encode_hierarchy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Attach the mean and latest-week median of all four hierarchy levels to every request."""
-    encodings = level_encodings(hierarchy_lookups(spark, data_dir, output_dir))
-    encoded = apply_all(read_table(spark, data_dir, REQUESTS), encodings)
-    return fill_sentinel(encoded, LEVEL_FEATURES).select("id", *LEVEL_FEATURES)
+    folder = OutputFolder(spark, output_dir)
+    store_hierarchy(read_labelled_history(spark, data_dir), folder)
+    encoded = apply_all(read_table(spark, data_dir, REQUESTS), load_hierarchy(folder))
+    return encoded.select("id", *LEVEL_FEATURES)
 
 
 def global_priors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +127,7 @@ def expanding_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_labelled_history(spark, data_dir)
     encodings = expanding_encodings(history)
     features = [name for encoding in encodings for name in encoding.defaults]
-    return apply_all(history, encodings[::-1]).select("line_no", WEEK, *features)
+    return apply_all(history, encodings).select("line_no", WEEK, *features)
 
 
 def recent_week_medians(

@@ -97,21 +97,22 @@ FROM by_key GROUP BY ALL
 
 _EXPANDING_COLUMNS = ",".join(
     f"""
-    if(list_count([{keys}]) = {level}, count(*) OVER earlier{level}, 0) AS level{level}_count,
-    if(level{level}_count > 0, avg(log_demand) OVER earlier{level}, -1) AS level{level}_mean"""
-    for level, keys in _LEVELS.items()
+    coalesce(n{level}, 0) AS level{level}_count, coalesce(mean{level}, -1) AS level{level}_mean"""
+    for level in _LEVELS
 )
-_EXPANDING_WINDOWS = ",".join(
+_JOIN_EARLIER_WEEKS = "".join(
     f"""
-    earlier{level} AS (
-        PARTITION BY {keys} ORDER BY week_num RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )"""
+    LEFT JOIN (
+        SELECT {keys}, later.week_num, count(*) AS n{level}, avg(log_demand) AS mean{level}
+        FROM (SELECT DISTINCT {keys}, week_num FROM history) AS later JOIN history USING ({keys})
+        WHERE history.week_num < later.week_num GROUP BY ALL
+    ) USING ({keys}, week_num)"""
     for level, keys in _LEVELS.items()
 )
 
 EXPANDING_WEEK_FEATURES = f"""
 WITH {HISTORY}
-SELECT line_no, week_num, {_EXPANDING_COLUMNS} FROM history WINDOW {_EXPANDING_WINDOWS}
+SELECT line_no, week_num, {_EXPANDING_COLUMNS} FROM history {_JOIN_EARLIER_WEEKS}
 """
 
 _LAG_COLUMNS = ",".join(

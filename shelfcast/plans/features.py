@@ -13,7 +13,13 @@ from shelfcast.models.boosting import input_array
 from shelfcast.models.features import FEATURES, MODEL_INPUTS, FeatureModel
 from shelfcast.operators.frames import SENTINEL, stack
 from shelfcast.operators.labels import attach_labels, target_table
-from shelfcast.operators.periods import ENCODE_WEEKS, FIT_WEEKS, split_name, split_periods
+from shelfcast.operators.periods import (
+    ENCODE_WEEKS,
+    FIT_WEEKS,
+    require_disjoint,
+    split_name,
+    split_periods,
+)
 from shelfcast.plans.preparation import (
     ENRICHED_HISTORY,
     ENRICHED_REQUESTS,
@@ -70,7 +76,7 @@ def stage_full_features(folder: OutputFolder) -> None:
     history, requests = folder.read(ENRICHED_HISTORY), folder.read(ENRICHED_REQUESTS)
     run_together(
         folder.spark,
-        lambda: folder.write(HISTORY_FEATURES, model.transform(history), [WEEK]),
+        lambda: folder.write(HISTORY_FEATURES, model.transform(history)),
         lambda: folder.write(REQUEST_FEATURES, model.transform(requests)),
     )
 
@@ -81,8 +87,8 @@ def stage_holdout_features(folder: OutputFolder, encode_weeks: Sequence[int]) ->
     model = FeatureModel.fit(early, folder.subfolder(EARLY_STATISTICS))
     run_together(
         folder.spark,
-        lambda: folder.write(HOLDOUT_FEATURES, model.transform(later), [WEEK]),
-        lambda: folder.write(EARLY_FEATURES, model.transform(early), [WEEK]),
+        lambda: folder.write(HOLDOUT_FEATURES, model.transform(later)),
+        lambda: folder.write(EARLY_FEATURES, model.transform(early)),
     )
 
 
@@ -149,12 +155,12 @@ def feature_drift(
     """Describe each feature on the rows a model is fitted on and on the requests it will score."""
     folder = OutputFolder(spark)
     stage_prepared_tables(data_dir, folder)
-    holdout, requests = run_together(
+    fit_rows, requests = run_together(
         spark,
-        partial(encode_holdout, folder.read(ENRICHED_HISTORY), folder, encode_weeks),
+        partial(_encode_fit_weeks, folder, encode_weeks, fit_weeks),
         partial(encode_requests, folder),
     )
-    sides = {"fit": split_periods(holdout, fit_weeks)[0], "request": requests}
+    sides = {"fit": fit_rows, "request": requests}
     known = F.when(F.col("value") != SENTINEL, F.col("value"))
     return stack(
         _one_row_per_value(rows, FEATURES)
@@ -181,8 +187,9 @@ def feature_target_correlation(
 ) -> DataFrame:
     """Correlate every model input with log demand on the fit weeks; null for a constant."""
     folder = OutputFolder(spark)
-    holdout = encode_holdout(stage_enriched_history(data_dir, folder), folder, encode_weeks)
-    values = _one_row_per_value(split_periods(holdout, fit_weeks)[0], MODEL_INPUTS, LOG_DEMAND)
+    stage_enriched_history(data_dir, folder)
+    fit_rows = _encode_fit_weeks(folder, encode_weeks, fit_weeks)
+    values = _one_row_per_value(fit_rows, MODEL_INPUTS, LOG_DEMAND)
     spread = F.stddev_pop("value") * F.stddev_pop(LOG_DEMAND)
     pearson = F.try_divide(F.covar_pop("value", LOG_DEMAND), spread)
     both_vary = (F.min("value") < F.max("value")) & (F.min(LOG_DEMAND) < F.max(LOG_DEMAND))
@@ -194,6 +201,14 @@ def feature_target_correlation(
     )
 
 
+def _encode_fit_weeks(
+    folder: OutputFolder, encode_weeks: Sequence[int], fit_weeks: Sequence[int]
+) -> DataFrame:
+    require_disjoint(encode_weeks, fit_weeks)
+    needed = split_periods(folder.read(ENRICHED_HISTORY), [*encode_weeks, *fit_weeks])[0]
+    return encode_holdout(needed, folder, encode_weeks)
+
+
 def _one_row_per_value(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
     """Unpivot by position. The rows are aggregated again before they leave their task."""
     return rows.select(*kept, F.posexplode(input_array(features)).alias("feature_no", "value"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.dimensions import first_client_names
 from shelfcast.operators.frames import stack
-from shelfcast.operators.joins import attach, not_matching
+from shelfcast.operators.joins import attach, join_on
 from shelfcast.session import run_together
 from shelfcast.sources.deliveries import (
     BAD_HEADER,
@@ -68,10 +68,10 @@ def csv_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the good and bad lines of every delivered file by cause, without loading anything."""
     lines = read_table(spark, data_dir, DELIVERED_LINES).where(F.col("feed").isin(*FEEDS))
     verdicts = stack(check_lines(lines, feed).select("file_name", "reason") for feed in FEEDS)
-    reason = F.col("reason")
+    reason, faults = F.col("reason"), (BAD_HEADER, BAD_SHAPE, BAD_VALUE)
     counts = verdicts.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        *(F.count_if(reason == bad).alias(f"n_{bad}") for bad in (BAD_HEADER, BAD_SHAPE, BAD_VALUE)),
+        *(F.count_if(reason == fault).alias(f"n_{fault}") for fault in faults),
         F.count_if(reason.isNull()).alias("n_valid"),
     )
     return attach(header_lines(lines).select("file_name", "feed"), counts, ["file_name"]).fillna(0)
@@ -88,7 +88,8 @@ def merge_new_clients(
         clients.append(_with_origin(directory, "directory"))
     delivered = _load_feed(read_table(spark, data_dir, DELIVERED_LINES), "client", folder)
     candidates = first_client_names(delivered.accepted(), order=POSITION)
-    clients.append(_with_origin(not_matching(candidates, clients.read(), ["client_id"]), "file"))
+    unknown = join_on(candidates, clients.read().select("client_id"), ["client_id"], "left_anti")
+    clients.append(_with_origin(unknown, "file"))
     return clients.read()
 
 

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DEMAND, KEYS, LOOKUP_KEYS, MEASURES, WEEK
+from shelfcast.columns import DEMAND, HIERARCHY, KEYS, LOOKUP_KEYS, MEASURES, WEEK
 from shelfcast.functions.keys import all_known
 from shelfcast.functions.text import normalize_whitespace
 from shelfcast.operators.frames import stack, stack_sides
-from shelfcast.operators.joins import attach, not_matching
+from shelfcast.operators.lookups import Lookup, apply_all
 from shelfcast.operators.periods import with_all_periods
 from shelfcast.operators.ranking import top_per_key
 from shelfcast.sources.schemas import CLIENTS, DEPOTS, HISTORY, PRODUCTS, REQUESTS
+from shelfcast.sources.scratch import with_known_size
 from shelfcast.sources.tables import read_table
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per week and lookup, the requests whose keys history has seen, has not, or are null."""
-    history = read_table(spark, data_dir, HISTORY)
-    requests = read_table(spark, data_dir, REQUESTS)
-    counts = []
+    """Count, per week and lookup, the requests whose keys are seen in history, unseen or null."""
+    combinations = with_known_size(read_table(spark, data_dir, HISTORY.only(HIERARCHY)).distinct())
+    lookups, counts = [], []
     for name, keys in LOOKUP_KEYS.items():
-        seen = history.select(*keys).distinct().withColumn(f"{name}_seen", F.lit(True))
-        requests = attach(requests, seen, keys)
+        seen = combinations.select(*keys).distinct().withColumn(f"{name}_seen", F.lit(True))
+        lookups.append(Lookup(keys, seen))
         n_seen, n_complete = F.count(f"{name}_seen"), F.count_if(all_known(keys))
         counts.append(
             F.struct(
@@ -33,6 +33,7 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                 (F.count("*") - n_complete).alias("n_null_key"),
             )
         )
+    requests = apply_all(read_table(spark, data_dir, REQUESTS), lookups[::-1])
     weekly = requests.groupBy(WEEK).agg(F.array(*counts).alias("counts"))
     return weekly.select(WEEK, F.inline("counts"))
 
@@ -52,8 +53,8 @@ def unmatched_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
         listed = read_table(spark, data_dir, table).select(key).distinct()
-        unmatched.append(not_matching(usage, listed, [key]).withColumnRenamed(key, "key_id"))
-    return stack(unmatched)
+        unmatched.append(usage.join(listed, key, "left_anti").withColumnRenamed(key, "key_id"))
+    return stack(unmatched).select("key_name", "key_id", "n_history", "n_requests", "demand_units")
 
 
 def client_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def history_quality_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, HISTORY)
     net_units = F.col("sales_units").cast("bigint") - F.col("returns_units")
     faults = (
-        attach(history, _first_line_of_later_weeks(history), [WEEK])
+        _first_line_of_later_weeks(history)
+        .apply(history)
         .groupBy(WEEK)
         .agg(
             F.count("*").alias("n_rows"),
@@ -119,10 +121,10 @@ def history_quality_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _first_line_of_later_weeks(history: DataFrame) -> DataFrame:
+def _first_line_of_later_weeks(history: DataFrame) -> Lookup:
     def is_later(other: Column) -> Column:
         return other[WEEK] > F.col(WEEK)
 
-    starts = with_all_periods(history.groupBy(WEEK).agg(F.min("line_no").alias("start")))
-    first_later = F.array_min(F.filter("periods", is_later)["start"])
-    return starts.select(WEEK, first_later.alias("later_weeks_start"))
+    starts = with_known_size(history.groupBy(WEEK).agg(F.min("line_no").alias("start")))
+    first_later = F.array_min(F.filter("periods", is_later)["start"]).alias("later_weeks_start")
+    return Lookup([WEEK], with_all_periods(starts).select(WEEK, first_later))

@@ -14,11 +14,14 @@ T = TypeVar("T")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lookup joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a shuffled lookup turns out this small, wide rows need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sales rows take about ten bytes in Parquet, so a small file is already a lot of work.
     "spark.sql.files.openCostInBytes": "512k",
+    # Noting the Python line of every column expression is most of the cost of building a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 4

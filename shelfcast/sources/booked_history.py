@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import KEYS, MEASURES, WEEK
-from shelfcast.operators.joins import attach, matching, not_matching
+from shelfcast.operators.joins import attach
 from shelfcast.operators.periods import list_periods
-from shelfcast.operators.revisions import superseding
+from shelfcast.operators.revisions import revised_keys, superseding
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import StoredTable
 
@@ -55,14 +55,14 @@ class BookedHistory:
         weeks = list_periods(changes)
         if weeks:
             affected = stored.where(F.col(WEEK).isin(weeks))
-            unchanged = not_matching(affected, changes, KEYS, match_nulls=True)
+            unchanged = revised_keys(changes).not_matching(affected)
             rewritten = unchanged.unionByName(_as_stored_rows(changes, affected))
             self._table.replace_partitions(rewritten, weeks)
         return weeks
 
 
 def _as_stored_rows(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    present = matching(stored.select(*KEYS), changes, KEYS, match_nulls=True).distinct()
+    present = revised_keys(changes).matching(stored.select(*KEYS)).distinct()
     flagged = attach(changes, present.withColumn("is_present", F.lit(True)), KEYS, match_nulls=True)
     first_outcome = F.when(F.col("is_present"), "updated").otherwise("inserted")
     return flagged.select(

@@ -55,9 +55,8 @@ def _checked_value(field: Field) -> Column:
         fits &= value >= 0
     if not field.required:
         fits |= text.isNull()
-    expected = f"non-negative {field.dtype}" if field.non_negative else field.dtype
     complaint = F.format_string(
-        f"%s: '%s' in column {field.source} is not a valid {expected}",
+        f"%s: '%s' in column {field.source} is not a valid {field.expected}",
         F.col("_metadata.file_path"),
         F.coalesce(content, F.lit("")),
     )

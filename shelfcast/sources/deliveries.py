@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import WEEK
 from shelfcast.functions import csv_fields
-from shelfcast.operators.frames import stack
-from shelfcast.operators.joins import attach, not_matching
+from shelfcast.operators.frames import end_code_block, stack
+from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.ranking import first_per_key
 from shelfcast.sources.line_numbers import number_lines
 from shelfcast.sources.schemas import CLIENTS, HISTORY, LINE_NO, REQUESTS, Field
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, with_known_size
 from shelfcast.sources.stored import StoredTable
 
 # The columns that the files of each feed must have.
@@ -59,22 +59,24 @@ def check_lines(lines: DataFrame, feed: str) -> DataFrame:
     that cannot be accepted also gets a ``reason``, and a ``detail`` that says what to repair.
     """
     fields = FEEDS[feed].fields
-    text = F.col("text")
-    split = (
-        lines.where(F.col("feed") == feed)
-        .withColumn("text", csv_fields.strip_line_marks(F.coalesce("line_text", F.lit(""))))
-        .withColumn("cells", csv_fields.split_fields(text))
+    lines = lines.where(F.col("feed") == feed).withColumn(
+        "text", csv_fields.strip_line_marks(F.coalesce("line_text", F.lit("")))
     )
-    data = split.where((F.col("line_no") > HEADER_LINE) & (text != ""))
+    cells = csv_fields.split_fields(F.col("text"))
+    data = lines.where((F.col("line_no") > HEADER_LINE) & (F.col("text") != ""))
+    layouts = with_known_size(_layouts(header_lines(lines).withColumn("cells", cells), fields))
     values = (
-        attach(data, _layouts(header_lines(split), fields), ["file_name"])
-        .withColumns({f"{field.name}_text": _cell_text(field) for field in fields})
+        Lookup(["file_name"], layouts)
+        .apply(data)
+        .withColumn("cells", cells)
         .withColumns({field.name: _typed_value(field) for field in fields})
+        .transform(end_code_block)
     )
+    numbers = [field for field in fields if field.dtype != "string"]
     faults = {
         BAD_HEADER: F.col("header_fault"),
         BAD_SHAPE: _shape_fault(),
-        BAD_VALUE: F.coalesce(*map(_value_fault, fields)),
+        BAD_VALUE: F.coalesce(*map(_value_fault, numbers)),
     }
     return values.withColumns(faults).select(
         *POSITION,
@@ -101,7 +103,7 @@ class FeedStore:
         """Add the files of this feed that have not been loaded before."""
         lines = lines.where(F.col("feed") == self._feed)
         if self._table.exists():
-            lines = not_matching(lines, self.files(), ["file_name"])
+            lines = Lookup(["file_name"], with_known_size(self.files())).not_matching(lines)
             if header_lines(lines).isEmpty():
                 return
         checked = check_lines(lines, self._feed)
@@ -145,12 +147,12 @@ class FeedStore:
             "reason": F.when(repeated, REPEATED_ID).otherwise(F.col("reason")),
             "detail": F.when(repeated, detail).otherwise(F.col("detail")),
         }
-        return attach(checked, owners, ["id"]).withColumns(verdict).drop("owner")
+        return Lookup(["id"], owners).apply(checked).withColumns(verdict).drop("owner")
 
 
 def _layouts(headers: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     """Per file: its number of columns, where each wanted one stands, and what is wrong."""
-    names = F.transform("cells", lambda cell: F.lower(F.trim(csv_fields.unquote(cell))))
+    names = F.transform("cells", csv_fields.column_name)
     positions = {
         f"{field.name}_at": F.array_position("names", field.source.lower()).cast("int") - 1
         for field in fields
@@ -163,7 +165,8 @@ def _layouts(headers: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     return (
         headers.withColumn("names", names)
         .withColumns(positions)
-        .select("file_name", F.size("cells").alias("width"), *positions, fault.alias("header_fault"))
+        .withColumns({"width": F.size("cells"), "header_fault": fault})
+        .select("file_name", "width", *positions, "header_fault")
     )
 
 
@@ -178,29 +181,25 @@ def _shape_fault() -> Column:
     )
 
 
-def _cell_text(field: Field) -> Column:
-    content = csv_fields.unquote(F.get("cells", F.col(f"{field.name}_at")))
-    if field.dtype == "string":
-        return F.nullif(content, F.lit(""))
-    return csv_fields.number_text(content)
+def _cell(field: Field) -> Column:
+    return F.get("cells", F.col(f"{field.name}_at"))
 
 
 def _typed_value(field: Field) -> Column:
-    """The value of a cell. Null if it is missing, is no plain ASCII number or does not fit."""
-    text = F.col(f"{field.name}_text")
+    """The value of a cell. Null if it is missing, is no plain number or does not fit its type."""
     if field.dtype == "string":
-        return text
-    value = text.try_cast(field.dtype)
-    if field.dtype == "double":
-        return F.when(text.rlike(r"\A-?\d++(\.\d++)?\z") & (F.abs(value) < float("inf")), value)
-    return F.when(text.rlike(r"\A-?\d++\z"), value)
+        return F.nullif(csv_fields.unquote(_cell(field)), F.lit(""))
+    number = csv_fields.plain_number(_cell(field), fraction=field.dtype == "double")
+    return number.try_cast(field.dtype)
 
 
 def _value_fault(field: Field) -> Column:
-    text, value = F.col(f"{field.name}_text"), F.col(field.name)
-    fault = F.when(text.isNotNull() & value.isNull(), f"{field.source} is not a valid {field.dtype}")
-    if field.required:
-        fault = fault.when(value.isNull(), f"{field.source} is missing")
+    value = F.col(field.name)
+    faulty = value.isNull()
+    if not field.required:
+        faulty &= ~csv_fields.is_missing_number(_cell(field))
+    if field.dtype == "double":
+        faulty |= F.abs(value) == float("inf")
     if field.non_negative:
-        fault = fault.when(value < 0, f"{field.source} is negative")
-    return fault
+        faulty |= value < 0
+    return F.when(faulty, f"{field.source} is not a valid {field.expected}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import attach
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, with_known_size
 
 _SPLIT = ("file_path", "split_start")
 
@@ -35,6 +35,6 @@ def number_lines(scan: DataFrame, *, per_file: bool) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.min("row_tag").alias("first_tag"))
         .select(*_SPLIT, (first_line - F.col("first_tag")).alias("shift"))
     )
-    return attach(tagged, shifts, _SPLIT).select(
+    return attach(tagged, with_known_size(shifts), _SPLIT).select(
         "file_path", (F.col("row_tag") + F.col("shift")).alias("line_no"), *scan.columns
     )

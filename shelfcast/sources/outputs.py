@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.frames import empty_table
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.scratch import scratch_folder
 
@@ -56,11 +57,20 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         """A table stored by :meth:`write`. One whose writing was cut short is refused."""
-        if not self.has(name):
-            raise FileNotFoundError(f"{self.path(name)} is missing or was not written to its end")
-        schema = StructType.fromJson(json.loads(self._schema_file(name).read_text()))
+        schema = self._schema(name)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
+    def read_partitions(self, name: str, column: str, values: Iterable[object]) -> list[DataFrame]:
+        """Partitions of a stored table as tables of their own, so that each is sized on its own."""
+        schema = StructType([field for field in self._schema(name) if field.name != column])
+        present = (self._folder / name).names()
+        return [
+            self.spark.read.schema(schema).parquet(self.path(f"{name}/{column}={value}"))
+            if f"{column}={value}" in present
+            else empty_table(self.spark, schema)
+            for value in values
+        ]
+
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` as headed UTF-8 CSV files, one per task."""
         rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(self.path(name))
@@ -77,10 +87,16 @@ class OutputFolder:
 
     def write_forecast(self, name: str, forecast: DataFrame) -> None:
         """Store a forecast as CSV files with two columns: the request id and the units."""
-        self.write_csv(name, forecast.select("id", F.col("demanda_uni_equil").alias(FORECAST_UNITS)))
+        units = F.col("demanda_uni_equil").alias(FORECAST_UNITS)
+        self.write_csv(name, forecast.select("id", units))
 
     def read_forecast(self, name: str) -> DataFrame:
         return self.read_csv(name, FORECAST_SCHEMA).toDF("id", "demanda_uni_equil")
 
+    def _schema(self, name: str) -> StructType:
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.path(name)} is missing or was not written to its end")
+        return StructType.fromJson(json.loads(self._schema_file(name).read_text()))
+
     def _schema_file(self, name: str) -> Location:
         return self._folder / f"{name}/{_SCHEMA_FILE}"

@@ -20,6 +20,11 @@ class Field:
     required: bool = False
     non_negative: bool = False
 
+    @property
+    def expected(self) -> str:
+        """What a value has to be, for error messages."""
+        return f"non-negative {self.dtype}" if self.non_negative else self.dtype
+
 
 @dataclass(frozen=True)
 class Table:

@@ -39,3 +39,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = posixpath.join(scratch_folder(spark), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates a table to be below ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Store an aggregate that is probably far smaller than Spark takes it to be.
+
+    Spark sizes an aggregate like its input. In a join it would shuffle the other side, however
+    large, before it finds out that a broadcast would have done.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.frames import empty_table
 from shelfcast.operators.ranking import first_per_key
 from shelfcast.sources.filesystem import Location, OwnFolder
 
@@ -60,8 +61,7 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been committed to {self._commits.path}")
         schema = StructType.fromJson(self.head.schema)
         if not self.head.folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self._spark.range(1).select(*nulls).limit(0)
+            return empty_table(self._spark, schema)
         paths = [f"{self._data.path}/{folder}" for folder in self.head.folders]
         reader = self._spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.names)

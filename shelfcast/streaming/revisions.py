@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import DEMAND, KEYS, MEASURES, WEEK
 from shelfcast.operators.frames import add_up, stack
-from shelfcast.operators.joins import matching
 from shelfcast.operators.periods import list_periods
-from shelfcast.operators.revisions import superseding
+from shelfcast.operators.revisions import revised_keys, superseding
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REVISIONS
 from shelfcast.sources.stored import KeyedTable, StoredTable
@@ -118,7 +117,7 @@ def stream_revised_totals(
 
 def _changes(winners: DataFrame, history: DataFrame) -> DataFrame:
     is_first = F.col("replaced").isNull()
-    booked = matching(history, winners.where(is_first), KEYS, match_nulls=True)
+    booked = revised_keys(winners.where(is_first)).matching(history)
     superseded = winners.where(~is_first).select(*KEYS, "replaced.*")
     return stack(
         [

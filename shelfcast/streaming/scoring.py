@@ -21,7 +21,7 @@ from shelfcast.operators.dimensions import Dimensions
 from shelfcast.operators.evaluation import error_report, error_totals
 from shelfcast.operators.periods import ENCODE_WEEKS, FIT_WEEKS
 from shelfcast.plans.backtests import LAST_KNOWN_WEEK, known_and_tested
-from shelfcast.plans.boosting import holdout_training_sets
+from shelfcast.plans.boosting import training_sets
 from shelfcast.plans.features import SCORING_STATISTICS
 from shelfcast.plans.inputs import read_dimensions
 from shelfcast.plans.preparation import stage_enriched_history
@@ -122,7 +122,7 @@ def _save_scorer(data_dir: str, scorer: OutputFolder, settings: BoostSettings) -
     dimensions = read_dimensions(spark, data_dir)
 
     def train() -> BoostedModel:
-        sets = holdout_training_sets(history, scratch, ENCODE_WEEKS, FIT_WEEKS)
+        sets = training_sets(history, scratch, ENCODE_WEEKS, FIT_WEEKS)
         return BoostedModel.fit(*sets, settings)
 
     model, *_ = run_together(
