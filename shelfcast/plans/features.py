@@ -132,12 +132,15 @@ def training_matrix(
     split = split_name({"encode": encode_weeks, "fit": fit_weeks}, rest="validate")
     folder = OutputFolder(spark, output_dir)
     history = stage_enriched_history(data_dir, folder)
-    features, target = run_together(
+    early, later = split_periods(history, encode_weeks)
+    model, target = run_together(
         spark,
-        partial(encode_holdout, history, folder, encode_weeks),
+        partial(FeatureModel.fit, early, folder.subfolder(EARLY_STATISTICS)),
         partial(folder.write, TARGET, target_table(history), [WEEK]),
     )
-    return attach_labels(features, split_periods(target, encode_weeks)[1]).select(
+    # Pairing by id needs a shuffle, so it is done before the features make the rows wide.
+    labelled = attach_labels(later, split_periods(target, encode_weeks)[1])
+    return model.transform(labelled).select(
         "line_no",
         split.alias("split_name"),
         F.col(LOG_DEMAND).alias("label"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.dimensions import first_client_names
 from shelfcast.operators.frames import stack
 from shelfcast.operators.joins import attach, join_on
+from shelfcast.plans.inputs import read_delivered_lines
 from shelfcast.session import run_together
 from shelfcast.sources.deliveries import (
     BAD_HEADER,
@@ -22,7 +23,7 @@ from shelfcast.sources.deliveries import (
     header_lines,
 )
 from shelfcast.sources.outputs import OutputFolder
-from shelfcast.sources.schemas import CLIENTS, DELIVERED_LINES, REQUESTS
+from shelfcast.sources.schemas import CLIENTS, REQUESTS
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def ingest_history_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load new history files into ``delivered_history``, by week, and return all accepted rows."""
-    lines = read_table(spark, data_dir, DELIVERED_LINES)
+    lines = read_delivered_lines(spark, data_dir)
     return _load_feed(lines, "history", OutputFolder(spark, output_dir)).accepted()
 
 
@@ -39,7 +40,7 @@ def ingest_requests_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load new request files into ``delivered_request``, and return one accepted row per id."""
-    lines = read_table(spark, data_dir, DELIVERED_LINES)
+    lines = read_delivered_lines(spark, data_dir)
     accepted = _load_feed(lines, "request", OutputFolder(spark, output_dir)).accepted()
     return accepted.select(*REQUESTS.names, *POSITION)
 
@@ -48,7 +49,7 @@ def ingest_clients_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load new client files into ``delivered_client``, and return all accepted names unchanged."""
-    lines = read_table(spark, data_dir, DELIVERED_LINES)
+    lines = read_delivered_lines(spark, data_dir)
     return _load_feed(lines, "client", OutputFolder(spark, output_dir)).accepted()
 
 
@@ -56,7 +57,7 @@ def quarantined_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all three feeds, and list every rejected line with what its sender has to repair."""
-    lines, folder = read_table(spark, data_dir, DELIVERED_LINES), OutputFolder(spark, output_dir)
+    lines, folder = read_delivered_lines(spark, data_dir), OutputFolder(spark, output_dir)
     stores = run_together(spark, *(partial(_load_feed, lines, feed, folder) for feed in FEEDS))
     return stack(
         store.quarantined().select(F.lit(feed).alias("feed"), "*")
@@ -66,7 +67,7 @@ def quarantined_lines(
 
 def csv_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the good and bad lines of every delivered file by cause, without loading anything."""
-    lines = read_table(spark, data_dir, DELIVERED_LINES).where(F.col("feed").isin(*FEEDS))
+    lines = read_delivered_lines(spark, data_dir).where(F.col("feed").isin(*FEEDS))
     verdicts = stack(check_lines(lines, feed).select("file_name", "reason") for feed in FEEDS)
     reason, faults = F.col("reason"), (BAD_HEADER, BAD_SHAPE, BAD_VALUE)
     counts = verdicts.groupBy("file_name").agg(
@@ -86,7 +87,7 @@ def merge_new_clients(
     if not clients.exists():
         directory = first_client_names(read_table(spark, data_dir, CLIENTS))
         clients.append(_with_origin(directory, "directory"))
-    delivered = _load_feed(read_table(spark, data_dir, DELIVERED_LINES), "client", folder)
+    delivered = _load_feed(read_delivered_lines(spark, data_dir), "client", folder)
     candidates = first_client_names(delivered.accepted(), order=POSITION)
     unknown = join_on(candidates, clients.read().select("client_id"), ["client_id"], "left_anti")
     clients.append(_with_origin(unknown, "file"))

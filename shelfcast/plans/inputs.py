@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import LOG_DEMAND
 from shelfcast.functions.demand import to_log
 from shelfcast.operators.dimensions import Dimensions, parse_products
-from shelfcast.sources.schemas import CLIENTS, DEPOTS, HISTORY, PRODUCTS
+from shelfcast.operators.frames import stack
+from shelfcast.sources.deliveries import FEEDS, read_delivered_files
+from shelfcast.sources.filesystem import Location
+from shelfcast.sources.schemas import CLIENTS, DELIVERED_LINES, DEPOTS, HISTORY, PRODUCTS
 from shelfcast.sources.tables import read_table
 
 
@@ -25,3 +28,12 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     """The cleaned product, depot and client tables."""
     raw = (read_table(spark, data_dir, table) for table in (PRODUCTS, DEPOTS, CLIENTS))
     return Dimensions.from_raw(*raw)
+
+
+def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the files in ``deliveries/<feed>/`` if there are any, else the table of lines."""
+    inbox = Location(spark, data_dir) / "deliveries"
+    feeds = [feed for feed in FEEDS if (inbox / feed).names()]
+    if not feeds:
+        return read_table(spark, data_dir, DELIVERED_LINES)
+    return stack(read_delivered_files(spark, (inbox / feed).path, feed) for feed in feeds)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.columns import WEEK
 from shelfcast.operators.dimensions import first_client_names
@@ -76,6 +77,18 @@ def staged_csv_reload(
     return folder.read_csv(name, enriched.schema)
 
 
+def staged_target_reload(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the labels as CSV, and return what a reader without their schema makes of them."""
+    target = target_table(read_labelled_history(spark, data_dir))
+    folder, name = OutputFolder(spark, output_dir), f"{TARGET}_csv"
+    folder.write_csv(name, target)
+    # Inference picks the narrowest type that fits, which would change with the size of history.
+    inferred = folder.read_csv(name)
+    return inferred.select(*(F.col(column).cast(dtype) for column, dtype in target.dtypes))
+
+
 def split_target_by_weeks(
     spark: SparkSession,
     data_dir: str,

@@ -34,6 +34,8 @@ SELECT * REPLACE (
 FROM ({ENRICHED_REQUESTS})
 """
 
+TARGET = f"WITH {HISTORY} SELECT line_no, week_num, log_demand FROM history"
+
 TARGET_SPLITS = f"""
 WITH {HISTORY}
 SELECT line_no, week_num, log_demand,

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import DEMAND, KEYS
-from shelfcast.operators.frames import stack_sides
+from shelfcast.columns import DEMAND
+from shelfcast.operators.frames import align_columns, stack_sides
 from shelfcast.operators.positions import sample_exact, sample_keys, slice_rows
 from shelfcast.sources.schemas import HISTORY, REQUESTS
 from shelfcast.sources.tables import read_table
@@ -39,6 +39,6 @@ def sample_client_panel(
     spark: SparkSession, data_dir: str, *, percent: float = 10.0, seed: int = 1234
 ) -> DataFrame:
     """Draw a share of the clients with all their history and requests, so their statistics hold."""
-    history = read_table(spark, data_dir, HISTORY).select("line_no", *KEYS, DEMAND)
-    both = stack_sides(history, read_table(spark, data_dir, REQUESTS))
+    history, requests = read_table(spark, data_dir, HISTORY), read_table(spark, data_dir, REQUESTS)
+    both = stack_sides(*align_columns(history, requests, keep=["line_no", "id", DEMAND]))
     return sample_keys(both, "client_id", percent, seed)
