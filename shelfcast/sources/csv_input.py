@@ -6,42 +6,63 @@ bad lines, see :mod:`shelfcast.sources.deliveries`.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.csv_fields import number_text
-from shelfcast.sources.line_numbers import number_lines
+from shelfcast.operators.frames import stack
+from shelfcast.sources.line_numbers import first_lines, number_lines, tag_origin
 from shelfcast.sources.schemas import LINE_NO, Field, SchemaError, Table
 from shelfcast.sources.scratch import materialize
 
 
 def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a CSV file, or a folder of files with one common header, under English names.
+    """Read a CSV file, or a folder of them, under English names.
 
     Columns bind by name, in any order and case, and others are ignored. The text is parsed and
     checked once, here; the returned rows come from a columnar copy. If the table has a
     ``line_no`` and the files do not, it is the position among the data rows.
     """
-    text = spark.read.csv(
-        path,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        escape='"',
-        # Only free text can hold a line break. Files of numbers stay splittable.
-        multiLine=any(field.dtype == "string" for field in table.fields),
-    )
-    header = [name.lower() for name in text.columns]
-    in_files = table if LINE_NO.source in header else table.without(LINE_NO)
-    in_files.require_columns(header, path)
-    typed = text.select(*map(_checked_value, in_files.fields))
+    files_by_header = _files_by_header(spark, path)
+    is_numbered = all(LINE_NO.source in map(str.lower, header) for header in files_by_header)
+    in_files = table if is_numbered else table.without(LINE_NO)
+    parts = []
+    for header, files in files_by_header.items():
+        in_files.require_columns(header, files[0])
+        others = [file for key, rest in files_by_header.items() if key != header for file in rest]
+        text = spark.read.csv(
+            path,
+            schema=StructType([StructField(name, StringType()) for name in header]),
+            header=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+            escape='"',
+            # Only free text can hold a line break. Files of numbers stay splittable.
+            multiLine=any(field.dtype == "string" for field in table.fields),
+        )
+        with_this_header = text.where(~F.col("_metadata.file_path").isin(others))
+        parts.append(with_this_header.select(*map(_checked_value, in_files.fields)))
     with _as_schema_error():
-        stored = materialize(typed) if in_files == table else number_lines(typed, per_file=False)
-    return stored.select(*table.names)
+        if in_files == table:
+            return materialize(stack(parts))
+        return number_lines(stack(map(tag_origin, parts)), per_file=False).select(*table.names)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    with_letters = spark.read.text(path).where(F.col("value").rlike("[A-Za-z]"))
+    grouped = defaultdict(list)
+    for line in first_lines(tag_origin(with_letters)).collect():
+        grouped[tuple(next(csv.reader([line.value])))].append(line.file_path)
+    if not grouped:
+        raise SchemaError(f"{path} has no header")
+    return grouped
 
 
 def _checked_value(field: Field) -> Column:

@@ -14,7 +14,7 @@ from shelfcast.functions import csv_fields
 from shelfcast.operators.frames import end_code_block, stack
 from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.ranking import first_per_key
-from shelfcast.sources.line_numbers import number_lines
+from shelfcast.sources.line_numbers import number_lines, tag_origin
 from shelfcast.sources.schemas import CLIENTS, HISTORY, LINE_NO, REQUESTS, Field
 from shelfcast.sources.scratch import materialize, with_known_size
 from shelfcast.sources.stored import StoredTable
@@ -38,7 +38,7 @@ HEADER_LINE = 1
 
 def read_delivered_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Turn the text files in a folder into a table of lines. A file is named by its path."""
-    lines = number_lines(spark.read.text(path, lineSep="\n"), per_file=True)
+    lines = number_lines(tag_origin(spark.read.text(path, lineSep="\n")), per_file=True)
     return lines.select(
         F.col("file_path").alias("file_name"),
         F.lit(feed).alias("feed"),

@@ -6,28 +6,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import attach
+from shelfcast.operators.ranking import first_per_key
 from shelfcast.sources.scratch import materialize, with_known_size
 
 _SPLIT = ("file_path", "split_start")
 
 
-def number_lines(scan: DataFrame, *, per_file: bool) -> DataFrame:
-    """Add ``line_no``, counted from 1, and ``file_path`` to a projection of a file scan.
+def tag_origin(scan: DataFrame) -> DataFrame:
+    """Note where each row of a file scan comes from, for :func:`number_lines`."""
+    return scan.withColumns(
+        {
+            "file_path": F.col("_metadata.file_path"),
+            "split_start": F.col("_metadata.file_block_start"),
+            "row_tag": F.monotonically_increasing_id(),
+        }
+    )
+
+
+def first_lines(tagged: DataFrame) -> DataFrame:
+    """The first tagged row of every ``file_path``."""
+    return first_per_key(tagged, ["file_path"], ["split_start", "row_tag"])
+
+
+def number_lines(tagged: DataFrame, *, per_file: bool) -> DataFrame:
+    """Turn the tags of rows into ``file_path`` and ``line_no``, counted from 1.
 
     With ``per_file`` the count starts again in each file; otherwise it runs on through the files
     in the order of their paths. Tasks number the rows of their own splits. Only the row counts,
-    one per split, are added up in one place. The scan is stored first, because Spark may split
+    one per split, are added up in one place. The rows are stored first, because Spark may split
     the files differently the next time it reads them.
     """
-    tagged = materialize(
-        scan.withColumns(
-            {
-                "file_path": F.col("_metadata.file_path"),
-                "split_start": F.col("_metadata.file_block_start"),
-                "row_tag": F.monotonically_increasing_id(),
-            }
-        )
-    )
+    tagged = materialize(tagged)
     in_file_order = Window.partitionBy(*(["file_path"] if per_file else [])).orderBy(*_SPLIT)
     first_line = F.sum("n_rows").over(in_file_order) - F.col("n_rows") + 1
     shifts = (
@@ -35,6 +44,6 @@ def number_lines(scan: DataFrame, *, per_file: bool) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.min("row_tag").alias("first_tag"))
         .select(*_SPLIT, (first_line - F.col("first_tag")).alias("shift"))
     )
-    return attach(tagged, with_known_size(shifts), _SPLIT).select(
-        "file_path", (F.col("row_tag") + F.col("shift")).alias("line_no"), *scan.columns
-    )
+    shifted = attach(tagged, with_known_size(shifts), _SPLIT)
+    numbered = shifted.withColumn("line_no", F.col("row_tag") + F.col("shift"))
+    return numbered.drop("split_start", "row_tag", "shift")

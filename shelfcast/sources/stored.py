@@ -124,6 +124,9 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._table.exists()
 
+    def has_batch(self, batch_id: int) -> bool:
+        return self._table.has_batch(batch_id)
+
     def create_if_missing(self, schema: StructType) -> None:
         self._table.create_if_missing(StructType(list(schema)).add(self._VERSION, "long"))
 

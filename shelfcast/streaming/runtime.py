@@ -58,7 +58,15 @@ def upsert_into_table(
     """
     table = KeyedTable(folder.spark, folder.path(name), keys)
     table.create_if_missing(aggregated.schema)
-    _catch_up(aggregated.writeStream.outputMode("update").foreachBatch(table.upsert), folder, name)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # The table has this batch, but Spark's state moves on only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
+
+    _catch_up(aggregated.writeStream.outputMode("update").foreachBatch(upsert), folder, name)
     return table.read()
 
 

@@ -1,11 +1,17 @@
 """Comparing tables, running SQL over an input folder, and changing session settings."""
 
+import itertools
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shelfcast.sources.filesystem import Location
 
 # Makes every lookup count as large, so that small tables take the paths that huge ones take.
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -22,6 +28,13 @@ def run_sql(data_dir, sql, **further_tables):
         return pa.table(connection.sql(sql))
 
 
+def table(spark, rows, schema):
+    """A DataFrame from tuples. Going through Arrow spares the tests a Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
 def rows_of(frame):
     """The rows of a DataFrame as tuples, in a fixed order."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is None, v) for v in row])
@@ -61,6 +74,27 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stop_before_commit(inside="", after=0):
+    """Stop a job that has written its data but not yet the file that makes the data count.
+
+    Only files with ``inside`` in their path are affected, and the first ``after`` of them pass.
+    """
+    publish, passes = Location.publish_text, itertools.count()
+
+    def publish_or_stop(location, text):
+        if inside in location.path and next(passes) >= after:
+            raise Stopped(location.path)
+        publish(location, text)
+
+    with mock.patch.object(Location, "publish_text", publish_or_stop):
+        yield
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
