@@ -33,7 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.split("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_common_options(command, stores_its_own=_stores_its_own(job))
         for parameter in _job_parameters(job):
             _add_job_option(command, parameter)

@@ -152,7 +152,9 @@ def _category_statistics(history: DataFrame) -> DataFrame:
     members = stack(_family_counts(filled, family) for family in _FAMILIES)
     keys = ["category", "member"]
     counts = count_values(members, keys, VALUE, TIMES)
-    return describe_counts(counts, keys, CATEGORY_STATISTICS, few_values=True)
+    described = describe_counts(counts, keys, CATEGORY_STATISTICS, few_values=True)
+    # Otherwise every task would write a tiny file for each of the small categories.
+    return described.hint("rebalance", "category")
 
 
 def _family_counts(history: DataFrame, family: Sequence[str]) -> DataFrame:

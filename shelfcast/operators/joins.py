@@ -1,4 +1,4 @@
-"""Plain equi-joins that keep the column order of their left side.
+"""Plain equi-joins.
 
 They suit tables that are already aggregated. To join single deliveries, of which one key may hold
 a large share, see :mod:`shelfcast.operators.lookups`.
@@ -17,11 +17,10 @@ def join_on(
 ) -> DataFrame:
     """Join by ``keys``. A null key matches nothing, unless ``match_nulls`` makes it a value."""
     require_keys(keys)
+    if not match_nulls:
+        return rows.join(other, list(keys), how)
     renamed = {key: f"other_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(twin)) if match_nulls else F.col(key) == F.col(twin)
-        for key, twin in renamed.items()
-    ]
+    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -29,7 +28,8 @@ def attach(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
 ) -> DataFrame:
     """Append the further columns of ``other`` to every row; null where it has no such key."""
-    return join_on(rows, other, keys, "left", match_nulls=match_nulls)
+    joined = join_on(rows, other, keys, "left", match_nulls=match_nulls)
+    return joined.select(*rows.columns, *(name for name in other.columns if name not in keys))
 
 
 def require_keys(keys: Sequence[str]) -> None:

@@ -57,11 +57,15 @@ class Lookup:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
-        return _join(rows, self, "left_semi", *_find_hot_keys(rows, [self]))
+        return self._filter(rows, "left_semi")
 
     def not_matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
-        return _join(rows, self, "left_anti", *_find_hot_keys(rows, [self]))
+        return self._filter(rows, "left_anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        (hot,) = _find_hot_keys(rows, [self])
+        return _join(rows, self, how, hot).select(*rows.columns)
 
 
 def apply_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
@@ -109,7 +113,7 @@ def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]
         if not fits_broadcast(lookup.table)
     }
     hot: dict[str, list[int]] = {name: [] for name in hashes}
-    if hashes and not rows.isStreaming:
+    if hashes:
         lowest, highest = _HOT_SHARE_LIMITS
         share = min(max(1 / _shuffle_partitions(rows.sparkSession), lowest), highest)
         sample = rows.sample(_SAMPLE_FRACTION, _SAMPLE_SEED).select(*hashes.values())

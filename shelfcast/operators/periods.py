@@ -13,6 +13,9 @@ from shelfcast.columns import WEEK
 ENCODE_WEEKS = (3, 4, 5)
 FIT_WEEKS = (6, 7)
 
+# By default, a backtest hides the weeks after this one.
+LAST_KNOWN_WEEK = 7
+
 
 def split_periods(
     rows: DataFrame, periods: Sequence[int], period: str = WEEK
@@ -22,6 +25,14 @@ def split_periods(
     return rows.where(listed), rows.where(~listed | F.col(period).isNull())
 
 
+def known_and_tested(
+    rows: DataFrame, last_known: int, period: str = WEEK
+) -> tuple[DataFrame, DataFrame]:
+    """The rows up to a period, and the later ones."""
+    known = F.col(period) <= last_known
+    return rows.where(known), rows.where(~known)
+
+
 def require_disjoint(*splits: Sequence[int]) -> None:
     """Refuse lists of periods that overlap: labels would leak from one use into the other."""
     listed = [period for periods in splits for period in set(periods)]

@@ -21,7 +21,7 @@ _MERGE_GROUPS = 256
 
 
 def estimate_distinct_keys(rows: DataFrame, lookups: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per ``lookup``: the ``n_rows`` with none of its keys null, and their distinct ``n_entries``."""
+    """Per ``lookup``: the ``n_rows`` without a null key, and their distinct ``n_entries``."""
     partial, estimates = [], []
     for name, keys in lookups.items():
         complete = all_known(keys)

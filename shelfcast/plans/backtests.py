@@ -16,21 +16,13 @@ from shelfcast.operators.frames import add_up
 from shelfcast.operators.joins import attach
 from shelfcast.operators.lags import mean_before, overall_mean_before, weekly_totals
 from shelfcast.operators.lookups import Lookup, apply_all
-from shelfcast.operators.periods import with_all_periods
+from shelfcast.operators.periods import LAST_KNOWN_WEEK, known_and_tested, with_all_periods
 from shelfcast.operators.ranking import top_per_key
 from shelfcast.plans.inputs import read_labelled_history, read_products
 from shelfcast.sources.schemas import DEPOTS
 from shelfcast.sources.scratch import with_known_size
 from shelfcast.sources.tables import read_table
 
-LAST_KNOWN_WEEK = 7
-
-
-def known_and_tested(history: DataFrame, last_known_week: int) -> tuple[DataFrame, DataFrame]:
-    """The rows up to a week, and the later ones."""
-    known = F.col(WEEK) <= last_known_week
-    return history.where(known), history.where(~known)
-
 
 def baseline_backtest(
     spark: SparkSession, data_dir: str, *, last_known_week: int = LAST_KNOWN_WEEK

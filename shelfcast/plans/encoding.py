@@ -91,6 +91,7 @@ def global_priors(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(DEMAND)
         .agg(F.count("*").alias("times"), F.max(WEEK).alias("latest_week"))
     )
+    # What is left is one row per distinct demand, however long history is.
     return counts.agg(
         F.coalesce(F.sum("times"), F.lit(0)).alias("n_rows"),
         F.max("latest_week").alias("latest_week"),

@@ -12,6 +12,7 @@ from shelfcast.columns import LOG_DEMAND, WEEK
 from shelfcast.models.boosting import input_array
 from shelfcast.models.features import FEATURES, MODEL_INPUTS, FeatureModel
 from shelfcast.operators.frames import SENTINEL, stack
+from shelfcast.operators.joins import attach
 from shelfcast.operators.labels import attach_labels, target_table
 from shelfcast.operators.periods import (
     ENCODE_WEEKS,
@@ -197,11 +198,12 @@ def feature_target_correlation(
     pearson = F.try_divide(F.covar_pop("value", LOG_DEMAND), spread)
     both_vary = (F.min("value") < F.max("value")) & (F.min(LOG_DEMAND) < F.max(LOG_DEMAND))
     correlation = F.when(F.abs(pearson) < _NEGLIGIBLE_CORRELATION, 0.0).otherwise(pearson)
-    return (
-        values.groupBy("feature_no")
-        .agg(F.count("*").alias("n_rows"), F.when(both_vary, correlation).alias("correlation"))
-        .select(_feature_name(MODEL_INPUTS), "n_rows", "correlation")
+    measured = values.groupBy("feature_no").agg(
+        F.count("*").alias("n_rows"), F.when(both_vary, correlation).alias("correlation")
     )
+    every_input = spark.range(len(MODEL_INPUTS), numPartitions=1).toDF("feature_no")
+    listed = attach(every_input, measured, ["feature_no"]).fillna({"n_rows": 0})
+    return listed.select(_feature_name(MODEL_INPUTS), "n_rows", "correlation")
 
 
 def _encode_fit_weeks(
@@ -218,4 +220,4 @@ def _one_row_per_value(rows: DataFrame, features: Sequence[str], *kept: str) ->
 
 
 def _feature_name(features: Sequence[str]) -> Column:
-    return F.get(F.lit(list(features)), F.col("feature_no")).alias("feature")
+    return F.get(F.lit(list(features)), F.col("feature_no").cast("int")).alias("feature")

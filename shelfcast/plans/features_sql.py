@@ -87,11 +87,13 @@ GROUP BY side, feature
 FEATURE_TARGET_CORRELATION = f"""
 WITH fit_rows AS (
     SELECT log_demand, {_MODEL_INPUTS} FROM ({HOLDOUT_FEATURES}) WHERE week_num IN (6, 7)
+    UNION ALL BY NAME
+    SELECT NULL AS log_demand
 )
-SELECT feature, count(*) AS n_rows,
+SELECT feature, count(amount) AS n_rows,
     CASE WHEN min(amount) = max(amount) OR min(log_demand) = max(log_demand) THEN NULL
         WHEN abs(corr(amount, log_demand)) < 1e-9 THEN 0
         ELSE corr(amount, log_demand) END AS correlation
-FROM fit_rows UNPIVOT (amount FOR feature IN ({_MODEL_INPUTS}))
+FROM fit_rows UNPIVOT INCLUDE NULLS (amount FOR feature IN ({_MODEL_INPUTS}))
 GROUP BY feature
 """

@@ -31,7 +31,7 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
 
 
 def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the files in ``deliveries/<feed>/`` if there are any, else the table of lines."""
+    """The lines of the files in ``deliveries/<feed>/``, or else the table of lines."""
     inbox = Location(spark, data_dir) / "deliveries"
     feeds = [feed for feed in FEEDS if (inbox / feed).names()]
     if not feeds:

@@ -117,8 +117,8 @@ class FeedStore:
                 **{name: F.when(accepted, F.col(name)) for name in self._values},
             }
         )
-        headers = header_lines(lines).select(*POSITION, "line_text", F.lit("header").alias("status"))
-        self._table.append(stack([judged, headers]))
+        headers = header_lines(lines).select(*POSITION, "line_text")
+        self._table.append(stack([judged, headers.withColumn("status", F.lit("header"))]))
 
     def accepted(self) -> DataFrame:
         return self._with_status("accepted").select(*POSITION, *self._values)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.filesystem import Location
+from shelfcast.sources.filesystem import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,9 +26,17 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make an empty folder that lasts until the application ends."""
-    folder = Location(spark, scratch_root(spark)).new_folder("shelfcast-")
-    folder.remove_when_application_ends()
-    return folder.path
+    return _new_folder(spark).path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make an empty folder for large tables that nothing will read after the ``with`` block."""
+    folder = _new_folder(spark)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,3 +64,9 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     large, before it finds out that a broadcast would have done.
     """
     return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = Location(spark, scratch_root(spark)).new_folder("shelfcast-")
+    folder.remove_when_application_ends()
+    return folder

@@ -137,7 +137,7 @@ class KeyedTable:
         return rows.drop(self._VERSION)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert ``rows``, at most one per key, or put them in place of the rows with their keys."""
+        """Store ``rows``, at most one per key, in place of any rows with the same keys."""
         version = F.lit(self._table.head.version + 1).cast("long")
         changes = rows.withColumn(self._VERSION, version)
         if len(self._table.head.folders) < self._merge_after:

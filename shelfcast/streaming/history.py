@@ -16,7 +16,7 @@ from shelfcast.sources.schemas import HISTORY
 from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.runtime import (
     FILES_PER_BATCH,
-    append_to_folder,
+    append_to_table,
     read_stream,
     upsert_into_table,
 )
@@ -33,8 +33,9 @@ def stream_prepare_history(
     dimensions = read_dimensions(spark, data_dir)
     # Cleaned once for the whole stream rather than for each batch.
     dimensions = replace(dimensions, clients=materialize(dimensions.clients))
-    enriched = dimensions.enrich_history(read_stream(spark, data_dir, HISTORY, files_per_batch))
-    return append_to_folder(enriched, OutputFolder(spark, output_dir), "prepared_history", [WEEK])
+    arrivals = read_stream(spark, data_dir, HISTORY, files_per_batch)
+    folder = OutputFolder(spark, output_dir)
+    return append_to_table(arrivals, folder, "prepared_history", dimensions.enrich_history, [WEEK])
 
 
 def stream_weekly_product_totals(

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.operators.frames import add_up
+from shelfcast.operators.frames import add_up, empty_table
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import Table
@@ -40,13 +40,24 @@ def read_stream(
     return to_english(reader.parquet(path), table)
 
 
-def append_to_folder(
-    stream: DataFrame, folder: OutputFolder, name: str, partition_by: Sequence[str] = ()
+def append_to_table(
+    stream: DataFrame,
+    folder: OutputFolder,
+    name: str,
+    transform: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Append a stream to a Parquet table, exactly once, and return the table."""
-    writer = stream.writeStream.format("parquet").option("path", folder.path(name))
-    _catch_up(writer.partitionBy(*partition_by), folder, name)
-    return folder.spark.read.schema(stream.schema).parquet(folder.path(name)).select(*stream.columns)
+    """Append each transformed batch to a stored table, exactly once, and return the table.
+
+    ``transform`` gets the batch at rest, so that its lookups can find and salt the hot keys.
+    """
+    table = StoredTable(folder.spark, folder.path(name), partition_by)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(transform(batch), batch_id)
+
+    for_each_batch(stream, folder, name, append)
+    return table.read() if table.exists() else transform(empty_table(folder.spark, stream.schema))
 
 
 def upsert_into_table(

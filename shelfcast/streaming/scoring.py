@@ -19,8 +19,8 @@ from shelfcast.models.boosting import QUICK, BoostedModel, BoostSettings
 from shelfcast.models.features import FeatureModel
 from shelfcast.operators.dimensions import Dimensions
 from shelfcast.operators.evaluation import error_report, error_totals
-from shelfcast.operators.periods import ENCODE_WEEKS, FIT_WEEKS
-from shelfcast.plans.backtests import LAST_KNOWN_WEEK, known_and_tested
+from shelfcast.operators.frames import empty_table
+from shelfcast.operators.periods import ENCODE_WEEKS, FIT_WEEKS, LAST_KNOWN_WEEK, known_and_tested
 from shelfcast.plans.boosting import training_sets
 from shelfcast.plans.features import SCORING_STATISTICS
 from shelfcast.plans.inputs import read_dimensions
@@ -28,12 +28,13 @@ from shelfcast.plans.preparation import stage_enriched_history
 from shelfcast.session import run_together
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REQUESTS
+from shelfcast.sources.scratch import temporary_folder
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming.runtime import (
     FILES_PER_BATCH,
     add_to_totals,
-    append_to_folder,
+    append_to_table,
     for_each_batch,
     read_stream,
 )
@@ -52,7 +53,7 @@ def stream_baseline_scoring(
     folder = OutputFolder(spark, output_dir)
     model = _stored_baseline(folder, "baseline_model", lambda: read_table(spark, data_dir, HISTORY))
     requests = read_stream(spark, data_dir, REQUESTS, files_per_batch)
-    return append_to_folder(model.forecast(requests), folder, "baseline_scores")
+    return append_to_table(requests, folder, "baseline_scores", model.forecast)
 
 
 def stream_error_monitor(
@@ -76,13 +77,12 @@ def stream_error_monitor(
     def errors(rows: DataFrame) -> DataFrame:
         return error_totals(model.predict(rows), keys)
 
-    # A stream with state runs without adaptive execution, which the lookup of a hot pair needs.
-    # So each batch is scored as a batch, and the stored totals are the state.
+    # Each batch is scored at rest, where hot keys can be salted. The stored totals are the state.
     def add_errors(batch: DataFrame, batch_id: int) -> None:
         add_to_totals(totals, errors(batch), keys, batch_id)
 
     totals = StoredTable(spark, folder.path("error_totals"))
-    totals.create_if_missing(errors(tested).schema)
+    totals.create_if_missing(errors(empty_table(spark, tested.schema)).schema)
     for_each_batch(tested, folder, "error_totals", add_errors)
     return error_report(totals.read())
 
@@ -102,9 +102,13 @@ def stream_boosted_scoring(
         _save_scorer(data_dir, scorer, settings)
     dimensions = Dimensions(*map(scorer.read, _DIMENSION_TABLES))
     statistics = FeatureModel.load(scorer.subfolder(SCORING_STATISTICS))
-    requests = read_stream(spark, data_dir, REQUESTS, files_per_batch)
-    forecast = BoostedModel.load(scorer).forecast(statistics.transform(dimensions.enrich(requests)))
-    return append_to_folder(forecast, folder, "boosted_scores")
+    model = BoostedModel.load(scorer)
+
+    def score(requests: DataFrame) -> DataFrame:
+        return model.forecast(statistics.transform(dimensions.enrich(requests)))
+
+    arrivals = read_stream(spark, data_dir, REQUESTS, files_per_batch)
+    return append_to_table(arrivals, folder, "boosted_scores", score)
 
 
 def _stored_baseline(
@@ -117,18 +121,14 @@ def _stored_baseline(
 
 def _save_scorer(data_dir: str, scorer: OutputFolder, settings: BoostSettings) -> None:
     """Store all that scoring needs. The trees come last, so that they mark the rest as complete."""
-    spark, scratch = scorer.spark, OutputFolder(scorer.spark)
-    history = stage_enriched_history(data_dir, scratch)
+    spark = scorer.spark
     dimensions = read_dimensions(spark, data_dir)
-
-    def train() -> BoostedModel:
-        sets = training_sets(history, scratch, ENCODE_WEEKS, FIT_WEEKS)
-        return BoostedModel.fit(*sets, settings)
-
-    model, *_ = run_together(
-        spark,
-        train,
-        partial(FeatureModel.fit, history, scorer.subfolder(SCORING_STATISTICS)),
-        *(partial(scorer.write, name, getattr(dimensions, name)) for name in _DIMENSION_TABLES),
-    )
+    with temporary_folder(spark) as path:
+        history = stage_enriched_history(data_dir, OutputFolder(spark, path))
+        model, *_ = run_together(
+            spark,
+            lambda: BoostedModel.fit(*training_sets(history, ENCODE_WEEKS, FIT_WEEKS), settings),
+            partial(FeatureModel.fit, history, scorer.subfolder(SCORING_STATISTICS)),
+            *(partial(scorer.write, name, getattr(dimensions, name)) for name in _DIMENSION_TABLES),
+        )
     model.save(scorer)

@@ -7,9 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_KEYS = [("semana", pa.int32())] + [
-    (name, pa.int64()) for name in ("agencia_id", "canal_id", "ruta_sak", "cliente_id", "producto_id")
-]
+_IDS = ("agencia_id", "canal_id", "ruta_sak", "cliente_id", "producto_id")
+_KEYS = [("semana", pa.int32()), *((name, pa.int64()) for name in _IDS)]
 _MEASURES = [
     ("venta_uni_hoy", pa.int32()),
     ("venta_hoy", pa.float64()),
@@ -135,7 +134,7 @@ def awkward_tables():
         ]
         + [(0, 10, 77, None, 77, 77, 77), (-4, 10, 1, 1, 1, 77, 1)],
         "product_catalog": list(enumerate(products, start=1)),
-        "depot_towns": [(1, "7001 PEÑA, SUR", "COSTA"), (2, None, "COSTA "), (3, "7001 PEÑA, SUR", None)],
+        "depot_towns": [(1, "PEÑA, SUR", "COSTA"), (2, None, "COSTA "), (3, "PEÑA, SUR", None)],
         "client_directory": chance.sample(directory, len(directory)),
         "history_revisions": _awkward_revisions(chance, history),
         "csv_lines": _awkward_lines(),
@@ -180,7 +179,7 @@ def _awkward_revisions(chance, history):
     keys = [row[1:7] for row in chance.sample(history, 40) if row[1] != 4]
     keys += [_awkward_keys(chance, weeks=[3, 10]) for _ in range(15)]
     midnight = datetime(2024, 3, 1, tzinfo=timezone.utc)
-    moments = [midnight + timedelta(days=day, microseconds=-tick) for day in (0, 9) for tick in (0, 1)]
+    moments = [midnight + timedelta(day, microseconds=-tick) for day in (0, 9) for tick in (0, 1)]
     rows = [
         (revision_no, chance.choice(moments), *chance.choice(keys), *_awkward_measures(chance))
         for revision_no in range(150)
@@ -199,20 +198,26 @@ def _awkward_lines():
         for number in numbers
         for position in (0, 4, 7, 10)
     ]
-    misshapen = ["", "\r", " ", good + ",", good[:-2], good[:-1] + '"2', good + '"', '"3"x' + good[1:]]
+    misshapen = ["", "\r", " ", good + ",", good[:-2]]
+    misshapen += [good[:-1] + '"2', good + '"', '"3"x' + good[1:]]
     prose = ['"' + 'palabra, ""otra"" ' * 5000 + '"', "palabra " * 5000]
     quoted_names = ['"' + name.replace('"', '""') + '"' for name in AWKWARD_NAMES[1:7]]
+    clients = [f"5{number},{name}" for number, name in enumerate(quoted_names)]
+    names_first = [" A  B ,50", "NUEVO,1", ",60", "X\\,61", "Y,NA", 'A"B,62']
+    requests = ["1,10,1,1,1,6,1", "02,10,1,,,,1", "2,11,1,1,1,1,1"]
+    rival_requests = ["2,x,1,1,1,6,1", "1,11,2,1,1,6,1", ",10,1,1,1,6,1"]
+    marked_header = f"{BOM}{HISTORY_HEADER.upper()}\r"
     return [
         *file_lines("h1", "history", HISTORY_HEADER, good, good, *edited, *misshapen, *prose),
-        *file_lines("h2", "history", f"{BOM}{HISTORY_HEADER.upper()}\r", f"{good}\r", HISTORY_HEADER),
+        *file_lines("h2", "history", marked_header, f"{good}\r", HISTORY_HEADER),
         *file_lines("h3", "history", f'"No, ta",{HISTORY_HEADER},semana', f'"a,""b",{good},x'),
         *file_lines("h4", "history", HISTORY_HEADER.replace("Ruta_SAK", "Ruta"), good, "x"),
         *file_lines("h5", "history", HISTORY_HEADER),
         *file_lines("h6", "history", "", good),
         *file_lines("h7", "history", f'{HISTORY_HEADER},"open', good, f"{good},1"),
-        *file_lines("b", "request", REQUEST_HEADER, "1,10,1,1,1,6,1", "02,10,1,,,,1", "2,11,1,1,1,1,1"),
-        *file_lines("Z", "request", REQUEST_HEADER, "2,x,1,1,1,6,1", "1,11,2,1,1,6,1", ",10,1,1,1,6,1"),
-        *file_lines("c2", "client", "Cliente_ID,NombreCliente", *(f"5{n},{name}" for n, name in enumerate(quoted_names))),
-        *file_lines("c1", "client", "nombrecliente,CLIENTE_ID", " A  B ,50", "NUEVO,1", ",60", "X\\,61", "Y,NA", 'A"B,62'),
+        *file_lines("b", "request", REQUEST_HEADER, *requests),
+        *file_lines("Z", "request", REQUEST_HEADER, *rival_requests),
+        *file_lines("c2", "client", "Cliente_ID,NombreCliente", *clients),
+        *file_lines("c1", "client", "nombrecliente,CLIENTE_ID", *names_first),
         *file_lines("n", "notes", "anything", "else"),
     ]

@@ -81,7 +81,9 @@ def test_later_labels_and_sales_change_no_feature(
 
 
 def test_a_mean_takes_any_measure_and_keys(spark, worked_example_dir):
-    result = encoding.encode_mean(spark, worked_example_dir, measure="adj_demand", keys=["client_id"])
+    result = encoding.encode_mean(
+        spark, worked_example_dir, measure="adj_demand", keys=["client_id"]
+    )
     means = result.select("client_id", "adj_demand_mean").distinct()
     assert rows_of(means) == [(10, 33.8), (11, 0.0), (12, None)]
 

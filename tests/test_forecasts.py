@@ -8,8 +8,8 @@ from shelfcast.functions.demand import squared_error
 from shelfcast.models.baseline import BaselineModel
 from shelfcast.models.blend import best_weight
 from shelfcast.models.effects import EffectsModel
+from shelfcast.operators.periods import known_and_tested
 from shelfcast.plans import forecasts
-from shelfcast.plans.backtests import known_and_tested
 from shelfcast.plans.inputs import read_labelled_history
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import REQUESTS
@@ -45,7 +45,9 @@ def test_a_stored_baseline_scores_without_history(spark, worked_example_dir, tmp
     assert not any("demand_history" in path for path in forecast.inputFiles())
 
 
-@pytest.mark.parametrize(("tables", "settings"), [("small_dir", {}), ("awkward_dir", NO_BROADCASTS)])
+@pytest.mark.parametrize(
+    ("tables", "settings"), [("small_dir", {}), ("awkward_dir", NO_BROADCASTS)]
+)
 def test_effects_solve_the_ridge_regression(spark, request, tables, settings):
     data_dir = request.getfixturevalue(tables)
     with session_settings(spark, settings):

@@ -51,7 +51,8 @@ def test_the_latest_period_is_that_of_the_whole_table(spark):
 
 
 def test_labels_pair_by_id_not_by_position(spark):
-    features = table(spark, [(1, "a", 9.0), (2, "b", 9.0)], "line_no int, x string, log_demand double")
+    rows = [(1, "a", 9.0), (2, "b", 9.0)]
+    features = table(spark, rows, "line_no int, x string, log_demand double")
     target = table(spark, [(3, 0.3), (2, 0.2), (1, 0.1)], "line_no int, log_demand double")
     assert rows_of(attach_labels(features, target)) == [(1, "a", 0.1), (2, "b", 0.2)]
 

@@ -32,13 +32,15 @@ def test_all_five_inputs_can_be_csv_files(spark, tmp_path):
     data_dir = write_files(tmp_path, files)
     history, request = sorted(prepare_tables(spark, data_dir).collect())
     assert history[:12] == ("history", 1, 3, 1, 1, None, 6, 1, 2, 20.5, 0, None)
-    assert history[12:] == ("Rosca ", "QEL", 150, 6, 25, "7001 PEÑA, SUR", "COSTA ", "LA ESQUINA", 0)
+    assert history[12:17] == ("Rosca ", "QEL", 150, 6, 25)
+    assert history[17:] == ("7001 PEÑA, SUR", "COSTA ", "LA ESQUINA", 0)
     assert (request.row_id, request.town) == (9007199254740993, None)
     assert rows_of(baseline_forecast(spark, data_dir)) == [(9007199254740993, 0.0, "pair")]
 
 
 def test_csv_columns_bind_by_name_and_text_stays_as_it_is(spark, tmp_path):
-    lines = [f"{BOM}NOMBRECLIENTE,Nota,cliente_id\r", '" A ""B""\nC\\",x, 5\r', "NA,x,6\r", ",x,5\r"]
+    header = f"{BOM}NOMBRECLIENTE,Nota,cliente_id\r"
+    lines = [header, '" A ""B""\nC\\",x, 5\r', "NA,x,6\r", ",x,5\r"]
     data_dir = write_files(tmp_path, {"client_directory.csv": lines})
     expected = [(1, 5, ' A "B"\nC\\'), (2, 6, "NA"), (3, 5, None)]
     assert rows_of(read_table(spark, data_dir, CLIENTS)) == expected

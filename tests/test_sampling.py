@@ -27,6 +27,11 @@ def ids(spark):
     return table(spark, [(value,) for value in shuffled], "id bigint")
 
 
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def values_of(frame):
     return [value for (value,) in rows_of(frame)]
 
@@ -74,9 +79,9 @@ def test_nothing_is_drawn_from_an_empty_table(ids):
     assert sample_exact(ids.limit(0), "id", 10, seed=1).collect() == []
 
 
-def test_a_history_sample_is_even_over_weeks_and_positions(spark, medium_dir):
-    history = rows_of(read_table(spark, medium_dir, HISTORY))
-    drawn = set(rows_of(sample_history(spark, medium_dir)))
+def test_a_history_sample_is_even_over_weeks_and_positions(spark, data_dir):
+    history = rows_of(read_table(spark, data_dir, HISTORY))
+    drawn = set(rows_of(sample_history(spark, data_dir)))
     assert drawn <= set(history)
     assert len(drawn) == len(history) - 9 * len(history) // 10
     present, kept = Counter(), Counter()
@@ -88,14 +93,14 @@ def test_a_history_sample_is_even_over_weeks_and_positions(spark, medium_dir):
         assert abs(kept[stratum] - size / 10) <= 1.5 * math.sqrt(size) + 1
 
 
-def test_a_panel_keeps_whole_clients_in_both_tables(spark, medium_dir):
-    panel = sample_client_panel(spark, medium_dir).toArrow()
+def test_a_panel_keeps_whole_clients_in_both_tables(spark, data_dir):
+    panel = sample_client_panel(spark, data_dir).toArrow()
     all_their_rows = f"""
         WITH {SIDES} SELECT side, row_id, {KEYS}, adj_demand FROM sides
         WHERE client_id IN (SELECT client_id FROM panel)"""
-    assert_same_table(panel, run_sql(medium_dir, all_their_rows, panel=panel))
+    assert_same_table(panel, run_sql(data_dir, all_their_rows, panel=panel))
     everyone = f"WITH {SIDES} SELECT DISTINCT client_id FROM sides WHERE client_id IS NOT NULL"
-    n_clients = run_sql(medium_dir, everyone).num_rows
+    n_clients = run_sql(data_dir, everyone).num_rows
     assert abs(len(panel["client_id"].unique()) - n_clients / 10) <= 1.5 * math.sqrt(n_clients) + 1
 
 

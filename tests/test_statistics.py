@@ -41,9 +41,9 @@ amounts = st.one_of(
 @pytest.mark.parametrize("few_values", [True, False])
 def test_every_named_statistic(spark, few_values):
     rows = [(key, value) for key, values in GROUPS.items() for value in values]
+    frame, names = table(spark, rows, "key int, amount double"), list(STATISTICS)
     with session_settings(spark, NO_BROADCASTS):
-        frame = table(spark, rows, "key int, amount double")
-        result = describe(frame, ["key"], "amount", list(STATISTICS), few_values=few_values).collect()
+        result = describe(frame, ["key"], "amount", names, few_values=few_values).collect()
     assert {row.key for row in result} == set(GROUPS)
     for row in result:
         values = [value for value in GROUPS[row.key] if value is not None]

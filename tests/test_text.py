@@ -34,9 +34,10 @@ def test_product_attributes(spark):
 
 
 def test_a_client_keeps_its_first_entry_even_without_a_name(spark):
-    entries = [(9, 1, "OTRA"), (2, 1, "\t LA \n ESQUINA "), (3, 2, None), (4, 2, "X"), (5, 3, " \v")]
+    entries = [(9, 1, "B"), (2, 1, "\t LA \n ESQUINA "), (3, 2, None), (4, 2, "X"), (5, 3, " \v")]
     directory = table(spark, entries, "line_no bigint, client_id bigint, client_name string")
-    assert rows_of(first_client_names(directory)) == [(2, 1, "LA ESQUINA"), (3, 2, None), (5, 3, "")]
+    kept = first_client_names(directory)
+    assert rows_of(kept) == [(2, 1, "LA ESQUINA"), (3, 2, None), (5, 3, "")]
 
 
 def test_cleaning_twice_equals_cleaning_once(spark):
