@@ -108,29 +108,48 @@ JOBS_WITH_A_FALLBACK = [
     scoring.stream_baseline_scoring,
 ]
 
-UNSCALABLE_STEPS = ["CartesianProduct", "Broadcast", "EvalPython", "InPandas"]
+UNSCALABLE_STEPS = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"]
 
 
-def name_of(job):
-    return job.__name__
+CASES = [
+    *((job, "small_dir") for job in SQL_BY_JOB),
+    *((job, "awkward_dir") for job in SQL_BY_JOB),
+    *((job, "no_history_dir") for job in JOBS_WITH_A_FALLBACK),
+]
 
 
-@pytest.mark.parametrize("job", SQL_BY_JOB, ids=name_of)
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, SQL_BY_JOB[job])
+def run_job(spark, job, data_dir, settings):
+    """A job's rows and final plan, from a session of its own."""
+    session = spark.newSession()
+    with session_settings(session, settings):
+        result = job(session, data_dir)
+        return result.toArrow(), plan_of(result)
 
 
-@pytest.mark.parametrize("job", SQL_BY_JOB, ids=name_of)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, job):
-    with session_settings(spark, NO_BROADCASTS):
-        result = job(spark, awkward_dir)
-        assert_matches_sql(result, awkward_dir, SQL_BY_JOB[job])
-        assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+@pytest.fixture(scope="module")
+def runs(request, spark, background):
+    """All selected cases, started at once. The awkward tables run without broadcasts."""
+    selected = [
+        (item.callspec.params["job"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_a_job_matches_its_sql
+    ]
+    settings = {"awkward_dir": NO_BROADCASTS}
+    return {
+        (job, tables): background.submit(
+            run_job, spark, job, request.getfixturevalue(tables), settings.get(tables, {})
+        )
+        for job, tables in selected
+    }
 
 
-@pytest.mark.parametrize("job", JOBS_WITH_A_FALLBACK, ids=name_of)
-def test_without_history(spark, no_history_dir, job):
-    assert_matches_sql(job(spark, no_history_dir), no_history_dir, SQL_BY_JOB[job])
+@pytest.mark.parametrize(("job", "tables"), CASES)
+def test_a_job_matches_its_sql(request, runs, job, tables):
+    rows, plan = runs[job, tables].result()
+    assert_matches_sql(rows, request.getfixturevalue(tables), SQL_BY_JOB[job])
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    if tables == "awkward_dir":
+        assert "Broadcast" not in plan
 
 
 @pytest.mark.parametrize(
@@ -142,7 +161,6 @@ def test_without_history(spark, no_history_dir, job):
         backtests.compare_simple_forecasts,
         scoring.stream_error_monitor,
     ],
-    ids=name_of,
 )
 def test_a_backtest_without_known_weeks_is_empty(spark, awkward_dir, job):
     assert job(spark, awkward_dir, last_known_week=0).collect() == []
