@@ -7,12 +7,11 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import JOBS
-from shelfcast.models.boosting import BoostSettings
 from shelfcast.session import build_session
 from shelfcast.sources.outputs import OutputFolder
 
@@ -46,7 +45,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job, given = JOBS[arguments.job], vars(arguments)
     options = {}
     for parameter in _job_parameters(job):
-        if isinstance(parameter.default, BoostSettings):
+        if is_dataclass(parameter.default):
             settings = {name: given[name] for name in asdict(parameter.default)}
             options[parameter.name] = replace(parameter.default, **settings)
         else:
@@ -82,16 +81,19 @@ def _add_common_options(command: argparse.ArgumentParser, stores_its_own: bool)
 
 
 def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    def add(name: str, default: object, **how: object) -> None:
-        flag = "--" + name.replace("_", "-")
-        command.add_argument(flag, default=default, help="default: %(default)s", **how)
-
-    if isinstance(parameter.default, BoostSettings):
-        for name, default in asdict(parameter.default).items():
-            add(name, default, type=type(default))
+    """One option for a parameter, or one for each field if it is a group of settings."""
+    if is_dataclass(parameter.default):
+        defaults = asdict(parameter.default)
     else:
-        is_list = parameter.annotation.startswith("Sequence")
-        add(parameter.name, parameter.default, type=_literal, nargs="+" if is_list else None)
+        defaults = {parameter.name: parameter.default}
+    for name, default in defaults.items():
+        command.add_argument(
+            "--" + name.replace("_", "-"),
+            default=default,
+            type=_literal,
+            nargs="+" if parameter.annotation.startswith("Sequence") else None,
+            help="default: %(default)s",
+        )
 
 
 def _literal(text: str) -> object:

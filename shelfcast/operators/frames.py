@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 # Stands for "missing" wherever a null cannot be used. Text columns hold it as "-1".
 SENTINEL = -1
@@ -15,10 +16,19 @@ SENTINEL = -1
 _MORE_THAN_ANY_TASK_COUNT = 2**30
 
 
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
+) -> DataFrame:
+    """A few rows as a constant of the plan, so that reading them needs no Python task."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(records), ArrayType(struct))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)
+    return literal_table(spark, [], schema).limit(0)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

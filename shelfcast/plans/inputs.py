@@ -2,21 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import LOG_DEMAND
 from shelfcast.functions.demand import to_log
 from shelfcast.operators.dimensions import Dimensions, parse_products
 from shelfcast.operators.frames import stack
+from shelfcast.operators.positions import slice_rows
 from shelfcast.sources.deliveries import FEEDS, read_delivered_files
 from shelfcast.sources.filesystem import Location
-from shelfcast.sources.schemas import CLIENTS, DELIVERED_LINES, DEPOTS, HISTORY, PRODUCTS
+from shelfcast.sources.schemas import (
+    CLIENTS,
+    DELIVERED_LINES,
+    DEPOTS,
+    HISTORY,
+    LINE_NO,
+    PRODUCTS,
+    REQUESTS,
+    Table,
+)
 from shelfcast.sources.tables import read_table
 
 
-def read_labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class RowRange:
+    """The part of history and of the requests that a trial run reads. By default, all of both.
+
+    ``skip`` is a number of leading rows or a list of positions from 1. History is in file order,
+    and requests are in the order of their ids.
+    """
+
+    skip: int | Sequence[int] = 0
+    take: int | None = None
+
+    def read(self, spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+        if self == ALL_ROWS:
+            return read_table(spark, data_dir, table)
+        order_by = "id" if table == REQUESTS else LINE_NO.name
+        ordered = table if order_by in table.names else table.with_field(LINE_NO)
+        sliced = slice_rows(read_table(spark, data_dir, ordered), order_by, self.skip, self.take)
+        return sliced.select(*table.names)
+
+
+ALL_ROWS = RowRange()
+
+
+def read_labelled_history(
+    spark: SparkSession, data_dir: str, rows: RowRange = ALL_ROWS
+) -> DataFrame:
     """History with its log demand."""
-    return read_table(spark, data_dir, HISTORY).withColumn(LOG_DEMAND, to_log())
+    return rows.read(spark, data_dir, HISTORY).withColumn(LOG_DEMAND, to_log())
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:

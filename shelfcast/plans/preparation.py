@@ -13,7 +13,13 @@ from shelfcast.operators.dimensions import first_client_names
 from shelfcast.operators.frames import stack_sides
 from shelfcast.operators.labels import target_table
 from shelfcast.operators.periods import ENCODE_WEEKS, FIT_WEEKS, split_name
-from shelfcast.plans.inputs import read_dimensions, read_labelled_history, read_products
+from shelfcast.plans.inputs import (
+    ALL_ROWS,
+    RowRange,
+    read_dimensions,
+    read_labelled_history,
+    read_products,
+)
 from shelfcast.session import run_together
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import CLIENTS, REQUESTS
@@ -24,12 +30,12 @@ ENRICHED_REQUESTS = "enriched_requests"
 TARGET = "target"
 
 
-def stage_prepared_tables(data_dir: str, folder: OutputFolder) -> None:
+def stage_prepared_tables(data_dir: str, folder: OutputFolder, rows: RowRange = ALL_ROWS) -> None:
     """Store enriched history and its labels, both by week, and the enriched requests."""
     spark = folder.spark
     dimensions = read_dimensions(spark, data_dir)
-    history = read_labelled_history(spark, data_dir)
-    requests = read_table(spark, data_dir, REQUESTS)
+    history = read_labelled_history(spark, data_dir, rows)
+    requests = rows.read(spark, data_dir, REQUESTS)
     run_together(
         spark,
         partial(folder.write, ENRICHED_HISTORY, dimensions.enrich_history(history), [WEEK]),
@@ -45,14 +51,16 @@ def stage_enriched_history(data_dir: str, folder: OutputFolder) -> DataFrame:
     return folder.write(ENRICHED_HISTORY, enriched, [WEEK])
 
 
-def prepare_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows: RowRange = ALL_ROWS
+) -> DataFrame:
     """Add product, depot and client attributes to history and requests, and derive the labels.
 
     Stores ``enriched_history``, ``enriched_requests`` and ``target``, and returns the first two
     as one table.
     """
     folder = OutputFolder(spark, output_dir)
-    stage_prepared_tables(data_dir, folder)
+    stage_prepared_tables(data_dir, folder, rows)
     return stack_sides(folder.read(ENRICHED_HISTORY), folder.read(ENRICHED_REQUESTS))
 
 

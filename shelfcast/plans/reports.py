@@ -15,13 +15,17 @@ from shelfcast.operators.frames import add_up
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ranking import top_per_key
 from shelfcast.operators.summary import summarize
-from shelfcast.plans.inputs import read_products
+from shelfcast.plans.inputs import ALL_ROWS, RowRange, read_products
 from shelfcast.sources.schemas import DEPOTS, HISTORY
 from shelfcast.sources.tables import read_table
 
 
 def weekly_product_summary(
-    spark: SparkSession, data_dir: str, *, measures: Sequence[str] = MEASURES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measures: Sequence[str] = MEASURES,
+    rows: RowRange = ALL_ROWS,
 ) -> DataFrame:
     """Give the count, sum, minimum, maximum, median and mean of measures per week and product.
 
@@ -30,7 +34,7 @@ def weekly_product_summary(
     """
     table = HISTORY.only([WEEK, "product_id", *measures])
     week, product, *measured = (field.source.lower() for field in table.fields)
-    history = read_table(spark, data_dir, table).toDF(week, product, *measured)
+    history = rows.read(spark, data_dir, table).toDF(week, product, *measured)
     return summarize(history, [week, product], measured)
 
 

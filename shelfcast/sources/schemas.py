@@ -45,6 +45,9 @@ class Table:
         except KeyError as unknown:
             raise SchemaError(f"{self.name} declares no column {unknown}") from None
 
+    def with_field(self, field: Field) -> Table:
+        return replace(self, fields=(*self.fields, field))
+
     def without(self, field: Field) -> Table:
         return replace(self, fields=tuple(other for other in self.fields if other != field))
 

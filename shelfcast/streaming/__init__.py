@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each job works off the files that have arrived since its last start and then returns its current
-result. Started again on the same ``output_dir``, it carries on where it stopped, and neither loses
-nor doubles a row.
+result, unless its ``pace`` tells it to keep polling. Started again on the same ``output_dir``, it
+carries on where it stopped, and neither loses nor doubles a row.
 """

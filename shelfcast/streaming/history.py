@@ -11,44 +11,30 @@ from shelfcast.columns import DEMAND, PAIR, WEEK
 from shelfcast.functions.demand import log_mean
 from shelfcast.functions.keys import all_known
 from shelfcast.plans.inputs import read_dimensions
-from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY
 from shelfcast.sources.scratch import materialize
-from shelfcast.streaming.runtime import (
-    FILES_PER_BATCH,
-    append_to_table,
-    read_stream,
-    upsert_into_table,
-)
+from shelfcast.streaming.runtime import Pace, StreamRun
 
 
 def stream_prepare_history(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Enrich arriving history rows and append them to ``prepared_history``, stored by week."""
     dimensions = read_dimensions(spark, data_dir)
     # Cleaned once for the whole stream rather than for each batch.
     dimensions = replace(dimensions, clients=materialize(dimensions.clients))
-    arrivals = read_stream(spark, data_dir, HISTORY, files_per_batch)
-    folder = OutputFolder(spark, output_dir)
-    return append_to_table(arrivals, folder, "prepared_history", dimensions.enrich_history, [WEEK])
+    run = StreamRun(spark, output_dir, "prepared_history", pace)
+    return run.append(run.read(data_dir, HISTORY), dimensions.enrich_history, [WEEK])
 
 
 def stream_weekly_product_totals(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep demand and revenue per week and product current in ``weekly_product_totals``."""
+    run = StreamRun(spark, output_dir, "weekly_product_totals", pace)
     keys = [WEEK, "product_id"]
     totals = (
-        read_stream(spark, data_dir, HISTORY, files_per_batch)
+        run.read(data_dir, HISTORY)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
@@ -59,19 +45,16 @@ def stream_weekly_product_totals(
             F.sum("sales_pesos").alias("sales_pesos"),
         )
     )
-    return upsert_into_table(totals, OutputFolder(spark, output_dir), "weekly_product_totals", keys)
+    return run.upsert(totals, keys)
 
 
 def stream_pair_log_means(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the baseline's estimate for every product and client current in ``pair_log_means``."""
+    run = StreamRun(spark, output_dir, "pair_log_means", pace)
     means = (
-        read_stream(spark, data_dir, HISTORY, files_per_batch)
+        run.read(data_dir, HISTORY)
         .where(all_known(PAIR))
         .groupBy(*PAIR)
         .agg(
@@ -80,4 +63,4 @@ def stream_pair_log_means(
             log_mean().alias("log_mean"),
         )
     )
-    return upsert_into_table(means, OutputFolder(spark, output_dir), "pair_log_means", PAIR)
+    return run.upsert(means, PAIR)

@@ -9,17 +9,10 @@ from shelfcast.columns import DEMAND, KEYS, MEASURES, WEEK
 from shelfcast.operators.frames import add_up, stack
 from shelfcast.operators.periods import list_periods
 from shelfcast.operators.revisions import revised_keys, superseding
-from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REVISIONS
 from shelfcast.sources.stored import KeyedTable, StoredTable
 from shelfcast.sources.tables import read_table
-from shelfcast.streaming.runtime import (
-    FILES_PER_BATCH,
-    add_to_totals,
-    for_each_batch,
-    read_stream,
-    upsert_into_table,
-)
+from shelfcast.streaming.runtime import Pace, StreamRun, add_to_totals
 
 _SECONDS_PER_DAY = 86_400
 
@@ -36,34 +29,28 @@ _TOTALS = ("n_rows", "n_revised", *_UNIT_TOTALS)
 
 
 def stream_latest_revisions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the newest correction of every history key in ``latest_revisions``."""
+    run = StreamRun(spark, output_dir, "latest_revisions", pace)
     newest = (
-        read_stream(spark, data_dir, REVISIONS, files_per_batch)
+        run.read(data_dir, REVISIONS)
         .groupBy(*KEYS)
         .agg(F.max(F.struct("issued_at", "revision_no", *MEASURES)).alias("newest"))
         .select(*KEYS, "newest.*")
         .select(*REVISIONS.names)
     )
-    return upsert_into_table(newest, OutputFolder(spark, output_dir), "latest_revisions", KEYS)
+    return run.upsert(newest, KEYS)
 
 
 def stream_daily_revision_counts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Count each depot's corrections per UTC day in ``daily_revision_counts``, copies only once."""
+    run = StreamRun(spark, output_dir, "daily_revision_counts", pace)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("issued_at") / _SECONDS_PER_DAY).cast("int"))
     counts = (
-        read_stream(spark, data_dir, REVISIONS, files_per_batch)
+        run.read(data_dir, REVISIONS)
         .withColumn("lane", F.spark_partition_id() % _DEDUPLICATION_LANES)
         .select("revision_no", "lane", day.alias("issue_date"), "depot_id", WEEK)
         .dropDuplicates(["revision_no", "lane"])
@@ -75,28 +62,23 @@ def stream_daily_revision_counts(
             F.max(WEEK).alias("newest_week"),
         )
     )
-    folder = OutputFolder(spark, output_dir)
-    return upsert_into_table(counts, folder, "daily_revision_counts", ["issue_date", "depot_id"])
+    return run.upsert(counts, ["issue_date", "depot_id"])
 
 
 def stream_revised_totals(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep weekly depot totals right in ``revised_totals`` while corrections arrive.
 
     The totals start from history. Each correction adds its own units and takes back those it
     replaces: the booked rows of its key the first time, the previous correction after that.
     """
-    folder = OutputFolder(spark, output_dir)
+    run = StreamRun(spark, output_dir, "revised_totals", pace)
     history = read_table(spark, data_dir, HISTORY)
-    revisions = read_stream(spark, data_dir, REVISIONS, files_per_batch)
-    applied = KeyedTable(spark, folder.path("applied_revisions"), KEYS)
+    revisions = run.read(data_dir, REVISIONS)
+    applied = KeyedTable(spark, run.folder.path("applied_revisions"), KEYS)
     applied.create_if_missing(revisions.schema)
-    totals = StoredTable(spark, folder.path("revised_totals"))
+    totals = StoredTable(spark, run.table_path)
     if not totals.exists():
         totals.replace(add_up(_contributions(history, +1, revised=False), _DEPOT_WEEK, _TOTALS))
 
@@ -111,7 +93,7 @@ def stream_revised_totals(
         finally:
             winners.unpersist()
 
-    for_each_batch(revisions, folder, "revised_totals", apply)
+    run.for_each_batch(revisions, apply)
     return totals.read()
 
 

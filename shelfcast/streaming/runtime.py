@@ -1,22 +1,19 @@
-"""Reading an input table as a stream, and running a stream until it has caught up."""
+"""Reading an input table as a stream, and writing a stream to stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.frames import add_up, empty_table
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.stored import KeyedTable, StoredTable
-from shelfcast.sources.tables import to_english
-
-# Limits the work that a failed batch has to repeat.
-FILES_PER_BATCH = 1_000
+from shelfcast.sources.tables import read_table, to_english
 
 # No key ever expires, so state is kept off the heap, unless the session has made its own choice.
 _STATE_SETTINGS = {
@@ -27,65 +24,95 @@ _STATE_SETTINGS = {
 }
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files of an input table as they arrive, with declared types and English names."""
-    path = f"{data_dir}/{table.name}.parquet"
-    if Location(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
-        path = f"{data_dir}/{{{table.name}.parquet}}"
-    schema = ", ".join(f"{field.source.lower()} {field.dtype}" for field in table.fields)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return to_english(reader.parquet(path), table)
-
-
-def append_to_table(
-    stream: DataFrame,
-    folder: OutputFolder,
-    name: str,
-    transform: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Append each transformed batch to a stored table, exactly once, and return the table.
-
-    ``transform`` gets the batch at rest, so that its lookups can find and salt the hot keys.
+@dataclass(frozen=True)
+class Pace:
+    """How a stream proceeds.
+
+    ``files_per_batch`` limits the work that a failed batch has to repeat. With ``poll_seconds``,
+    the stream does not end when it has caught up, but looks for new files until it is stopped.
     """
-    table = StoredTable(folder.spark, folder.path(name), partition_by)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.append(transform(batch), batch_id)
+    files_per_batch: int = 1_000
+    poll_seconds: int | None = None
 
-    for_each_batch(stream, folder, name, append)
-    return table.read() if table.exists() else transform(empty_table(folder.spark, stream.schema))
 
+class StreamRun:
+    """One start of a streaming job. Its table and its checkpoint lie in the output folder."""
 
-def upsert_into_table(
-    aggregated: DataFrame, folder: OutputFolder, name: str, keys: Sequence[str]
-) -> DataFrame:
-    """Keep a stored table equal to a streaming aggregation by ``keys``, and return the table.
+    def __init__(self, spark: SparkSession, output_dir: str | None, name: str, pace: Pace) -> None:
+        self.folder = OutputFolder(spark, output_dir)
+        self.table_path = self.folder.path(name)
+        self._spark = spark
+        self._pace = pace
 
-    Each batch writes only the keys that it changed.
-    """
-    table = KeyedTable(folder.spark, folder.path(name), keys)
-    table.create_if_missing(aggregated.schema)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # The table has this batch, but Spark's state moves on only if the batch is computed.
-            changed.write.format("noop").mode("append").save()
+    def read(self, data_dir: str, table: Table) -> DataFrame:
+        """The Parquet files of an input table as they arrive, with declared types, in English."""
+        source = Location(self._spark, f"{data_dir}/{table.name}.parquet")
+        if source.names():
+            # Under a declared schema, a missing column would be read as nulls rather than fail.
+            read_table(self._spark, data_dir, table)
+        # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
+        path = f"{data_dir}/{{{table.name}.parquet}}" if source.is_file() else source.path
+        schema = ", ".join(f"{field.source.lower()} {field.dtype}" for field in table.fields)
+        reader = self._spark.readStream.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        return to_english(reader.schema(schema).parquet(path), table)
+
+    def append(
+        self,
+        stream: DataFrame,
+        transform: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Append each transformed batch to the table, exactly once, and return the table.
+
+        ``transform`` gets the batch at rest, so that its lookups can find and salt the hot keys.
+        """
+        table = StoredTable(self._spark, self.table_path, partition_by)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            table.append(transform(batch), batch_id)
+
+        self.for_each_batch(stream, append)
+        if not table.exists():
+            return transform(empty_table(self._spark, stream.schema))
+        return table.read()
+
+    def upsert(self, aggregated: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Keep the table equal to a streaming aggregation by ``keys``, and return it.
+
+        Each batch writes only the keys that it changed.
+        """
+        table = KeyedTable(self._spark, self.table_path, keys)
+        table.create_if_missing(aggregated.schema)
+
+        def upsert(changed: DataFrame, batch_id: int) -> None:
+            if table.has_batch(batch_id):
+                # The table has this batch, but Spark's state moves on only if it is computed.
+                changed.write.format("noop").mode("append").save()
+            else:
+                table.upsert(changed, batch_id)
+
+        self.for_each_batch(aggregated, upsert, output_mode="update")
+        return table.read()
+
+    def for_each_batch(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+    ) -> None:
+        """Hand every new batch and its id to ``handle``. After a stop, the last may come again."""
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        if self._pace.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
         else:
-            table.upsert(changed, batch_id)
-
-    _catch_up(aggregated.writeStream.outputMode("update").foreachBatch(upsert), folder, name)
-    return table.read()
-
-
-def for_each_batch(
-    stream: DataFrame, folder: OutputFolder, name: str, handle: Callable[[DataFrame, int], None]
-) -> None:
-    """Hand every new batch and its id to ``handle``. After a stop, the last may come again."""
-    _catch_up(stream.writeStream.foreachBatch(handle), folder, name)
+            writer = writer.trigger(processingTime=f"{self._pace.poll_seconds} seconds")
+        with _session_defaults(self._spark, _STATE_SETTINGS):
+            query = writer.start(checkpointLocation=f"{self.table_path}_checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def add_to_totals(
@@ -96,16 +123,6 @@ def add_to_totals(
     totals.replace(add_up(both, keys, changes.drop(*keys).columns), batch_id)
 
 
-def _catch_up(writer: DataStreamWriter, folder: OutputFolder, name: str) -> None:
-    writer = writer.option("checkpointLocation", folder.path(f"{name}_checkpoint"))
-    with _session_defaults(folder.spark, _STATE_SETTINGS):
-        query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session has left unset, for a stream to copy as it starts."""

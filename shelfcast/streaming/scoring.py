@@ -31,29 +31,19 @@ from shelfcast.sources.schemas import HISTORY, REQUESTS
 from shelfcast.sources.scratch import temporary_folder
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_table
-from shelfcast.streaming.runtime import (
-    FILES_PER_BATCH,
-    add_to_totals,
-    append_to_table,
-    for_each_batch,
-    read_stream,
-)
+from shelfcast.streaming.runtime import Pace, StreamRun, add_to_totals
 
 _DIMENSION_TABLES = tuple(table.name for table in fields(Dimensions))
 
 
 def stream_baseline_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Answer arriving requests from a stored baseline, appending to ``baseline_scores``."""
-    folder = OutputFolder(spark, output_dir)
-    model = _stored_baseline(folder, "baseline_model", lambda: read_table(spark, data_dir, HISTORY))
-    requests = read_stream(spark, data_dir, REQUESTS, files_per_batch)
-    return append_to_table(requests, folder, "baseline_scores", model.forecast)
+    run = StreamRun(spark, output_dir, "baseline_scores", pace)
+    read_history = partial(read_table, spark, data_dir, HISTORY)
+    model = _stored_baseline(run.folder, "baseline_model", read_history)
+    return run.append(run.read(data_dir, REQUESTS), model.forecast)
 
 
 def stream_error_monitor(
@@ -62,16 +52,17 @@ def stream_error_monitor(
     output_dir: str | None = None,
     *,
     last_known_week: int = LAST_KNOWN_WEEK,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Track a frozen baseline's error per week and depot in ``error_totals`` as demand arrives."""
-    folder, keys = OutputFolder(spark, output_dir), [WEEK, "depot_id"]
+    run = StreamRun(spark, output_dir, "error_totals", pace)
+    keys = [WEEK, "depot_id"]
     model = _stored_baseline(
-        folder,
+        run.folder,
         "frozen_baseline_model",
         lambda: known_and_tested(read_table(spark, data_dir, HISTORY), last_known_week)[0],
     )
-    arrivals = read_stream(spark, data_dir, HISTORY, files_per_batch)
+    arrivals = run.read(data_dir, HISTORY)
     tested = known_and_tested(arrivals, last_known_week)[1].withColumn(LOG_DEMAND, to_log())
 
     def errors(rows: DataFrame) -> DataFrame:
@@ -81,9 +72,9 @@ def stream_error_monitor(
     def add_errors(batch: DataFrame, batch_id: int) -> None:
         add_to_totals(totals, errors(batch), keys, batch_id)
 
-    totals = StoredTable(spark, folder.path("error_totals"))
+    totals = StoredTable(spark, run.table_path)
     totals.create_if_missing(errors(empty_table(spark, tested.schema)).schema)
-    for_each_batch(tested, folder, "error_totals", add_errors)
+    run.for_each_batch(tested, add_errors)
     return error_report(totals.read())
 
 
@@ -93,11 +84,11 @@ def stream_boosted_scoring(
     output_dir: str | None = None,
     *,
     settings: BoostSettings = QUICK,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Forecast arriving requests from saved trees and statistics, into ``boosted_scores``."""
-    folder = OutputFolder(spark, output_dir)
-    scorer = folder.subfolder("boosted_scorer")
+    run = StreamRun(spark, output_dir, "boosted_scores", pace)
+    scorer = run.folder.subfolder("boosted_scorer")
     if not BoostedModel.is_saved(scorer):
         _save_scorer(data_dir, scorer, settings)
     dimensions = Dimensions(*map(scorer.read, _DIMENSION_TABLES))
@@ -107,8 +98,7 @@ def stream_boosted_scoring(
     def score(requests: DataFrame) -> DataFrame:
         return model.forecast(statistics.transform(dimensions.enrich(requests)))
 
-    arrivals = read_stream(spark, data_dir, REQUESTS, files_per_batch)
-    return append_to_table(arrivals, folder, "boosted_scores", score)
+    return run.append(run.read(data_dir, REQUESTS), score)
 
 
 def _stored_baseline(
@@ -125,9 +115,10 @@ def _save_scorer(data_dir: str, scorer: OutputFolder, settings: BoostSettings) -
     dimensions = read_dimensions(spark, data_dir)
     with temporary_folder(spark) as path:
         history = stage_enriched_history(data_dir, OutputFolder(spark, path))
+        sets = training_sets(history, ENCODE_WEEKS, FIT_WEEKS)
         model, *_ = run_together(
             spark,
-            lambda: BoostedModel.fit(*training_sets(history, ENCODE_WEEKS, FIT_WEEKS), settings),
+            partial(BoostedModel.fit, *sets, settings),
             partial(FeatureModel.fit, history, scorer.subfolder(SCORING_STATISTICS)),
             *(partial(scorer.write, name, getattr(dimensions, name)) for name in _DIMENSION_TABLES),
         )

@@ -3,6 +3,7 @@
 import pytest
 
 from shelfcast.plans.forecasts import baseline_forecast
+from shelfcast.plans.inputs import RowRange
 from shelfcast.plans.preparation import prepare_tables
 from shelfcast.plans.reports import weekly_product_summary
 from shelfcast.sources.schemas import CLIENTS, DEPOTS, HISTORY, SchemaError
@@ -119,3 +120,15 @@ def test_parquet_that_breaks_its_schema_fails_clearly(spark, tmp_path, schema, c
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="depot_towns"):
         read_table(spark, str(tmp_path), DEPOTS)
+
+
+def test_a_trial_run_reads_a_range_of_history_and_of_the_requests(spark, worked_example_dir):
+    rows = RowRange(skip=1, take=2)
+    prepared = prepare_tables(spark, worked_example_dir, rows=rows)
+    assert rows_of(prepared.select("row_id")) == [(1,), (2,), (102,), (103,)]
+    summary = weekly_product_summary(spark, worked_example_dir, measures=["adj_demand"], rows=rows)
+    assert [row[:4] for row in rows_of(summary)] == [(4, 1, 1, 7), (5, 1, 1, 31)]
+    assert rows_of(baseline_forecast(spark, worked_example_dir, rows=rows)) == [
+        (1, pytest.approx(15), "product"),
+        (2, pytest.approx(15), "global"),
+    ]
