@@ -7,6 +7,9 @@ LOG_DEMAND = "log_demand"
 # A model's estimate of log demand.
 PREDICTION = "prediction"
 
+# What tells rows apart: in history, in the requests, and in a table that holds both.
+ROW_IDS = ("line_no", "id", "row_id")
+
 # What a delivery is booked under, and what is measured about it.
 KEYS = (WEEK, "depot_id", "channel_id", "route_id", "client_id", "product_id")
 MEASURES = ("sales_units", "sales_pesos", "returns_units", "returns_pesos", DEMAND)

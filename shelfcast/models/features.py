@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HIERARCHY, KEYS, LOG_DEMAND
+from shelfcast.columns import HIERARCHY, KEYS, LOG_DEMAND, ROW_IDS
 from shelfcast.operators.encoders import hierarchy_statistics, level_lookup
 from shelfcast.operators.frames import fill_sentinel, flag_sentinel, stack
 from shelfcast.operators.lookups import Lookup, apply_all
@@ -69,7 +69,6 @@ _FAMILIES = (
     ("depot_id", "town", "state"),
 )
 
-_CARRIED = ("line_no", "id", LOG_DEMAND)
 _LEVELS_OUTPUT = "hierarchy_statistics"
 _CATEGORIES_OUTPUT = "category_statistics"
 
@@ -125,7 +124,7 @@ class FeatureModel:
         lookups = [_on_unfilled_keys(level) for level in self.levels]
         lookups += (self._category_lookup(name, types[name]) for name in CATEGORIES)
         encoded = flag_sentinel(apply_all(filled, lookups), CATEGORIES)
-        carried = [name for name in _CARRIED if name in types]
+        carried = [name for name in (*ROW_IDS, LOG_DEMAND) if name in types]
         return encoded.select(*carried, *KEYS, *ATTRIBUTES, *FEATURES)
 
     def _category_lookup(self, column: str, dtype: str) -> Lookup:

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import ROW_IDS
 from shelfcast.operators.frames import end_code_block
 from shelfcast.operators.joins import join_on, require_keys
 from shelfcast.operators.sketches import estimate_heavy_values
@@ -96,8 +97,10 @@ def _join(rows: DataFrame, lookup: Lookup, how: str, hot: list[int] | None) -> D
     types = dict(rows.dtypes)
     is_hot = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in lookup.keys)).isin(hot)
     n_salts = _shuffle_partitions(rows.sparkSession)
-    # Unlike a random number, the task's own number is the same when a lost task is run again.
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    # Unlike a random number, a row's id or its task's number is the same when a task is run again.
+    ids = [name for name in ROW_IDS if name in types and name not in lookup.keys]
+    scatter = F.hash(*ids) if ids else F.spark_partition_id()
+    salt = F.when(is_hot, F.pmod(scatter, n_salts)).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted, copied = rows.withColumn(_SALT, salt), lookup.table.withColumn(_SALT, salts)
     keys = [*lookup.keys, _SALT]

@@ -20,6 +20,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sales rows take about ten bytes in Parquet, so a small file is already a lot of work.
     "spark.sql.files.openCostInBytes": "512k",
+    # Many stages run the same code on other rows. These let them share their generated classes,
+    # which the JVM then has to compile only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line of every column expression is most of the cost of building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,9 @@ from shelfcast.columns import DEMAND, KEYS, MEASURES, WEEK
 from shelfcast.operators.frames import add_up, stack
 from shelfcast.operators.periods import list_periods
 from shelfcast.operators.revisions import revised_keys, superseding
+from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REVISIONS
+from shelfcast.sources.scratch import temporary_folder
 from shelfcast.sources.stored import KeyedTable, StoredTable
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming.runtime import Pace, StreamRun, add_to_totals
@@ -84,14 +86,14 @@ def stream_revised_totals(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         in_weeks = F.col(WEEK).isin(list_periods(batch))
-        winners = superseding(batch, applied.read().where(in_weeks)).persist()
-        try:
+        contested = revised_keys(batch.select(*KEYS).distinct())
+        standing = contested.matching(applied.read().where(in_weeks))
+        with temporary_folder(spark) as path:
+            winners = OutputFolder(spark, path).write("winners", superseding(batch, standing))
             # Totals go first. If the job stops between the two, the batch is replayed against
             # the same applied revisions, and the totals know that they already hold it.
             add_to_totals(totals, _changes(winners, history.where(in_weeks)), _DEPOT_WEEK, batch_id)
             applied.upsert(winners.drop("replaced"), batch_id)
-        finally:
-            winners.unpersist()
 
     run.for_each_batch(revisions, apply)
     return totals.read()

@@ -62,15 +62,17 @@ def test_salting_changes_no_row(spark, match_nulls):
         assert_same_table(lookup.not_matching(rows), expected.where(~found).drop("value"))
 
 
-def test_hot_keys_are_spread_over_tasks(spark):
+@pytest.mark.parametrize("id_name", ["line_no", "not_an_id"])
+def test_hot_keys_are_spread_over_tasks(spark, id_name):
     def fullest_task(frame):
-        return frame.groupBy(F.spark_partition_id()).agg(F.count("id"), F.max("count")).collect()
+        per_task = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count"))
+        return max(n_rows for _, n_rows, _ in per_task.collect())
 
-    rows = skewed_rows(spark)
+    rows = skewed_rows(spark).withColumnRenamed("id", id_name)
     aggregated = skewed_rows(spark).groupBy("key").count()
     with session_settings(spark, WIDE_SHUFFLE):
-        plain = max(task[1] for task in fullest_task(rows.join(aggregated, "key", "left")))
-        salted = max(task[1] for task in fullest_task(Lookup(["key"], aggregated).apply(rows)))
+        plain = fullest_task(rows.join(aggregated, "key", "left"))
+        salted = fullest_task(Lookup(["key"], aggregated).apply(rows))
     assert plain >= N_ROWS / 3
     assert salted <= N_ROWS / 10
 
