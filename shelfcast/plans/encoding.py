@@ -74,11 +74,9 @@ def hierarchy_lookups(
     return store_hierarchy(read_labelled_history(spark, data_dir), OutputFolder(spark, output_dir))
 
 
-def encode_hierarchy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def encode_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the mean and latest-week median of all four hierarchy levels to every request."""
-    folder = OutputFolder(spark, output_dir)
+    folder = OutputFolder(spark)
     store_hierarchy(read_labelled_history(spark, data_dir), folder)
     encoded = apply_all(read_table(spark, data_dir, REQUESTS), load_hierarchy(folder))
     return encoded.select("id", *LEVEL_FEATURES)
@@ -107,20 +105,21 @@ def refresh_key_statistics(
     *,
     weeks: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Add weeks, one at a time, to the stored table ``key_statistics``, and return its state.
+    """Add weeks one at a time to ``key_demand_counts``, and publish ``key_statistics`` anew.
 
     By default all weeks are added, and then the latest once more, as it is the one still open
     to late bookings. A week that is added again replaces what it contributed before.
     """
     history = read_table(spark, data_dir, HISTORY)
-    statistics = KeyStatistics(spark, OutputFolder(spark, output_dir).path("key_statistics"))
+    folder = OutputFolder(spark, output_dir)
+    statistics = KeyStatistics(spark, folder.path("key_demand_counts"))
     statistics.create_if_missing(history)
     if weeks is None:
         present = list_periods(history)
         weeks = present + present[-1:]
     for week in weeks:
         statistics.add_week(history, week)
-    return statistics.read()
+    return folder.write("key_statistics", statistics.read())
 
 
 def expanding_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
