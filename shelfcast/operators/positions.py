@@ -7,6 +7,7 @@ then chosen by a plain filter, which needs no shuffle and lets Parquet skip row
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -14,11 +15,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One pass over the table returns counts for about this many ranges at most.
+from shelfcast.operators.frames import literal_table
+
+# One pass over the table returns counts for about this many ranges, or 16 per open position.
 _RANGES_PER_PASS = 4096
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class _Range:
     """The ``n_rows`` values from ``low`` to ``high``, with ``n_before`` values below them."""
 
@@ -56,7 +59,7 @@ class OrderedValues:
         rows. A single position among a trillion evenly spread values takes about four passes.
         """
         pending = {position: self._whole for position in positions if self._whole.holds(position)}
-        found = {}
+        found, shift = {}, None
         while True:
             for position, around in list(pending.items()):
                 if (value := around.value_at(position)) is not None:
@@ -64,45 +67,34 @@ class OrderedValues:
                     del pending[position]
             if not pending:
                 return found
-            parts = self._cut(sorted(set(pending.values()), key=lambda whole: whole.low))
-            pending = {
-                position: next(part for part in parts[around] if part.holds(position))
-                for position, around in pending.items()
-            }
-
-    def _cut(self, ranges: list[_Range]) -> dict[_Range, list[_Range]]:
+            parts, shift = self._cut(sorted(set(pending.values())), shift)
+            starts = [part.n_before for part in parts]
+            pending = {position: parts[bisect_left(starts, position) - 1] for position in pending}
+
+    def _cut(self, ranges: list[_Range], shift: int | None) -> tuple[list[_Range], int]:
+        """Cut ranges, each of values that agree above ``shift`` bits, by a smaller shift."""
+        inside = self._values.where(F.col("value").between(ranges[0].low, ranges[-1].high))
+        if len(ranges) > 1:
+            prefixes = _number_table(inside, "prefix", [whole.low >> shift for whole in ranges])
+            inside = inside.withColumn("prefix", F.shiftright("value", shift))
+            inside = inside.join(prefixes, "prefix", "left_semi")
         cut_bits = max(4, (_RANGES_PER_PASS // len(ranges)).bit_length() - 1)
-        widest = max(whole.high - whole.low for whole in ranges)
-        shift = max(0, widest.bit_length() - cut_bits)
-        counted = (
-            self._values.where(F.col("value").between(ranges[0].low, ranges[-1].high))
-            .withColumn("range_no", _range_number(ranges, 0, len(ranges)))
-            .where(F.col("range_no").isNotNull())
-            .groupBy("range_no", F.shiftright("value", shift).alias("part_no"))
-            .agg(*self._extent())
-        )
-        parts: dict[_Range, list[_Range]] = {whole: [] for whole in ranges}
-        n_before = [whole.n_before for whole in ranges]
-        for range_no, _, n_rows, low, high in sorted(counted.collect()):
-            parts[ranges[range_no]].append(_Range(n_before[range_no], n_rows, low, high))
-            n_before[range_no] += n_rows
-        return parts
+        finer = max(0, max(whole.high - whole.low for whole in ranges).bit_length() - cut_bits)
+        counted = inside.groupBy(F.shiftright("value", finer)).agg(*self._extent())
+
+        parts, n_before = [], 0
+        first_parts = {whole.low: whole.n_before for whole in ranges}
+        for _, n_rows, low, high in sorted(counted.collect()):
+            n_before = first_parts.get(low, n_before)
+            parts.append(_Range(n_before, n_rows, low, high))
+            n_before += n_rows
+        return parts, finer
 
     @staticmethod
     def _extent() -> list[Column]:
         return [F.count("value"), F.min("value"), F.max("value")]
 
 
-def _range_number(ranges: list[_Range], start: int, end: int) -> Column:
-    """Which of the ascending ranges holds the value, or null: a binary search as an expression."""
-    value = F.col("value")
-    if end - start == 1:
-        return F.when(value.between(ranges[start].low, ranges[start].high), start)
-    middle = (start + end) // 2
-    lower, upper = _range_number(ranges, start, middle), _range_number(ranges, middle, end)
-    return F.when(value < ranges[middle].low, lower).otherwise(upper)
-
-
 def slice_rows(
     rows: DataFrame, order_by: str, skip: int | Sequence[int] = 0, take: int | None = None
 ) -> DataFrame:
@@ -128,8 +120,10 @@ def slice_rows(
             last += 1
     first, last = leading + 1, min(last, ordered.count)
     values = ordered.at([first, last, *listed])
-    skipped = [values[position] for position in listed if position in values]
-    return rows.where(order.between(values[first], values[last]) & ~order.isin(skipped))
+    sliced = rows.where(order.between(values[first], values[last]))
+    if skipped := [values[position] for position in listed if position in values]:
+        sliced = sliced.join(_number_table(rows, order_by, skipped), order_by, "left_anti")
+    return sliced.select(*rows.columns)
 
 
 def sample_exact(rows: DataFrame, id_column: str, percent: float, seed: int) -> DataFrame:
@@ -160,6 +154,10 @@ def sample_keys(rows: DataFrame, key: str, percent: float, seed: int) -> DataFra
     return rows.where(F.col(key).isNotNull() & (_lot(F.col(key), seed) <= highest_lot))
 
 
+def _number_table(beside: DataFrame, name: str, numbers: Iterable[int]) -> DataFrame:
+    return literal_table(beside.sparkSession, zip(numbers), f"{name} bigint")
+
+
 def _lot(identity: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), identity)
 

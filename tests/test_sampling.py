@@ -57,6 +57,13 @@ def test_a_slice_can_skip_listed_positions(ids, take):
     assert values_of(slice_rows(ids, "id", skip, take)) == rest[:take]
 
 
+def test_a_long_list_of_positions_can_be_skipped(spark):
+    with_gaps = spark.range(200_000).selectExpr("id + 1 AS position", "7 * id + id % 3 AS line_no")
+    skip = random.Random(5).sample(range(1, 200_001), 20_000)
+    left_out = with_gaps.exceptAll(slice_rows(with_gaps, "line_no", skip))
+    assert values_of(left_out.select("position")) == sorted(skip)
+
+
 @pytest.mark.parametrize(("skip", "take"), [(-1, 1), (0, -1), ([0], 1)])
 def test_impossible_slices_are_refused(ids, skip, take):
     with pytest.raises(ValueError):
