@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,15 @@ from shelfcast.sources.scratch import with_known_size
 _LEVEL_STATISTICS = ("n_rows", "log_demand_mean", "log_demand_median_week")
 
 
-class CategoryLookup(Lookup):
+@dataclass(frozen=True)
+class CategoryEncoding:
     """A lookup in which "missing" is a category of its own, with a flag that says so."""
 
+    lookup: Lookup
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        return super().apply(flag_sentinel(fill_sentinel(rows, self.keys), self.keys))
+        keys = self.lookup.keys
+        return self.lookup.apply(flag_sentinel(fill_sentinel(rows, keys), keys))
 
 
 def mean_encoding(history: DataFrame, measure: str, keys: Sequence[str]) -> Lookup:
@@ -51,7 +56,7 @@ def category_encoding(
     column: str,
     statistics: Sequence[str],
     defaults: Sequence[float | None],
-) -> CategoryLookup:
+) -> CategoryEncoding:
     """Learn ``<column>_<statistic>``: named statistics of log demand per value of one column.
 
     ``defaults`` has one entry per statistic, for the values that history has not seen.
@@ -61,7 +66,8 @@ def category_encoding(
     filled = fill_sentinel(history, [column])
     described = with_known_size(describe(filled, [column], LOG_DEMAND, statistics, few_values=True))
     names = [f"{column}_{statistic}" for statistic in statistics]
-    return CategoryLookup([column], described.toDF(column, *names), dict(zip(names, defaults)))
+    table = described.toDF(column, *names)
+    return CategoryEncoding(Lookup([column], table, dict(zip(names, defaults))))
 
 
 def hierarchy_statistics(history: DataFrame, keys: Sequence[str] = HIERARCHY) -> DataFrame:
@@ -80,7 +86,10 @@ def hierarchy_statistics(history: DataFrame, keys: Sequence[str] = HIERARCHY) ->
 
 
 def _nested_levels(history: DataFrame, keys: Sequence[str], first_level: int) -> DataFrame:
-    """The levels from ``first_level`` on, from value counts that are partitioned only once."""
+    """The levels from ``first_level`` on, from value counts that are partitioned only once.
+
+    A hot product and client bring one row per route, depot and distinct demand to their task.
+    """
     shared, further = keys[:first_level], keys[first_level:]
     level_no = F.col("level_no")
     counts = (
@@ -92,6 +101,7 @@ def _nested_levels(history: DataFrame, keys: Sequence[str], first_level: int) ->
         .withColumns({key: F.when(level_no > keys.index(key), F.col(key)) for key in further})
         .where(count_known(keys) == level_no)
     )
+    # Sorting is fastest when the key with the most values comes first.
     return (
         mark_middle(counts, [*reversed(shared), *further, "level_no"])
         .groupBy("level_no", *keys)

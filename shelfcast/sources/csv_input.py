@@ -48,7 +48,7 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
             multiLine=any(field.dtype == "string" for field in table.fields),
         )
         with_this_header = text.where(~F.col("_metadata.file_path").isin(others))
-        parts.append(with_this_header.select(*map(_checked_value, in_files.fields)))
+        parts.append(_typed(with_this_header, in_files))
     with _as_schema_error():
         if in_files == table:
             return materialize(stack(parts))
@@ -65,10 +65,21 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     return grouped
 
 
+def _typed(text: DataFrame, table: Table) -> DataFrame:
+    """Trim, cast and check in separate steps, so that each is done once per value."""
+    numbers = [field.source for field in table.fields if field.dtype != "string"]
+    casts = {
+        f"{field.name}_cast": F.col(field.source).try_cast(field.dtype) for field in table.fields
+    }
+    return (
+        text.withColumns({name: number_text(F.col(name)) for name in numbers})
+        .withColumns(casts)
+        .select(*map(_checked_value, table.fields))
+    )
+
+
 def _checked_value(field: Field) -> Column:
-    content = F.col(field.source)
-    text = content if field.dtype == "string" else number_text(content)
-    value = text.try_cast(field.dtype)
+    text, value = F.col(field.source), F.col(f"{field.name}_cast")
     fits = value.isNotNull()
     if field.dtype == "double":
         fits &= F.abs(value) < float("inf")
@@ -76,10 +87,12 @@ def _checked_value(field: Field) -> Column:
         fits &= value >= 0
     if not field.required:
         fits |= text.isNull()
-    complaint = F.format_string(
-        f"%s: '%s' in column {field.source} is not a valid {field.expected}",
+    complaint = F.concat_ws(
+        "",
         F.col("_metadata.file_path"),
-        F.coalesce(content, F.lit("")),
+        F.lit(": '"),
+        text,
+        F.lit(f"' in column {field.source} is not a valid {field.expected}"),
     )
     return F.when(fits, value).otherwise(F.raise_error(complaint)).alias(field.name)
 
