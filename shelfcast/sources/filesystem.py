@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, posixpath.join(self.path, name))
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -41,13 +45,16 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode("utf-8"))
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create a small file, which readers see either whole or not at all."""
         if self.exists():
             raise FileExistsError(self.path)
         draft = Location(self.spark, posixpath.dirname(self.path)) / f".draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft._path, self._path):
