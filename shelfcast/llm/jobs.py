@@ -13,9 +13,14 @@ from shelfcast.llm import quality
 from shelfcast.llm.curriculum import Curriculum, plan_curriculum
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.expressions import text_bytes, total_length
+from shelfcast.llm.licenses import labels_of, scan_licenses
+from shelfcast.llm.main_text import extract_main_text
 from shelfcast.llm.simhash import group_near_duplicates
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.token_files import read_token_files, write_token_files
+from shelfcast.llm.token_rollups import TokenRollup, count_tokens, deleted, inserted
+from shelfcast.llm.warc import read_warc
+from shelfcast.llm.warc_derivatives import build_derivatives, write_derivatives
 from shelfcast.operators.lookups import Lookup
 from shelfcast.sources.outputs import OutputFolder
 
@@ -45,6 +50,35 @@ def benchmark_decontamination(spark: SparkSession, input_dir: str, *, window: in
     )
 
 
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the licences that each document names, and where the three core phrases stand."""
+    base = F.filter("detections", lambda detection: detection["pinned"])
+    return scan_licenses(read_corpus_table(spark, input_dir), keep=["doc_id"]).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def html_main_text(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of each page, without its host's template and its furniture."""
+    extracted = extract_main_text(read_corpus_table(spark, input_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_words")
+
+
+def warc_derivatives(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write metadata and text records for the WARC files of a folder, and list them."""
+    folder = OutputFolder(spark, output_dir).path("derivatives")
+    write_derivatives(build_derivatives(read_warc(spark, input_dir)), folder)
+    return spark.read.parquet(f"{folder}/index")
+
+
 def simhash_near_duplicates(
     spark: SparkSession, input_dir: str, *, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -114,3 +148,23 @@ def substring_dedup(spark: SparkSession, input_dir: str, *, window: int = 50) ->
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def update_token_counts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer: str = TOKENIZER,
+    withdraw: bool = False,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Add a folder's documents to the stored token totals, or withdraw them, at most once.
+
+    Without a ``batch_id``, the folder, the tokenizer and the direction name the batch.
+    """
+    rollup = TokenRollup(spark, OutputFolder(spark, output_dir).path("token_counts"))
+    signed = deleted if withdraw else inserted
+    name = f"{signed.__name__} {input_dir} {tokenizer}" if batch_id is None else str(batch_id)
+    rollup.commit(name, signed(count_tokens(read_corpus_table(spark, input_dir), tokenizer)))
+    return rollup.totals()
