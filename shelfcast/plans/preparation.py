@@ -93,7 +93,7 @@ def staged_target_reload(
     folder, name = OutputFolder(spark, output_dir), f"{TARGET}_csv"
     folder.write_csv(name, target)
     # Inference picks the narrowest type that fits, which would change with the size of history.
-    inferred = folder.read_csv(name)
+    inferred = folder.read_csv(name, has_text=False)
     return inferred.select(*(F.col(column).cast(dtype) for column, dtype in target.dtypes))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.keys import quoted
 from shelfcast.operators.frames import empty_table
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.scratch import scratch_folder
@@ -58,7 +59,8 @@ class OutputFolder:
     def read(self, name: str) -> DataFrame:
         """A table stored by :meth:`write`. One whose writing was cut short is refused."""
         schema = self._schema(name)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        stored = self.spark.read.schema(schema).parquet(self.path(name))
+        return stored.select(*map(quoted, schema.names))
 
     def read_partitions(self, name: str, column: str, values: Iterable[object]) -> list[DataFrame]:
         """Partitions of a stored table as tables of their own, so that each is sized on its own."""
@@ -75,12 +77,15 @@ class OutputFolder:
         """Store ``rows`` as headed UTF-8 CSV files, one per task."""
         rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(self.path(name))
 
-    def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+    def read_csv(
+        self, name: str, schema: StructType | str | None = None, *, has_text: bool = True
+    ) -> DataFrame:
         """Files stored by :meth:`write_csv`. Empty text comes back null, all else unchanged.
 
         Without a ``schema`` the types are inferred, which costs a further pass over the files.
+        Text may hold line breaks, so only files without it can be split among tasks.
         """
-        reader = self.spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
+        reader = self.spark.read.options(**_CSV_DIALECT, multiLine=has_text, mode="FAILFAST")
         return reader.csv(
             self.path(name), schema=schema, inferSchema=schema is None, enforceSchema=False
         )
@@ -91,7 +96,7 @@ class OutputFolder:
         self.write_csv(name, forecast.select("id", units))
 
     def read_forecast(self, name: str) -> DataFrame:
-        return self.read_csv(name, FORECAST_SCHEMA).toDF("id", "demanda_uni_equil")
+        return self.read_csv(name, FORECAST_SCHEMA, has_text=False).toDF("id", "demanda_uni_equil")
 
     def _schema(self, name: str) -> StructType:
         if not self.has(name):

@@ -19,7 +19,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
@@ -39,16 +39,32 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, by way of a scratch table.
+class ScratchTable:
+    """Rows that are computed once and stored. A ``with`` block reads them and then removes them.
 
     Unlike a checkpoint, a Parquet table tells the optimizer its true size and lets each reader
     prune the columns it does not need.
     """
-    spark = rows.sparkSession
-    path = posixpath.join(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, rows: DataFrame, **options: object) -> None:
+        self._folder = _new_folder(rows.sparkSession)
+        path = posixpath.join(self._folder.path, "rows")
+        rows.write.options(**options).parquet(path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, in a table that lasts as long as the session."""
+    return ScratchTable(rows).rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
