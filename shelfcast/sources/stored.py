@@ -7,6 +7,7 @@ small commit file lists it. A table has one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,9 @@ from shelfcast.operators.frames import empty_table
 from shelfcast.operators.ranking import first_per_key
 from shelfcast.sources.filesystem import Location, OwnFolder
 
+# A folder's name has one of these for each time that its rows have been compacted.
+_TIER_MARK = "-merged"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -34,10 +38,19 @@ class StoredTable:
     """A table that changes by appending, or by replacing partitions or everything.
 
     A change that carries the id of a stream batch is applied once, however often it is replayed.
+    Every ``compact_after`` appends are compacted into one write, as many of those into one again,
+    and so on. So both the folders of a table and the rewrites of a row grow only logarithmically.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        compact_after: int | None = 16,
+    ) -> None:
         self._spark = spark
+        self._compact_after = compact_after
         self._partition_by = list(partition_by)
         self._data = Location(spark, path) / "data"
         self._commits = Location(spark, path) / "commits"
@@ -59,15 +72,20 @@ class StoredTable:
     def read(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been committed to {self._commits.path}")
-        schema = StructType.fromJson(self.head.schema)
-        if not self.head.folders:
-            return empty_table(self._spark, schema)
-        paths = [f"{self._data.path}/{folder}" for folder in self.head.folders]
-        reader = self._spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read(self.head.folders)
+
+    def n_writes(self) -> int:
+        """How many separate writes the rows lie in."""
+        return len(_writes_of(self.head.folders))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._write(rows, self.head.folders, batch_id)
+        for tier in itertools.count():
+            peers = [folder for folder in self.head.folders if folder.count(_TIER_MARK) == tier]
+            if self._compact_after is None or len(_writes_of(peers)) < self._compact_after:
+                return
+            others = [folder for folder in self.head.folders if folder.count(_TIER_MARK) != tier]
+            self._write(self._read(peers), others, None, tier + 1)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._write(rows, [], batch_id)
@@ -78,10 +96,18 @@ class StoredTable:
         kept = [folder for folder in self.head.folders if not folder.endswith(replaced)]
         self._write(rows, kept, None)
 
-    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> None:
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.head.schema)
+        if not folders:
+            return empty_table(self._spark, schema)
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        reader = self._spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None, tier: int = 0) -> None:
         if self.has_batch(batch_id):
             return
-        target = self._data.new_folder(f"write=v{self.head.version + 1}-")
+        target = self._data.new_folder(f"write=v{self.head.version + 1}{_TIER_MARK * tier}-")
         rows.write.partitionBy(*self._partition_by).parquet(target.path)
         if self._partition_by:
             added = [f"{target.name}/{partition}" for partition in target.names()]
@@ -91,7 +117,7 @@ class StoredTable:
         in_use = self.head.folders + added
         self._publish(rows.schema, kept + added, batch_id)
         self._own_writes.append(target)
-        self._remove_own_writes(but={folder.split("/")[0] for folder in in_use})
+        self._remove_own_writes(but=_writes_of(in_use))
 
     def _publish(self, schema: StructType, folders: list[str], batch_id: int | None) -> None:
         last_batch = self.head.batch_id if batch_id is None else batch_id
@@ -109,15 +135,21 @@ class KeyedTable:
     """A table with one row per key, changed by upserts.
 
     An upsert writes only the rows it brings, and reading picks the newest row of each key. Once
-    ``merge_after`` writes have piled up, they are merged into one.
+    ``merge_after`` writes have piled up, they are merged into one. A filter on the keys that the
+    table is partitioned by reads only their files.
     """
 
     _VERSION = "written_in"
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], merge_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        merge_after: int = 16,
+        partition_by: Sequence[str] = (),
     ) -> None:
-        self._table = StoredTable(spark, path)
+        self._table = StoredTable(spark, path, partition_by, compact_after=None)
         self._keys = list(keys)
         self._merge_after = merge_after
 
@@ -132,7 +164,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         rows = self._table.read()
-        if len(self._table.head.folders) > 1:
+        if self._table.n_writes() > 1:
             rows = self._newest(rows)
         return rows.drop(self._VERSION)
 
@@ -140,10 +172,14 @@ class KeyedTable:
         """Store ``rows``, at most one per key, in place of any rows with the same keys."""
         version = F.lit(self._table.head.version + 1).cast("long")
         changes = rows.withColumn(self._VERSION, version)
-        if len(self._table.head.folders) < self._merge_after:
+        if self._table.n_writes() < self._merge_after:
             self._table.append(changes, batch_id)
         else:
             self._table.replace(self._newest(self._table.read().unionByName(changes)), batch_id)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._keys, [F.desc(self._VERSION)])
+
+
+def _writes_of(folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}

@@ -92,6 +92,16 @@ def test_a_writer_tidies_up_only_after_itself(spark, tmp_path):
     assert len(list((tmp_path / "data").iterdir())) == 3
 
 
+def test_appends_are_compacted_in_tiers(spark, tmp_path):
+    stored, sizes = StoredTable(spark, str(tmp_path), ["week_num"], compact_after=2), []
+    for batch_id in range(7):
+        stored.append(weekly(spark, (batch_id % 2, f"row {batch_id}")), batch_id)
+        sizes.append(stored.n_writes())
+    stored.append(weekly(spark, (0, "replayed")), 6)
+    assert sizes == [1, 1, 2, 1, 2, 2, 3]
+    assert rows_of(stored.read()) == sorted((n % 2, f"row {n}") for n in range(7))
+
+
 def test_upserts_keep_the_newest_row_of_each_key_across_merges(spark, tmp_path):
     keyed, expected = KeyedTable(spark, str(tmp_path), ["week_num"], merge_after=2), {}
     for step in range(5):
@@ -125,8 +135,9 @@ def test_intermediate_results_go_to_the_session_s_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
 
