@@ -24,13 +24,13 @@ def slice_history(
     spark: SparkSession,
     data_dir: str,
     *,
-    skip: int | Sequence[int] = 1_000,
-    take: int | None = 10_000,
+    skip: int | Sequence[int] = 0,
+    take: int | None = None,
 ) -> DataFrame:
     """Read one page of history in file order.
 
-    ``skip`` is a number of leading rows or a list of positions from 1. With ``skip=0`` and
-    ``take=None`` all of history is read.
+    ``skip`` is a number of leading rows or a list of positions from 1. Without ``skip`` and
+    ``take``, all of history is read.
     """
     return slice_rows(read_table(spark, data_dir, HISTORY), "line_no", skip, take)
 

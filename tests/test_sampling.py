@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.positions import OrderedValues, sample_exact, sample_keys, slice_rows
 from shelfcast.plans.inputs_sql import KEYS, SIDES
-from shelfcast.plans.sampling import sample_client_panel, sample_history
+from shelfcast.plans.sampling import sample_client_panel, sample_history, slice_history
 from shelfcast.sources.schemas import HISTORY
 from shelfcast.sources.tables import read_table
 from tests.support import assert_same_table, plan_of, rows_of, run_sql, table
@@ -116,3 +116,10 @@ def test_a_key_s_fate_does_not_depend_on_other_rows(ids):
     assert values_of(sample_keys(ids.where("id > 0"), "id", 50, 1)) == [v for v in chosen if v > 0]
     assert values_of(sample_keys(ids, "id", 100, seed=1)) == IDS
     assert values_of(sample_keys(ids, "id", 0, seed=1)) == []
+
+
+def test_a_slice_of_history_cuts_only_what_it_is_told_to(spark, medium_dir):
+    lines = run_sql(medium_dir, "SELECT line_no FROM demand_history ORDER BY 1")[0].to_pylist()
+    for options, expected in (({}, lines), ({"skip": 5}, lines[5:]), ({"take": 5}, lines[:5])):
+        taken = slice_history(spark, medium_dir, **options).select("line_no").toArrow()
+        assert sorted(taken[0].to_pylist()) == expected
