@@ -14,6 +14,12 @@ ROW_IDS = ("line_no", "id", "row_id")
 KEYS = (WEEK, "depot_id", "channel_id", "route_id", "client_id", "product_id")
 MEASURES = ("sales_units", "sales_pesos", "returns_units", "returns_pesos", DEMAND)
 
+# What enrichment adds to a row.
+PRODUCT_ATTRIBUTES = ("short_name", "brand", "weight", "pieces", "weight_per_piece")
+DEPOT_ATTRIBUTES = ("town", "state")
+CLIENT_ATTRIBUTES = ("client_name",)
+ATTRIBUTES = (*PRODUCT_ATTRIBUTES, *DEPOT_ATTRIBUTES, *CLIENT_ATTRIBUTES)
+
 # From general to specific. Level N of the hierarchy is its first N keys.
 HIERARCHY = ("product_id", "client_id", "route_id", "depot_id")
 PAIR = HIERARCHY[:2]

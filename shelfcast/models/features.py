@@ -8,26 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HIERARCHY, KEYS, LOG_DEMAND, ROW_IDS
+from shelfcast.columns import ATTRIBUTES, HIERARCHY, KEYS, LOG_DEMAND, ROW_IDS
 from shelfcast.operators.encoders import hierarchy_statistics, level_lookup
 from shelfcast.operators.frames import fill_sentinel, flag_sentinel, stack
-from shelfcast.operators.lookups import Lookup, apply_all
+from shelfcast.operators.lookups import Lookup, apply_all, combine
 from shelfcast.operators.statistics import TIMES, VALUE, count_values, describe_counts
 from shelfcast.session import run_together
 from shelfcast.sources.outputs import OutputFolder
 
-# What enrichment adds to a row.
-ATTRIBUTES = (
-    "short_name",
-    "brand",
-    "weight",
-    "pieces",
-    "weight_per_piece",
-    "town",
-    "state",
-    "client_name",
-)
-
 # The columns that get statistics of their own, in the order of the model's inputs.
 CATEGORIES = (
     "product_id",
@@ -69,6 +57,10 @@ _FAMILIES = (
     ("depot_id", "town", "state"),
 )
 
+# The categories that grow with the data, and the number of parts that each is written from.
+_CLIENT_CATEGORIES = ("client_id", "client_name")
+_CLIENT_PARTS = 4096
+
 _LEVELS_OUTPUT = "hierarchy_statistics"
 _CATEGORIES_OUTPUT = "category_statistics"
 
@@ -116,13 +108,18 @@ class FeatureModel:
 
         Missing keys, attributes and hierarchy statistics become the sentinel. A category value
         that history has not seen gets the overall mean and median, and a count of 0.
+
+        However large the statistics grow, the rows are shuffled at most twice: once for the deeper
+        hierarchy levels together, and once for a client's id and name together.
         """
         # "Missing" is a category but no part of the hierarchy, which joins on unfilled copies.
         copies = rows.withColumns({_unfilled(key): F.col(key) for key in HIERARCHY})
         filled = fill_sentinel(copies, (*KEYS, *ATTRIBUTES))
         types = dict(rows.dtypes)
-        lookups = [_on_unfilled_keys(level) for level in self.levels]
-        lookups += (self._category_lookup(name, types[name]) for name in CATEGORIES)
+        categories = {name: self._category_lookup(name, types[name]) for name in CATEGORIES}
+        lookups = combine(filled, [_on_unfilled_keys(level) for level in self.levels])
+        lookups += combine(filled, [categories.pop(name) for name in _CLIENT_CATEGORIES])
+        lookups += categories.values()
         encoded = flag_sentinel(apply_all(filled, lookups), CATEGORIES)
         carried = [name for name in (*ROW_IDS, LOG_DEMAND) if name in types]
         return encoded.select(*carried, *KEYS, *ATTRIBUTES, *FEATURES)
@@ -152,8 +149,10 @@ def _category_statistics(history: DataFrame) -> DataFrame:
     keys = ["category", "member"]
     counts = count_values(members, keys, VALUE, TIMES)
     described = describe_counts(counts, keys, CATEGORY_STATISTICS, few_values=True)
-    # Otherwise every task would write a tiny file for each of the small categories.
-    return described.hint("rebalance", "category")
+    # Each small category is gathered, or every task would write a tiny file for it.
+    is_large = F.col("category").isin(*_CLIENT_CATEGORIES)
+    parted = described.withColumn("part", F.when(is_large, F.pmod(F.hash("member"), _CLIENT_PARTS)))
+    return parted.hint("rebalance", "category", "part").drop("part")
 
 
 def _family_counts(history: DataFrame, family: Sequence[str]) -> DataFrame:

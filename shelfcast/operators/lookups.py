@@ -2,9 +2,9 @@
 
 No broadcast is forced. A lookup whose size is below ``spark.sql.autoBroadcastJoinThreshold`` is
 broadcast by Spark, and then skew does not matter. Any other is joined by a shuffle, and its hot
-keys are salted: a sample of the large table shows which they are, their rows are spread over many
-tasks, and only their own lookup rows are copied to each. The sample decides where rows are
-joined, never what they are joined with.
+keys are salted: a sample of the large table shows which they are, their rows are spread over as
+many tasks as their share calls for, and only their own lookup rows are copied to each. The sample
+decides where rows are joined, never what they are joined with.
 
 Adaptive execution alone would not do. It does not split a join whose lookup was just aggregated by
 the same keys, and it goes by compressed size, which is tiny for the rows of one key.
@@ -12,6 +12,8 @@ the same keys, and it goes by compressed size, which is tiny for the rows of one
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -22,7 +24,7 @@ from shelfcast.columns import ROW_IDS
 from shelfcast.operators.frames import end_code_block
 from shelfcast.operators.joins import join_on, require_keys
 from shelfcast.operators.sketches import estimate_heavy_values
-from shelfcast.sources.scratch import fits_broadcast
+from shelfcast.sources.scratch import fits_broadcast, materialize
 
 _SAMPLE_FRACTION = 0.01
 _SAMPLE_SEED = 1
@@ -33,9 +35,15 @@ _MIN_SAMPLED_ROWS = 10
 # A key is hot if it would fill a shuffle partition on its own, within these limits on its share.
 _HOT_SHARE_LIMITS = (0.00005, 0.02)
 
+# One salt of a hot key holds about this fraction of an average partition.
+_SALT_SIZE = 0.25
+
 _JOINS_PER_CODE_BLOCK = 8
 _SALT = "salt"
 
+# For each number of salts: the hashes of the keys that get so many.
+_HotKeys = dict[int, list[int]]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -91,41 +99,61 @@ def apply_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return joined.select(*rows.columns, *appended)
 
 
-def _join(rows: DataFrame, lookup: Lookup, how: str, hot: list[int] | None) -> DataFrame:
+def combine(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
+    """Lookups that append the same columns to ``rows``, but cost those at most one shuffle.
+
+    The large ones are resolved on the narrow, distinct keys of the rows, and become one table.
+    """
+    small, large = [], []
+    for lookup in lookups:
+        (small if fits_broadcast(lookup.table) else large).append(lookup)
+    if len(large) < 2:
+        return list(lookups)
+    keys = list(dict.fromkeys(key for lookup in large for key in lookup.keys))
+    resolved = apply_all(materialize(rows.select(*keys).distinct()), large)
+    return [*small, Lookup(keys, materialize(resolved), match_nulls=True)]
+
+
+def _join(rows: DataFrame, lookup: Lookup, how: str, hot: _HotKeys | None) -> DataFrame:
     if not hot:
         return join_on(rows, lookup.table, lookup.keys, how, match_nulls=lookup.match_nulls)
     types = dict(rows.dtypes)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in lookup.keys)).isin(hot)
-    n_salts = _shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in lookup.keys))
+    n_salts = F.coalesce(*(F.when(key_hash.isin(keys), n) for n, keys in hot.items()), F.lit(1))
     # Unlike a random number, a row's id or its task's number is the same when a task is run again.
     ids = [name for name in ROW_IDS if name in types and name not in lookup.keys]
-    scatter = F.hash(*ids) if ids else F.spark_partition_id()
-    salt = F.when(is_hot, F.pmod(scatter, n_salts)).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    salt = F.pmod(F.hash(*ids) if ids else F.spark_partition_id(), n_salts)
+    salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
     salted, copied = rows.withColumn(_SALT, salt), lookup.table.withColumn(_SALT, salts)
     keys = [*lookup.keys, _SALT]
     return join_on(salted, copied, keys, how, match_nulls=lookup.match_nulls).drop(_SALT)
 
 
-def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int] | None]:
-    """Per lookup: the hashes of its hot keys, or ``None`` if it is small enough to broadcast."""
+def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[_HotKeys | None]:
+    """Per lookup: its hot keys, or ``None`` if it is small enough to broadcast."""
     names = [f"lookup_{position}" for position in range(len(lookups))]
     hashes = {
         name: F.xxhash64(*lookup.keys).alias(name)
         for name, lookup in zip(names, lookups)
         if not fits_broadcast(lookup.table)
     }
-    hot: dict[str, list[int]] = {name: [] for name in hashes}
+    hot: dict[str, _HotKeys] = {name: defaultdict(list) for name in hashes}
     if hashes:
-        lowest, highest = _HOT_SHARE_LIMITS
-        share = min(max(1 / _shuffle_partitions(rows.sparkSession), lowest), highest)
+        (lowest, highest), partitions = _HOT_SHARE_LIMITS, _shuffle_partitions(rows.sparkSession)
+        share = min(max(1 / partitions, lowest), highest)
         sample = rows.sample(_SAMPLE_FRACTION, _SAMPLE_SEED).select(*hashes.values())
-        for name, key_hash, n_rows in estimate_heavy_values(sample, list(hashes), share).collect():
-            if n_rows >= _MIN_SAMPLED_ROWS:
-                hot[name].append(key_hash)
+        for key in estimate_heavy_values(sample, list(hashes), share, with_share=True).collect():
+            if key.est_rows >= _MIN_SAMPLED_ROWS:
+                hot[key.key_name][salt_count(key.est_share, partitions)].append(key.key_id)
     return [hot.get(name) for name in names]
 
 
+def salt_count(share: float, partitions: int) -> int:
+    """The salts for a key with ``share`` of the rows: a power of two, so that few sizes occur."""
+    needed = max(share * partitions / _SALT_SIZE, 2)
+    return min(2 ** math.ceil(math.log2(needed)), partitions)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -53,11 +53,14 @@ def estimate_reach(rows: DataFrame, key: str, member: str) -> DataFrame:
     )
 
 
-def estimate_heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+def estimate_heavy_values(
+    rows: DataFrame, columns: Sequence[str], share: float, *, with_share: bool = False
+) -> DataFrame:
     """The values that fill a large part of their column: ``key_name``, ``key_id``, ``est_rows``.
 
     Every value in at least ``share`` of the rows is found, and none in less than half that share.
     A frequent-items sketch is sized so that it miscounts by at most an eighth of the share.
+    ``with_share`` adds each value's ``est_share`` of the rows.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, got {share}")
@@ -70,7 +73,7 @@ def estimate_heavy_values(rows: DataFrame, columns: Sequence[str], share: float)
         ),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    return (
+    heavy = (
         sketches.unpivot("n_rows", list(columns), "key_name", "sketch")
         .groupBy("key_name")
         .agg(
@@ -79,8 +82,10 @@ def estimate_heavy_values(rows: DataFrame, columns: Sequence[str], share: float)
         )
         .select("key_name", "n_rows", F.inline("leaders").alias("key_id", "est_rows"))
         .where(F.col("key_id").isNotNull() & (F.col("est_rows") >= 0.75 * share * F.col("n_rows")))
-        .drop("n_rows")
     )
+    if with_share:
+        heavy = heavy.withColumn("est_share", F.col("est_rows") / F.col("n_rows"))
+    return heavy.drop("n_rows")
 
 
 def _merge_groups(rows: DataFrame) -> GroupedData:

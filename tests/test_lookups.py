@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookups import Lookup, apply_all
+from shelfcast.operators.lookups import Lookup, apply_all, salt_count
 from shelfcast.operators.ranking import top_per_key
 from shelfcast.sources.scratch import materialize, with_known_size
 from tests.support import (
@@ -77,6 +77,10 @@ def test_hot_keys_are_spread_over_tasks(spark, id_name):
     assert salted <= N_ROWS / 10
 
 
+def test_a_key_gets_only_as_many_salts_as_its_share_needs():
+    assert [salt_count(share, 8000) for share in (1 / 8000, 0.01, 1 / 3)] == [4, 512, 8000]
+
+
 def test_evenly_spread_keys_are_not_salted(spark):
     rows = spark.range(N_ROWS).withColumn("key", F.col("id"))
     with session_settings(spark, NO_BROADCASTS):
