@@ -23,6 +23,7 @@ _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 # A number, or a stand-in for a missing one, with any padding and quotes around it.
 _WHOLE_NUMBER = r'\A"?+ *+(-?\d++) *+"?\z'
 _DECIMAL_NUMBER = r'\A"?+ *+(-?\d++(?:\.\d++)?) *+"?\z'
+_FLOATING_NUMBER = r"\A[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+\z"
 _MISSING_NUMBER = rf'\A"?+ *+(?:{"|".join(NULL_TOKENS)}) *+"?\z'
 
 
@@ -67,6 +68,11 @@ def plain_number(field: Column, *, fraction: bool) -> Column:
     return F.nullif(F.regexp_extract(field, pattern, 1), F.lit(""))
 
 
+def is_floating_number(text: Column) -> Column:
+    """Whether a text is in decimal or scientific notation. A cast would also take ``12d``."""
+    return text.rlike(_FLOATING_NUMBER)
+
+
 def is_missing_number(field: Column) -> Column:
     """Whether a field, quoted or not, holds one of the :data:`NULL_TOKENS`."""
     return field.rlike(_MISSING_NUMBER)

@@ -33,7 +33,7 @@ def ingest_history_csv(
 ) -> DataFrame:
     """Load new history files into ``delivered_history``, by week, and return all accepted rows."""
     lines = read_delivered_lines(spark, data_dir)
-    return _load_feed(lines, "history", OutputFolder(spark, output_dir)).accepted()
+    return load_feed(lines, "history", OutputFolder(spark, output_dir)).accepted()
 
 
 def ingest_requests_csv(
@@ -41,7 +41,7 @@ def ingest_requests_csv(
 ) -> DataFrame:
     """Load new request files into ``delivered_request``, and return one accepted row per id."""
     lines = read_delivered_lines(spark, data_dir)
-    accepted = _load_feed(lines, "request", OutputFolder(spark, output_dir)).accepted()
+    accepted = load_feed(lines, "request", OutputFolder(spark, output_dir)).accepted()
     return accepted.select(*REQUESTS.names, *POSITION)
 
 
@@ -50,7 +50,7 @@ def ingest_clients_csv(
 ) -> DataFrame:
     """Load new client files into ``delivered_client``, and return all accepted names unchanged."""
     lines = read_delivered_lines(spark, data_dir)
-    return _load_feed(lines, "client", OutputFolder(spark, output_dir)).accepted()
+    return load_feed(lines, "client", OutputFolder(spark, output_dir)).accepted()
 
 
 def quarantined_lines(
@@ -58,7 +58,7 @@ def quarantined_lines(
 ) -> DataFrame:
     """Load all three feeds, and list every rejected line with what its sender has to repair."""
     lines, folder = read_delivered_lines(spark, data_dir), OutputFolder(spark, output_dir)
-    stores = run_together(spark, *(partial(_load_feed, lines, feed, folder) for feed in FEEDS))
+    stores = run_together(spark, *(partial(load_feed, lines, feed, folder) for feed in FEEDS))
     return stack(
         store.quarantined().select(F.lit(feed).alias("feed"), "*")
         for feed, store in zip(FEEDS, stores)
@@ -87,14 +87,15 @@ def merge_new_clients(
     if not clients.exists():
         directory = first_client_names(read_table(spark, data_dir, CLIENTS))
         clients.append(_with_origin(directory, "directory"))
-    delivered = _load_feed(read_delivered_lines(spark, data_dir), "client", folder)
+    delivered = load_feed(read_delivered_lines(spark, data_dir), "client", folder)
     candidates = first_client_names(delivered.accepted(), order=POSITION)
     unknown = join_on(candidates, clients.read().select("client_id"), ["client_id"], "left_anti")
     clients.append(_with_origin(unknown, "file"))
     return clients.read()
 
 
-def _load_feed(lines: DataFrame, feed: str, folder: OutputFolder) -> FeedStore:
+def load_feed(lines: DataFrame, feed: str, folder: OutputFolder) -> FeedStore:
+    """Add the new files of one feed to its store in ``folder``."""
     store = FeedStore(folder.spark, folder.path(f"delivered_{feed}"), feed)
     store.load(lines)
     return store

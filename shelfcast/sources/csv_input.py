@@ -2,106 +2,173 @@
 
 Anything that does not fit the declared schema stops the job. For files that are expected to hold
 bad lines, see :mod:`shelfcast.sources.deliveries`.
+
+Files are read as lines, so even a single file is shared among many tasks. They are parsed in one
+pass, on the guess that all have the header of the first and that no record spans lines. That pass
+also shows whether the guess was right, and only if it was not are the files parsed again.
 """
 
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfcast.functions.csv_fields import number_text
-from shelfcast.operators.frames import stack
-from shelfcast.sources.line_numbers import first_lines, number_lines, tag_origin
+from shelfcast.functions import csv_fields
+from shelfcast.operators.frames import end_code_block, literal_table
+from shelfcast.operators.joins import attach
+from shelfcast.operators.lookups import Lookup
+from shelfcast.sources.line_numbers import count_earlier, number_lines, tag_origin
 from shelfcast.sources.schemas import LINE_NO, Field, SchemaError, Table
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import ScratchTable, materialize
+
+_ORIGIN = ("file_path", "split_start", "row_tag")
 
 
-def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, table: Table, *, count_lines: bool = True
+) -> DataFrame:
     """Read a CSV file, or a folder of them, under English names.
 
     Columns bind by name, in any order and case, and others are ignored. The text is parsed and
-    checked once, here; the returned rows come from a columnar copy. If the table has a
-    ``line_no`` and the files do not, it is the position among the data rows.
+    checked here; the returned rows come from a columnar copy. If the table has a ``line_no`` and
+    the files do not, it is the position among the data rows, unless ``count_lines`` is off.
     """
-    files_by_header = _files_by_header(spark, path)
-    is_numbered = all(LINE_NO.source in map(str.lower, header) for header in files_by_header)
-    in_files = table if is_numbered else table.without(LINE_NO)
-    parts = []
-    for header, files in files_by_header.items():
-        in_files.require_columns(header, files[0])
-        others = [file for key, rest in files_by_header.items() if key != header for file in rest]
-        text = spark.read.csv(
-            path,
-            schema=StructType([StructField(name, StringType()) for name in header]),
-            header=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-            escape='"',
-            # Only free text can hold a line break. Files of numbers stay splittable.
-            multiLine=any(field.dtype == "string" for field in table.fields),
-        )
-        with_this_header = text.where(~F.col("_metadata.file_path").isin(others))
-        parts.append(_typed(with_this_header, in_files))
-    with _as_schema_error():
-        if in_files == table:
-            return materialize(stack(parts))
-        return number_lines(stack(map(tag_origin, parts)), per_file=False).select(*table.names)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    with_letters = spark.read.text(path).where(F.col("value").rlike("[A-Za-z]"))
-    grouped = defaultdict(list)
-    for line in first_lines(tag_origin(with_letters)).collect():
-        grouped[tuple(next(csv.reader([line.value])))].append(line.file_path)
-    if not grouped:
+    required = table.without(LINE_NO) if count_lines else table
+    lines = tag_origin(spark.read.text(path, lineSep="\n"))
+    first = _without_blanks(lines).first()
+    if first is None:
         raise SchemaError(f"{path} has no header")
-    return grouped
+    guess = F.lit(_layout(first.text, table))
+    attempt = _Attempt(lines.withColumn("layout", guess), table, required)
+    if attempt.has_open_quote():
+        lines = _join_quoted_lines(materialize(lines))
+        attempt = attempt.again(lines.withColumn("layout", guess))
+
+    headers = attempt.headers()
+    for header, file in headers.items():
+        required.require_columns(_column_names(header), file)
+    layouts = {header: _layout(header, table) for header in headers}
+    if any(layout != _layout(first.text, table) for layout in layouts.values()):
+        by_header = literal_table(spark, layouts.items(), "text string, layout array<int>")
+        by_file = materialize(attempt.heads.join(by_header, "text").select("file_path", "layout"))
+        attempt = attempt.again(Lookup(["file_path"], by_file).apply(lines))
+
+    rows = attempt.checked_rows()
+    is_numbered = all(LINE_NO.source in _column_names(header) for header in headers)
+    if required != table and not is_numbered:
+        rows = number_lines(rows, per_file=False)
+    return rows.select(*table.names)
+
+
+class _Attempt:
+    """Records, each parsed under its ``layout``. One that does not fit keeps its text instead.
+
+    Names are no numbers, so headers are among those. ``heads`` has the first record of each file.
+    """
+
+    def __init__(self, records: DataFrame, table: Table, required: Table) -> None:
+        self._tables = table, required
+        self._stored = ScratchTable(_parse(_without_blanks(records), table, required))
+        rows = self._stored.rows
+        self._misfits = rows.where("fault is not null").select(*_ORIGIN, "fault", "text")
+        leading = rows.where("split_start = 0").groupBy("file_path", "split_start")
+        firsts = leading.agg(F.min("row_tag").alias("row_tag"))
+        self.heads = materialize(attach(firsts, self._misfits.drop("fault"), _ORIGIN))
+
+    def again(self, records: DataFrame) -> _Attempt:
+        self._stored.remove()
+        return _Attempt(records, *self._tables)
+
+    def has_open_quote(self) -> bool:
+        return not self._misfits.where(_has_odd_quotes("text")).isEmpty()
+
+    def headers(self) -> dict[str, str]:
+        """Each distinct header, with one of the files that have it."""
+        return dict(self.heads.fillna("").groupBy("text").agg(F.min("file_path")).collect())
+
+    def checked_rows(self) -> DataFrame:
+        faults = self._misfits.join(self.heads, list(_ORIGIN), "left_anti")
+        if fault := faults.orderBy(*_ORIGIN).select("file_path", "fault").first():
+            raise SchemaError(f"{fault.file_path}: {fault.fault}")
+        return self._stored.rows.where("fault is null")
+
+
+def _column_names(header: str) -> list[str]:
+    return [name.strip().lower() for name in next(csv.reader(header.splitlines()), [])]
+
 
+def _layout(header: str, table: Table) -> list[int]:
+    """The number of columns, followed by where each declared one stands, or -1."""
+    names = _column_names(header)
+    sources = (field.source.lower() for field in table.fields)
+    return [len(names), *(names.index(name) if name in names else -1 for name in sources)]
 
-def _typed(text: DataFrame, table: Table) -> DataFrame:
-    """Trim, cast and check in separate steps, so that each is done once per value."""
-    numbers = [field.source for field in table.fields if field.dtype != "string"]
-    casts = {
-        f"{field.name}_cast": F.col(field.source).try_cast(field.dtype) for field in table.fields
-    }
+
+def _without_blanks(lines: DataFrame) -> DataFrame:
+    texts = lines.withColumn("text", csv_fields.strip_line_marks(F.col("value")))
+    return texts.where(F.col("text") != "")
+
+
+def _has_odd_quotes(column: str) -> Column:
+    return F.regexp_count(column, F.lit('"')) % 2 == 1
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make one row of the lines from an opening quote to its closing one, across any splits."""
+    is_odd = _has_odd_quotes("value")
+    unclosed = lines.where(is_odd).groupBy("file_path").count().where("count % 2 = 1").first()
+    if unclosed:
+        raise SchemaError(f"{unclosed.file_path}: a quote is never closed")
+    counted = materialize(count_earlier(lines, is_odd, "n_odd"))
+    is_part = is_odd | (F.col("n_odd") % 2 == 1)
+    parts = F.sort_array(F.collect_list(F.struct("split_start", "row_tag", "value")))
+    joined = (
+        counted.where(is_part)
+        .groupBy("file_path", F.floor(F.col("n_odd") / 2))
+        .agg(parts[0].alias("first"), F.array_join(parts["value"], "\n").alias("value"))
+        .select("file_path", "first.split_start", "first.row_tag", "value")
+    )
+    return counted.where(~is_part).drop("n_odd").unionByName(joined)
+
+
+def _parse(records: DataFrame, table: Table, required: Table) -> DataFrame:
+    """Split, unquote, cast and check in separate steps, so that each is done once per value."""
+    text, cells, layout = F.col("text"), F.col("cells"), F.col("layout")
+    contents, values, faults = {}, {}, []
+    for number, field in enumerate(table.fields, start=1):
+        content = csv_fields.unquote(F.get(cells, layout[number]))
+        if field.dtype == "string":
+            values[field.name] = F.nullif(content, F.lit(""))
+            continue
+        contents[f"{field.name}_text"] = csv_fields.number_text(content)
+        values[field.name] = F.col(f"{field.name}_text").try_cast(field.dtype)
+        is_expected = F.lit(field in required.fields) | (layout[number] >= 0)
+        faults.append(F.when(is_expected, _value_fault(field)))
+    miscount = F.format_string("a line has %d fields instead of %d", F.size(cells), layout[0])
+    shape_fault = F.when(~csv_fields.is_whole_line(cells, text), "a line has broken quoting").when(
+        F.size(cells) != layout[0], miscount
+    )
     return (
-        text.withColumns({name: number_text(F.col(name)) for name in numbers})
-        .withColumns(casts)
-        .select(*map(_checked_value, table.fields))
+        records.withColumn("cells", csv_fields.split_fields(text))
+        .withColumns(contents)
+        .transform(end_code_block)
+        .withColumns(values)
+        .withColumn("fault", F.coalesce(shape_fault, *faults))
+        .withColumn("text", F.when(F.col("fault").isNotNull(), text))
+        .select(*_ORIGIN, *table.names, "fault", "text")
     )
 
 
-def _checked_value(field: Field) -> Column:
-    text, value = F.col(field.source), F.col(f"{field.name}_cast")
+def _value_fault(field: Field) -> Column:
+    text, value = F.col(f"{field.name}_text"), F.col(field.name)
     fits = value.isNotNull()
     if field.dtype == "double":
-        fits &= F.abs(value) < float("inf")
+        fits &= csv_fields.is_floating_number(text) & (F.abs(value) < float("inf"))
     if field.non_negative:
         fits &= value >= 0
     if not field.required:
         fits |= text.isNull()
-    complaint = F.concat_ws(
-        "",
-        F.col("_metadata.file_path"),
-        F.lit(": '"),
-        text,
-        F.lit(f"' in column {field.source} is not a valid {field.expected}"),
-    )
-    return F.when(fits, value).otherwise(F.raise_error(complaint)).alias(field.name)
-
-
-@contextmanager
-def _as_schema_error() -> Iterator[None]:
-    try:
-        yield
-    except PySparkException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise SchemaError(error.getMessageParameters()["errorMessage"]) from None
+    complaint = f"' in column {field.source} is not a valid {field.expected}"
+    return F.when(~fits, F.concat_ws("", F.lit("'"), text, F.lit(complaint)))

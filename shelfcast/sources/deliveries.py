@@ -38,8 +38,8 @@ HEADER_LINE = 1
 
 def read_delivered_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Turn the text files in a folder into a table of lines. A file is named by its path."""
-    lines = number_lines(tag_origin(spark.read.text(path, lineSep="\n")), per_file=True)
-    return lines.select(
+    tagged = materialize(tag_origin(spark.read.text(path, lineSep="\n")))
+    return number_lines(tagged, per_file=True).select(
         F.col("file_path").alias("file_name"),
         F.lit(feed).alias("feed"),
         "line_no",
@@ -106,39 +106,68 @@ class FeedStore:
             lines = Lookup(["file_name"], with_known_size(self.files())).not_matching(lines)
             if header_lines(lines).isEmpty():
                 return
-        checked = check_lines(lines, self._feed)
-        if "id" in self._values:
+        checked, has_ids = check_lines(lines, self._feed), "id" in self._values
+        accepted, rejected_as = F.col("reason").isNull(), F.lit("quarantined")
+        if has_ids:
             checked = self._reject_repeated_ids(materialize(checked))
-        accepted = F.col("reason").isNull()
+            rejected_as = F.when(F.col("was_accepted"), "displaced").otherwise(rejected_as)
         judged = checked.withColumns(
             {
-                "status": F.when(accepted, "accepted").otherwise("quarantined"),
-                "line_text": F.when(~accepted, F.col("line_text")),
+                "status": F.when(accepted, "accepted").otherwise(rejected_as),
+                # A line with an id may yet be displaced, and the quarantine then needs its text.
+                "line_text": F.when(~accepted | F.lit(has_ids), F.col("line_text")),
                 **{name: F.when(accepted, F.col(name)) for name in self._values},
             }
         )
         headers = header_lines(lines).select(*POSITION, "line_text")
-        self._table.append(stack([judged, headers.withColumn("status", F.lit("header"))]))
+        loaded = stack([judged.drop("was_accepted"), headers.withColumn("status", F.lit("header"))])
+        self._table.append(loaded.withColumn("loaded_in", F.lit(self.version + 1)))
 
-    def accepted(self) -> DataFrame:
-        return self._with_status("accepted").select(*POSITION, *self._values)
+    @property
+    def version(self) -> int:
+        """A number that rises with every load."""
+        return self._table.head.version
+
+    def accepted(self, after_version: int = 0) -> DataFrame:
+        """The accepted rows, or only those that have come since the store had some version."""
+        rows = self._standing().where(F.col("loaded_in") > after_version)
+        return rows.select(*POSITION, *self._values)
 
     def quarantined(self) -> DataFrame:
-        return self._with_status("quarantined").select(*POSITION, "line_text", "reason", "detail")
+        rejected = self._with_status("quarantined", "displaced")
+        return rejected.select(*POSITION, "line_text", "reason", "detail")
+
+    def clashing(self, ids: DataFrame, holder: str) -> DataFrame:
+        """The accepted lines whose id a ``holder`` elsewhere has, in the form of the quarantine."""
+        verdict = {"reason": F.lit(REPEATED_ID), "detail": F.lit(f"id first used in {holder}")}
+        taken = self._standing().join(ids, "id", "left_semi")
+        return taken.select(*POSITION, "line_text").withColumns(verdict)
 
     def files(self) -> DataFrame:
         return self._with_status("header").select("file_name")
 
-    def _with_status(self, status: str) -> DataFrame:
-        return self._table.read().where(F.col("status") == status)
+    def _with_status(self, *statuses: str) -> DataFrame:
+        return self._table.read().where(F.col("status").isin(*statuses))
+
+    def _standing(self) -> DataFrame:
+        accepted = self._with_status("accepted")
+        if "id" not in self._values:
+            return accepted
+        displaced = self._with_status("displaced").select(*POSITION)
+        return accepted.join(displaced, list(POSITION), "left_anti")
 
     def _reject_repeated_ids(self, checked: DataFrame) -> DataFrame:
-        """An id belongs to the row stored under it, else to its first valid line."""
+        """An id belongs to its first valid line by file name, whenever that file arrives.
+
+        Beside the new lines, this returns the stored ones that they displace as ``was_accepted``.
+        """
         valid = F.col("reason").isNull()
-        claims = [checked.where(valid).withColumn("is_new", F.lit(True))]
+        lines = checked.withColumn("was_accepted", F.lit(False))
         if self._table.exists():
-            claims.append(self.accepted().withColumn("is_new", F.lit(False)))
-        owners = first_per_key(stack(claims), ["id"], ["is_new", *POSITION]).select(
+            claimed = checked.where(valid).select("id").distinct()
+            rivals = self._standing().join(claimed, "id", "left_semi").select(*checked.columns)
+            lines = stack([lines, materialize(rivals).withColumn("was_accepted", F.lit(True))])
+        owners = first_per_key(lines.where(valid), ["id"], POSITION).select(
             "id", F.struct(*POSITION).alias("owner")
         )
         repeated = valid & (F.struct(*POSITION) != F.col("owner"))
@@ -147,7 +176,8 @@ class FeedStore:
             "reason": F.when(repeated, REPEATED_ID).otherwise(F.col("reason")),
             "detail": F.when(repeated, detail).otherwise(F.col("detail")),
         }
-        return Lookup(["id"], owners).apply(checked).withColumns(verdict).drop("owner")
+        contested = Lookup(["id"], owners).apply(lines).where(repeated | ~F.col("was_accepted"))
+        return contested.withColumns(verdict).drop("owner")
 
 
 def _layouts(headers: DataFrame, fields: tuple[Field, ...]) -> DataFrame:

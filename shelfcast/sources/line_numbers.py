@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import attach
-from shelfcast.operators.ranking import first_per_key
 from shelfcast.sources.scratch import materialize, with_known_size
 
 _SPLIT = ("file_path", "split_start")
@@ -23,9 +22,17 @@ def tag_origin(scan: DataFrame) -> DataFrame:
     )
 
 
-def first_lines(tagged: DataFrame) -> DataFrame:
-    """The first tagged row of every ``file_path``."""
-    return first_per_key(tagged, ["file_path"], ["split_start", "row_tag"])
+def count_earlier(tagged: DataFrame, condition: Column, name: str) -> DataFrame:
+    """Add to stored, tagged rows how many earlier rows of the same file meet ``condition``."""
+    met, in_split = condition.cast("long"), Window.partitionBy(*_SPLIT).orderBy("row_tag")
+    in_file = Window.partitionBy("file_path").orderBy("split_start")
+    before_split = (
+        tagged.groupBy(*_SPLIT)
+        .agg(F.sum(met).alias("n_met"))
+        .select(*_SPLIT, (F.sum("n_met").over(in_file) - F.col("n_met")).alias(name))
+    )
+    carried = attach(tagged, with_known_size(before_split), _SPLIT)
+    return carried.withColumn(name, F.col(name) + F.sum(met).over(in_split) - met)
 
 
 def number_lines(tagged: DataFrame, *, per_file: bool) -> DataFrame:
@@ -33,17 +40,20 @@ def number_lines(tagged: DataFrame, *, per_file: bool) -> DataFrame:
 
     With ``per_file`` the count starts again in each file; otherwise it runs on through the files
     in the order of their paths. Tasks number the rows of their own splits. Only the row counts,
-    one per split, are added up in one place. The rows are stored first, because Spark may split
-    the files differently the next time it reads them.
+    one per split, are added up in one place. The rows have to be stored first, because Spark may
+    split the files differently the next time it reads them.
     """
-    tagged = materialize(tagged)
     in_file_order = Window.partitionBy(*(["file_path"] if per_file else [])).orderBy(*_SPLIT)
-    first_line = F.sum("n_rows").over(in_file_order) - F.col("n_rows") + 1
-    shifts = (
+    n_rows, n_tags = F.count("*"), F.max("row_tag") - F.min("row_tag") + 1
+    splits = materialize(
         tagged.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("n_rows"), F.min("row_tag").alias("first_tag"))
-        .select(*_SPLIT, (first_line - F.col("first_tag")).alias("shift"))
+        .agg(n_rows.alias("n"), F.min("row_tag").alias("first_tag"), (n_tags > n_rows).alias("gaps"))
+        .withColumn("n_before", F.sum("n").over(in_file_order) - F.col("n"))
     )
-    shifted = attach(tagged, with_known_size(shifts), _SPLIT)
-    numbered = shifted.withColumn("line_no", F.col("row_tag") + F.col("shift"))
-    return numbered.drop("split_start", "row_tag", "shift")
+    # Tags count through a split. Only where rows have been dropped do the others need sorting.
+    place = F.col("row_tag") - F.col("first_tag") + 1
+    if not splits.where("gaps").isEmpty():
+        place = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("row_tag"))
+    shifted = attach(tagged, splits.drop("n", "gaps"), _SPLIT)
+    numbered = shifted.withColumn("line_no", F.col("n_before") + place)
+    return numbered.drop("split_start", "row_tag", "first_tag", "n_before")

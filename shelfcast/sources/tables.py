@@ -34,7 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     path = table_path(spark, data_dir, table)
     if path.endswith(".csv"):
         return read_csv_table(spark, path, table)
-    stored = spark.read.parquet(path)
+    return conform(spark.read.parquet(path), table, path)
+
+
+def conform(stored: DataFrame, table: Table, path: str) -> DataFrame:
+    """:func:`to_english` for rows from ``path``, which must have the declared columns and types."""
     table.require_columns(stored.columns, path)
     _require_types(stored, table, path)
     return to_english(stored, table)

@@ -62,15 +62,19 @@ def test_a_file_is_loaded_once_even_after_a_stop(spark, tmp_path):
     assert data_files(tmp_path) == written
 
 
-def test_a_request_id_stays_with_the_row_that_was_stored_first(spark, tmp_path):
+@pytest.mark.parametrize("loads", [["ab"], ["b", "ab"], ["a", "b"]])
+def test_a_request_id_belongs_to_its_first_line_in_any_order_of_loading(spark, tmp_path, loads):
+    files = {
+        "a": file_lines("a", "request", REQUEST_HEADER, *(f"{n},11,1,1,1,1,1" for n in (1, 2, "02"))),
+        "b": file_lines("b", "request", REQUEST_HEADER, "1,10,1,1,1,1,1", "3,10,1,1,1,1,1"),
+    }
     store = FeedStore(spark, str(tmp_path), "request")
-    store.load(lines_table(spark, file_lines("b", "request", REQUEST_HEADER, "1,10,1,1,1,1,1")))
-    later = file_lines("a", "request", REQUEST_HEADER, *(f"{n},11,1,1,1,1,1" for n in (1, 2, "02")))
-    store.load(lines_table(spark, later))
-    assert rows_of(store.accepted().select("id", "week_num")) == [(1, 10), (2, 11)]
-    assert rows_of(store.quarantined().drop("line_text")) == [
-        ("a", 2, "repeated_id", "id first used in b, line 2"),
-        ("a", 4, "repeated_id", "id first used in a, line 3"),
+    for names in loads:
+        store.load(lines_table(spark, *(files[name] for name in names)))
+    assert rows_of(store.accepted().select("id", "week_num")) == [(1, 11), (2, 11), (3, 10)]
+    assert rows_of(store.quarantined()) == [
+        ("a", 4, "02,11,1,1,1,1,1", "repeated_id", "id first used in a, line 3"),
+        ("b", 2, "1,10,1,1,1,1,1", "repeated_id", "id first used in a, line 2"),
     ]
 
 

@@ -10,9 +10,10 @@ from shelfcast.sources.schemas import CLIENTS, DEPOTS, HISTORY, SchemaError
 from shelfcast.sources.tables import read_table
 from tests import made_up
 from tests.made_up import BOM, HISTORY_HEADER, REQUEST_HEADER
-from tests.support import plan_of, rows_of, session_settings, table
+from tests.support import plan_of, recording_writes, rows_of, session_settings, table
 
 DELIVERY = "3,1,1,1,6,1,2,20.5,0,0.0,2"
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000"}
 
 
 def write_files(folder, files):
@@ -52,7 +53,7 @@ def test_line_numbers_run_through_all_splits_and_files(spark, tmp_path):
         return [HISTORY_HEADER, *(f"3,1,1,1,{n},1,2,20.5,0,0.0,2" for n in range(first, last + 1))]
 
     files = {"demand_history.csv/b.csv": part(301, 400), "demand_history.csv/a.csv": part(1, 300)}
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, SMALL_SPLITS):
         history = read_table(spark, write_files(tmp_path, files), HISTORY)
     assert rows_of(history.select("line_no", "client_id")) == [(n, n) for n in range(1, 401)]
 
@@ -66,6 +67,13 @@ def test_line_numbers_run_through_all_splits_and_files(spark, tmp_path):
         ([HISTORY_HEADER, DELIVERY.replace(",6,", ",6.5,")], "'6.5' in column Cliente_ID"),
         ([HISTORY_HEADER, DELIVERY.replace("20.5", "Infinity")], "column Venta_hoy"),
         ([HISTORY_HEADER, DELIVERY[:-1] + "-2"], "not a valid non-negative int"),
+        ([HISTORY_HEADER, DELIVERY.replace("20.5", "12d")], "'12d' in column Venta_hoy"),
+        ([HISTORY_HEADER, DELIVERY.replace("0.0", "7f")], "'7f' in column Dev_proxima"),
+        ([HISTORY_HEADER, DELIVERY + ",1"], "12 fields instead of 11"),
+        ([HISTORY_HEADER, DELIVERY[:-2]], "10 fields instead of 11"),
+        ([HISTORY_HEADER, DELIVERY.replace("20.5", '2"0".5')], "broken quoting"),
+        ([HISTORY_HEADER, DELIVERY, HISTORY_HEADER], "'Semana' in column Semana"),
+        ([DELIVERY], r"lacks the column\(s\) Semana"),
     ],
 )
 def test_csv_that_breaks_its_schema_fails_clearly(spark, tmp_path, lines, complaint):
@@ -73,6 +81,36 @@ def test_csv_that_breaks_its_schema_fails_clearly(spark, tmp_path, lines, compla
         read_table(spark, write_files(tmp_path, {"demand_history.csv": lines}), HISTORY)
 
 
+def test_an_unclosed_quote_does_not_swallow_later_rows(spark, tmp_path):
+    lines = ["Cliente_ID,NombreCliente", '1,"A', "2,B", "3,C"]
+    with pytest.raises(SchemaError, match="client_directory.csv: a quote is never closed"):
+        read_table(spark, write_files(tmp_path, {"client_directory.csv": lines}), CLIENTS)
+
+
+def test_a_short_line_fails_even_if_the_lost_columns_are_not_read(spark, tmp_path):
+    data_dir = write_files(tmp_path, {"demand_history.csv": [HISTORY_HEADER, DELIVERY[:-2]]})
+    with pytest.raises(SchemaError, match="10 fields instead of 11"):
+        read_table(spark, data_dir, HISTORY.only(["week_num"]))
+
+
+def test_a_file_of_text_is_parsed_once_and_by_several_tasks(spark, tmp_path):
+    lines = ["Cliente_ID,NombreCliente", *(f'{n},"NAME, {n}"' for n in range(1, 501))]
+    data_dir = write_files(tmp_path, {"client_directory.csv": lines})
+    with session_settings(spark, SMALL_SPLITS), recording_writes() as written:
+        clients = read_table(spark, data_dir, CLIENTS)
+    assert sum("FileScan text" in plan for _, plan in written) == 1
+    assert len(clients.inputFiles()) > 5
+    assert rows_of(clients) == [(n, n, f"NAME, {n}") for n in range(1, 501)]
+
+
+def test_a_record_may_span_lines_and_splits(spark, tmp_path):
+    names = ['A\n\n""B""\r\n' * n for n in range(1, 150, 20)]
+    lines = ["Cliente_ID,NombreCliente", *(f'{n},"{name}"\n' for n, name in enumerate(names))]
+    with session_settings(spark, SMALL_SPLITS):
+        clients = read_table(spark, write_files(tmp_path, {"client_directory.csv": lines}), CLIENTS)
+    assert rows_of(clients) == [(n + 1, n, x.replace('""', '"')) for n, x in enumerate(names)]
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     files = {
         "depot_towns.csv/a.csv": ["Agencia_ID,Town,State", "1,T,S"],
