@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HIERARCHY, LOG_DEMAND, WEEK
+from shelfcast.columns import DEMAND, HIERARCHY, LOG_DEMAND, WEEK
 from shelfcast.functions.keys import all_known, count_known
 from shelfcast.operators.frames import SENTINEL, fill_sentinel, flag_sentinel, stack
 from shelfcast.operators.joins import require_keys
@@ -56,15 +56,16 @@ def category_encoding(
     column: str,
     statistics: Sequence[str],
     defaults: Sequence[float | None],
+    measure: str = LOG_DEMAND,
 ) -> CategoryEncoding:
-    """Learn ``<column>_<statistic>``: named statistics of log demand per value of one column.
+    """Learn ``<column>_<statistic>``: named statistics of a measure per value of one column.
 
     ``defaults`` has one entry per statistic, for the values that history has not seen.
     """
     if len(defaults) != len(statistics):
         raise ValueError(f"{len(statistics)} statistics need as many defaults, got {defaults!r}")
-    filled = fill_sentinel(history, [column])
-    described = with_known_size(describe(filled, [column], LOG_DEMAND, statistics, few_values=True))
+    filled, few = fill_sentinel(history, [column]), measure in (DEMAND, LOG_DEMAND)
+    described = with_known_size(describe(filled, [column], measure, statistics, few_values=few))
     names = [f"{column}_{statistic}" for statistic in statistics]
     table = described.toDF(column, *names)
     return CategoryEncoding(Lookup([column], table, dict(zip(names, defaults))))

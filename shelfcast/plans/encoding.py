@@ -1,4 +1,8 @@
-"""Statistics of history, on their own or attached to the rows of history and requests."""
+"""Statistics of history, on their own or attached to the rows of history and requests.
+
+Wherever a job takes keys, it also takes the attributes of products, depots and clients, such as
+``brand``, ``state`` or ``client_name``. Only the tables that hold the chosen ones are read.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DEMAND, PAIR, WEEK
+from shelfcast.columns import DEMAND, HIERARCHY, KEYS, LOG_DEMAND, PAIR, WEEK
 from shelfcast.functions.demand import to_log
 from shelfcast.models.features import LEVEL_FEATURES, load_hierarchy, store_hierarchy
 from shelfcast.models.key_statistics import KeyStatistics
@@ -17,9 +21,10 @@ from shelfcast.operators.joins import require_keys
 from shelfcast.operators.lags import expanding_encodings, lagged_median_encoding
 from shelfcast.operators.lookups import apply_all
 from shelfcast.operators.periods import list_periods
-from shelfcast.plans.inputs import read_labelled_history
+from shelfcast.plans.inputs import attribute_lookups, read_labelled_history
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REQUESTS
+from shelfcast.sources.scratch import materialize, temporary_folder
 from shelfcast.sources.tables import read_table
 
 
@@ -67,6 +72,45 @@ def encode_named_stats(
     return category_encoding(history, column, statistics, defaults).apply(rows)
 
 
+def encode_by_attributes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mean_keys: Sequence[str] = ("state", "product_id"),
+    median_keys: Sequence[str] = ("client_name",),
+    column: str = "brand",
+    measure: str = LOG_DEMAND,
+    week: int | None = None,
+    statistics: Sequence[str] = ("mean", "median", "count"),
+    defaults: Sequence[float] | None = None,
+) -> DataFrame:
+    """Attach statistics by attributes, which also reach products and clients that history lacks.
+
+    They are the mean of ``measure`` by ``mean_keys``, its median in one week, by default the
+    latest, by ``median_keys``, and its ``statistics`` by ``column``, where null is a group of its
+    own. The attributes themselves are returned as they are.
+    """
+    keys = list(dict.fromkeys([*mean_keys, *median_keys, column]))
+    history, rows = _history_and_all_rows(spark, data_dir, keys)
+    history = materialize(history.select(*dict.fromkeys([*keys, WEEK, measure])))
+    defaults = [0] * len(statistics) if defaults is None else defaults
+    few_values = measure in (DEMAND, LOG_DEMAND)
+    mean = mean_encoding(history, measure, mean_keys)
+    median = week_median_encoding(history, measure, median_keys, week, few_values=few_values)
+    by_column = category_encoding(history, column, statistics, defaults, measure)
+
+    def stem(names: Sequence[str]) -> str:
+        return "_".join(name.removesuffix("_id") for name in names)
+
+    encoded = by_column.apply(apply_all(rows, [mean, median]).withColumn("unfilled", F.col(column)))
+    return (
+        encoded.withColumn(column, F.col("unfilled"))
+        .withColumnRenamed(f"{measure}_mean", f"{stem(mean_keys)}_mean")
+        .withColumnRenamed(f"{measure}_median_week", f"{stem(median_keys)}_median_week")
+        .drop("unfilled", *KEYS)
+    )
+
+
 def hierarchy_lookups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -108,7 +152,8 @@ def refresh_key_statistics(
     """Add weeks one at a time to ``key_demand_counts``, and publish ``key_statistics`` anew.
 
     By default all weeks are added, and then the latest once more, as it is the one still open
-    to late bookings. A week that is added again replaces what it contributed before.
+    to late bookings. A week that is added again replaces what it contributed before. For several
+    weeks, history is first laid out by week in one pass, so that each step reads only its files.
     """
     history = read_table(spark, data_dir, HISTORY)
     folder = OutputFolder(spark, output_dir)
@@ -117,8 +162,12 @@ def refresh_key_statistics(
     if weeks is None:
         present = list_periods(history)
         weeks = present + present[-1:]
-    for week in weeks:
-        statistics.add_week(history, week)
+    with temporary_folder(spark) as path:
+        if len(weeks) > 1:
+            needed = history.where(F.col(WEEK).isin(*weeks)).select(WEEK, *HIERARCHY, DEMAND)
+            history = OutputFolder(spark, path).write("history", needed, [WEEK])
+        for week in weeks:
+            statistics.add_week(history, week)
     return folder.write("key_statistics", statistics.read())
 
 
@@ -144,4 +193,6 @@ def _history_and_all_rows(
     """History to learn from, and the keys of all history rows and requests to encode."""
     history = read_labelled_history(spark, data_dir)
     rows = stack_sides(history, read_table(spark, data_dir, REQUESTS))
+    attributes = attribute_lookups(spark, data_dir, keys)
+    history, rows = apply_all(history, attributes), apply_all(rows, attributes)
     return history, rows.select("side", "row_id", *keys)

@@ -1,6 +1,6 @@
 """The results of :mod:`shelfcast.plans.encoding`, in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import HISTORY, REQUESTS, SIDES
+from shelfcast.plans.inputs_sql import DIMENSIONS, HISTORY, JOIN_DIMENSIONS, REQUESTS, SIDES
 
 _LEVELS = {
     1: "product_id",
@@ -126,3 +126,25 @@ _LAG_COLUMNS = ",".join(
 )
 
 RECENT_WEEK_MEDIANS = f"WITH {SIDES} SELECT side, row_id, week_num, {_LAG_COLUMNS} FROM sides"
+
+STATISTICS_BY_ATTRIBUTES = f"""
+WITH {SIDES}, {DIMENSIONS},
+enriched AS (SELECT *, coalesce(brand, '-1') AS brand_group FROM sides {JOIN_DIMENSIONS}),
+known AS (SELECT * FROM enriched WHERE side = 'history')
+SELECT side, row_id, state, client_name, brand, state_product_mean, client_name_median_week,
+    (brand_group = '-1')::INTEGER AS brand_na, coalesce(group_mean, 0) AS brand_mean,
+    coalesce(group_median, 0) AS brand_median, coalesce(group_count, 0) AS brand_count
+FROM enriched
+LEFT JOIN (
+    SELECT state, product_id, avg(log_demand) AS state_product_mean FROM known GROUP BY ALL
+) USING (state, product_id)
+LEFT JOIN (
+    SELECT client_name, median(log_demand) AS client_name_median_week
+    FROM known WHERE week_num = (SELECT max(week_num) FROM known) GROUP BY ALL
+) USING (client_name)
+LEFT JOIN (
+    SELECT brand_group, avg(log_demand) AS group_mean, median(log_demand) AS group_median,
+        count(*) AS group_count
+    FROM known GROUP BY ALL
+) USING (brand_group)
+"""

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import LOG_DEMAND
+from shelfcast.columns import CLIENT_ATTRIBUTES, DEPOT_ATTRIBUTES, LOG_DEMAND, PRODUCT_ATTRIBUTES
 from shelfcast.functions.demand import to_log
-from shelfcast.operators.dimensions import Dimensions, parse_products
+from shelfcast.operators.dimensions import Dimensions, first_client_names, parse_products
 from shelfcast.operators.frames import stack
+from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.positions import slice_rows
 from shelfcast.sources.deliveries import FEEDS, read_delivered_files
 from shelfcast.sources.filesystem import Location
@@ -24,6 +25,7 @@ from shelfcast.sources.schemas import (
     REQUESTS,
     Table,
 )
+from shelfcast.sources.scratch import with_known_size
 from shelfcast.sources.tables import read_table
 
 
@@ -68,6 +70,21 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     return Dimensions.from_raw(*raw)
 
 
+def attribute_lookups(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[Lookup]:
+    """Lookups for the attributes among ``columns``. A table that holds none of them is not read."""
+    dimensions = {
+        "product_id": (PRODUCT_ATTRIBUTES, PRODUCTS, parse_products),
+        "depot_id": (DEPOT_ATTRIBUTES, DEPOTS, lambda depots: depots),
+        "client_id": (CLIENT_ATTRIBUTES, CLIENTS, first_client_names),
+    }
+    lookups = []
+    for key, (attributes, table, clean) in dimensions.items():
+        if wanted := [name for name in attributes if name in columns]:
+            cleaned = clean(read_table(spark, data_dir, table)).select(key, *wanted)
+            lookups.append(Lookup([key], with_known_size(cleaned)))
+    return lookups
+
+
 def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files in ``deliveries/<feed>/``, or else the table of lines."""
     inbox = Location(spark, data_dir) / "deliveries"

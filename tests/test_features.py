@@ -1,13 +1,18 @@
 """Encoders and features: a worked example, missing and unseen keys, and no leakage of labels."""
 
 import math
+import re
+from dataclasses import replace
 
 import pytest
 
-from shelfcast.models.features import FEATURES, MODEL_INPUTS
+from shelfcast.models.features import FEATURES, MODEL_INPUTS, FeatureModel
 from shelfcast.plans import encoding, features
+from shelfcast.plans.preparation import stage_enriched_history
+from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.scratch import fits_broadcast
 from tests import made_up
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, plan_of, rows_of, session_settings
 
 LN_2 = math.log(2)
 
@@ -117,3 +122,42 @@ def test_each_named_statistic_has_its_own_default(spark, worked_example_dir):
 def test_an_empty_key_list_fails_before_any_data_is_read(job):
     with pytest.raises(ValueError, match="non-empty list"):
         job(None, "nowhere", keys=[])
+
+
+def test_large_statistics_cost_the_rows_two_shuffles(spark, small_dir):
+    history = stage_enriched_history(small_dir, OutputFolder(spark))
+    model = FeatureModel.fit(history, OutputFolder(spark))
+    # Only the statistics by client grow with the data. Here the others are cut down instead.
+    model = replace(
+        model,
+        levels=[replace(model.levels[0], table=model.levels[0].table.limit(5)), *model.levels[1:]],
+        categories={n: t if "client" in n else t.limit(5) for n, t in model.categories.items()},
+    )
+    expected = model.transform(history).toArrow()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        growing = [model.levels[1].table, *map(model.categories.get, ["client_id", "client_name"])]
+        assert not any(map(fits_broadcast, growing))
+        encoded = model.transform(history)
+        assert len(re.findall("SortMergeJoin|ShuffledHashJoin", plan_of(encoded))) == 2
+        assert_same_table(encoded, expected)
+
+
+def test_encoders_take_attributes_and_read_only_their_tables(spark, tmp_path):
+    def with_only(dimension):
+        tables = made_up.worked_example()
+        kept = {name: tables[name] for name in ("demand_history", "demand_requests", dimension)}
+        return made_up.write_tables(tmp_path / dimension, kept)
+
+    def of_requests(encoded):
+        return [row[2:] for row in rows_of(encoded.where("side = 'request'"))]
+
+    by_state = encoding.encode_mean(spark, with_only("depot_towns"), keys=["state"])
+    assert of_requests(by_state) == [("COSTA", pytest.approx(2.5 * (1 + 7 + 31 + 3) / 4))] * 4
+    by_name = encoding.encode_week_median(
+        spark, with_only("client_directory"), measure="adj_demand", keys=["client_name"], week=5
+    )
+    assert of_requests(by_name) == [("LA ESQUINA", 79), (None, None), *[("LA ESQUINA", 79)] * 2]
+    by_brand = encoding.encode_named_stats(
+        spark, with_only("product_catalog"), column="brand", statistics=["count"]
+    )
+    assert of_requests(by_brand) == [("QEL", 0, 5), ("QEL", 0, 5), ("ZUV", 0, 1), ("-1", 1, 0)]
