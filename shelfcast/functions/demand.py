@@ -21,6 +21,11 @@ def to_units(log_value: Column | str = PREDICTION) -> Column:
     return F.expm1(log_value)
 
 
+def at_least_zero(units: Column) -> Column:
+    """Units, with negative ones and rounding noise made 0. Null stays null."""
+    return F.when(units < NEGLIGIBLE_ERROR, 0.0).otherwise(units)
+
+
 def log_mean(units: Column | str = DEMAND) -> Column:
     """Aggregate: the mean of a group taken on the log scale and turned back into units."""
     return to_units(F.avg(to_log(units)))

@@ -9,6 +9,9 @@ up to coarser groups, which medians cannot. The middle is then found by a runnin
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,26 +99,49 @@ def median_of_marked() -> Column:
 
 
 def banded_median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact ``median`` per key, for a measure such as money that can take very many values.
+    """The exact ``median`` per key, for a measure such as money that can take very many values."""
+    is_middle = _spans_middle(F.col("n_below"))
+    marked = _rank_in_bands(counts, keys, is_middle).withColumn("is_middle", is_middle)
+    return _aggregate(marked, keys, ["median"])
+
+
+def banded_quantiles(counts: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
+    """Per key: its ``n_values``, and under each name the value number ``ceil(share * n_values)``.
 
-    Values are pooled into narrow bands on a log scale. Ranking the bands shows which of them hold
-    the middle, and only the values inside those are ranked. No task sees all values of a group.
+    Values count from 1 in ascending order, so a quantile is always one of them.
+    """
+    if not all(0 < share <= 1 for share in shares.values()):
+        raise ValueError(f"shares must be above 0 and at most 1, got {shares}")
+    n_below, holds = F.col("n_below"), {}
+    for name, share in shares.items():
+        # As a double, a tenth is slightly more than a tenth.
+        number = F.ceil(F.col("n_values") * F.lit(Decimal(str(share))))
+        holds[name] = number.between(n_below + 1, n_below + _present())
+    found = (F.max(F.when(holds[name], F.col(VALUE))).alias(name) for name in shares)
+    ranked = _rank_in_bands(counts, keys, reduce(or_, holds.values()))
+    return ranked.groupBy(*keys).agg(F.max("n_values").alias("n_values"), *found)
+
+
+def _rank_in_bands(counts: DataFrame, keys: Sequence[str], is_wanted: Column) -> DataFrame:
+    """The counts near the ranks that ``is_wanted`` picks, with their ``n_below`` and ``n_values``.
+
+    Values are pooled into narrow bands on a log scale. Ranking the bands shows which of them are
+    wanted, and only the values inside those are ranked. No task sees all values of a group.
     """
     value = F.col(VALUE).cast("double")
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION)
     banded = counts.withColumn("band", band)
-    middle_bands = (
+    wanted_bands = (
         mark_middle(count_values(banded, keys, "band", TIMES), keys)
-        .where("is_middle")
+        .where(is_wanted)
         .select(*keys, F.col(VALUE).alias("band"), "n_below", "n_values")
     )
-    candidates = attach(banded, middle_bands, [*keys, "band"], match_nulls=True).where(
+    candidates = attach(banded, wanted_bands, [*keys, "band"], match_nulls=True).where(
         F.col("n_values").isNotNull()
     )
     in_band = Window.partitionBy(*keys, "band").orderBy(VALUE)
     n_below = F.col("n_below") + F.sum(_present()).over(in_band) - _present()
-    marked = candidates.withColumn("is_middle", _spans_middle(n_below))
-    return _aggregate(marked, keys, ["median"])
+    return candidates.withColumn("n_below", n_below)
 
 
 def require_statistics(statistics: Sequence[str]) -> None:

@@ -69,3 +69,22 @@ SELECT product_id, client_id, count(*)::INTEGER AS n_weeks, max(week_num) AS las
         AS forecast_units
 FROM weekly GROUP BY product_id, client_id
 """
+
+FORECAST_INTERVALS = f"""
+WITH {_ANSWERS},
+known AS (SELECT * FROM history WHERE week_num <= 7),
+tested AS (SELECT * FROM history WHERE week_num > 7),
+spread AS (
+    SELECT answered_by, count(*) AS n, list_sort(list(log_demand - prediction)) AS errors
+    FROM ({BASELINE_ANSWERS.format(known="known", rows="tested")})
+    WHERE prediction IS NOT NULL GROUP BY answered_by
+),
+shifts AS (
+    SELECT answered_by, n, errors[(n + 9) // 10] AS low, errors[(9 * n + 9) // 10] AS high
+    FROM spread
+)
+SELECT id, answered_by, units AS forecast_units, coalesce(n, 0) AS n_errors,
+    if(n > 0, greatest(0, (1 + units) * exp(low) - 1), NULL) AS lower_units,
+    if(n > 0, greatest(0, (1 + units) * exp(high) - 1), NULL) AS upper_units
+FROM answers LEFT JOIN shifts USING (answered_by)
+"""

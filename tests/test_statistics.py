@@ -7,7 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.operators.statistics import STATISTICS, banded_median, count_values, describe
+from shelfcast.operators.statistics import (
+    STATISTICS,
+    banded_median,
+    banded_quantiles,
+    count_values,
+    describe,
+)
 from shelfcast.operators.summary import summarize
 from tests.support import NO_BROADCASTS, rows_of, session_settings, table
 
@@ -83,3 +89,12 @@ def test_a_summary_keeps_whole_numbers_exact(spark):
 def test_unknown_statistics_are_refused(spark, names):
     with pytest.raises(ValueError, match="expected some of"):
         describe(spark.range(1), ["id"], "id", names)
+
+
+def test_a_quantile_is_the_value_at_the_rank_rounded_up(spark):
+    rows = [(size, n / 1e6 - 2) for size in (1, 10, 11, 30) for n in range(1, size + 1)]
+    rows += [(0, value) for value in (None, 4.0, 4.0, 4.0, -4.0)]
+    counts = count_values(table(spark, rows, "key int, x double"), ["key"], "x")
+    ranks = {1: (1, 1), 10: (1, 9), 11: (2, 10), 30: (3, 27)}
+    expected = [(size, size, *(n / 1e6 - 2 for n in both)) for size, both in ranks.items()]
+    assert rows_of(banded_quantiles(counts, ["key"], low=0.1, high=0.9)) == [(0, 4, -4, 4), *expected]
