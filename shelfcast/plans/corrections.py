@@ -11,7 +11,7 @@ from shelfcast.operators.revisions import revise_history
 from shelfcast.sources.booked_history import BookedHistory
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REQUESTS, REVISIONS
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import ScratchTable
 from shelfcast.sources.stored import KeyedTable
 from shelfcast.sources.tables import read_table
 
@@ -38,8 +38,9 @@ def reforecast_after_revisions(
 ) -> DataFrame:
     """Bring a published baseline forecast up to date with corrected history.
 
-    The table ``published_forecast`` keeps each request's first value beside its current one. Only
-    the requests whose value moved are written again.
+    The table ``published_forecast`` keeps each request's value before the corrections beside its
+    current one. Only new requests, and those whose value moved, are written again. A request that
+    has been withdrawn stays on record there, but is not returned.
     """
     history, requests = read_table(spark, data_dir, HISTORY), read_table(spark, data_dir, REQUESTS)
     path = OutputFolder(spark, output_dir).path("published_forecast")
@@ -47,22 +48,22 @@ def reforecast_after_revisions(
     units, answered_by = F.col("demanda_uni_equil"), F.col("answered_by")
     first = [units.alias("forecast_before"), answered_by.alias("answered_by_before")]
     current = [units.alias("forecast_after"), answered_by.alias("answered_by_after")]
-    if not published.exists():
-        original = BaselineModel.fit(history).forecast(requests)
-        published.upsert(original.select("id", *first, *current))
+    original = BaselineModel.fit(history).forecast(requests)
+    if published.exists():
+        original = _moved(original, published.read(), "before")
+    published.upsert(original.select("id", *first, *current))
 
     revised = revise_history(history, read_table(spark, data_dir, REVISIONS))
     # The model reads its history once per level, and revising it is the costly part.
-    revised = materialize(revised.select(*PAIR, DEMAND))
-    same_units = units.eqNullSafe(F.col("forecast_after")) | (
-        F.abs(units - F.col("forecast_after")) <= _SUMMATION_NOISE * units
-    )
-    unchanged = F.coalesce(same_units & (answered_by == F.col("answered_by_after")), F.lit(False))
-    published.upsert(
-        BaselineModel.fit(revised)
-        .forecast(requests)
-        .join(published.read(), "id", "left")
-        .where(~unchanged)
-        .select("id", "forecast_before", "answered_by_before", *current)
-    )
-    return published.read()
+    with ScratchTable(revised.select(*PAIR, DEMAND)) as corrected:
+        moved = _moved(BaselineModel.fit(corrected).forecast(requests), published.read(), "after")
+        published.upsert(moved.select("id", "forecast_before", "answered_by_before", *current))
+    return published.read().join(requests.select("id"), "id", "left_semi")
+
+
+def _moved(forecast: DataFrame, published: DataFrame, moment: str) -> DataFrame:
+    """The forecasts that are not published yet, or differ from the published ones of ``moment``."""
+    units, known = F.col("demanda_uni_equil"), F.col(f"forecast_{moment}")
+    same_units = units.eqNullSafe(known) | (F.abs(units - known) <= _SUMMATION_NOISE * units)
+    unchanged = same_units & (F.col("answered_by") == F.col(f"answered_by_{moment}"))
+    return forecast.join(published, "id", "left").where(~F.coalesce(unchanged, F.lit(False)))
