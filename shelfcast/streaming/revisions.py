@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from shelfcast.columns import DEMAND, KEYS, MEASURES, WEEK
 from shelfcast.operators.frames import add_up, stack
 from shelfcast.operators.periods import list_periods
 from shelfcast.operators.revisions import revised_keys, superseding
+from shelfcast.sources.filesystem import Location
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REVISIONS
-from shelfcast.sources.scratch import temporary_folder
+from shelfcast.sources.scratch import ScratchTable
 from shelfcast.sources.stored import KeyedTable, StoredTable
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming.runtime import Pace, StreamRun, add_to_totals
@@ -29,6 +32,9 @@ _UNIT_TOTALS = {
 }
 _TOTALS = ("n_rows", "n_revised", *_UNIT_TOTALS)
 
+_BUCKET = "bucket"
+_MAX_BUCKETS_PER_WEEK = 4096
+
 
 def stream_latest_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
@@ -68,48 +74,75 @@ def stream_daily_revision_counts(
 
 
 def stream_revised_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rows_per_bucket: int = 1_000_000,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep weekly depot totals right in ``revised_totals`` while corrections arrive.
 
     The totals start from history. Each correction adds its own units and takes back those it
     replaces: the booked rows of its key the first time, the previous correction after that.
+
+    History is read only at the first start, which stores its totals per key in buckets of about
+    ``rows_per_bucket`` rows. A batch reads just the buckets of its own keys.
     """
     run = StreamRun(spark, output_dir, "revised_totals", pace)
-    history = read_table(spark, data_dir, HISTORY)
-    revisions = run.read(data_dir, REVISIONS)
-    applied = KeyedTable(spark, run.folder.path("applied_revisions"), KEYS)
+    booked, bucket = _booked_totals(run.folder, data_dir, rows_per_bucket)
+    revisions = run.read(data_dir, REVISIONS).withColumn(_BUCKET, bucket)
+    applied_path = run.folder.path("applied_revisions")
+    applied = KeyedTable(spark, applied_path, [_BUCKET, *KEYS], partition_by=[_BUCKET])
     applied.create_if_missing(revisions.schema)
     totals = StoredTable(spark, run.table_path)
     if not totals.exists():
-        totals.replace(add_up(_contributions(history, +1, revised=False), _DEPOT_WEEK, _TOTALS))
+        totals.replace(add_up(booked, _DEPOT_WEEK, _TOTALS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        in_weeks = F.col(WEEK).isin(list_periods(batch))
+        touched = F.col(_BUCKET).isin(list_periods(batch, _BUCKET))
         contested = revised_keys(batch.select(*KEYS).distinct())
-        standing = contested.matching(applied.read().where(in_weeks))
-        with temporary_folder(spark) as path:
-            winners = OutputFolder(spark, path).write("winners", superseding(batch, standing))
+        standing = contested.matching(applied.read().where(touched))
+        with ScratchTable(superseding(batch, standing)) as winners:
             # Totals go first. If the job stops between the two, the batch is replayed against
             # the same applied revisions, and the totals know that they already hold it.
-            add_to_totals(totals, _changes(winners, history.where(in_weeks)), _DEPOT_WEEK, batch_id)
+            add_to_totals(totals, _changes(winners, booked.where(touched)), _DEPOT_WEEK, batch_id)
             applied.upsert(winners.drop("replaced"), batch_id)
 
     run.for_each_batch(revisions, apply)
     return totals.read()
 
 
-def _changes(winners: DataFrame, history: DataFrame) -> DataFrame:
+def _booked_totals(
+    folder: OutputFolder, data_dir: str, rows_per_bucket: int
+) -> tuple[DataFrame, Column]:
+    """The stored totals of history per key, and the bucket that a row's key belongs to."""
+
+    def bucket(per_week: int) -> Column:
+        return F.col(WEEK).cast("long") * per_week + F.pmod(F.xxhash64(*KEYS), per_week)
+
+    layout = Location(folder.spark, folder.path("booked_totals/_buckets_per_week"))
+    if not layout.exists():
+        history = read_table(folder.spark, data_dir, HISTORY)
+        largest_week = history.groupBy(WEEK).count().agg(F.max("count")).first()[0] or 1
+        per_week = min(math.ceil(largest_week / rows_per_bucket), _MAX_BUCKETS_PER_WEEK)
+        per_key = add_up(_contributions(history, +1, revised=False), KEYS, _TOTALS)
+        bucketed = per_key.withColumn(_BUCKET, bucket(per_week)).hint("rebalance", _BUCKET)
+        folder.write("booked_totals", bucketed, [_BUCKET])
+        layout.publish_text(str(per_week))
+    return folder.read("booked_totals"), bucket(int(layout.read_text()))
+
+
+def _changes(winners: DataFrame, booked: DataFrame) -> DataFrame:
     is_first = F.col("replaced").isNull()
-    booked = revised_keys(winners.where(is_first)).matching(history)
+    replaced = revised_keys(winners.where(is_first)).matching(booked)
     superseded = winners.where(~is_first).select(*KEYS, "replaced.*")
-    return stack(
-        [
-            _contributions(winners, +1, revised=True),
-            _contributions(superseded, -1, revised=True),
-            _contributions(booked, -1, revised=False),
-        ]
-    )
+    changes = [
+        _contributions(winners, +1, revised=True),
+        _contributions(superseded, -1, revised=True),
+        replaced.withColumns({total: -F.col(total) for total in _TOTALS}),
+    ]
+    return stack(changes).select(*_DEPOT_WEEK, *_TOTALS)
 
 
 def _contributions(rows: DataFrame, sign: int, *, revised: bool) -> DataFrame:
@@ -119,7 +152,7 @@ def _contributions(rows: DataFrame, sign: int, *, revised: bool) -> DataFrame:
         return sign * amount.cast("bigint")
 
     return rows.select(
-        *_DEPOT_WEEK,
+        *KEYS,
         signed(F.lit(1)).alias("n_rows"),
         signed(F.lit(int(revised))).alias("n_revised"),
         *(signed(F.col(measure)).alias(total) for total, measure in _UNIT_TOTALS.items()),
