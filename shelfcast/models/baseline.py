@@ -33,20 +33,29 @@ class BaselineModel:
 
     keys: tuple[str, ...]
     levels: tuple[DataFrame, ...]
+    tallies: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, history: DataFrame, keys: Sequence[str] = PAIR) -> BaselineModel:
-        """A row with a null key counts only at the levels before that key."""
-        statistics = F.count("*").alias("n_rows"), F.avg(to_log()).alias("log_demand_mean")
+    def fit(
+        cls, history: DataFrame, keys: Sequence[str] = PAIR, **tallies: Column
+    ) -> BaselineModel:
+        """A row with a null key counts only at the levels before that key.
+
+        Each of the ``tallies`` is a condition. :meth:`predict` says under its name how many of the
+        rows behind an answer meet it. Tallies are not saved.
+        """
+        statistics = [F.count("*").alias("n_rows"), F.avg(to_log()).alias("log_demand_mean")]
+        statistics += (F.count_if(condition).alias(name) for name, condition in tallies.items())
         top = with_known_size(history.groupBy(keys[0]).agg(*statistics))
         deeper = [history.groupBy(*keys[:n]).agg(*statistics) for n in range(2, len(keys) + 1)]
         total = F.sum(F.col("n_rows") * F.col("log_demand_mean"))
         overall = top.agg(
-            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_rows", *tallies)),
             (total / F.sum("n_rows")).alias("log_demand_mean"),
         )
         levels = enumerate([overall, top, *deeper])
-        return cls(tuple(keys), tuple(level.where(all_known(keys[:n])) for n, level in levels))
+        complete = tuple(level.where(all_known(keys[:n])) for n, level in levels)
+        return cls(tuple(keys), complete, tuple(tallies))
 
     @property
     def table(self) -> DataFrame:
@@ -71,9 +80,9 @@ class BaselineModel:
         ``further`` lookups are applied in the same go.
         """
         lookups = [self._lookup(depth) for depth in range(1, len(self.keys) + 1)]
-        overall = self.levels[0].select(F.struct(*_STATISTICS)).scalar()
+        overall = self.levels[0].select(F.struct(*self._names_at(0))).scalar()
         return apply_all(rows, [*lookups, *further]).withColumns(
-            {"level0_rows": overall["n_rows"], "level0_mean": overall["log_demand_mean"]}
+            {renamed: overall[name] for name, renamed in self._names_at(0).items()}
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -88,6 +97,10 @@ class BaselineModel:
             F.coalesce(*matches).alias("level_no"),
             F.coalesce(*(f"level{n}_rows" for n in deepest_first)).alias("n_rows"),
             F.coalesce(*(f"level{n}_mean" for n in deepest_first)).alias(PREDICTION),
+            *(
+                F.coalesce(*(f"level{n}_{name}" for n in deepest_first)).alias(name)
+                for name in self.tallies
+            ),
         )
 
     def forecast(self, requests: DataFrame) -> DataFrame:
@@ -99,6 +112,9 @@ class BaselineModel:
         )
 
     def _lookup(self, depth: int) -> Lookup:
-        keys = self.keys[:depth]
-        table = self.levels[depth].select(*keys, *_STATISTICS)
-        return Lookup(keys, table.toDF(*keys, f"level{depth}_rows", f"level{depth}_mean"))
+        keys, names = self.keys[:depth], self._names_at(depth)
+        return Lookup(keys, self.levels[depth].select(*keys, *names).withColumnsRenamed(names))
+
+    def _names_at(self, depth: int) -> dict[str, str]:
+        short = {"n_rows": "rows", "log_demand_mean": "mean"} | {n: n for n in self.tallies}
+        return {name: f"level{depth}_{suffix}" for name, suffix in short.items()}

@@ -9,15 +9,20 @@ from shelfcast.columns import KEYS, MEASURES, WEEK
 from shelfcast.operators.joins import attach
 from shelfcast.operators.periods import list_periods
 from shelfcast.operators.revisions import revised_keys, superseding
+from shelfcast.sources.deliveries import FeedStore
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import StoredTable
 
+DELIVERED = "delivered"
+REVISED = ("updated", "inserted")
+
 
 class BookedHistory:
     """History stored by week. Each row has an ``outcome`` and a ``row_id``.
 
-    A row is ``kept`` as booked, under its line number, or comes from a revision, under that
-    revision's number: ``updated`` if it took the place of booked rows, else ``inserted``.
+    A row is ``kept`` as booked or was ``delivered`` in a file, under its line number. Or it comes
+    from a revision, under that revision's number: ``updated`` if it took the place of booked rows,
+    else ``inserted``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -28,15 +33,17 @@ class BookedHistory:
 
     def book(self, history: DataFrame) -> None:
         """Start the table afresh from unrevised history."""
-        self._table.replace(
-            history.select(
-                F.lit("kept").alias("outcome"),
-                F.col("line_no").alias("row_id"),
-                F.lit(None).cast("timestamp").alias("issued_at"),
-                *KEYS,
-                *MEASURES,
-            )
-        )
+        self._table.replace(_as_booked(history, "kept"))
+
+    def add_deliveries(self, feed: FeedStore) -> None:
+        """Book, exactly once, the rows that a feed has accepted since the last call.
+
+        A revision also stands for the rows of its key that come after it, so those are left out.
+        """
+        if not self._table.has_batch(feed.version):
+            revised = revised_keys(self._table.read().where(F.col("outcome").isin(*REVISED)))
+            new = revised.not_matching(feed.accepted(after_version=self._table.head.batch_id))
+            self._table.append(_as_booked(new, DELIVERED), feed.version)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("issued_at")
@@ -47,7 +54,7 @@ class BookedHistory:
         Revisions may come in any order and batching: repeated and outdated ones change nothing.
         """
         stored = self._table.read()
-        from_revisions = stored.where(F.col("outcome") != "kept")
+        from_revisions = stored.where(F.col("outcome").isin(*REVISED))
         applied = from_revisions.select(
             *KEYS, "issued_at", F.col("row_id").alias("revision_no"), "outcome"
         )
@@ -61,6 +68,16 @@ class BookedHistory:
         return weeks
 
 
+def _as_booked(lines: DataFrame, outcome: str) -> DataFrame:
+    return lines.select(
+        F.lit(outcome).alias("outcome"),
+        F.col("line_no").alias("row_id"),
+        F.lit(None).cast("timestamp").alias("issued_at"),
+        *KEYS,
+        *MEASURES,
+    )
+
+
 def _as_stored_rows(changes: DataFrame, stored: DataFrame) -> DataFrame:
     present = revised_keys(changes).matching(stored.select(*KEYS)).distinct()
     flagged = attach(changes, present.withColumn("is_present", F.lit(True)), KEYS, match_nulls=True)

@@ -1,14 +1,31 @@
 """Stored state that is changed over several runs ends up as if it had been computed at once."""
 
+from datetime import datetime
+
 import pytest
 
 from shelfcast.models.key_statistics import KeyStatistics
 from shelfcast.plans import corrections, corrections_sql, encoding_sql
+from shelfcast.plans.delivery_run import deliveries_to_forecast
+from shelfcast.plans.delivery_run_sql import FORECAST_AFTER_DELIVERIES
+from shelfcast.plans.encoding import refresh_key_statistics
 from shelfcast.sources.booked_history import BookedHistory
+from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import HISTORY, REVISIONS
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_table
-from tests.support import Stopped, assert_matches_sql, data_files, stop_before_commit
+from shelfcast.streaming.revisions import stream_revised_totals
+from shelfcast.streaming.revisions_sql import REVISED_TOTALS
+from tests import made_up
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_table,
+    data_files,
+    records_read,
+    rows_of,
+    stop_before_commit,
+)
 
 
 def test_revisions_can_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
@@ -49,3 +66,61 @@ def test_weeks_can_be_added_in_any_order_and_replaced(spark, small_dir, tmp_path
     for week in (9, 4, 6, 3, 8, 5, 7):
         statistics.add_week(history, week)
     assert_matches_sql(statistics.read(), small_dir, encoding_sql.KEY_STATISTICS)
+
+
+def test_a_second_forecast_follows_new_changed_and_withdrawn_requests(spark, tmp_path):
+    tables, output_dir = made_up.awkward_tables(), str(tmp_path / "out")
+    data_dir = made_up.write_tables(tmp_path / "in", tables)
+    corrections.reforecast_after_revisions(spark, data_dir, output_dir)
+    _, changed, *kept = tables["demand_requests"]
+    requests = [*kept, (changed[0], 10, 1, 1, 1, 88, 88), (77, 10, 1, 1, 1, 6, 1)]
+    made_up.write_tables(data_dir, {"demand_requests": requests})
+    again = corrections.reforecast_after_revisions(spark, data_dir, output_dir)
+    assert_matches_sql(again, data_dir, corrections_sql.FORECAST_BEFORE_AND_AFTER)
+
+
+def test_deliveries_and_revisions_may_arrive_over_several_runs(spark, tmp_path):
+    tables, output_dir = made_up.awkward_tables(), str(tmp_path / "out")
+    late = ["4,1,1,1,6,1,9,1.0,0,0.0,9", "3,1,1,1,6,1,9,1.0,0,0.0,9"]
+    tables["csv_lines"] += made_up.file_lines("late", "history", made_up.HISTORY_HEADER, *late)
+    tables["csv_lines"] += made_up.file_lines("r", "request", made_up.REQUEST_HEADER, "0,10,1,,,,1")
+    early = {
+        "csv_lines": [line for line in tables["csv_lines"] if line[0] in ("h2", "b")],
+        "history_revisions": [row for row in tables["history_revisions"] if row[0] >= 60],
+    }
+    deliveries_to_forecast(spark, made_up.write_tables(tmp_path / "a", tables | early), output_dir)
+    data_dir = made_up.write_tables(tmp_path / "b", tables)
+    with stop_before_commit("booked_history"), pytest.raises(Stopped):
+        deliveries_to_forecast(spark, data_dir, output_dir)
+    for _ in range(2):
+        forecast = deliveries_to_forecast(spark, data_dir, output_dir)
+        assert_matches_sql(forecast, data_dir, FORECAST_AFTER_DELIVERIES)
+
+    folder = OutputFolder(spark, output_dir)
+    assert_same_table(folder.read_forecast("forecast"), forecast.select("id", "demanda_uni_equil"))
+    repeats = folder.read("quarantine").where("reason = 'repeated_id'")
+    assert rows_of(repeats.select("file_name", "line_no")) == [("b", 2), ("b", 4), ("r", 2)]
+
+
+def test_a_small_batch_of_revisions_reads_only_its_bucket(spark, tmp_path):
+    def arrive(number, client):
+        revision = (number, datetime(2024, 3, 1), 3, 1, 1, 1, client, 1, 9, 1.0, 0, 0.0, 9)
+        path = tmp_path / "history_revisions.parquet" / f"{number}.parquet"
+        made_up.write_rows(path, "history_revisions", [revision])
+        return stream_revised_totals(spark, data_dir, str(tmp_path / "out"), rows_per_bucket=1000)
+
+    history = [(n, 3, 1, 1, 1, n, 1, 2, 1.0, 0, 0.0, 2) for n in range(16_000)]
+    data_dir = made_up.write_tables(tmp_path, {"demand_history": history})
+    arrive(1, client=5)
+    before = records_read(spark)
+    totals = arrive(2, client=6)
+    assert 800 < records_read(spark) - before < 2500
+    assert_matches_sql(totals, data_dir, REVISED_TOTALS)
+
+
+def test_refreshing_many_weeks_does_not_read_all_history_for_each(spark, tmp_path):
+    history = [(n, n % 8, 1, 1, 1, 1, 1, 2, 1.0, 0, 0.0, 2) for n in range(8000)]
+    data_dir = made_up.write_tables(tmp_path, {"demand_history": history})
+    before = records_read(spark)
+    refresh_key_statistics(spark, data_dir, weeks=range(8))
+    assert records_read(spark) - before < 2.1 * len(history)
