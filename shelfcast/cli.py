@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,11 @@ from shelfcast.jobs import JOBS
 from shelfcast.session import build_session
 from shelfcast.sources.outputs import OutputFolder
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark = build_session(f"shelfcast {arguments.job}", arguments.master, dict(arguments.conf))
@@ -27,13 +29,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         spark.stop()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfcast", description="Demand forecasting on Spark.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("shelfcast", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.split("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(function=job)
         _add_common_options(command, stores_its_own=_stores_its_own(job))
         for parameter in _job_parameters(job):
             _add_job_option(command, parameter)
@@ -42,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. If it stores nothing itself, its result is stored under its name."""
-    job, given = JOBS[arguments.job], vars(arguments)
+    job, given = arguments.function, vars(arguments)
     options = {}
     for parameter in _job_parameters(job):
         if is_dataclass(parameter.default):

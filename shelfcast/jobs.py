@@ -4,6 +4,7 @@ from shelfcast.plans import (
     backtests,
     boosting,
     corrections,
+    delivery_run,
     encoding,
     estimates,
     features,
@@ -14,6 +15,7 @@ from shelfcast.plans import (
     quality,
     reports,
     sampling,
+    staged,
     tuning,
 )
 from shelfcast.streaming import history, revisions, scoring
@@ -33,6 +35,7 @@ _FUNCTIONS = (
     ingestion.merge_new_clients,
     corrections.upsert_history_revisions,
     corrections.reforecast_after_revisions,
+    delivery_run.deliveries_to_forecast,
     sampling.sample_history,
     sampling.slice_history,
     sampling.sample_client_panel,
@@ -52,6 +55,7 @@ _FUNCTIONS = (
     encoding.encode_mean,
     encoding.encode_week_median,
     encoding.encode_named_stats,
+    encoding.encode_by_attributes,
     encoding.hierarchy_lookups,
     encoding.encode_hierarchy,
     encoding.global_priors,
@@ -64,6 +68,7 @@ _FUNCTIONS = (
     features.feature_drift,
     features.feature_target_correlation,
     forecasts.baseline_forecast,
+    forecasts.forecast_intervals,
     forecasts.baseline_tables,
     forecasts.hierarchy_fallback_forecast,
     forecasts.depot_load_plan,
@@ -93,6 +98,10 @@ _FUNCTIONS = (
     tuning.boost_feature_pruning,
     tuning.boost_rolling_backtest,
     tuning.blend_boost_and_baseline,
+    staged.stage_model_inputs,
+    staged.train_from_staged,
+    staged.score_from_staged,
+    staged.forecast_from_staged,
     forecast_run.forecast_run,
     forecast_run.forecast_run_resumable,
 )
