@@ -8,6 +8,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,6 +100,31 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_writes():
+    """Collect the session and the plan of whatever any thread writes as Parquet or CSV."""
+    written = []
+
+    def recorded(write):
+        def record_and_write(writer, *arguments, **options):
+            written.append((writer._spark, plan_of(writer._df)))
+            write(writer, *arguments, **options)
+
+        return record_and_write
+
+    writers = {name: recorded(getattr(DataFrameWriter, name)) for name in ("parquet", "csv")}
+    with mock.patch.multiple(DataFrameWriter, **writers):
+        yield written
+
+
+def records_read(spark):
+    """How many rows all tasks of the application have read from files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    source = context.env().metricsSystem().getSourcesByName("executor").head()
+    return source.metricRegistry().counter("recordsRead").getCount()
+
+
 def data_files(folder):
     return {path for path in Path(folder).rglob("part-*") if path.is_file()}
 

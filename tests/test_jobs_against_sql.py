@@ -7,6 +7,8 @@ from shelfcast.plans import (
     backtests_sql,
     corrections,
     corrections_sql,
+    delivery_run,
+    delivery_run_sql,
     encoding,
     encoding_sql,
     features,
@@ -25,7 +27,13 @@ from shelfcast.plans import (
     sampling_sql,
 )
 from shelfcast.streaming import history, history_sql, revisions, revisions_sql, scoring, scoring_sql
-from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of, session_settings
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    plan_of,
+    recording_writes,
+    session_settings,
+)
 
 SQL_BY_JOB = {
     preparation.prepare_tables: preparation_sql.PREPARED_TABLES,
@@ -41,6 +49,7 @@ SQL_BY_JOB = {
     ingestion.merge_new_clients: ingestion_sql.MERGED_CLIENTS,
     corrections.upsert_history_revisions: corrections_sql.REVISED_HISTORY,
     corrections.reforecast_after_revisions: corrections_sql.FORECAST_BEFORE_AND_AFTER,
+    delivery_run.deliveries_to_forecast: delivery_run_sql.FORECAST_AFTER_DELIVERIES,
     sampling.slice_history: sampling_sql.HISTORY_SLICE,
     quality.request_coverage: quality_sql.REQUEST_COVERAGE,
     quality.unmatched_dimension_keys: quality_sql.UNMATCHED_DIMENSION_KEYS,
@@ -54,6 +63,7 @@ SQL_BY_JOB = {
     encoding.encode_mean: encoding_sql.MEAN_BY_PRODUCT_AND_ROUTE,
     encoding.encode_week_median: encoding_sql.WEEK_MEDIAN_BY_PRODUCT_AND_CHANNEL,
     encoding.encode_named_stats: encoding_sql.STATISTICS_BY_CLIENT,
+    encoding.encode_by_attributes: encoding_sql.STATISTICS_BY_ATTRIBUTES,
     encoding.hierarchy_lookups: encoding_sql.HIERARCHY_LOOKUPS,
     encoding.encode_hierarchy: encoding_sql.REQUEST_HIERARCHY_FEATURES,
     encoding.global_priors: encoding_sql.GLOBAL_PRIORS,
@@ -66,6 +76,7 @@ SQL_BY_JOB = {
     features.feature_drift: features_sql.FEATURE_DRIFT,
     features.feature_target_correlation: features_sql.FEATURE_TARGET_CORRELATION,
     forecasts.baseline_forecast: forecasts_sql.BASELINE_FORECAST,
+    forecasts.forecast_intervals: forecasts_sql.FORECAST_INTERVALS,
     forecasts.baseline_tables: forecasts_sql.BASELINE_TABLES,
     forecasts.hierarchy_fallback_forecast: forecasts_sql.HIERARCHY_FALLBACK_FORECAST,
     forecasts.depot_load_plan: forecasts_sql.DEPOT_LOAD_PLAN,
@@ -85,7 +96,12 @@ SQL_BY_JOB = {
     scoring.stream_error_monitor: scoring_sql.ERROR_BY_WEEK_AND_DEPOT,
 }
 
+OPTIONS = {sampling.slice_history: {"skip": 1_000, "take": 10_000}}
+
 JOBS_WITH_A_FALLBACK = [
+    delivery_run.deliveries_to_forecast,
+    encoding.encode_by_attributes,
+    forecasts.forecast_intervals,
     preparation.prepare_tables,
     preparation.split_target_by_weeks,
     corrections.upsert_history_revisions,
@@ -118,12 +134,13 @@ CASES = [
 ]
 
 
-def run_job(spark, job, data_dir, settings):
-    """A job's rows and final plan, from a session of its own."""
+def run_job(spark, job, data_dir, settings, written):
+    """A job's rows, and the plans of those and of all it wrote, from a session of its own."""
     session = spark.newSession()
     with session_settings(session, settings):
-        result = job(session, data_dir)
-        return result.toArrow(), plan_of(result)
+        result = job(session, data_dir, **OPTIONS.get(job, {}))
+        plans = [plan for writer, plan in list(written) if writer is session]
+        return result.toArrow(), "\n".join([*plans, plan_of(result)])
 
 
 @pytest.fixture(scope="module")
@@ -135,12 +152,14 @@ def runs(request, spark, background):
         if item.function is test_a_job_matches_its_sql
     ]
     settings = {"awkward_dir": NO_BROADCASTS}
-    return {
-        (job, tables): background.submit(
-            run_job, spark, job, request.getfixturevalue(tables), settings.get(tables, {})
-        )
-        for job, tables in selected
-    }
+    folder_of = request.getfixturevalue
+    with recording_writes() as written:
+        yield {
+            (job, tables): background.submit(
+                run_job, spark, job, folder_of(tables), settings.get(tables, {}), written
+            )
+            for job, tables in selected
+        }
 
 
 @pytest.mark.parametrize(("job", "tables"), CASES)
