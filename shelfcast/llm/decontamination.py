@@ -154,19 +154,18 @@ def _search_shard(
     sequence = np.insert(known.to_numpy() + _FIRST_WORD, words.bounds[1:], _FOREIGN)
     index = FMIndex(sequence, _FIRST_WORD + len(phrases.vocabulary))
     phrase, position = index.find(phrases.symbols)
+    end = position + np.count_nonzero(phrases.symbols[phrase] != NO_SYMBOL, axis=1)
 
-    # Each text before an occurrence has put one end mark between the words.
-    text = np.searchsorted(words.bounds + np.arange(len(words.bounds)), position, "right") - 1
-    first = position - text
-    end = first + np.count_nonzero(phrases.symbols[phrase] != NO_SYMBOL, axis=1)
-
-    origin = np.repeat(words.bounds[:-1], earlier_spans.value_lengths().to_numpy())
+    # In the sequence, an end mark keeps the spans of neighbouring texts from touching.
+    text_starts = words.bounds + np.arange(len(words.bounds))
     earlier = earlier_spans.flatten()
+    shift = np.repeat(text_starts[:-1], earlier_spans.value_lengths().to_numpy())
     first, end = merge_intervals(
-        np.concatenate((first, origin + earlier.field("first_word").to_numpy())),
-        np.concatenate((end, origin + earlier.field("end_word").to_numpy())),
+        np.concatenate((position, shift + earlier.field("first_word").to_numpy())),
+        np.concatenate((end, shift + earlier.field("end_word").to_numpy())),
     )
-    origin = words.bounds[words.text_of(first)]
+    text, n_marks = (np.searchsorted(text_starts, at, "right") - 1 for at in (position, first))
+    first, end, origin = first - n_marks, end - n_marks, words.bounds[n_marks]
     start_byte, end_byte = words.byte_spans(first, end)
     spans = nested(
         np.searchsorted(first, words.bounds),
