@@ -34,6 +34,8 @@ _DESCRIPTIVE = ("has-", "no-", "with-", "is-", "tag-", "category-")
 _ARTICLE_NAME = re.compile(r"(article|post|entry|story)([-_]*(body|content|text))?")
 _MAIN_NAME = re.compile(r"main|content|(main|page)[-_]*content")
 
+# These group lines within a column of text, and are no box of their own.
+_GROUPING_TAGS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 _LONGEST_PATH = 400
 
 
@@ -63,7 +65,7 @@ def lay_out(html: str) -> list[Line]:
     shares = [linked for _, element, linked in found if zones[element] == ARTICLE]
     has_article = ARTICLE in zones and min(shares, default=0) <= 0.5
     has_main = any(zones[element] == _MAIN for _, element, _ in found)
-    paths = [] if has_article else _paths(elements)
+    boxes = [] if has_article else _boxes(elements)
     lines = []
     for text, element, linked in found:
         zone, block = zones[element], elements[elements[element].block]
@@ -77,7 +79,7 @@ def lay_out(html: str) -> list[Line]:
         elif has_article:
             lines.append(Line(text, ARTICLE if belongs else UNMARKED, is_headline))
         else:
-            lines.append(Line(text, UNMARKED, is_headline, block.parent, paths[block.parent]))
+            lines.append(Line(text, UNMARKED, is_headline, *boxes[block.parent]))
     return lines
 
 
@@ -148,10 +150,11 @@ def _mark_by_names(tag: str, role: str, names: str) -> str | None:
     return _MAIN if any(map(_MAIN_NAME.fullmatch, telling)) else None
 
 
-def _paths(elements: Sequence[Element]) -> list[str]:
-    """Far down in a page, elements share the path of their ancestor."""
-    paths = [""]
-    for element in elements[1:]:
-        above, step = paths[element.parent], f"{element.name}.{element.attributes.get('class', '')}/"
-        paths.append(above + step if len(above) + len(step) <= _LONGEST_PATH else above)
-    return paths
+def _boxes(elements: Sequence[Element]) -> list[tuple[int, str]]:
+    """The box and path for the blocks in each element. Far down in a page, paths stop growing."""
+    boxes = [(0, "")]
+    for number, element in enumerate(elements[1:], start=1):
+        around = boxes[element.parent]
+        path = f"{around[1]}{element.name}.{element.attributes.get('class', '')}/"
+        boxes.append(around if element.name in _GROUPING_TAGS else (number, path[:_LONGEST_PATH]))
+    return boxes
