@@ -21,11 +21,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def quoted(name: str) -> str:
-    """A column name as Spark needs it if it holds dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def names_except(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
     """The ``names`` that Spark, which ignores case, can tell from all ``replaced`` ones."""
     taken = {name.lower() for name in replaced}
@@ -40,10 +35,8 @@ def boxed(rows: DataFrame, **keys: Column) -> DataFrame:
 def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns that :func:`boxed` put away, followed by the ``added`` ones."""
     carried = names_except(rows.schema["row"].dataType.names, added)
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in carried),
-        *(value.alias(name) for name, value in added.items()),
-    )
+    computed = rows.select("row", *(value.alias(name) for name, value in added.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in carried), *added)
 
 
 def total_length(spans: Column, start: str = "start", end: str = "end") -> Column:

@@ -12,7 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import WORD, let, names_except, quoted
+from shelfcast.functions.keys import quoted
+from shelfcast.llm.expressions import WORD, let, names_except
 
 _SAMPLE_SEED = 7
 

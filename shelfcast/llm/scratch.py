@@ -12,8 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.filesystem import Location
-from shelfcast.sources.scratch import scratch_root
+from shelfcast.sources import scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,23 +25,12 @@ _LARGE_ROWS = {
 }
 
 
-class ScratchTable:
-    """Rows that are computed once and stored. A ``with`` block reads them and then removes them."""
+class ScratchTable(scratch.ScratchTable):
+    """A scratch table that is compressed harder, and leaves no shuffle files behind."""
 
     def __init__(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        self._folder = Location(spark, scratch_root(spark)).new_folder("corpus-")
-        self._folder.remove_when_application_ends()
-        path = (self._folder / "rows").path
-        with _freeing_shuffle_files(spark):
-            rows.write.options(**_LARGE_ROWS).parquet(path)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
-
-    def __enter__(self) -> DataFrame:
-        return self.rows
-
-    def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+        with _freeing_shuffle_files(rows.sparkSession):
+            super().__init__(rows, **_LARGE_ROWS)
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 import shelfcast
-from shelfcast.llm.expressions import names_except, quoted
+from shelfcast.functions.keys import quoted
+from shelfcast.llm.expressions import names_except
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.scratch import scratch_folder
 
