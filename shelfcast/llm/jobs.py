@@ -168,3 +168,20 @@ def update_token_counts(
     name = f"{signed.__name__} {input_dir} {tokenizer}" if batch_id is None else str(batch_id)
     rollup.commit(name, signed(count_tokens(read_corpus_table(spark, input_dir), tokenizer)))
     return rollup.totals()
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        warc_derivatives,
+        html_main_text,
+        license_scan,
+        quality_rules,
+        simhash_near_duplicates,
+        substring_dedup,
+        benchmark_decontamination,
+        curriculum_mix,
+        token_files,
+        update_token_counts,
+    )
+}
