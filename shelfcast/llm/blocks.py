@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -9,12 +10,17 @@ from operator import itemgetter
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import run_heads
 from shelfcast.llm.tasks import Batches, Columns, map_batches
 
-# Rows that :func:`route` makes and :func:`reduce_buckets` reads.
-ROUTED = "bucket int, block binary"
+# Rows that :meth:`Exchange.route` makes and :meth:`Exchange.reduce` reads.
+ROUTED = "address int, block binary"
+
+# Cut into more blocks than this, a batch would leave too few records in each.
+_MAX_DIRECT_BUCKETS = 1024
+_FORWARDED_AT_ONCE = 32 << 20
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -30,35 +36,70 @@ def take(records: np.ndarray, index: np.ndarray) -> np.ndarray:
     return records.view(f"V{records.itemsize}").take(index).view(records.dtype)
 
 
-def route(records: np.ndarray, buckets: np.ndarray) -> Columns:
-    """One block for each bucket that gets records."""
-    keys = buckets.astype(np.int64) << 32 | np.arange(len(records))
+class Exchange:
+    """Brings records of one ``dtype`` together in numbered buckets.
+
+    With very many buckets it takes two hops, first to a group of buckets and then to one of them,
+    so that blocks stay large however wide the cluster is.
+    """
+
+    def __init__(self, dtype: np.dtype, n_buckets: int) -> None:
+        self._dtype, self._n_buckets = dtype, n_buckets
+        self._group = 1 if n_buckets <= _MAX_DIRECT_BUCKETS else math.ceil(math.sqrt(n_buckets))
+        self._parcel = np.dtype([("bucket", "<i4"), ("record", f"V{dtype.itemsize}")])
+
+    def route(self, records: np.ndarray, keys: np.ndarray) -> Columns:
+        """Blocks that take each record to the bucket of its key, modulo the number of buckets."""
+        buckets = keys % self._n_buckets
+        if self._group == 1:
+            return _blocks(records, buckets)
+        parcels = np.empty(len(records), self._parcel)
+        parcels["bucket"], parcels["record"] = buckets, records.view(self._parcel["record"])
+        return _blocks(parcels, buckets // self._group)
+
+    def reduce(
+        self, routed: DataFrame, visit: Callable[[int, np.ndarray], Iterable[Columns]], schema: str
+    ) -> DataFrame:
+        """Call ``visit`` with the number and all records of each bucket, in a task of its own."""
+
+        def run(batches: Batches) -> Iterator[Columns]:
+            for bucket, data in _gather(batches, math.inf):
+                yield from visit(bucket, np.frombuffer(data, self._dtype))
+
+        routed = routed.select("address", "block")
+        if self._group > 1:
+            relay = F.col("address") * self._group + F.pmod(F.hash("block"), self._group)
+            relayed = routed.repartitionById(self._n_buckets + self._group, relay)
+            routed = map_batches(relayed, self._forward, ROUTED)
+        return map_batches(routed.repartitionById(self._n_buckets, "address"), run, schema)
+
+    def _forward(self, batches: Batches) -> Iterator[Columns]:
+        for _, data in _gather(batches, _FORWARDED_AT_ONCE):
+            parcels = np.frombuffer(data, self._parcel)
+            yield _blocks(parcels["record"], parcels["bucket"])
+
+
+def _blocks(records: np.ndarray, addresses: np.ndarray) -> Columns:
+    """One block for each address that gets records."""
+    keys = addresses.astype(np.int64) << 32 | np.arange(len(records))
     keys.sort()
-    buckets, records = keys >> 32, take(records, keys & 0xFFFFFFFF)
-    firsts = np.flatnonzero(run_heads(buckets))
-    return buckets[firsts], [pack(part) for part in np.split(records, firsts)[1:]]
-
-
-def reduce_buckets(
-    routed: DataFrame,
-    n_buckets: int,
-    dtype: np.dtype,
-    function: Callable[[int, np.ndarray], Iterable[Columns]],
-    schema: str,
-) -> DataFrame:
-    """Call ``function`` with the number and all records of each bucket, in a task of its own."""
-
-    def run(batches: Batches) -> Iterator[Columns]:
-        rows = (
-            (bucket, block.as_buffer())
-            for batch in batches
-            for bucket, block in zip(batch["bucket"].to_pylist(), batch["block"])
-        )
-        for bucket, blocks in groupby(rows, itemgetter(0)):
-            data = bytearray()
-            for _, block in blocks:
-                data += zstandard.decompress(block)
-            yield from function(bucket, np.frombuffer(data, dtype))
-
-    gathered = routed.select("bucket", "block").repartitionById(n_buckets, "bucket")
-    return map_batches(gathered, run, schema)
+    addresses, records = keys >> 32, take(records, keys & 0xFFFFFFFF)
+    firsts = np.flatnonzero(run_heads(addresses))
+    return addresses[firsts], [pack(part) for part in np.split(records, firsts)[1:]]
+
+
+def _gather(batches: Batches, max_bytes: float) -> Iterator[tuple[int, bytearray]]:
+    """The unpacked records of each address, in parts of about ``max_bytes``."""
+    rows = (
+        (address, block.as_buffer())
+        for batch in batches
+        for address, block in zip(batch["address"].to_pylist(), batch["block"])
+    )
+    for address, blocks in groupby(rows, itemgetter(0)):
+        data = bytearray()
+        for _, block in blocks:
+            if len(data) >= max_bytes:
+                yield address, data
+                data = bytearray()
+            data += zstandard.decompress(block)
+        yield address, data

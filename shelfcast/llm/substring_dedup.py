@@ -14,7 +14,6 @@ far fewer suffixes; hashes only choose what is compared, and never decide that t
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.anchors import anchor_length, find_stretches
 from shelfcast.llm.arrays import distinct, merge_intervals, ranges, run_heads
-from shelfcast.llm.blocks import ROUTED, pack, reduce_buckets, route, take
+from shelfcast.llm.blocks import ROUTED, Exchange, pack, take
 from shelfcast.llm.expressions import boxed, cut_spans, text_bytes, unboxed
 from shelfcast.llm.scratch import ScratchTable, part_count, store
 from shelfcast.llm.suffix_sort import SortedBucket, sort_suffixes, suffix_type
@@ -87,7 +86,6 @@ def remove_repeated_passages(
     return unboxed(joined, removed_spans=removed, kept_bytes=kept)
 
 
-@dataclass(frozen=True)
 class _Search:
     """The steps of the search. ``n_buckets`` is for whatever is routed by anchor or by owner.
 
@@ -95,24 +93,18 @@ class _Search:
     with zeros, then the two lengths. So equal keys mean equal stretches.
     """
 
-    window: int
-    n_buckets: int
-    bucket_suffixes: int
-
-    @property
-    def _max_before(self) -> int:
-        return self.window - anchor_length(self.window)
-
-    @property
-    def _stretch_type(self) -> np.dtype:
-        return suffix_type(self.window + self._max_before + 2)
+    def __init__(self, window: int, n_buckets: int, bucket_suffixes: int) -> None:
+        self.window, self.bucket_suffixes = window, bucket_suffixes
+        self._max_before = window - anchor_length(window)
+        self._stretch_type = suffix_type(window + self._max_before + 2)
+        self._uses, self._removals = Exchange(_USE, n_buckets), Exchange(_SPAN, n_buckets)
 
     def shared_anchors(self, texts: DataFrame) -> DataFrame:
         """Per ``owner``, the hashes of its ``anchors`` that another row has as well."""
         uses = map_batches(texts, self._list_uses, ROUTED)
-        shared = reduce_buckets(uses, self.n_buckets, _USE, self._keep_shared, ROUTED)
+        shared = self._uses.reduce(uses, self._keep_shared, ROUTED)
         schema = "owner bigint, anchors array<int>"
-        return reduce_buckets(shared, self.n_buckets, _USE, _anchors_by_owner, schema)
+        return self._uses.reduce(shared, _anchors_by_owner, schema)
 
     def stretch_suffixes(self, texts: DataFrame) -> DataFrame:
         inputs = texts.select("text", "doc_id", "owner", "anchors")
@@ -129,7 +121,7 @@ class _Search:
 
     def merged_spans(self, routed: DataFrame) -> DataFrame:
         schema = f"doc_id bigint, owner bigint, spans {_SPANS}"
-        return reduce_buckets(routed, self.n_buckets, _SPAN, _spans_by_row, schema)
+        return self._removals.reduce(routed, _spans_by_row, schema)
 
     def _list_uses(self, batches: Batches) -> Iterator[Columns]:
         """An anchor goes to its bucket once per batch, however many of the documents have it."""
@@ -148,14 +140,14 @@ class _Search:
                 uses = np.concatenate((uses, stand_ins))
                 anchors = uses["anchor"].view(np.int64)
                 address = np.where(uses["kind"] == _SHARED, uses["owner"], anchors)
-                yield route(uses, address % self.n_buckets)
+                yield self._uses.route(uses, address)
 
     def _keep_shared(self, bucket: int, uses: np.ndarray) -> Iterator[Columns]:
         anchors = np.sort(uses["anchor"])
         repeated = distinct(anchors[~run_heads(anchors)])
         is_shared = _is_in(uses["anchor"], repeated) & (uses["kind"] == _SINGLE)
         shared = take(uses, np.flatnonzero(is_shared | (uses["kind"] == _SHARED)))
-        yield route(shared, shared["owner"] % self.n_buckets)
+        yield self._uses.route(shared, shared["owner"])
 
     def _cut_stretches(self, batches: Batches) -> Iterator[Columns]:
         for batch in sized(batches, BATCH_BYTES // 2):
@@ -217,7 +209,7 @@ class _Search:
         spans = np.empty(len(suffixes), _SPAN)
         spans["doc"], spans["owner"] = suffixes["doc"], suffixes["owner"]
         spans["start"], spans["end"] = suffixes["position"], suffixes["position"] + lengths
-        return route(spans, spans["owner"] % self.n_buckets)
+        return self._removals.route(spans, spans["owner"])
 
     def _key_parts(self, stretches: np.ndarray) -> list[np.ndarray]:
         cuts = np.cumsum([self.window, self._max_before, 2])
@@ -244,7 +236,8 @@ def _spans_by_row(bucket: int, spans: np.ndarray) -> Iterator[Columns]:
 
 def _padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
     """Slices of ``data`` as rows of one ``width``, filled up with zeros."""
-    return sliding_window_view(data, width)[starts] * np.tri(width + 1, width, -1, np.uint8)[lengths]
+    is_inside = np.tri(width + 1, width, -1, np.uint8)[lengths]
+    return sliding_window_view(data, width)[starts] * is_inside
 
 
 def _is_in(values: np.ndarray, members: np.ndarray) -> np.ndarray:

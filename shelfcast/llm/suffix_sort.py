@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelfcast.llm.arrays import bounds_of, ranges
-from shelfcast.llm.blocks import ROUTED, reduce_buckets, route, take, unpack
+from shelfcast.llm.blocks import ROUTED, Exchange, take, unpack
 from shelfcast.llm.ordering import number_rows
 from shelfcast.llm.scratch import ScratchTable, part_count
 from shelfcast.llm.tasks import Batches, Columns, as_list, map_batches, sized
@@ -69,12 +69,13 @@ def sort_suffixes(
     n_buckets = part_count(spark, total, max(bucket_suffixes // 8, 1), bucket_suffixes)
     splitters = _choose_splitters(blocks, dtype, total, min(n_buckets, _MAX_BUCKETS))
     shared = spark.sparkContext.broadcast(splitters.tobytes())
+    exchange = Exchange(dtype, len(splitters) + 1)
 
     def scatter(batches: Batches) -> Iterator[Columns]:
         limits = _sort_bytes(np.frombuffer(shared.value, dtype))
         for batch in sized(batches, _ROUTED_AT_ONCE):
             suffixes = _joined([unpack(block, dtype) for block in as_list(batch["block"])])
-            yield route(suffixes, np.searchsorted(limits, _sort_bytes(suffixes)))
+            yield exchange.route(suffixes, np.searchsorted(limits, _sort_bytes(suffixes)))
 
     def sort_bucket(bucket: int, own: np.ndarray) -> Iterable[Columns]:
         borrowed = np.frombuffer(shared.value, dtype)[:bucket][-1:]
@@ -83,7 +84,7 @@ def sort_suffixes(
         return visit(SortedBucket(take(suffixes, order), heads, order >= len(borrowed)))
 
     routed = map_batches(blocks.select("block"), scatter, ROUTED)
-    return reduce_buckets(routed, len(splitters) + 1, dtype, sort_bucket, schema)
+    return exchange.reduce(routed, sort_bucket, schema)
 
 
 def multikey_quicksort(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

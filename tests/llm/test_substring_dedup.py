@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shelfcast.llm import jobs, suffix_sort
+from shelfcast.llm import blocks, jobs, suffix_sort
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force, corpus
 from tests.llm.corpus import bag, documents
@@ -33,8 +33,11 @@ def test_awkward_rows_while_executors_are_lost(spark):
         assert_matches_brute_force(spark, corpus.awkward_documents(), 50)
 
 
-@pytest.mark.parametrize(("window", "alphabet"), [(5, "abcdé"), (14, "a\0"), (50, "ab")])
-def test_overlapping_repeats_across_many_buckets(spark, window, alphabet):
+@pytest.mark.parametrize(
+    ("window", "alphabet", "direct"), [(5, "abcdé", 2), (14, "a\0", 1024), (50, "ab", 1024)]
+)
+def test_overlapping_repeats_across_many_buckets(spark, monkeypatch, window, alphabet, direct):
+    monkeypatch.setattr(blocks, "_MAX_DIRECT_BUCKETS", direct)
     chance = random.Random(window)
     source = "".join(chance.choices(alphabet, k=60 * window))
 
