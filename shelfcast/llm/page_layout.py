@@ -66,6 +66,8 @@ def lay_out(html: str) -> list[Line]:
     has_article = ARTICLE in zones and min(shares, default=0) <= 0.5
     has_main = any(zones[element] == _MAIN for _, element, _ in found)
     boxes = [] if has_article else _boxes(elements)
+    names = [(zones[element], elements[elements[element].block].name) for _, element, _ in found]
+    lacks_headline = (ARTICLE, "h1") not in names
     lines = []
     for text, element, linked in found:
         zone, block = zones[element], elements[elements[element].block]
@@ -74,7 +76,7 @@ def lay_out(html: str) -> list[Line]:
             belongs = zone == ARTICLE and not (block.name == "li" and linked > 0.9)
         else:
             belongs = linked <= 0.5 and not (has_main and zone == UNMARKED)
-        if zone == FURNITURE or not (belongs or is_headline and not linked):
+        if zone == FURNITURE or not (belongs or is_headline and lacks_headline and not linked):
             lines.append(Line(text, FURNITURE))
         elif has_article:
             lines.append(Line(text, ARTICLE if belongs else UNMARKED, is_headline))
@@ -108,7 +110,8 @@ def _zones(page: Page) -> list[str]:
         parent = elements[number].parent
         n_chars[parent] += n_chars[number]
         has_headline[parent] |= has_headline[number]
-        has_content[parent] |= has_content[number] or marks[number] == ARTICLE and has_headline[number]
+        is_content = marks[number] == ARTICLE and has_headline[number]
+        has_content[parent] |= is_content or has_content[number]
     is_headed = any(e.name == "article" and own for e, own in zip(elements, has_headline))
 
     zones = [UNMARKED]
@@ -129,7 +132,7 @@ def _zones(page: Page) -> list[str]:
 
 def _mark(element: Element) -> str | None:
     get = element.attributes.get
-    names = f"{get('class', '')} {get('id', '')} {get('itemprop', '')}" if element.attributes else ""
+    names = f"{get('class', '')} {get('id', '')} {get('itemprop', '')}"
     return _mark_by_names(element.name, get("role", ""), names)
 
 

@@ -42,12 +42,14 @@ def extract(spark, rows, **options):
         ("<nav>no</nav><header>no</header><p>yes<aside>no</aside><footer>no", ["yes"]),
         ('<div class="cookie-bar">no</div><p>yes<div id="userComments"><p>no</div>', ["yes"]),
         ('<p>yes <span class="ad">no</span>too<form><p>no</form>', ["yes too"]),
-        ('<ul><li><a href="/">no</a><li><a href="/">no</a></ul><p>see <a href=x>it</a>', ["see it"]),
-        ("<p>no<article><header><h1>a</h1></header><p>b<article>no</article></article>", ["a", "b"]),
+        ("<ul><li><a href=x>no</a><li><a href=y>no</a></ul><p>see <a href=z>it</a>", ["see it"]),
+        ("<p>no<article><header><h1>a</h1></header><p>b<article>no", ["a", "b"]),
         ('<form><div class="with-sidebar"><h1>a</h1><p>b</div></form>', ["a", "b"]),
         ("<div>no</div><main><p>a</p><table><tr><td>b<td>c</table></main>", ["a", "b", "c"]),
-        ('<div class="x1"><h1>a</h1><p>long text</div><div class="x2"><p>no</div>', ["a", "long text"]),
+        ("<div class=x1><h1>a</h1><p>long text</div><div class=x2><p>no</div>", ["a", "long text"]),
         ("<nav>no</nav><article></article><p>no", []),
+        ("<h1>no</h1><article><h1>a</h1></article>", ["a"]),
+        ('<h1>a</h1><p>no<div class="entry-content">b</div>', ["a", "b"]),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000, ["deep \N{REPLACEMENT CHARACTER}"]),
     ],
     ids=lambda value: str(value)[:30],
@@ -92,7 +94,8 @@ def test_an_unmarked_template_goes_only_within_its_host(spark):
 def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     quote = sentence(99)
     articles = [[sentence(n), *[quote] * (n < 5)] for n in range(10)]
-    rows = [(n, "//a.test", f"<article><p>{'<p>'.join(a)}<p>{NOTICE}") for n, a in enumerate(articles)]
+    pages = ["<p>".join(["<article>", *blocks, NOTICE]) for blocks in articles]
+    rows = [(n, "//a.test", page) for n, page in enumerate(pages)]
     copies = [(10 + n, "//mirror.test", f"<article><p>{quote}") for n in range(5)]
     assert extract(spark, rows + copies) == [*map("\n".join, articles), *[quote] * 5]
 
@@ -110,7 +113,8 @@ def test_a_large_host_is_counted_as_a_whole_wherever_it_is_cut(spark):
 
 def test_awkward_rows_extra_columns_and_an_empty_table(spark):
     long = sentence(1, 200_000)
-    rows = [(1, "//a", None), (2, None, ""), (None, "//a", "x"), (3, "//a", long), (4, "//b", NOTICE)]
+    rows = [(1, "//a", None), (2, None, ""), (None, "//a", "x"), (3, "//a", long)]
+    rows.append((4, "//b", NOTICE))
     frame = corpus.with_clashing_columns(table(spark, [*rows, rows[-1]], PAGES))
     expected = [(page_id, url, page or "") for page_id, url, page in [*rows, rows[-1]]]
     assert bag(extract_main_text(frame).drop("n_template_words")) == bag(expected)
