@@ -115,7 +115,8 @@ class Page:
         attributes = {key.lower(): _decode(a or b or c) for key, a, b, c in found}
         number, parent = len(self.elements), self.elements[self._open[-1]]
         is_hidden = name in _UNSEEN or bool(attributes) and _hides(name, attributes)
-        block, is_visible = number if is_block else parent.block, parent.is_visible and not is_hidden
+        block = number if is_block else parent.block
+        is_visible = parent.is_visible and not is_hidden
         self.elements.append(Element(name, attributes, self._open[-1], block, is_visible))
         is_empty = source.endswith("/") and not is_block and name not in _FORMATTING
         if name not in _VOID and not is_empty:

@@ -1,7 +1,8 @@
 """Corpus jobs: each applies one operator to the tables of a folder and reports on every row.
 
 The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``),
-``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet`` (``page_id``, ``url``, ``html``).
+``benchmark.parquet`` (``item_id``, ``text``), or ``pages.parquet`` (``page_id``, ``url``,
+``html``), as the job needs.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "document
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
-def benchmark_decontamination(spark: SparkSession, input_dir: str, *, window: int = 10) -> DataFrame:
+def benchmark_decontamination(
+    spark: SparkSession, input_dir: str, *, window: int = 10
+) -> DataFrame:
     """Count each document's words that repeat a benchmark item, and name the items."""
     documents = read_corpus_table(spark, input_dir)
     benchmark = read_corpus_table(spark, input_dir, "benchmark")
@@ -72,7 +75,9 @@ def html_main_text(spark: SparkSession, input_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "n_template_words")
 
 
-def warc_derivatives(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def warc_derivatives(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write metadata and text records for the WARC files of a folder, and list them."""
     folder = OutputFolder(spark, output_dir).path("derivatives")
     write_derivatives(build_derivatives(read_warc(spark, input_dir)), folder)

@@ -277,7 +277,7 @@ _NOTICES = (
     ("no-redistribution", "interdite", "(?:toute )?reproduction (?:est )?interdite"),
     ("no-redistribution", "nachdruck", "nachdruck (?:verboten|nur mit genehmigung)"),
     ("no-redistribution", "prohibida", "prohibida (?:su|la) reproducción"),
-    ("non-commercial", "commercial noncommercial", f"for (?:personal )?{_NC} (?:use|purposes) only"),
+    ("non-commercial", "commercial noncommercial", f"{_NC} (?:use|purposes) only"),
     ("non-commercial", "commercial", "not for commercial use|commercial use is prohibited"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "domain", "this [a-z]+ is in the public domain"),

@@ -79,7 +79,8 @@ class Scanner:
             origin, end = words.bounds[text : text + 2]
             for first, last, rule in self._detect(as_list(words.values[origin:end]), rules):
                 span = words.byte_spans(origin + first, origin + last)
-                detections[text].append((rule.label, first, last, *span, rule.confidence, rule.pinned))
+                detection = rule.label, first, last, *span, rule.confidence, rule.pinned
+                detections[text].append(detection)
         return words.counts, detections
 
     def _detect(self, words: list[bytes], rules: Iterable[int]) -> list[tuple[int, int, Signature]]:

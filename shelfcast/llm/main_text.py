@@ -69,7 +69,8 @@ def extract_main_text(
     keys = ["host", "n_salts"]
 
     nominated = sections.select(*keys, F.explode("candidates").alias("substring")).distinct()
-    candidates = nominated.groupBy(*keys).agg(F.sort_array(F.collect_list("substring")).alias("all"))
+    ascending = F.sort_array(F.collect_list("substring"))
+    candidates = nominated.groupBy(*keys).agg(ascending.alias("all"))
     asked = _attach(sections, candidates, "inner").select(*keys, "pages", "all")
     found = map_batches(asked, steps.count, "host string, n_salts int, substring bigint, n bigint")
 
@@ -150,7 +151,8 @@ class _Steps:
             for row, (page_ids, urls, pages, _) in enumerate(zip(*batch.columns)):
                 fields = batch["template"].slice(row, 1).flatten().flatten()
                 template = (field.to_numpy(zero_copy_only=False) for field in fields)
-                yield page_ids.values, urls.values, *zip(*self._unpack(pages).unique_text(*template))
+                texts, n_covered = zip(*self._unpack(pages).unique_text(*template))
+                yield page_ids.values, urls.values, texts, n_covered
 
     def _pack(self, host: str, section: list[tuple], is_whole_host: bool) -> Columns:
         page_ids, urls, lines = zip(*section)

@@ -8,6 +8,7 @@ byte (see :mod:`shelfcast.llm.token_blocks`). A dataset is a folder with
 
 The description is written last, so a dataset whose writing was cut short does not exist. A file
 gets its name only when it is whole, and a repeated task writes the same bytes under the same name.
+Executors write through Arrow's file systems: a shared mount, HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
@@ -155,9 +156,11 @@ def _total_counts(counts: DataFrame, n_ids: int) -> np.ndarray:
     return total(row.counts for row in counts.collect())
 
 
-def _write_files(uri: str, ranks: Broadcast, file_bytes: int, batches: Batches) -> Iterator[Columns]:
+def _write_files(
+    uri: str, ranks: Broadcast, file_bytes: int, batches: Batches
+) -> Iterator[Columns]:
     """Fill a file with blocks for as long as each continues where the one before has ended."""
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     content, first, end = bytearray(), 0, 0
 
     def publish() -> Columns:
@@ -179,6 +182,7 @@ def _write_files(uri: str, ranks: Broadcast, file_bytes: int, batches: Batches)
 
 
 def _ranked_blocks(rank_of_id: np.ndarray, batches: Batches) -> Iterator[Block]:
+    id_type = np.min_scalar_type(len(rank_of_id))
     for batch in batches:
         for start, doc_ids, lengths, ids in zip(*batch.columns):
             yield Block(
@@ -186,7 +190,7 @@ def _ranked_blocks(rank_of_id: np.ndarray, batches: Batches) -> Iterator[Block]:
                 doc_ids.values.fill_null(0).to_numpy(),
                 doc_ids.values.is_valid().to_numpy(zero_copy_only=False),
                 lengths.values.to_numpy(),
-                rank_of_id.take(np.frombuffer(ids.as_buffer(), np.min_scalar_type(len(rank_of_id)))),
+                rank_of_id.take(np.frombuffer(ids.as_buffer(), id_type)),
             )
 
 

@@ -76,7 +76,7 @@ def digest(data: bytes) -> str:
 
 
 def digest_matches(declared: str | None, data: bytes) -> bool | None:
-    """Check a digest in base 32 or base 16. ``None`` if there is none, or its algorithm is unknown."""
+    """Check a digest in base 32 or 16. ``None`` if it is missing or of an unknown algorithm."""
     algorithm, _, value = (declared or "").lower().replace("sha-", "sha").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
@@ -103,7 +103,8 @@ def write_warc(records: DataFrame, path: str, *, records_per_file: int = 20_000)
     Spark's text writer passes bytes through unchanged, and commits files only from finished tasks.
     """
     whole = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
-    whole.write.option("maxRecordsPerFile", records_per_file).text(path, lineSep=_BLANK_LINE.decode())
+    writer = whole.write.option("maxRecordsPerFile", records_per_file)
+    writer.text(path, lineSep=_BLANK_LINE.decode())
 
 
 def split_records(content: bytes) -> Iterator[tuple[int, bytes]]:

@@ -100,7 +100,7 @@ def _derive(data: bytes, file: str | None, offset: int | None) -> Iterator[_Row]
 
     source_id, uri = fields.get("warc-record-id"), fields.get("warc-target-uri")
     origin = f"{source_id} {uri} {digests['block']['computed']}"
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {origin}').urn}>" for kind in _MEDIA_TYPES}
+    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + origin).urn}>" for kind in _MEDIA_TYPES}
     http = response and {name: getattr(response, name) for name in ("version", "status", "headers")}
     metadata = {
         "container": {"file": file, "offset": offset},

@@ -49,7 +49,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, tokenizer_dir
 
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / jobs.TOKENIZER))
     ids = (tokenizer.encode(row.text, add_special_tokens=False).ids for row in mixed)
-    expected = [(row.doc_id, zlib.crc32(np.array([*own, 1], "<u4"))) for row, own in zip(mixed, ids)]
+    checksums = (zlib.crc32(np.array([*own, 1], "<u4")) for own in ids)
+    expected = [(row.doc_id, checksum) for row, checksum in zip(mixed, checksums)]
     assert result.orderBy("start").select("doc_id", "ids_crc32").collect() == expected
 
 

@@ -75,7 +75,8 @@ def test_a_rejected_document_meets_no_further_rule(spark):
 
 def test_rules_are_ordered_by_further_rejections_per_cost(spark):
     def slowly(text):
-        total = F.aggregate(F.sequence(text["n_words"], F.lit(60_000)), F.lit(0.0), lambda a, b: a + b)
+        terms = F.sequence(text["n_words"], F.lit(60_000))
+        total = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
         return (total > 0) & (text["n_words"] <= 70)
 
     rules = [

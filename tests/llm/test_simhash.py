@@ -21,7 +21,8 @@ def groups_of(nodes, edges):
 
 
 def test_the_job_matches_brute_force(spark, small_dir):
-    expected = brute_force.near_duplicates(corpus.sample_rows(small_dir, "documents", "doc_id", "text"))
+    rows = corpus.sample_rows(small_dir, "documents", "doc_id", "text")
+    expected = brute_force.near_duplicates(rows)
     assert any(doc_id != component for doc_id, _, component in expected)
     assert bag(jobs.simhash_near_duplicates(spark, small_dir)) == bag(expected)
 
@@ -42,7 +43,8 @@ def test_the_grid_loses_no_link_even_in_crowded_cells(spark, max_distance, cell_
         for _ in range(40):
             flips = chance.sample([*range(0, 64, 5), 61, 62, 63], chance.randint(0, 6))
             values.add(centre ^ sum(1 << bit for bit in flips))
-    points = table(spark, [(value - (value >> 63 << 64),) for value in values], "fingerprint bigint")
+    signed = [(value - (value >> 63 << 64),) for value in values]
+    points = table(spark, signed, "fingerprint bigint")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         links = link_fingerprints(points, max_distance, cell_limit).collect()
     expected = set(brute_force.linked_groups(values, max_distance).values())

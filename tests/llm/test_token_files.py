@@ -74,7 +74,8 @@ def test_the_layout_of_control_and_data_bytes():
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.sampled_from([255, 256, 65535, 65536, 2**24])))
 def test_values_are_decoded_as_they_were(values):
-    assert decode_values(*encode_values(np.array(values, np.uint32)), len(values)).tolist() == values
+    control, data = encode_values(np.array(values, np.uint32))
+    assert decode_values(control, data, len(values)).tolist() == values
 
 
 def test_the_job_lists_what_the_tokenizer_gives(spark, small_dir, tokenizer):
@@ -98,7 +99,8 @@ def test_awkward_rows_come_back_in_order_from_ranked_files(spark, tmp_path, toke
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
 
     files = sorted(tmp_path.rglob("*.svb"))
-    ranks = np.concatenate([b.values for f in files for b in read_blocks(memoryview(f.read_bytes()))])
+    blocks = [block for file in files for block in read_blocks(memoryview(file.read_bytes()))]
+    ranks = np.concatenate([block.values for block in blocks])
     id_of_rank = np.array(json.loads((tmp_path / "dataset.json").read_text())["id_of_rank"])
     assert id_of_rank[ranks].tolist() == [token for row in actual for token in row[1:]]
     assert (np.diff(np.bincount(ranks)) <= 0).all()

@@ -122,7 +122,8 @@ def test_reading_goes_on_after_a_damaged_record(compress):
 
 def test_any_bytes_survive_writing_and_reading(spark, tmp_path):
     records = [(record(n, bytes(range(256)) * n + b"\r\n"),) for n in range(30)]
-    write_warc(table(spark, [*records, (None,)], "record binary"), f"{tmp_path}/a", records_per_file=3)
+    frame = table(spark, [*records, (None,)], "record binary")
+    write_warc(frame, f"{tmp_path}/a", records_per_file=3)
     assert bag(read_warc(spark, f"{tmp_path}/a").select("record")) == bag(records)
 
 
@@ -134,5 +135,6 @@ def test_the_job_goes_from_archives_to_archives(spark, tmp_path):
     index = jobs.warc_derivatives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert bag(index.select("warc_type")) == {("metadata",): 4, ("conversion",): 4}
     stored = read_warc(spark, f"{tmp_path}/out/derivatives/conversion").collect()
-    texts = {by_name(r.headers)["warc-refers-to"]: r.block for r in (Record.parse(x.record) for x in stored)}
+    parsed = [Record.parse(row.record) for row in stored]
+    texts = {by_name(derived.headers)["warc-refers-to"]: derived.block for derived in parsed}
     assert texts == {f"<urn:test:{n}>": b"page %d" % n for n in range(4)}
