@@ -51,7 +51,9 @@ def encode_tokens(
     A repeated row is written each time, and a null text as the end id alone.
     """
     folder = OutputFolder(spark, output_dir).path("tokens")
-    stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    # The numbers in the names of part files outgrow their padding, so length comes first.
+    file = F.input_file_name()
+    stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     write_token_files(docs, folder, jobs.TOKENIZER, end_id=jobs.END_OF_DOCUMENT, order=stored)
     return jobs.token_inventory(spark, folder)
 
