@@ -21,9 +21,10 @@ from shelfcast.streaming.runtime import Pace, StreamRun, add_to_totals
 
 _SECONDS_PER_DAY = 86_400
 
-# The copies of one revision are first thinned out in this many places, then in one.
-_DEDUPLICATION_LANES = 64
+# Revisions are numbered as they first arrive, so a batch touches only a few such ranges.
+_NUMBERS_PER_BUCKET = 10_000_000
 
+_DEPOT_DAY = ("issue_date", "depot_id")
 _DEPOT_WEEK = (WEEK, "depot_id")
 _UNIT_TOTALS = {
     "sales_units": "sales_units",
@@ -54,23 +55,45 @@ def stream_latest_revisions(
 def stream_daily_revision_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count each depot's corrections per UTC day in ``daily_revision_counts``, copies only once."""
+    """Count each depot's corrections per UTC day in ``daily_revision_counts``, copies only once.
+
+    A copy may come at any later time, so no number can be forgotten. They are kept in the table
+    ``counted_revisions`` rather than as stream state, and a batch reads only its own ranges.
+    """
     run = StreamRun(spark, output_dir, "daily_revision_counts", pace)
+    bucket = F.floor(F.col("revision_no") / _NUMBERS_PER_BUCKET)
+    revisions = run.read(data_dir, REVISIONS).withColumn(_BUCKET, bucket)
+    number = [_BUCKET, "revision_no"]
+    counted = StoredTable(spark, run.folder.path("counted_revisions"), [_BUCKET])
+    counted.create_if_missing(revisions.select(*number).schema)
+    counts = KeyedTable(spark, run.table_path, _DEPOT_DAY)
+    counts.create_if_missing(_daily_counts(revisions).schema)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        known = counted.read().where(F.col(_BUCKET).isin(list_periods(batch, _BUCKET)))
+        with ScratchTable(batch.dropDuplicates(number).join(known, number, "left_anti")) as new:
+            added = _daily_counts(new)
+            so_far = counts.read().join(added, list(_DEPOT_DAY), "left_semi")
+            # Counts go first: a replayed batch finds the same numbers new, and is skipped there.
+            counts.upsert(_merge_daily(stack([added, so_far])), batch_id)
+            counted.append(new.select(*number), batch_id)
+
+    run.for_each_batch(revisions, count)
+    return counts.read()
+
+
+def _daily_counts(revisions: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_seconds("issued_at") / _SECONDS_PER_DAY).cast("int"))
-    counts = (
-        run.read(data_dir, REVISIONS)
-        .withColumn("lane", F.spark_partition_id() % _DEDUPLICATION_LANES)
-        .select("revision_no", "lane", day.alias("issue_date"), "depot_id", WEEK)
-        .dropDuplicates(["revision_no", "lane"])
-        .dropDuplicates(["revision_no"])
-        .groupBy("issue_date", "depot_id")
-        .agg(
-            F.count("*").alias("n_revisions"),
-            F.min(WEEK).alias("oldest_week"),
-            F.max(WEEK).alias("newest_week"),
-        )
+    each = {"n_revisions": F.lit(1), "oldest_week": F.col(WEEK), "newest_week": F.col(WEEK)}
+    return _merge_daily(revisions.withColumns({"issue_date": day, **each}))
+
+
+def _merge_daily(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_DEPOT_DAY).agg(
+        F.sum("n_revisions").alias("n_revisions"),
+        F.min("oldest_week").alias("oldest_week"),
+        F.max("newest_week").alias("newest_week"),
     )
-    return run.upsert(counts, ["issue_date", "depot_id"])
 
 
 def stream_revised_totals(
