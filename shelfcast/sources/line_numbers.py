@@ -47,7 +47,8 @@ def number_lines(tagged: DataFrame, *, per_file: bool) -> DataFrame:
     n_rows, n_tags = F.count("*"), F.max("row_tag") - F.min("row_tag") + 1
     splits = materialize(
         tagged.groupBy(*_SPLIT)
-        .agg(n_rows.alias("n"), F.min("row_tag").alias("first_tag"), (n_tags > n_rows).alias("gaps"))
+        .agg(n_rows, F.min("row_tag"), n_tags > n_rows)
+        .toDF(*_SPLIT, "n", "first_tag", "gaps")
         .withColumn("n_before", F.sum("n").over(in_file_order) - F.col("n"))
     )
     # Tags count through a split. Only where rows have been dropped do the others need sorting.

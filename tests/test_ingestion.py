@@ -64,8 +64,9 @@ def test_a_file_is_loaded_once_even_after_a_stop(spark, tmp_path):
 
 @pytest.mark.parametrize("loads", [["ab"], ["b", "ab"], ["a", "b"]])
 def test_a_request_id_belongs_to_its_first_line_in_any_order_of_loading(spark, tmp_path, loads):
+    earlier = [f"{n},11,1,1,1,1,1" for n in (1, 2, "02")]
     files = {
-        "a": file_lines("a", "request", REQUEST_HEADER, *(f"{n},11,1,1,1,1,1" for n in (1, 2, "02"))),
+        "a": file_lines("a", "request", REQUEST_HEADER, *earlier),
         "b": file_lines("b", "request", REQUEST_HEADER, "1,10,1,1,1,1,1", "3,10,1,1,1,1,1"),
     }
     store = FeedStore(spark, str(tmp_path), "request")

@@ -97,4 +97,5 @@ def test_a_quantile_is_the_value_at_the_rank_rounded_up(spark):
     counts = count_values(table(spark, rows, "key int, x double"), ["key"], "x")
     ranks = {1: (1, 1), 10: (1, 9), 11: (2, 10), 30: (3, 27)}
     expected = [(size, size, *(n / 1e6 - 2 for n in both)) for size, both in ranks.items()]
-    assert rows_of(banded_quantiles(counts, ["key"], low=0.1, high=0.9)) == [(0, 4, -4, 4), *expected]
+    quantiles = banded_quantiles(counts, ["key"], low=0.1, high=0.9)
+    assert rows_of(quantiles) == [(0, 4, -4, 4), *expected]
