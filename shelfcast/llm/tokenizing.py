@@ -1,13 +1,16 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library.
 
 Most words of a corpus have been seen before. Where a tokenizer never lets a token reach from a
-word into the white space after it, each worker encodes a word once and then reuses its ids.
+word into the white space or punctuation after it, each worker encodes a word once and then reuses
+its ids.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -30,6 +33,13 @@ _WORDS_PER_CALL = 256
 # A tokenizer that encodes this differently word by word gets whole texts instead.
 _PROBE = "It's one of the  best,\n\nisn't it?\n\tYes: 12 345.\r\n  Ça va, à l'été ! (x) 日本 語 end. "
 
+# Where a word ends: before a space or line feed, and before these marks if they follow a letter.
+_SPACE, _MARK = 1, 2
+_BYTE_KINDS = bytes(_SPACE * (byte in b" \n") + _MARK * (byte in b".,;:!?") for byte in range(256))
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+
 _encoders: dict[str, Encoder] = {}
 
 
@@ -74,7 +84,9 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._remembered: dict[bytes, bytes] = {}
-        probe = [_PROBE.encode()]
+        self._spelling = _learn_spelling(tokenizer)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = [" ".join([_PROBE, *added, _PROBE]).encode()]
         agree = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
         self.reuses_words = agree and tokenizer.pre_tokenizer is not None
 
@@ -105,24 +117,55 @@ class Encoder:
         unknown = [i for i, ids in enumerate(packed) if ids is None]
         if len(self._remembered) + len(unknown) > _REMEMBERED_WORDS:
             self._remembered = {word: ids for word, ids in zip(words, packed) if ids is not None}
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            chosen = unknown[first : first + _WORDS_PER_CALL]
-            pieces = [words[i].decode(errors="replace") for i in chosen]
+        spelled = self._encode_words([words[i].decode(errors="replace") for i in unknown])
+        for i, ids in zip(unknown, spelled):
+            packed[i] = ids
+            if len(words[i]) <= _LONGEST_REMEMBERED:
+                self._remembered[words[i]] = ids
+        return packed
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """A word of plain letters goes straight to the model, which is three times faster."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        packed = [
+            array("I", [token.id for token in tokenize(word.translate(spelling))]).tobytes()
+            if spelling and _PLAIN_WORD.fullmatch(word)
+            else None
+            for word in words
+        ]
+        others = [i for i, ids in enumerate(packed) if ids is None]
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            chosen = others[first : first + _WORDS_PER_CALL]
+            pieces = [words[i] for i in chosen]
             found = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(found.ids, np.uint32).tobytes()
+            data = array("I", found.ids).tobytes()
             bounds = (4 * np.searchsorted(found.word_ids, np.arange(len(chosen) + 1))).tolist()
             for i, start, end in zip(chosen, bounds, bounds[1:]):
                 packed[i] = data[start:end]
-                if len(words[i]) <= _LONGEST_REMEMBERED:
-                    self._remembered[words[i]] = packed[i]
         return packed
 
 
+def _learn_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer rewrites a plain word for its model, if it does so letter by letter."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None:
+        return None
+    table = {ord(letter): "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+    table[ord(" ")] = "".join(pieces(" a")).removesuffix(table[ord("a")])
+    samples = (f" {_LATIN_LETTERS}", _LATIN_LETTERS[::-1])
+    return table if all(pieces(word) == [word.translate(table)] for word in samples) else None
+
+
 def _word_ends(text: bytes) -> np.ndarray:
-    """The spaces and line feeds that surely follow something other than white space."""
     data = np.frombuffer(b"   " + text, np.uint8)
-    spaces = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n")))
-    last, second_last, third_last = data[spaces + 2], data[spaces + 1], data[spaces]
-    # All white space beyond ASCII starts with the byte C2, or with one of E1 to E3.
-    doubtful = (last <= 0x20) | (second_last == 0xC2) | (third_last >= 0xE1) & (third_last <= 0xE3)
-    return spaces[~doubtful]
+    kinds = np.frombuffer(text.translate(_BYTE_KINDS), np.uint8)
+    places = np.flatnonzero(kinds != 0)
+    last, second_last, third_last = data[2:][places], data[1:][places], data[places]
+    # White space is never cut. Beyond ASCII, it starts with the byte C2 or with one of E1 to E3.
+    in_space = (last <= 0x20) | (second_last == 0xC2) | (third_last >= 0xE1) & (third_last <= 0xE3)
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    return places[np.where(kinds[places] == _SPACE, ~in_space, after_letter)]
