@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import dropwhile
 from typing import NamedTuple
 
 from shelfcast.llm.html_parsing import Element, Page
@@ -38,6 +39,9 @@ _MAIN_NAME = re.compile(r"main|content|(main|page)[-_]*content")
 _GROUPING_TAGS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 _LONGEST_PATH = 400
 
+# More than a headline with a byline and a summary has.
+_RUNNING_TEXT_CHARS = 400
+
 
 class Line(NamedTuple):
     """``box`` numbers the element around the line's block; ``path`` has its tags and classes."""
@@ -86,16 +90,22 @@ def lay_out(html: str) -> list[Line]:
 
 
 def main_column(lines: Sequence[Line]) -> list[Line]:
-    """Of unmarked lines, keep the box with the most text, its like, and the headline's box.
+    """Of unmarked lines, keep those in the article's box, in boxes like it, and by the headline.
 
-    That leaves out sidebars and comments which differ from page to page and have no telling name.
+    The article is the running text beside the headline. Failing that, it is the box with the most
+    text, and the first running text after the headline. That leaves out sidebars and comments which
+    differ from page to page and have no telling name.
     """
     sizes: Counter[tuple[int, str]] = Counter()
     for line in lines:
         sizes[line.box, line.path] += len(line.text)
-    (_, path), _ = sizes.most_common(1)[0] if sizes else ((0, ""), 0)
     headed = {line.box for line in lines if line.is_headline}
-    return [line for line in lines if line.path.startswith(path) or line.box in headed]
+    following = dropwhile(lambda line: not line.is_headline, lines)
+    first = next((x for x in following if sizes[x.box, x.path] >= _RUNNING_TEXT_CHARS), None)
+    paths = [first.path] if first else []
+    if not first or first.box not in headed:
+        paths += (path for (_, path), _ in sizes.most_common(1))
+    return [line for line in lines if line.path.startswith(tuple(paths)) or line.box in headed]
 
 
 def _zones(page: Page) -> list[str]:
@@ -106,10 +116,12 @@ def _zones(page: Page) -> list[str]:
         n_chars[element] += len(text)
     marks = [_mark(element) for element in elements]
     has_content = [element.name == "main" for element in elements]
+    has_article = [mark == ARTICLE for mark in marks]
     for number in range(len(elements) - 1, 0, -1):
         parent = elements[number].parent
         n_chars[parent] += n_chars[number]
         has_headline[parent] |= has_headline[number]
+        has_article[parent] |= has_article[number]
         is_content = marks[number] == ARTICLE and has_headline[number]
         has_content[parent] |= is_content or has_content[number]
     is_headed = any(e.name == "article" and own for e, own in zip(elements, has_headline))
@@ -120,9 +132,15 @@ def _zones(page: Page) -> list[str]:
         if has_headline[number] and around in (ARTICLE, _MAIN) and element.name == "header":
             mark = None
         elif mark == _SUSPECT:
-            # Whatever its name, an element that holds the article's headline is a wrapper.
-            is_large = around in (ARTICLE, _MAIN) or 2 * n_chars[number] > n_chars[0]
-            mark = None if has_content[number] or has_headline[number] and is_large else FURNITURE
+            # Whatever its name, an element is a wrapper if it holds the article's headline, or
+            # next to all of a page that has none.
+            share = n_chars[number] / max(n_chars[0], 1)
+            if has_headline[0]:
+                wraps = has_headline[number] and (around in (ARTICLE, _MAIN) or share > 0.5)
+            else:
+                is_most = share > 0.9 and n_chars[number] >= _RUNNING_TEXT_CHARS
+                wraps = is_most and has_article[number] == has_article[0]
+            mark = None if wraps or has_content[number] else FURNITURE
         elif element.name == "article" and is_headed and not has_headline[number]:
             mark = FURNITURE
         prevails = around == FURNITURE or around == ARTICLE and mark == _MAIN

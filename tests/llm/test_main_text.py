@@ -18,6 +18,7 @@ from tests.support import NO_BROADCASTS, session_settings, table
 
 PAGES = "page_id bigint, url string, html string"
 NOTICE = "Our shop is closed on the first Monday of every month."
+BODY = " ".join([NOTICE] * 10)
 
 
 def sentence(seed, n_words=25):
@@ -48,6 +49,10 @@ def extract(spark, rows, **options):
         ("<div>no</div><main><p>a</p><table><tr><td>b<td>c</table></main>", ["a", "b", "c"]),
         ("<div class=x1><h1>a</h1><p>long text</div><div class=x2><p>no</div>", ["a", "long text"]),
         ("<nav>no</nav><article></article><p>no", []),
+        (f"<form><nav>no</nav><p>{BODY}</form>", [BODY]),
+        (f"<article></article><div class=comments>{BODY}</div>", []),
+        (f"<div class=x><h1>a</h1><p>{BODY}</div><div class=y><p>{BODY}<p>{BODY}", ["a", BODY]),
+        (f"<div class=x><h1>a</h1></div><div><p>no</div><div class=y><p>{BODY}", ["a", BODY]),
         ("<h1>no</h1><article><h1>a</h1></article>", ["a"]),
         ('<h1>a</h1><p>no<div class="entry-content">b</div>', ["a", "b"]),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000, ["deep \N{REPLACEMENT CHARACTER}"]),
