@@ -106,8 +106,8 @@ def plan_curriculum(
 
 
 def _identity() -> Column:
-    content = F.xxhash64(F.col("source").isNull(), "source", "text")
-    return F.struct(F.col("doc_id").alias("doc_id"), content.alias("content"))
+    """As a struct it would come back from Parquet with another type, and cost a further shuffle."""
+    return F.concat_ws(" ", "doc_id", F.xxhash64(F.col("source").isNull(), "source", "text"))
 
 
 def _with_schedules(

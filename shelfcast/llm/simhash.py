@@ -74,8 +74,8 @@ def drop_near_duplicates(
         documents, shingle_words=shingle_words, max_distance=max_distance
     )
     winners = first_per_key(groups, ["root"], [F.asc_nulls_last("doc_id"), "text_hash"])
-    chosen = store(winners.select(F.struct("doc_id", "text_hash").alias("identity")))
-    rows = boxed(documents, identity=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    chosen = store(winners.select(F.concat_ws(" ", "doc_id", "text_hash").alias("identity")))
+    rows = boxed(documents, identity=F.concat_ws(" ", "doc_id", F.xxhash64("text")))
     # Repeats of a row are cut in each task before the shuffle, which the join then reuses.
     single = first_per_key(rows, ["identity"], ["identity"])
     return unboxed(single.join(chosen, "identity", "left_semi"))

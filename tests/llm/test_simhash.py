@@ -9,7 +9,7 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from tests.llm import brute_force, corpus
 from tests.llm.corpus import bag, documents
-from tests.support import NO_BROADCASTS, session_settings, table
+from tests.support import NO_BROADCASTS, plan_of, session_settings, table
 
 
 def groups_of(nodes, edges):
@@ -64,7 +64,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c = (corpus.prose(seed, 80) for seed in range(3))
     rows = [(5, a), (5, a), (6, f" {a.replace('a', 'A')}"), (None, a), (None, b), (None, b), (5, c)]
     frame = corpus.with_clashing_columns(documents(spark, [*rows, (8, None), (9, "")]))
-    kept = drop_near_duplicates(frame)
+    with session_settings(spark, NO_BROADCASTS):
+        kept = drop_near_duplicates(frame)
+        assert plan_of(kept).count("hashpartitioning") == 2
     assert kept.columns == frame.columns
     assert bag(kept.select("doc_id", "text")) == bag([(5, a), (None, b), (5, c), (8, None)])
     assert drop_near_duplicates(frame.limit(0)).collect() == []
