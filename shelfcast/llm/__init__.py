@@ -5,5 +5,6 @@ The operators share these rules, beyond what each says for itself:
 - A null text counts as an empty one, and a text of any length is processed whole.
 - Every input row is a document of its own, also if its id is null or the row is repeated.
 - A table without rows gives a table without rows that has the usual columns.
-- Further columns are carried along, but a result column replaces an input column of its name.
+- Further columns never get in the way. An operator that adds columns or picks rows carries them
+  along, though a result column replaces an input column of its name. The others ignore them.
 """
