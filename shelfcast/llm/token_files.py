@@ -15,14 +15,12 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +29,7 @@ from shelfcast.llm.arrays import bounds_of
 from shelfcast.llm.expressions import text_bytes
 from shelfcast.llm.ordering import add_earlier_parts
 from shelfcast.llm.scratch import ScratchTable, shuffle_partitions
+from shelfcast.llm.task_files import publish
 from shelfcast.llm.tasks import BATCH_BYTES, Batches, Columns, as_list, map_batches, sized
 from shelfcast.llm.token_blocks import Block, read_blocks
 from shelfcast.llm.tokenizing import SharedTokenizer
@@ -160,25 +159,21 @@ def _write_files(
     uri: str, ranks: Broadcast, file_bytes: int, batches: Batches
 ) -> Iterator[Columns]:
     """Fill a file with blocks for as long as each continues where the one before has ended."""
-    system, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     content, first, end = bytearray(), 0, 0
 
-    def publish() -> Columns:
-        draft, name = f"{folder}/.draft-{uuid.uuid4().hex}", f"tokens-{first:016d}.svb"
-        system.create_dir(folder)
-        with system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        system.move(draft, f"{folder}/{name}")
+    def finish() -> Columns:
+        name = f"tokens-{first:016d}.svb"
+        publish(f"{uri}/{name}", content)
         return [[name]]
 
     for block in _ranked_blocks(ranks.value, batches):
         if content and (block.start != end or len(content) >= file_bytes):
-            yield publish()
+            yield finish()
             content = bytearray()
         first, end = first if content else block.start, block.start + len(block.values)
         content += block.to_bytes()
     if content:
-        yield publish()
+        yield finish()
 
 
 def _ranked_blocks(rank_of_id: np.ndarray, batches: Batches) -> Iterator[Block]:

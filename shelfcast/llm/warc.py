@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.task_files import publish, read_chunks
 from shelfcast.llm.tasks import BATCH_BYTES, Batches, Columns, map_batches
 
 Headers = Sequence[tuple[str, str]]
@@ -22,7 +25,14 @@ _INFLATED_AT_ONCE = 1 << 14
 _HEAD = re.compile(rb"WARC/\d+\.\d+\r?\n((?:[^\r\n]+\r?\n)*)\r?\n")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _BOUNDARY = re.compile(rb"[\r\n]*(?=WARC/\d|\Z)")
-_NEXT_RECORD = re.compile(rb"(?<=\n)WARC/\d+\.\d+\r?\n|\Z")
+_NEXT_RECORD = re.compile(rb"(?<=\n)WARC/\d+\.\d+\r?\n")
+_NEXT_MEMBER = re.compile(re.escape(_GZIP_MAGIC))
+
+# How far a reader looks ahead for the end of a header, or for the next record after damage.
+_LOOKAHEAD = 4 << 20
+
+# No row holds more, so a reader does not wait for the end of a block that claims to be longer.
+_MAX_ROW_BYTES = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -86,15 +96,21 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
     return value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, *, whole_file_bytes: int = 64 << 20) -> DataFrame:
     """The ``file``, ``offset`` and bytes of each ``record`` in plain or gzipped WARC files.
 
     In a gzipped file, the offset is that of the record's gzip member. Damaged stretches come back
-    as records too, which then fail to parse, and reading goes on after them. A task holds a whole
-    file, and Spark reads none above 2 GB; the standard recommends 1 GB.
+    as records too, which then fail to parse, and reading goes on after them.
+
+    Spark hands over files of up to ``whole_file_bytes`` in one piece. Tasks stream larger ones
+    through Arrow's file systems, so memory follows the largest record and not the largest file.
+    The rows are the same either way.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_batches(files, _split_files, "file string, offset bigint, record binary")
+    files, length = spark.read.format("binaryFile").load(path), F.col("length")
+    small = files.where(length <= whole_file_bytes).select("path", "content")
+    large = files.where(length > whole_file_bytes).select("path", "_metadata.file_path")
+    listed = small.unionByName(large, allowMissingColumns=True)
+    return map_batches(listed, _split_files, "file string, offset bigint, record binary")
 
 
 def write_warc(records: DataFrame, path: str, *, records_per_file: int = 20_000) -> None:
@@ -107,54 +123,117 @@ def write_warc(records: DataFrame, path: str, *, records_per_file: int = 20_000)
     writer.text(path, lineSep=_BLANK_LINE.decode())
 
 
-def split_records(content: bytes) -> Iterator[tuple[int, bytes]]:
-    """The offset and the bytes of each record of a file."""
-    if not content.startswith(_GZIP_MAGIC):
-        return _plain_records(content)
-    members = _gzip_members(content)
-    return ((offset, record) for offset, data in members for _, record in _plain_records(data))
+class GzipWriter:
+    """Writes a task's records with one gzip member each, so that any of them can be read alone.
 
+    Files are named ``<stem>-<number><suffix>`` below ``uri``, and end at ``file_bytes``.
+    """
 
-def _plain_records(content: bytes) -> Iterator[tuple[int, bytes]]:
-    offset = 0
-    while offset < len(content):
-        head = _HEAD.match(content, offset)
-        length = head and _LENGTH.search(head[1])
-        end = head.end() + int(length[1]) if length else len(content) + 1
-        if end <= len(content) and (boundary := _BOUNDARY.match(content, end)):
-            following = boundary.end()
+    def __init__(self, uri: str, stem: str, suffix: str, file_bytes: int) -> None:
+        self._uri, self._stem, self._suffix, self._file_bytes = uri, stem, suffix, file_bytes
+        self._content, self._n_files = bytearray(), 0
+
+    def add(self, record: bytes) -> tuple[str, int, int]:
+        """Append a record, and return the file, offset and length of its member."""
+        if len(self._content) >= self._file_bytes:
+            self.finish_file()
+        offset = len(self._content)
+        self._content += gzip.compress(record + _BLANK_LINE, compresslevel=6, mtime=0)
+        return self._name(), offset, len(self._content) - offset
+
+    def finish_file(self) -> None:
+        if self._content:
+            publish(f"{self._uri}/{self._name()}", self._content)
+            self._content, self._n_files = bytearray(), self._n_files + 1
+
+    def _name(self) -> str:
+        return f"{self._stem}-{self._n_files:04d}{self._suffix}"
+
+
+def split_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    """The offset and the bytes of each record of a file, wherever its ``chunks`` are cut."""
+    window = _Window(chunks)
+    if not window.fill(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
+        yield from _plain_records(window)
+    while window.fill(1):
+        offset = window.offset
+        for _, record in _plain_records(_Window(_inflate_member(window))):
+            yield offset, record
+
+
+class _Window:
+    """The bytes of a stream from ``offset`` on, as far as they have been read."""
+
+    def __init__(self, chunks: Iterable[bytes]) -> None:
+        self._chunks, self._data, self.offset = iter(chunks), bytearray(), 0
+
+    def fill(self, n_bytes: int) -> bytearray:
+        """At least the next ``n_bytes``, unless the stream ends before."""
+        while len(self._data) < n_bytes and (chunk := next(self._chunks, None)) is not None:
+            self._data += chunk
+        return self._data
+
+    def take(self, n_bytes: int) -> bytes:
+        taken = bytes(memoryview(self._data)[:n_bytes])
+        del self._data[:n_bytes]
+        self.offset += len(taken)
+        return taken
+
+    def take_damage(self, resume_at: re.Pattern[bytes]) -> bytes:
+        """The bytes before the next match. A long stretch without one comes in pieces."""
+        found = resume_at.search(self.fill(2 * _LOOKAHEAD), 1, 2 * _LOOKAHEAD)
+        return self.take(found.start() if found else _LOOKAHEAD)
+
+
+def _plain_records(window: _Window) -> Iterator[tuple[int, bytes]]:
+    while window.fill(1):
+        offset = window.offset
+        if gap := _gap_after_record(window):
+            yield offset, window.take(gap.start())
+            window.take(gap.end() - gap.start())
         else:
-            end = following = _NEXT_RECORD.search(content, offset + 1).start()
-        yield offset, content[offset:end]
-        offset = following
+            yield offset, window.take_damage(_NEXT_RECORD)
 
 
-def _gzip_members(content: bytes) -> Iterator[tuple[int, bytes]]:
-    """A member that cannot be inflated to its end comes back as it is."""
-    offset = 0
-    while offset < len(content):
-        inflater, parts, end = zlib.decompressobj(wbits=31), [], offset
-        try:
-            while not inflater.eof and end < len(content):
-                parts.append(inflater.decompress(content[end : end + _INFLATED_AT_ONCE]))
-                end = min(end + _INFLATED_AT_ONCE, len(content))
-        except zlib.error:
-            parts.clear()
-        if inflater.eof:
-            end -= len(inflater.unused_data)
-            yield offset, b"".join(parts)
-        else:
-            following = content.find(_GZIP_MAGIC, offset + 1)
-            end = following if following > 0 else len(content)
-            yield offset, content[offset:end]
-        offset = end
+def _gap_after_record(window: _Window) -> re.Match[bytes] | None:
+    """The blank lines that follow the next record, if it ends where its header says."""
+    head = _HEAD.match(window.fill(_LOOKAHEAD), 0, _LOOKAHEAD)
+    length = head and _LENGTH.search(head[1])
+    if not length or (end := head.end() + int(length[1])) > _MAX_ROW_BYTES:
+        return None
+    data = window.fill(end + _LOOKAHEAD)
+    return _BOUNDARY.match(data, end, end + _LOOKAHEAD) if end <= len(data) else None
+
+
+def _inflate_member(window: _Window) -> Iterator[bytes]:
+    """The content of the next gzip member. What cannot be inflated comes back as it is.
+
+    A member that was cut short inflates on into the next one before it fails. So its last
+    megabytes are held back, and the search for the next member starts before them.
+    """
+    inflater, held, used = zlib.decompressobj(wbits=31), bytearray(), 0
+    with suppress(zlib.error):
+        while not inflater.eof and len(window.fill(used + 1)) > used:
+            if len(held) >= _LOOKAHEAD:
+                yield held
+                window.take(used)
+                held, used = bytearray(), 0
+            packed = window.fill(used + _INFLATED_AT_ONCE)[used : used + _INFLATED_AT_ONCE]
+            held += inflater.decompress(packed)
+            used += len(packed)
+    if inflater.eof:
+        window.take(used - len(inflater.unused_data))
+        yield held
+    else:
+        yield window.take_damage(_NEXT_MEMBER)
 
 
 def _split_files(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+        for path, content, uri in zip(batch["path"].to_pylist(), *batch.columns[1:]):
+            chunks = [content.as_buffer()] if content.is_valid else read_chunks(uri.as_py())
             rows, n_bytes = [], 0
-            for offset, record in split_records(content.as_py()):
+            for offset, record in split_records(chunks):
                 rows.append((path, offset, record))
                 n_bytes += len(record)
                 if n_bytes >= BATCH_BYTES:

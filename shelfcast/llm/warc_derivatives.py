@@ -9,21 +9,24 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.html_parsing import Page
 from shelfcast.llm.http_responses import Response
-from shelfcast.llm.scratch import ScratchTable
 from shelfcast.llm.tasks import BATCH_BYTES, Batches, Columns, as_list, map_batches, sized
-from shelfcast.llm.warc import Record, by_name, digest, digest_matches, write_warc
+from shelfcast.llm.warc import GzipWriter, Record, by_name, digest, digest_matches
+from shelfcast.sources.filesystem import Location
 
 # The attribute through which each kind of element links to something.
 _LINKS = {"a": "href", "area": "href", "link": "href", "img": "src", "form": "action"}
 
 _MEDIA_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
+_SUFFIXES = {"metadata": ".warc.wat.gz", "conversion": ".warc.wet.gz"}
 
 
 class _Row(NamedTuple):
@@ -39,11 +42,12 @@ class _Row(NamedTuple):
     record: bytes | None = None
 
 
-_DERIVED = (
+_DESCRIPTION = (
     "source_file string, source_offset bigint, problem string, warc_type string, record_id string, "
-    "refers_to string, target_uri string, source_payload_digest string, block_digest string, "
-    "record binary"
+    "refers_to string, target_uri string, source_payload_digest string, block_digest string"
 )
+_DERIVED = f"{_DESCRIPTION}, record binary"
+_INDEX = f"{_DESCRIPTION}, file string, offset bigint, length bigint"
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:
@@ -64,12 +68,30 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     return map_batches(records.select(content.alias("record"), *place), _derive_batches, _DERIVED)
 
 
-def write_derivatives(derived: DataFrame, folder: str) -> None:
-    """Store WARC files in ``metadata`` and ``conversion``, and their ``index`` as Parquet."""
-    with ScratchTable(derived) as rows:
-        for kind in _MEDIA_TYPES:
-            write_warc(rows.where(F.col("warc_type") == kind), f"{folder}/{kind}")
-        rows.drop("record").write.parquet(f"{folder}/index")
+def write_derivatives(derived: DataFrame, folder: str, *, file_bytes: int = 64 << 20) -> None:
+    """Store gzipped WARC files in ``metadata`` and ``conversion``, and an ``index``, in one pass.
+
+    The index is Parquet. In place of each record it has the ``file`` below ``folder``, and the
+    ``offset`` and ``length`` of its gzip member; for a row without a record these are null. It is
+    committed after all files, and a folder that has one is refused. A repeated task writes its
+    files again under the same names.
+    """
+    write = partial(_write_batches, Location(derived.sparkSession, folder).uri(), file_bytes)
+    map_batches(derived.select(*_Row._fields), write, _INDEX).write.parquet(f"{folder}/index")
+
+
+def _write_batches(uri: str, file_bytes: int, batches: Batches) -> Iterator[Columns]:
+    part = TaskContext.get().partitionId()
+    writers = {
+        kind: GzipWriter(uri, f"{kind}/part-{part:06d}", suffix, file_bytes)
+        for kind, suffix in _SUFFIXES.items()
+    }
+    for batch in filter(len, batches):
+        records = zip(as_list(batch["warc_type"]), as_list(batch["record"]))
+        places = [writers[kind].add(record) if record else [None] * 3 for kind, record in records]
+        yield [*batch.drop_columns("record").columns, *zip(*places)]
+    for writer in writers.values():
+        writer.finish_file()
 
 
 def _derive_batches(batches: Batches) -> Iterator[Columns]:

@@ -4,14 +4,18 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import tracemalloc
 import zlib
+from itertools import chain, repeat
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shelfcast.llm import jobs
 from shelfcast.llm.http_responses import Response
 from shelfcast.llm.warc import Record, by_name, read_warc, split_records, write_warc
-from shelfcast.llm.warc_derivatives import build_derivatives
+from shelfcast.llm.warc_derivatives import build_derivatives, write_derivatives
 from tests.llm import corpus
 from tests.llm.corpus import bag
 from tests.support import table
@@ -108,18 +112,85 @@ def test_problems_are_reported_and_nothing_is_lost(spark):
     assert derive(spark) == []
 
 
+def cut(content, size):
+    return (content[start : start + size] for start in range(0, len(content), size))
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 1000, 10**6])
 @pytest.mark.parametrize("compress", [bytes, gzip.compress])
-def test_reading_goes_on_after_a_damaged_record(compress):
+def test_reading_goes_on_after_a_damaged_record(compress, chunk_bytes):
     first, last = record(1, b"\r\n\r\nWARC/1.0\r\ninside\xff\x00"), record(3, bytes(100_000))
     parts = [compress(data + b"\r\n\r\n") for data in (first, record(2, b"x" * 50), last)]
     parts[1] = parts[1][:-20] + b"\n"
-    found = list(split_records(b"".join(parts)))
+    found = list(split_records(cut(b"".join(parts), chunk_bytes)))
     assert [offset for offset, _ in found] == [0, len(parts[0]), len(parts[0] + parts[1])]
     assert (found[0][1], found[2][1]) == (first, last)
     with pytest.raises(ValueError, match="length"):
         Record.parse(found[1][1])
 
 
+def gzipped_as_a_whole(chunks):
+    packer = zlib.compressobj(1, wbits=31)
+    yield from map(packer.compress, chunks)
+    yield packer.flush()
+
+
+@pytest.mark.parametrize("packing", ["plain", "per record", "as a whole"])
+def test_memory_follows_the_record_and_not_the_file(packing):
+    one = record(1, random.Random(1).randbytes(4000) * 25)
+    stored = (gzip.compress if packing == "per record" else bytes)(one + b"\r\n\r\n")
+    chunks = repeat(stored, 1500)
+    tracemalloc.start()
+    try:
+        found = split_records(gzipped_as_a_whole(chunks) if packing == "as a whole" else chunks)
+        assert [data == one for _, data in found] == [True] * 1500
+        assert tracemalloc.get_traced_memory()[1] < 1500 * len(one) / 5
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_damage_and_an_absurd_length_lose_no_bytes_and_no_later_record():
+    absurd, last = b"WARC/1.0\r\nContent-Length: 99999999999\r\n\r\n", record(1, b"whole")
+    damage = [absurd, *repeat(b"noise\n" * 100_000, 30)]
+    *pieces, (offset, found) = split_records(chain(damage, [last]))
+    assert b"".join(data for _, data in pieces) == b"".join(damage)
+    assert (len(pieces) > 1, offset, found) == (True, sum(map(len, damage)), last)
+    assert list(split_records([])) == list(split_records([b""])) == []
+
+
+def test_streamed_files_give_the_same_rows_as_those_read_whole(spark, tmp_path):
+    sources = [record(n, HEAD + b"page " * 40 * n) + b"\r\n\r\n" for n in range(6)]
+    (tmp_path / "100% a.warc").write_bytes(b"".join(sources))
+    (tmp_path / "ñ.warc.gz").write_bytes(b"".join(map(gzip.compress, sources)))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(sources)))
+    (tmp_path / "empty.warc").touch()
+    whole = bag(read_warc(spark, str(tmp_path)))
+    assert sum(whole.values()) == 3 * len(sources)
+    for limit in (0, (tmp_path / "ñ.warc.gz").stat().st_size):
+        assert bag(read_warc(spark, str(tmp_path), whole_file_bytes=limit)) == whole
+
+
+def test_the_index_leads_to_each_written_record(spark, tmp_path):
+    sources = [None, *(record(n % 8, HEAD + b"<p>page %d" % (n % 8)) for n in range(9))]
+    rows = table(spark, [("a.warc", n, data) for n, data in enumerate(sources)], RECORDS)
+    derived = build_derivatives(rows.coalesce(2))
+    write_derivatives(derived, str(tmp_path), file_bytes=1000)
+
+    def fetch(entry):
+        member = (tmp_path / entry.file).read_bytes()[entry.offset :][: entry.length]
+        return gzip.decompress(member).removesuffix(b"\r\n\r\n")
+
+    index = spark.read.parquet(f"{tmp_path}/index").collect()
+    fetched = [(entry.source_offset, entry.file and fetch(entry)) for entry in index]
+    assert bag(fetched) == bag(derived.select("source_offset", "record"))
+    files = {tmp_path / entry.file for entry in index if entry.file}
+    assert files == set(tmp_path.glob("*/*.warc.w?t.gz")) and len(files) > 4
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_derivatives(derived, str(tmp_path))
+    write_derivatives(derived.limit(0), f"{tmp_path}/none")
+    assert spark.read.parquet(f"{tmp_path}/none/index").isEmpty()
+
+
 def test_any_bytes_survive_writing_and_reading(spark, tmp_path):
     records = [(record(n, bytes(range(256)) * n + b"\r\n"),) for n in range(30)]
     frame = table(spark, [*records, (None,)], "record binary")
