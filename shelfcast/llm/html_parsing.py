@@ -6,18 +6,23 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from itertools import groupby
+from typing import NamedTuple
 
 # No alternative can fail after its start, so that no input makes the scan go back.
-_ATTRIBUTES = r"""((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
+_FLAGS = re.DOTALL | re.IGNORECASE | re.ASCII
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    rf"|<(script|style|title|textarea|iframe)(?![^\s/>]){_ATTRIBUTES}(.*?)(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*){_ATTRIBUTES}"
-    r"|<[!?/][^>]*>?",
-    re.DOTALL | re.IGNORECASE | re.ASCII,
+    r"<(!--.*?(?:-->|\Z)"
+    rf"|(script|style|title|textarea|iframe)(?![^\s/>]){_ATTRIBUTES}>?.*?(?:</\2\s*>|\Z)"
+    rf"|/?[a-z][^\s/>]*(?:>|{_ATTRIBUTES}>?)"
+    r"|[!?/][^>]*>?)",
+    _FLAGS,
 )
+_TAG = re.compile(rf"(/?)([a-z][^\s/>]*)({_ATTRIBUTES})", _FLAGS)
+_TITLE = re.compile(rf"title{_ATTRIBUTES}>?(.*?)(?:</title\s*>|\Z)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -42,10 +47,28 @@ _IMPLIED_ENDS = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Most tags have been seen before, letter for letter. Each worker keeps its reading of short ones.
+_REMEMBERED_TAGS = 4096
+_LONGEST_REMEMBERED = 200
+
+
+class _Tag(NamedTuple):
+    """What a tag means wherever it stands."""
+
+    name: str
+    is_end: bool
+    is_block: bool
+    attributes: dict[str, str]
+    is_hidden: bool
+    stays_open: bool
+
 
 @dataclass(slots=True)
 class Element:
-    """``parent`` and ``block``, the nearest block-level element, are numbers of elements."""
+    """``parent`` and ``block``, the nearest block-level element, are numbers of elements.
+
+    Elements with the same start tag may share their ``attributes``, which must not be changed.
+    """
 
     name: str
     attributes: dict[str, str]
@@ -68,19 +91,28 @@ class Page:
         self._line = 0
         self._open = [0]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        position = 0
-        for markup in _MARKUP.finditer(html):
-            if markup.start() > position:
-                self._add_text(html[position : markup.start()])
-            position = markup.end()
-            raw_name, _, raw_text, closing, name, attributes = markup.groups()
-            if closing:
-                self._end(name.lower())
-            elif name:
-                self._start(name.lower(), attributes)
-            elif raw_name and raw_name.lower() == "title" and not self.title:
-                self.title = " ".join(_decode(raw_text).split())
-        self._add_text(html[position:])
+        first, *parts = _MARKUP.split(html)
+        if first:
+            self._add_text(first)
+        for markup, raw_name, text in zip(parts[::3], parts[1::3], parts[2::3]):
+            if raw_name:
+                if not self.title and (title := _TITLE.match(markup)):
+                    self.title = " ".join(_decode(title[1]).split())
+            elif tag := (_recall_tag if len(markup) <= _LONGEST_REMEMBERED else _read_tag)(markup):
+                self._line += tag.is_block or tag.name == "br"
+                if tag.is_end:
+                    self._end(tag.name)
+                else:
+                    self._start(tag)
+            if text:
+                self._add_text(text)
+
+    def text(self) -> str:
+        """All :meth:`lines`, joined by line feeds."""
+        pieces = defaultdict(list)
+        for line, _, text in self.runs:
+            pieces[line].append(text)
+        return "\n".join(filter(None, [_single_spaced("".join(own)) for own in pieces.values()]))
 
     def lines(
         self, kind_of: Callable[[int], Hashable] = lambda element: None
@@ -94,41 +126,39 @@ class Page:
             for _, element, text in runs:
                 by_kind[kind_of(element)].append((element, text))
             for pieces in by_kind.values():
-                if words := "".join([text for _, text in pieces]).split():
-                    yield " ".join(words), pieces
+                if line := _single_spaced("".join([text for _, text in pieces])):
+                    yield line, pieces
 
     def _add_text(self, text: str) -> None:
         if self.elements[self._open[-1]].is_visible:
             self.runs.append((self._line, self._open[-1], _decode(text)))
 
-    def _start(self, name: str, source: str) -> None:
-        is_block = name in _BLOCKS
-        self._line += is_block or name == "br"
-        if is_block and self._depths["p"] and self.elements[self._open[-1]].name not in _UNSEEN:
+    def _start(self, tag: _Tag) -> None:
+        name, _, is_block, attributes, is_hidden, stays_open = tag
+        elements, opened = self.elements, self._open
+        if is_block and self._depths["p"] and elements[opened[-1]].name not in _UNSEEN:
             self._close_from(self._depth("p"))
         if name in _IMPLIED_ENDS:
-            ended, shields = (max(map(self._depth, names)) for names in _IMPLIED_ENDS[name])
-            if ended > shields:
-                self._close_from(ended)
-
-        found = reversed(_ATTRIBUTE.findall(source)) if source else ()
-        attributes = {key.lower(): _decode(a or b or c) for key, a, b, c in found}
-        number, parent = len(self.elements), self.elements[self._open[-1]]
-        is_hidden = name in _UNSEEN or bool(attributes) and _hides(name, attributes)
+            ended, shields = _IMPLIED_ENDS[name]
+            if (depth := max(map(self._depth, ended))) and depth > max(map(self._depth, shields)):
+                self._close_from(depth)
+
+        number, parent = len(elements), elements[opened[-1]]
         block = number if is_block else parent.block
         is_visible = parent.is_visible and not is_hidden
-        self.elements.append(Element(name, attributes, self._open[-1], block, is_visible))
-        is_empty = source.endswith("/") and not is_block and name not in _FORMATTING
-        if name not in _VOID and not is_empty:
-            self._depths[name].append(len(self._open))
-            self._open.append(number)
+        elements.append(Element(name, attributes, opened[-1], block, is_visible))
+        if stays_open:
+            self._depths[name].append(len(opened))
+            opened.append(number)
 
     def _end(self, name: str) -> None:
-        self._line += name in _BLOCKS or name == "br"
-        if depth := self._depth(name):
-            ends_a_block = self.elements[self._open[-1]].block > self._open[depth]
-            if not (ends_a_block and name in _FORMATTING):
-                self._close_from(depth)
+        depths, opened = self._depths[name], self._open
+        if not depths:
+            return
+        if depths[-1] == len(opened) - 1:
+            del depths[-1], opened[-1]
+        elif name not in _FORMATTING or self.elements[opened[-1]].block <= opened[depths[-1]]:
+            self._close_from(depths[-1])
 
     def _depth(self, name: str) -> int:
         """How deep the innermost open element of a name lies; 0 if there is none."""
@@ -139,11 +169,33 @@ class Page:
             self._depths[self.elements[self._open.pop()].name].pop()
 
 
+def _read_tag(markup: str) -> _Tag | None:
+    """``markup`` is what follows a ``<``. Comments and declarations are no tags."""
+    if not (found := _TAG.match(markup)):
+        return None
+    slash, name, source = found[1], found[2].lower(), found[3]
+    pairs = reversed(_ATTRIBUTE.findall(source))
+    attributes = {key.lower(): _decode(a or b or c) for key, a, b, c in pairs}
+    is_block, is_hidden = name in _BLOCKS, name in _UNSEEN or _hides(name, attributes)
+    is_empty = name in _VOID or source.endswith("/") and not is_block and name not in _FORMATTING
+    return _Tag(name, bool(slash), is_block, attributes, is_hidden, not is_empty)
+
+
+_recall_tag = lru_cache(_REMEMBERED_TAGS)(_read_tag)
+
+
 def _hides(name: str, attributes: dict[str, str]) -> bool:
     """A whole page is only ever hidden until its scripts have run."""
-    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    style = attributes.get("style")
+    hidden = "hidden" in attributes or style and _HIDING_STYLE.search(style)
     return bool(hidden) and name not in ("html", "body")
 
 
+def _single_spaced(text: str) -> str:
+    """Most lines are so already. The space is the only white space that counts as printable."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decode(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text

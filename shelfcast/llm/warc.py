@@ -106,7 +106,8 @@ def read_warc(spark: SparkSession, path: str, *, whole_file_bytes: int = 64 << 2
     through Arrow's file systems, so memory follows the largest record and not the largest file.
     The rows are the same either way.
     """
-    files, length = spark.read.format("binaryFile").load(path), F.col("length")
+    # A filter on file metadata prunes the listing, so no task is started for the other files.
+    files, length = spark.read.format("binaryFile").load(path), F.col("_metadata.file_size")
     small = files.where(length <= whole_file_bytes).select("path", "content")
     large = files.where(length > whole_file_bytes).select("path", "_metadata.file_path")
     listed = small.unionByName(large, allowMissingColumns=True)

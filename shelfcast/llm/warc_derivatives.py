@@ -180,4 +180,4 @@ def _convert(response: Response | None) -> tuple[str | None, dict | None]:
     ]
     metas = [element.attributes for element in page.elements if element.name == "meta"]
     facts = {"title": page.title, "metas": metas, "links": links}
-    return "\n".join(line for line, _ in page.lines()), facts
+    return page.text(), facts
