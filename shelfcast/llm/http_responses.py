@@ -5,8 +5,11 @@ from __future__ import annotations
 import codecs
 import re
 import zlib
+from contextlib import suppress
 from dataclasses import dataclass
 
+import pyarrow as pa
+
 from shelfcast.llm.warc import Headers, by_name, parse_headers
 
 _HEAD = re.compile(rb"(HTTP/[\d.]+) +(\d{3})[^\r\n]*\r?\n((?:[^\r\n]+\r?\n)*)(?:\r?\n|\Z)")
@@ -19,6 +22,10 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_BE: "utf-16",
 }
 
+# Content encodings beyond those of zlib, and Arrow's names for them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_INFLATED_AT_ONCE = 1 << 20
+
 # Browsers look this far into a page for its declared character set.
 _PRESCAN_BYTES = 1024
 
@@ -87,6 +94,13 @@ def _inflate(payload: bytes, encoding: str) -> bytes:
                 continue
             if inflater.eof:
                 return data
+    elif codec := _ARROW_CODECS.get(encoding):
+        with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(payload), codec) as stream:
+            parts = []
+            for _ in range(_MAX_INFLATED_BYTES // _INFLATED_AT_ONCE + 1):
+                parts.append(stream.read(_INFLATED_AT_ONCE))
+                if not parts[-1]:
+                    return b"".join(parts)
     raise ValueError(f"cannot undo the content encoding {encoding}")
 
 

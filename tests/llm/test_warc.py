@@ -9,10 +9,11 @@ import tracemalloc
 import zlib
 from itertools import chain, repeat
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from shelfcast.llm import jobs
+from shelfcast.llm import http_responses, jobs
 from shelfcast.llm.http_responses import Response
 from shelfcast.llm.warc import Record, by_name, read_warc, split_records, write_warc
 from shelfcast.llm.warc_derivatives import build_derivatives, write_derivatives
@@ -86,6 +87,23 @@ def test_payloads_are_unwrapped_and_decoded(headers, body, text):
     assert Response.parse(head.encode() + body).text()[0] == text
 
 
+@pytest.mark.parametrize(("encoding", "codec"), [("br", "brotli"), ("zstd", "zstd")])
+def test_newer_encodings_are_undone_unless_damaged_or_endless(encoding, codec, monkeypatch):
+    def text_of(body):
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: {encoding}"
+        return Response.parse(f"{head}\r\n\r\n".encode() + body).text()[0]
+
+    text = "Señal " * 500_000
+    packed = pa.compress(text.encode(), codec, asbytes=True)
+    assert text_of(packed) == text
+    for damaged in (packed[:-2], b"\xff not compressed"):
+        with pytest.raises(ValueError, match="cannot undo"):
+            text_of(damaged)
+    monkeypatch.setattr(http_responses, "_MAX_INFLATED_BYTES", 1 << 20)
+    with pytest.raises(ValueError, match="cannot undo"):
+        text_of(packed)
+
+
 def test_problems_are_reported_and_nothing_is_lost(spark):
     long, packed = b"word " * 1_000_000, HEAD.replace(b"X-Note: 1", b"Content-Encoding: gzip")
     rows = derive(
