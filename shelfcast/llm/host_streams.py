@@ -41,15 +41,18 @@ class HostStream:
         ends = np.arange(len(self._tokens)) + length
         self._starts = np.flatnonzero(ends <= page_bounds[1:][self._page])
 
-    def repeats(self, min_pages: float) -> np.ndarray:
-        """The substrings on at least ``min_pages`` distinct pages.
+    def repeats(self, min_pages: float) -> tuple[np.ndarray, np.ndarray]:
+        """The substrings on at least ``min_pages`` distinct pages, and on how many each stands.
 
         All suffixes that start with one substring are one interval of the suffix array.
         """
         _, interval = suffix_array(self._tokens, self._length)
         interval = interval[self._starts]
         n_pages = np.bincount(distinct(interval << 32 | self._page[self._starts]) >> 32)
-        return distinct(self._substrings(self._starts[n_pages[interval] >= min_pages]))
+        example = np.zeros(len(n_pages), np.int64)
+        example[interval] = self._starts
+        frequent = np.flatnonzero(n_pages >= max(min_pages, 1))
+        return self._substrings(example[frequent]), n_pages[frequent]
 
     def count_pages(self, substrings: np.ndarray) -> np.ndarray:
         """On how many pages each of the ascending ``substrings`` stands."""

@@ -4,9 +4,11 @@ The token streams of a host's pages are joined, and a suffix array shows which l
 stand on many of them. Those are the host's template; what they cover goes, and the unique runs
 stay. Menus and adverts that differ from page to page cannot repeat, and go by their markup.
 
-A large host is cut into sections, each with its own suffix array. A substring on a given share of
-the host's pages is on that share of some section's, so the sections nominate candidates, and these
-are then counted on all pages. The result is the same wherever the cuts fall.
+A large host is cut into sections, each with its own suffix array. Each section reports what stands
+on half the required share of its pages. What goes unreported adds up to less than that half, so a
+template reaches the other half on the reported counts alone. Only such candidates are then counted
+on all pages. The result is the same wherever the cuts fall, and the number of a host's candidates
+follows the mean length of its pages, not their number.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from shelfcast.llm.expressions import text_bytes
 from shelfcast.llm.host_streams import HostStream
 from shelfcast.llm.page_layout import Line, lay_out
 from shelfcast.llm.scratch import shuffle_partitions, store
-from shelfcast.llm.tasks import Batches, Columns, annotate, as_list, map_batches
+from shelfcast.llm.tasks import Batches, Columns, annotate, as_list, map_batches, nested
+from shelfcast.operators.lookups import Lookup
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
 
@@ -34,9 +37,10 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]
 _PAGES_PER_SALT = 100
 _SALTS_PER_PARTITION = 4
 
+_HOST_KEYS = ("host", "n_salts")
 _SECTIONS = (
     "host string, n_salts int, salt int, page_ids array<bigint>, urls array<string>, "
-    "pages binary, candidates array<bigint>"
+    "pages binary, repeats array<struct<substring: bigint, n: bigint>>"
 )
 _EXTRACTED = "page_id bigint, url string, text string, n_template_words bigint"
 
@@ -66,19 +70,18 @@ def extract_main_text(
     steps = _Steps(min_tokens, min_share, section_bytes)
     gathered = _by_host(pages).repartition("host", "salt").sortWithinPartitions("host", "salt")
     sections = store(map_batches(gathered, steps.nominate, _SECTIONS))
-    keys = ["host", "n_salts"]
+    sizes = store(sections.groupBy("host").agg(F.sum(F.size("page_ids")).alias("n_pages")))
 
-    nominated = sections.select(*keys, F.explode("candidates").alias("substring")).distinct()
+    reported = _per_host(sections.select(*_HOST_KEYS, F.inline("repeats")), sizes)
+    nominated = reported.where(F.col("n") >= min_share / 2 * F.col("n_pages"))
     ascending = F.sort_array(F.collect_list("substring"))
-    candidates = nominated.groupBy(*keys).agg(ascending.alias("all"))
-    asked = _attach(sections, candidates, "inner").select(*keys, "pages", "all")
+    candidates = nominated.groupBy(*_HOST_KEYS).agg(ascending.alias("all"))
+    asked = _attach(sections, candidates, "inner").select(*_HOST_KEYS, "pages", "all")
     found = map_batches(asked, steps.count, "host string, n_salts int, substring bigint, n bigint")
 
-    sizes = sections.groupBy("host").agg(F.sum(F.size("page_ids")).alias("n_pages"))
-    counts = found.groupBy(*keys, "substring").agg(F.sum("n").alias("n")).join(sizes, "host")
     share = (F.col("n") - 1) / F.col("n_pages")
     entry = F.struct("substring", (share >= article_share).alias("pervasive"))
-    frequent = counts.where(share >= min_share).groupBy(*keys)
+    frequent = _per_host(found, sizes).where(share >= min_share).groupBy(*_HOST_KEYS)
     templates = frequent.agg(F.sort_array(F.collect_list(entry)).alias("template"))
 
     judged = _attach(sections, templates, "left").select("page_ids", "urls", "pages", "template")
@@ -106,6 +109,12 @@ def _parse(html: pa.Array) -> Columns:
     return [[compress(json.dumps(lines, ensure_ascii=False).encode()) for lines in layouts]]
 
 
+def _per_host(counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add up the sections' ``n`` for each substring, and set the host's ``n_pages`` beside it."""
+    totals = counts.groupBy(*_HOST_KEYS, "substring").agg(F.sum("n").alias("n"))
+    return Lookup(["host"], sizes).apply(totals)
+
+
 def _attach(sections: DataFrame, per_host: DataFrame, how: str) -> DataFrame:
     """Join by host and salt, so that the sections of a large host stay spread."""
     salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
@@ -157,11 +166,14 @@ class _Steps:
     def _pack(self, host: str, section: list[tuple], is_whole_host: bool) -> Columns:
         page_ids, urls, lines = zip(*section)
         joined = b"[" + b",".join(lines) + b"]"
+        required = self.min_share * len(section)
         # Rounding must not lose a candidate; one too many is weeded out by the count.
-        min_pages = self.min_share * len(section) + is_whole_host - 1e-6
-        can_repeat = host and min_pages <= len(section)
-        candidates = self._stream(joined).repeats(min_pages) if can_repeat else []
-        return [page_ids], [urls], [zstandard.compress(joined, 3)], [candidates]
+        min_pages = (required + 1 if is_whole_host else required / 2) - 1e-6
+        substrings = n_pages = np.empty(0, np.int64)
+        if host and min_pages <= len(section):
+            substrings, n_pages = self._stream(joined).repeats(min_pages)
+        repeats = nested(np.array([0, len(substrings)]), substring=substrings, n=n_pages)
+        return [page_ids], [urls], [zstandard.compress(joined, 3)], repeats
 
     def _unpack(self, pages: pa.Scalar) -> HostStream:
         return self._stream(zstandard.decompress(pages.as_buffer()))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, main_text
 from shelfcast.llm.host_streams import HostStream
 from shelfcast.llm.main_text import extract_main_text
 from shelfcast.llm.page_layout import FURNITURE, UNMARKED, Line, lay_out, main_column
@@ -74,8 +74,11 @@ def test_any_markup_gives_tidy_lines(pieces):
 def test_the_suffix_array_counts_distinct_pages(pages, min_pages):
     stream = HostStream([[Line(word, UNMARKED) for word in page] for page in pages], 3)
     uses = Counter(run for page in pages for run in set(zip(page, page[1:], page[2:])))
-    counted = stream.count_pages(stream.repeats(min_pages))
+    substrings, n_pages = stream.repeats(min_pages)
+    order = substrings.argsort()
+    counted = stream.count_pages(substrings[order])
     assert sorted(counted) == sorted(n for n in uses.values() if n >= min_pages)
+    assert n_pages[order].tolist() == counted.tolist()
 
 
 def test_the_job_returns_exactly_the_articles(spark, medium_dir):
@@ -116,6 +119,20 @@ def test_a_large_host_is_counted_as_a_whole_wherever_it_is_cut(spark):
         assert extract(spark, rows, section_bytes=2000) == expected
 
 
+def test_the_candidates_of_a_host_do_not_grow_with_its_pages(spark, monkeypatch):
+    """With one page per section, every substring of the host is reported."""
+    gathered, attach = [], main_text._attach
+
+    def watched(sections, per_host, how):
+        gathered.extend(len(row[-1]) for row in per_host.collect())
+        return attach(sections, per_host, how)
+
+    monkeypatch.setattr(main_text, "_attach", watched)
+    rows = [(n, "http://big.test/", f"<p>{NOTICE}<p>{sentence(n)}") for n in range(300)]
+    assert extract(spark, rows, section_bytes=1) == [sentence(n) for n in range(300)]
+    assert gathered == [len(NOTICE.split()) - 5] * 2
+
+
 def test_awkward_rows_extra_columns_and_an_empty_table(spark):
     long = sentence(1, 200_000)
     rows = [(1, "//a", None), (2, None, ""), (None, "//a", "x"), (3, "//a", long)]
