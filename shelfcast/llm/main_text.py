@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.expressions import text_bytes
 from shelfcast.llm.host_streams import HostStream
 from shelfcast.llm.page_layout import Line, lay_out
-from shelfcast.llm.scratch import shuffle_partitions, store
+from shelfcast.llm.scratch import part_count, shuffle_partitions, store
 from shelfcast.llm.tasks import Batches, Columns, annotate, as_list, map_batches, nested
 from shelfcast.operators.lookups import Lookup
 
@@ -37,6 +37,9 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]
 _PAGES_PER_SALT = 100
 _SALTS_PER_PARTITION = 4
 
+# The fewest and the most pages that a task should gather into sections.
+_PAGES_PER_TASK = (10_000, 100_000)
+
 _HOST_KEYS = ("host", "n_salts")
 _SECTIONS = (
     "host string, n_salts int, salt int, page_ids array<bigint>, urls array<string>, "
@@ -68,8 +71,7 @@ def extract_main_text(
     if min_tokens < 1 or not 0 < min_share <= article_share:
         raise ValueError("expected min_tokens >= 1 and 0 < min_share <= article_share")
     steps = _Steps(min_tokens, min_share, section_bytes)
-    gathered = _by_host(pages).repartition("host", "salt").sortWithinPartitions("host", "salt")
-    sections = store(map_batches(gathered, steps.nominate, _SECTIONS))
+    sections = store(map_batches(_by_host(pages), steps.nominate, _SECTIONS))
     sizes = store(sections.groupBy("host").agg(F.sum(F.size("page_ids")).alias("n_pages")))
 
     reported = _per_host(sections.select(*_HOST_KEYS, F.inline("repeats")), sizes)
@@ -89,18 +91,21 @@ def extract_main_text(
 
 
 def _by_host(pages: DataFrame) -> DataFrame:
-    """Each page's compressed lines, with its ``host`` and one of the host's ``n_salts``."""
+    """Each page's compressed lines, gathered by its ``host`` and one of the host's ``n_salts``."""
+    spark, n_pages = pages.sparkSession, pages.count()
+    n_tasks = part_count(spark, n_pages, *_PAGES_PER_TASK)
     host = F.lower(F.coalesce(F.regexp_extract("url", _HOST, 1), F.lit("")))
     named = pages.select(host.alias("host"), F.col("page_id").cast("long"), "url", "html")
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(pages.sparkSession)
-    per_salt = max(_PAGES_PER_SALT, pages.count() / most_salts)
+    most_salts = _SALTS_PER_PARTITION * max(n_tasks, shuffle_partitions(spark))
+    per_salt = max(_PAGES_PER_SALT, n_pages / most_salts)
     n_salts = F.ceil(F.count("*") / per_salt).cast("int").alias("n_salts")
     # Fewer than ``most_salts`` hosts can have more pages than one salt takes.
     large = named.groupBy("host").agg(n_salts).where("n_salts > 1")
     salted = named.join(F.broadcast(large), "host", "left").fillna({"n_salts": 1})
     salted = salted.withColumn("salt", F.pmod(F.hash("page_id", "url"), F.col("n_salts")))
     carried = ["host", "n_salts", "salt", "page_id", "url"]
-    return annotate(salted, [text_bytes("html")], _parse, "lines binary", keep=carried)
+    parsed = annotate(salted, [text_bytes("html")], _parse, "lines binary", keep=carried)
+    return parsed.repartition(n_tasks, "host", "salt").sortWithinPartitions("host", "salt")
 
 
 def _parse(html: pa.Array) -> Columns:
