@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import quality
 from shelfcast.llm.curriculum import Curriculum, plan_curriculum
-from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.decontamination import find_contamination, remove_hits
 from shelfcast.llm.expressions import text_bytes, total_length
 from shelfcast.llm.licenses import labels_of, scan_licenses
 from shelfcast.llm.main_text import extract_main_text
 from shelfcast.llm.simhash import group_near_duplicates
-from shelfcast.llm.substring_dedup import remove_repeated_passages
+from shelfcast.llm.substring_dedup import drop_repeated_passages, remove_repeated_passages
 from shelfcast.llm.token_files import read_token_files, write_token_files
-from shelfcast.llm.token_rollups import TokenRollup, count_tokens, deleted, inserted
+from shelfcast.llm.token_rollups import TokenRollup, count_tokens, deleted, inserted, revised
 from shelfcast.llm.warc import read_warc
 from shelfcast.llm.warc_derivatives import build_derivatives, write_derivatives
 from shelfcast.operators.lookups import Lookup
@@ -33,8 +33,12 @@ END_OF_DOCUMENT = 1
 SCHEDULES = ((4.5, 1.5), (0.5, 1.5), (1.5, 2.5, 1.5))
 
 
+def corpus_table_path(input_dir: str, name: str = "documents") -> str:
+    return f"{input_dir}/{name}.parquet"
+
+
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+    return spark.read.parquet(corpus_table_path(input_dir, name))
 
 
 def benchmark_decontamination(
@@ -53,6 +57,14 @@ def benchmark_decontamination(
     )
 
 
+def cut_benchmark_passages(spark: SparkSession, input_dir: str, *, window: int = 10) -> DataFrame:
+    """Give every document without the words that repeat a benchmark item, and list those items."""
+    documents = read_corpus_table(spark, input_dir)
+    benchmark = read_corpus_table(spark, input_dir, "benchmark")
+    findings = find_contamination(documents, benchmark, window=window)
+    return remove_hits(findings).drop("n_words", "hit_spans")
+
+
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the licences that each document names, and where the three core phrases stand."""
     base = F.filter("detections", lambda detection: detection["pinned"])
@@ -155,6 +167,11 @@ def substring_dedup(spark: SparkSession, input_dir: str, *, window: int = 50) ->
     )
 
 
+def cut_repeated_passages(spark: SparkSession, input_dir: str, *, window: int = 50) -> DataFrame:
+    """Give every document without the passages that an earlier document has too."""
+    return drop_repeated_passages(read_corpus_table(spark, input_dir), window=window)
+
+
 def update_token_counts(
     spark: SparkSession,
     input_dir: str,
@@ -162,16 +179,23 @@ def update_token_counts(
     *,
     tokenizer: str = TOKENIZER,
     withdraw: bool = False,
+    replaces: str | None = None,
     batch_id: str | None = None,
 ) -> DataFrame:
     """Add a folder's documents to the stored token totals, or withdraw them, at most once.
 
-    Without a ``batch_id``, the folder, the tokenizer and the direction name the batch.
+    If the folder ``replaces`` an earlier one, that is taken out in the same commit, so the totals
+    never hold both or neither. Without a ``batch_id``, the folders, the tokenizer and the kind of
+    change name the batch.
     """
+    if withdraw and replaces:
+        raise ValueError("documents that are withdrawn cannot replace others")
+    signed = revised if replaces else deleted if withdraw else inserted
+    folders = [replaces, input_dir] if replaces else [input_dir]
+    counts = (count_tokens(read_corpus_table(spark, folder), tokenizer) for folder in folders)
+    described = " ".join(map(str, [signed.__name__, *folders, tokenizer]))
     rollup = TokenRollup(spark, OutputFolder(spark, output_dir).path("token_counts"))
-    signed = deleted if withdraw else inserted
-    name = f"{signed.__name__} {input_dir} {tokenizer}" if batch_id is None else str(batch_id)
-    rollup.commit(name, signed(count_tokens(read_corpus_table(spark, input_dir), tokenizer)))
+    rollup.commit(described if batch_id is None else str(batch_id), signed(*counts))
     return rollup.totals()
 
 
@@ -184,7 +208,9 @@ JOBS = {
         quality_rules,
         simhash_near_duplicates,
         substring_dedup,
+        cut_repeated_passages,
         benchmark_decontamination,
+        cut_benchmark_passages,
         curriculum_mix,
         token_files,
         update_token_counts,

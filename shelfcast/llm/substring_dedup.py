@@ -19,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.anchors import anchor_length, find_stretches
 from shelfcast.llm.arrays import distinct, merge_intervals, ranges, run_heads
 from shelfcast.llm.blocks import ROUTED, Exchange, pack, take
-from shelfcast.llm.expressions import boxed, cut_spans, text_bytes, unboxed
+from shelfcast.llm.expressions import boxed, cut_spans, let, text_bytes, unboxed
 from shelfcast.llm.scratch import ScratchTable, part_count, store
 from shelfcast.llm.suffix_sort import SortedBucket, sort_suffixes, suffix_type
 from shelfcast.llm.tasks import BATCH_BYTES, Batches, Columns, as_list, map_batches, nested, sized
@@ -86,6 +86,40 @@ def remove_repeated_passages(
     return unboxed(joined, removed_spans=removed, kept_bytes=kept)
 
 
+def drop_repeated_passages(documents: DataFrame, *, window: int = 50) -> DataFrame:
+    """The same rows and columns, with the spans of :func:`remove_repeated_passages` cut out.
+
+    A character that a span covers only in part stays whole, so valid UTF-8 remains valid. A null
+    text stays null, and a text that is repeated from end to end becomes empty.
+    """
+    rows = boxed(documents, doc_id=F.col("doc_id"), text=F.col("text"))
+    found = remove_repeated_passages(rows.withColumn("row", _with_text(None)), window=window)
+    spans = let(text_bytes(), lambda data: _whole_characters(data, F.col("removed_spans")))
+    text = F.when(F.col("text").isNotNull(), cut_spans(text_bytes(), F.col("spans")))
+    return unboxed(found.withColumn("spans", spans).select(_with_text(text).alias("row")))
+
+
+def _with_text(text: Column | None) -> Column:
+    return F.col("row").withField("text", F.lit(text).cast("string"))
+
+
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans, shrunk to the UTF-8 characters that they cover entirely."""
+
+    def boundary(position: Column, direction: int) -> Column:
+        def is_inside(at: Column) -> Column:
+            return F.substring(data, (at + 1).cast("int"), 1).between(b"\x80", b"\xbf")
+
+        nearby = (position + direction * distance for distance in range(4))
+        return F.coalesce(*(F.when(~is_inside(at), at) for at in nearby), position)
+
+    def shrunk(span: Column) -> Column:
+        start, end = boundary(span["start"], 1), boundary(span["end"], -1)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    return F.filter(F.transform(spans, shrunk), lambda span: span["start"] < span["end"])
+
+
 class _Search:
     """The steps of the search. ``n_buckets`` is for whatever is routed by anchor or by owner.
 

@@ -65,8 +65,7 @@ def write_token_files(
     a dataset without files. A ``folder`` that holds a dataset already is refused.
     """
     spark = documents.sparkSession
-    description = Location(spark, folder) / _DESCRIPTION
-    if description.exists():
+    if holds_dataset(spark, folder):
         raise FileExistsError(f"{folder} holds a token dataset already")
     tokenizer = SharedTokenizer.load(spark, tokenizer_path)
     n_ids = max(tokenizer.vocabulary_size, end_id + 1)
@@ -90,7 +89,12 @@ def write_token_files(
         "shards": shards.name,
         "id_of_rank": id_of_rank[: np.count_nonzero(counts)].tolist(),
     }
-    description.publish_text(json.dumps(facts))
+    _description(spark, folder).publish_text(json.dumps(facts))
+
+
+def holds_dataset(spark: SparkSession, folder: str) -> bool:
+    """Whether a token dataset has been written to its end in ``folder``."""
+    return _description(spark, folder).exists()
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,10 +103,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents. ``ids`` holds the tokenizer's own ids as
     little-endian unsigned 32-bit integers. A missing or damaged file is an error.
     """
-    description = Location(spark, folder) / _DESCRIPTION
-    if not description.exists():
+    if not holds_dataset(spark, folder):
         raise FileNotFoundError(f"{folder} holds no complete token dataset")
-    facts = json.loads(description.read_text())
+    facts = json.loads(_description(spark, folder).read_text())
     if not facts["n_files"]:
         return literal_table(spark, [], _DOCUMENTS)
     files = spark.read.format("binaryFile").load(f"{folder}/{facts['shards']}")
@@ -112,6 +115,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(files.select("content"), partial(_decode_files, id_of_rank), _DOCUMENTS)
 
 
+def _description(spark: SparkSession, folder: str) -> Location:
+    return Location(spark, folder) / _DESCRIPTION
+
+
 def _in_order(documents: DataFrame, order: Sequence[Column] | None) -> DataFrame:
     chosen = [F.col("doc_id").isNull(), F.col("doc_id")] if order is None else order
     keys = {f"key_{i}": key for i, key in enumerate([*chosen, F.xxhash64("doc_id", "text")])}

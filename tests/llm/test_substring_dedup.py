@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shelfcast.llm import blocks, jobs, suffix_sort
-from shelfcast.llm.substring_dedup import remove_repeated_passages
+from shelfcast.llm.substring_dedup import drop_repeated_passages, remove_repeated_passages
 from tests.llm import brute_force, corpus
 from tests.llm.corpus import bag, documents
 from tests.test_lost_executors import losing_executors
@@ -69,3 +69,17 @@ def test_the_shortest_repeat_extra_columns_and_an_empty_table(spark):
     assert [len(row.kept_bytes) for row in sorted(result.collect())] == [80, 51, 2]
     corpus.assert_carries_extras(result, ["removed_spans"])
     assert remove_repeated_passages(frame.limit(0)).collect() == []
+
+
+def test_cut_texts_keep_whole_characters_and_all_other_columns(spark):
+    # The characters before the passage end in the same byte, and those after it start alike.
+    passage = "one passage that is long enough"
+    texts = [f"é{passage}😀", f"ĩ{passage}😁 end", passage, None, "", "日本語"]
+    remaining = [texts[0], "ĩ😁 end", "", None, "", "日本語"]
+    frame, expected = (
+        corpus.with_clashing_columns(documents(spark, list(enumerate(own))))
+        for own in (texts, remaining)
+    )
+    result = drop_repeated_passages(frame, window=20)
+    assert result.dtypes == frame.dtypes
+    assert bag(result) == bag(expected)
