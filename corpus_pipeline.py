@@ -6,15 +6,22 @@ the last return rows of ``docs`` with their columns unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.cli import main
 from shelfcast.llm import jobs
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.quality import drop_low_quality
 from shelfcast.llm.simhash import drop_near_duplicates
-from shelfcast.llm.token_files import write_token_files
+from shelfcast.llm.token_files import holds_dataset, write_token_files
 from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.receipts import run_unless_done
+
+TOKENS = "tokens"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +57,7 @@ def encode_tokens(
 
     A repeated row is written each time, and a null text as the end id alone.
     """
-    folder = OutputFolder(spark, output_dir).path("tokens")
+    folder = OutputFolder(spark, output_dir).path(TOKENS)
     # The numbers in the names of part files outgrow their padding, so length comes first.
     file = F.input_file_name()
     stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
@@ -72,10 +79,31 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     ``output_dir`` gets one table per stage and the dataset ``tokens``. Without it, they last until
     the application ends. A table without rows passes through every stage.
+
+    Started again on the same folder, the run skips each stage that finished with the same input
+    files. Finished token files are never replaced, so a folder that has them refuses other input
+    before anything in it is changed.
     """
     outputs = OutputFolder(spark, output_dir)
-    docs = jobs.read_corpus_table(spark, sf_dir)
+    is_encoded = holds_dataset(spark, outputs.path(TOKENS))
+
+    def store(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> None:
+        if is_encoded:
+            raise FileExistsError(f"{output_dir} holds token files that {name} would outdate")
+        outputs.write(name, stage(spark, docs, sf_dir))
+
+    docs, source = jobs.read_corpus_table(spark, sf_dir), jobs.corpus_table_path(sf_dir)
+    benchmark = jobs.corpus_table_path(sf_dir, "benchmark")
     *selecting, (last, encode) = STAGES
     for name, stage in selecting:
-        docs = outputs.write(name, stage(spark, docs, sf_dir))
+        inputs = [source, benchmark] if stage is decontaminate else [source]
+        source = outputs.path(name)
+        run_unless_done(outputs, name, partial(store, name, stage, docs), inputs, [source])
+        docs = outputs.read(name)
+    if is_encoded:
+        return outputs.write(last, jobs.token_inventory(spark, outputs.path(TOKENS)))
     return outputs.write(last, encode(spark, docs, sf_dir, output_dir))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
