@@ -11,7 +11,7 @@ from shelfcast.cli import build_parser, run_job
 from shelfcast.llm import jobs
 from tests.llm import corpus
 from tests.llm.corpus import ITEMS, bag, documents, prose
-from tests.support import table
+from tests.support import Stopped, stop_before_commit, table
 
 
 def write_inputs(spark, folder, frame):
@@ -54,6 +54,31 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, tokenizer_dir
     assert result.orderBy("start").select("doc_id", "ids_crc32").collect() == expected
 
 
+def test_a_stopped_run_goes_on_and_a_finished_one_refuses_other_input(spark, tmp_path):
+    rows = [(n, prose(100 + n, 200), "en", "web") for n in range(10)]
+    inputs, out = write_inputs(spark, tmp_path, documents(spark, rows)), tmp_path / "out"
+
+    def files(*names):
+        paths = (path for name in names for path in (out / name).rglob("*"))
+        return {path: path.stat().st_mtime_ns for path in paths}
+
+    with stop_before_commit("curriculum_mix/"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, inputs, str(out))
+    names = [name for name, _ in corpus_pipeline.STAGES[:4]]
+    finished = files(*names[:3])
+    result = bag(corpus_pipeline.run(spark, inputs, str(out)))
+    assert finished and files(*names[:3]) == finished
+    assert {row[0] for row in result} == set(range(10))
+
+    finished = files(*names, "tokens")
+    assert bag(corpus_pipeline.run(spark, inputs, str(out))) == result
+    leak = table(spark, [(3, rows[0][1])], ITEMS)
+    leak.write.mode("append").parquet(f"{inputs}/benchmark.parquet")
+    with pytest.raises(FileExistsError, match="benchmark_decontamination"):
+        corpus_pipeline.run(spark, inputs, str(out))
+    assert files(*names, "tokens") == finished
+
+
 def test_a_table_without_rows_passes_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, documents(spark, [])))
     assert (result.columns, result.collect()) == (["doc_id", "start", "n_tokens", "ids_crc32"], [])
