@@ -20,8 +20,7 @@ from shelfcast.llm.simhash import group_near_duplicates
 from shelfcast.llm.substring_dedup import drop_repeated_passages, remove_repeated_passages
 from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.token_rollups import TokenRollup, count_tokens, deleted, inserted, revised
-from shelfcast.llm.warc import read_warc
-from shelfcast.llm.warc_derivatives import build_derivatives, write_derivatives
+from shelfcast.llm.warc_derivatives import derive_from_files, write_derivatives
 from shelfcast.operators.lookups import Lookup
 from shelfcast.sources.outputs import OutputFolder
 
@@ -92,7 +91,7 @@ def warc_derivatives(
 ) -> DataFrame:
     """Write metadata and text records for the WARC files of a folder, and list them."""
     folder = OutputFolder(spark, output_dir).path("derivatives")
-    write_derivatives(build_derivatives(read_warc(spark, input_dir)), folder)
+    write_derivatives(derive_from_files(spark, input_dir), folder)
     return spark.read.parquet(f"{folder}/index")
 
 

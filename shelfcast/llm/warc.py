@@ -7,7 +7,7 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -19,6 +19,9 @@ from shelfcast.llm.tasks import BATCH_BYTES, Batches, Columns, map_batches
 
 Headers = Sequence[tuple[str, str]]
 
+# The file, the offset and the bytes of a record.
+PlacedRecord = tuple[str, int, bytes]
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _INFLATED_AT_ONCE = 1 << 14
@@ -34,6 +37,8 @@ _LOOKAHEAD = 4 << 20
 # No row holds more, so a reader does not wait for the end of a block that claims to be longer.
 _MAX_ROW_BYTES = 2**31 - 1
 
+_WHOLE_FILE_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class Record:
@@ -96,7 +101,9 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
     return value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def read_warc(spark: SparkSession, path: str, *, whole_file_bytes: int = 64 << 20) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, *, whole_file_bytes: int = _WHOLE_FILE_BYTES
+) -> DataFrame:
     """The ``file``, ``offset`` and bytes of each ``record`` in plain or gzipped WARC files.
 
     In a gzipped file, the offset is that of the record's gzip member. Damaged stretches come back
@@ -106,12 +113,31 @@ def read_warc(spark: SparkSession, path: str, *, whole_file_bytes: int = 64 << 2
     through Arrow's file systems, so memory follows the largest record and not the largest file.
     The rows are the same either way.
     """
+    schema = "file string, offset bigint, record binary"
+    return map_warc(spark, path, lambda *row: [row], schema, whole_file_bytes=whole_file_bytes)
+
+
+def map_warc(
+    spark: SparkSession,
+    path: str,
+    rows_of: Callable[[str, int, bytes], Iterable[tuple]],
+    schema: str,
+    *,
+    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The ``rows_of`` each row of :func:`read_warc`, made in the worker that reads the record."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for records in _records_of_files(batches):
+            if rows := [row for record in records for row in rows_of(*record)]:
+                yield list(zip(*rows))
+
     # A filter on file metadata prunes the listing, so no task is started for the other files.
     files, length = spark.read.format("binaryFile").load(path), F.col("_metadata.file_size")
     small = files.where(length <= whole_file_bytes).select("path", "content")
     large = files.where(length > whole_file_bytes).select("path", "_metadata.file_path")
     listed = small.unionByName(large, allowMissingColumns=True)
-    return map_batches(listed, _split_files, "file string, offset bigint, record binary")
+    return map_batches(listed, run, schema)
 
 
 def write_warc(records: DataFrame, path: str, *, records_per_file: int = 20_000) -> None:
@@ -229,7 +255,7 @@ def _inflate_member(window: _Window) -> Iterator[bytes]:
         yield window.take_damage(_NEXT_MEMBER)
 
 
-def _split_files(batches: Batches) -> Iterator[Columns]:
+def _records_of_files(batches: Batches) -> Iterator[list[PlacedRecord]]:
     for batch in batches:
         for path, content, uri in zip(batch["path"].to_pylist(), *batch.columns[1:]):
             chunks = [content.as_buffer()] if content.is_valid else read_chunks(uri.as_py())
@@ -238,7 +264,6 @@ def _split_files(batches: Batches) -> Iterator[Columns]:
                 rows.append((path, offset, record))
                 n_bytes += len(record)
                 if n_bytes >= BATCH_BYTES:
-                    yield list(zip(*rows))
+                    yield rows
                     rows, n_bytes = [], 0
-            if rows:
-                yield list(zip(*rows))
+            yield rows

@@ -13,13 +13,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.html_parsing import Page
 from shelfcast.llm.http_responses import Response
 from shelfcast.llm.tasks import BATCH_BYTES, Batches, Columns, as_list, map_batches, sized
-from shelfcast.llm.warc import GzipWriter, Record, by_name, digest, digest_matches
+from shelfcast.llm.warc import GzipWriter, Record, by_name, digest, digest_matches, map_warc
 from shelfcast.sources.filesystem import Location
 
 # The attribute through which each kind of element links to something.
@@ -68,6 +68,14 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     return map_batches(records.select(content.alias("record"), *place), _derive_batches, _DERIVED)
 
 
+def derive_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`build_derivatives` for all records of the WARC files at ``path``.
+
+    Each response is converted where it is read, which spares it a trip to the JVM and back.
+    """
+    return map_warc(spark, path, _derive, _DERIVED)
+
+
 def write_derivatives(derived: DataFrame, folder: str, *, file_bytes: int = 64 << 20) -> None:
     """Store gzipped WARC files in ``metadata`` and ``conversion``, and an ``index``, in one pass.
 
@@ -96,12 +104,12 @@ def _write_batches(uri: str, file_bytes: int, batches: Batches) -> Iterator[Colu
 
 def _derive_batches(batches: Batches) -> Iterator[Columns]:
     for batch in sized(batches, BATCH_BYTES):
-        sources = zip(as_list(batch["record"]), as_list(batch["file"]), batch["offset"].to_pylist())
+        sources = zip(as_list(batch["file"]), batch["offset"].to_pylist(), as_list(batch["record"]))
         if rows := [row for source in sources for row in _derive(*source)]:
             yield list(zip(*rows))
 
 
-def _derive(data: bytes, file: str | None, offset: int | None) -> Iterator[_Row]:
+def _derive(file: str | None, offset: int | None, data: bytes) -> Iterator[_Row]:
     try:
         source = Record.parse(data)
     except ValueError as error:

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from shelfcast.llm import http_responses, jobs
 from shelfcast.llm.http_responses import Response
 from shelfcast.llm.warc import Record, by_name, read_warc, split_records, write_warc
-from shelfcast.llm.warc_derivatives import build_derivatives, write_derivatives
+from shelfcast.llm.warc_derivatives import build_derivatives, derive_from_files, write_derivatives
 from tests.llm import corpus
 from tests.llm.corpus import bag
 from tests.support import table
@@ -227,3 +227,13 @@ def test_the_job_goes_from_archives_to_archives(spark, tmp_path):
     parsed = [Record.parse(row.record) for row in stored]
     texts = {by_name(derived.headers)["warc-refers-to"]: derived.block for derived in parsed}
     assert texts == {f"<urn:test:{n}>": b"page %d" % n for n in range(4)}
+
+
+def test_deriving_while_reading_gives_the_rows_of_the_two_steps(spark, tmp_path):
+    sources = [record(n, HEAD + PAGE.encode()) + b"\r\n\r\n" for n in range(3)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, sources)))
+    (tmp_path / "b.warc").write_bytes(b"no record\n" + sources[0] + sources[1][:-20])
+    (tmp_path / "empty.warc").write_bytes(b"")
+    derived = derive_from_files(spark, str(tmp_path))
+    assert bag(derived) == bag(build_derivatives(read_warc(spark, str(tmp_path))))
+    assert bag(derived.select("warc_type")) == {("metadata",): 4, ("conversion",): 4, (None,): 2}
