@@ -8,10 +8,12 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.operators import frames
 from shelfcast.sources.filesystem import Location
 
 # Makes every lookup count as large, so that small tables take the paths that huge ones take.
@@ -75,6 +77,14 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_per_task(n_rows):
+    """Make small tables need more tasks than there are cores, as huge ones do."""
+    with mock.patch.object(frames, "_ROWS_PER_TASK", n_rows):
+        with mock.patch.object(SparkContext, "defaultParallelism", 2):
+            yield
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 
