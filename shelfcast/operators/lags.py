@@ -6,15 +6,16 @@ their size depends on the weeks and routes of one product and client, not on its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HIERARCHY, LOG_DEMAND, PAIR, WEEK
 from shelfcast.functions.keys import all_known
-from shelfcast.operators.frames import SENTINEL
-from shelfcast.operators.lookups import Lookup
+from shelfcast.operators.frames import SENTINEL, stack
+from shelfcast.operators.lookups import Lookup, aggregate_in_parts
 from shelfcast.operators.periods import earlier_periods
 from shelfcast.operators.statistics import count_values, describe_counts
 from shelfcast.sources.scratch import with_known_size
@@ -74,10 +75,16 @@ def lagged_median_encoding(
     if not lags or min(lags) < 1:
         raise ValueError(f"expected lags of at least one week, got {lags!r}")
     groups = [*keys, WEEK]
-    counts = count_values(history.where(all_known(keys)), groups, LOG_DEMAND).repartition(*keys)
-    medians = describe_counts(counts, groups, ["median"], few_values=True)
+    count = partial(count_values, keys=groups, value=LOG_DEMAND)
+    parts = aggregate_in_parts(history.where(all_known(keys)), keys, count)
     names = {lag: f"lag{lag}_median" for lag in lags}
-    lookup = (
+    lookup = stack(_lagged_medians(counts, keys, names) for counts in parts)
+    return Lookup(groups, lookup, dict.fromkeys(names.values(), SENTINEL))
+
+
+def _lagged_medians(counts: DataFrame, keys: Sequence[str], names: Mapping[int, str]) -> DataFrame:
+    medians = describe_counts(counts, [*keys, WEEK], ["median"], few_values=True)
+    return (
         medians.withColumn("lag", F.explode(F.lit(list(names))))
         .groupBy(*keys, F.try_add(WEEK, "lag").alias(WEEK))
         .agg(
@@ -87,7 +94,6 @@ def lagged_median_encoding(
             )
         )
     )
-    return Lookup(groups, lookup, dict.fromkeys(names.values(), SENTINEL))
 
 
 def smooth_weeks(history: DataFrame, keys: Sequence[str], weight: float) -> DataFrame:
