@@ -26,6 +26,7 @@ def test_only_hot_keys_are_aggregated_before_their_shuffle(spark):
     ("job", "sql"),
     [
         (encoding.recent_week_medians, encoding_sql.RECENT_WEEK_MEDIANS),
+        (encoding.hierarchy_lookups, encoding_sql.HIERARCHY_LOOKUPS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
