@@ -7,6 +7,8 @@ from shelfcast.operators.lookups import aggregate_in_parts
 from shelfcast.plans import (
     encoding,
     encoding_sql,
+    preparation,
+    preparation_sql,
 )
 from tests.support import assert_matches_sql, plan_of, recording_writes, rows_of, rows_per_task
 
@@ -27,6 +29,7 @@ def test_only_hot_keys_are_aggregated_before_their_shuffle(spark):
     [
         (encoding.recent_week_medians, encoding_sql.RECENT_WEEK_MEDIANS),
         (encoding.hierarchy_lookups, encoding_sql.HIERARCHY_LOOKUPS),
+        (preparation.prepare_tables, preparation_sql.PREPARED_TABLES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
