@@ -112,3 +112,19 @@ def test_the_top_of_a_hot_key_is_cut_before_the_shuffle(spark):
 def test_a_lookup_needs_a_list_of_keys(spark, keys):
     with pytest.raises(ValueError, match="non-empty list"):
         Lookup(keys, spark.range(1))
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("threshold", ["16", "4k"])
+def test_rows_that_cannot_match_are_sieved_out_before_the_shuffle(spark, match_nulls, threshold):
+    rows = skewed_rows(spark)
+    known = materialize(rows.where("id % 2 = 0").select("key").distinct())
+    twin = known.toDF("twin")
+    same = rows.key.eqNullSafe(twin.twin) if match_nulls else rows.key == twin.twin
+    lookup = Lookup(["key"], known, match_nulls=match_nulls)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for how, pick in (("left_semi", lookup.matching), ("left_anti", lookup.not_matching)):
+            picked = pick(rows)
+            before_the_sieve, sieve, _ = plan_of(picked).partition("BroadcastHashJoin")
+            assert sieve and "SortMergeJoin" in before_the_sieve
+            assert_same_table(picked, rows.join(twin, same, how))
