@@ -12,10 +12,10 @@ from shelfcast.functions.demand import root_error, squared_error
 from shelfcast.models.baseline import BaselineModel, grain_name
 from shelfcast.operators.encoders import mean_encoding, week_median_encoding
 from shelfcast.operators.evaluation import ERROR_TOTALS, error_report, error_totals
-from shelfcast.operators.frames import add_up
+from shelfcast.operators.frames import add_up, stack
 from shelfcast.operators.joins import attach
 from shelfcast.operators.lags import mean_before, overall_mean_before, weekly_totals
-from shelfcast.operators.lookups import Lookup, apply_all
+from shelfcast.operators.lookups import Lookup, aggregate_in_parts, apply_all
 from shelfcast.operators.periods import LAST_KNOWN_WEEK, known_and_tested, with_all_periods
 from shelfcast.operators.ranking import top_per_key
 from shelfcast.plans.inputs import read_labelled_history, read_products
@@ -96,12 +96,9 @@ def rolling_backtest(
         raise ValueError(f"expected horizons of at least one week, got {horizons!r}")
     history = read_labelled_history(spark, data_dir)
     n_rows = F.col("n_rows")
-    pairs = history.groupBy(*PAIR, WEEK).agg(
-        F.count("*").alias("n_rows"),
-        F.sum(LOG_DEMAND).alias("total"),
-        F.var_pop(LOG_DEMAND).alias("variance"),
-    )
-    pairs = pairs.withColumn("pair", F.array(*(mean_before(PAIR, gap) for gap in horizons)))
+    known_means = F.array(*(mean_before(PAIR, gap) for gap in horizons))
+    parts = aggregate_in_parts(history, PAIR, _pair_weeks)
+    pairs = stack(weeks.withColumn("pair", known_means) for weeks in parts)
     answers = apply_all(pairs, _fallbacks_by_week(history, horizons))
     per_horizon = F.arrays_zip(F.lit(horizons).alias("horizon"), "pair", "product", "global")
     miss = F.coalesce("pair", "product", "global") - F.col("total") / n_rows
@@ -124,6 +121,14 @@ def rolling_backtest(
     )
 
 
+def _pair_weeks(history: DataFrame) -> DataFrame:
+    return history.groupBy(*PAIR, WEEK).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(LOG_DEMAND).alias("total"),
+        F.var_pop(LOG_DEMAND).alias("variance"),
+    )
+
+
 def _fallbacks_by_week(history: DataFrame, horizons: Sequence[int]) -> list[Lookup]:
     """Per product and week: the ``product`` and the ``global`` mean known at each horizon."""
     weekly = with_known_size(weekly_totals(history, ["product_id"]))

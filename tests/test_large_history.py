@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.lookups import aggregate_in_parts
 from shelfcast.plans import (
+    backtests,
+    backtests_sql,
     encoding,
     encoding_sql,
     preparation,
@@ -30,6 +32,7 @@ def test_only_hot_keys_are_aggregated_before_their_shuffle(spark):
         (encoding.recent_week_medians, encoding_sql.RECENT_WEEK_MEDIANS),
         (encoding.hierarchy_lookups, encoding_sql.HIERARCHY_LOOKUPS),
         (preparation.prepare_tables, preparation_sql.PREPARED_TABLES),
+        (backtests.rolling_backtest, backtests_sql.ROLLING_BACKTEST),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
