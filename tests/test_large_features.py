@@ -1,9 +1,12 @@
 """Features from statistics that are too large to broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.features import FeatureModel
+from shelfcast.operators.lookups import Lookup, apply_all, apply_nested
 from shelfcast.plans.preparation import stage_enriched_history
 from shelfcast.sources.outputs import OutputFolder
 from tests.support import NO_BROADCASTS, assert_same_table, plan_of, rows_per_task, session_settings
@@ -37,3 +40,26 @@ def test_attributes_that_vary_within_an_id_stay_with_their_rows(spark, history,
     expected = model.transform(varied).toArrow()
     with session_settings(spark, NO_BROADCASTS):
         assert_same_table(model.transform(varied), expected)
+
+
+def test_many_rows_meet_all_statistics_of_their_client_in_one_shuffle(spark, history, model):
+    history = history.where("NOT client_id <=> -1")
+    with rows_per_task(history.count() // 3), session_settings(spark, NO_BROADCASTS):
+        plan = plan_of(model.transform(history))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*client_id", plan)) == 1
+
+
+def test_nested_lookups_spread_hot_keys_and_append_what_joins_would(spark):
+    line_no = F.col("line_no")
+    first = F.when(line_no % 2 == 0, 0).when(line_no % 97 > 0, line_no % 50)
+    second = F.when(line_no % 3 > 0, 0).when(line_no % 89 > 0, line_no % 11)
+    keys = {"a": first, "b": second, "c": F.when(line_no % 7 > 0, line_no % 7).cast("int")}
+    rows = spark.range(30_000).toDF("line_no").withColumns(keys)
+    known = rows.where("line_no < 200 AND line_no % 5 > 0 OR line_no = 10")
+    lookups = [
+        Lookup(own, known.groupBy(*own).agg(F.sum("line_no").alias(name)), {name: -1})
+        for name, own in {"by_a": ["a"], "by_b": ["b", "a"], "by_c": ["a", "b", "c"]}.items()
+    ]
+    merged = apply_nested(rows, lookups, list(keys), n_tasks=20)
+    assert_same_table(merged, apply_all(rows, lookups))
+    assert max(n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()) < 6_000
