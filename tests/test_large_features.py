@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models.features import FeatureModel
+from shelfcast.models.features import FeatureModel, _category_statistics
 from shelfcast.operators.lookups import Lookup, apply_all, apply_nested
 from shelfcast.plans.preparation import stage_enriched_history
 from shelfcast.sources.outputs import OutputFolder
@@ -63,3 +63,11 @@ def test_nested_lookups_spread_hot_keys_and_append_what_joins_would(spark):
     merged = apply_nested(rows, lookups, list(keys), n_tasks=20)
     assert_same_table(merged, apply_all(rows, lookups))
     assert max(n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()) < 6_000
+
+
+def test_client_statistics_of_a_long_history_are_learned_in_tasks_sized_by_rows(history):
+    with rows_per_task(history.count() // 3):
+        statistics = _category_statistics(history)
+    sized = re.findall(r"hashpartitioning\((\w+)#.*REPARTITION_BY_NUM", plan_of(statistics))
+    assert sorted(sized) == ["client_id", "client_name"]
+    assert_same_table(statistics, _category_statistics(history))
