@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.labels import attach_labels
-from tests.support import NO_BROADCASTS, plan_of, rows_of, rows_per_task, session_settings
+from shelfcast.plans import features, features_sql
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    plan_of,
+    recording_writes,
+    rows_of,
+    rows_per_task,
+    session_settings,
+)
 
 
 def test_many_rows_get_checked_labels_without_being_sorted(spark):
@@ -18,3 +27,11 @@ def test_many_rows_get_checked_labels_without_being_sorted(spark):
             attach_labels(features, target.where("line_no != 7")).collect()
         with pytest.raises(Exception, match="row 7 has several labels"):
             attach_labels(features, target.union(target.where("line_no = 7"))).collect()
+
+
+def test_the_training_matrix_pairs_labels_only_for_its_result(spark, awkward_dir):
+    with rows_per_task(300), session_settings(spark, NO_BROADCASTS):
+        with recording_writes() as written:
+            matrix = features.training_matrix(spark, awkward_dir)
+        assert not [plan for _, plan in written if "hashpartitioning(line_no" in plan]
+        assert_matches_sql(matrix, awkward_dir, features_sql.TRAINING_MATRIX)
