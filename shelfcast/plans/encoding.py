@@ -16,7 +16,7 @@ from shelfcast.functions.demand import to_log
 from shelfcast.models.features import LEVEL_FEATURES, load_hierarchy, store_hierarchy
 from shelfcast.models.key_statistics import KeyStatistics
 from shelfcast.operators.encoders import category_encoding, mean_encoding, week_median_encoding
-from shelfcast.operators.frames import stack_sides
+from shelfcast.operators.frames import stack_sides, task_count
 from shelfcast.operators.joins import require_keys
 from shelfcast.operators.lags import expanding_encodings, lagged_median_encoding
 from shelfcast.operators.lookups import apply_all
@@ -122,7 +122,8 @@ def encode_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the mean and latest-week median of all four hierarchy levels to every request."""
     folder = OutputFolder(spark)
     store_hierarchy(read_labelled_history(spark, data_dir), folder)
-    encoded = apply_all(read_table(spark, data_dir, REQUESTS), load_hierarchy(folder))
+    requests, levels = read_table(spark, data_dir, REQUESTS), load_hierarchy(folder)
+    encoded = apply_all(requests, levels, task_count(requests, *(each.table for each in levels)))
     return encoded.select("id", *LEVEL_FEATURES)
 
 

@@ -12,7 +12,15 @@ from shelfcast.plans import (
     preparation,
     preparation_sql,
 )
-from tests.support import assert_matches_sql, plan_of, recording_writes, rows_of, rows_per_task
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    plan_of,
+    recording_writes,
+    rows_of,
+    rows_per_task,
+    session_settings,
+)
 
 
 def test_only_hot_keys_are_aggregated_before_their_shuffle(spark):
@@ -41,3 +49,10 @@ def test_a_job_sizes_its_tasks_by_rows(spark, medium_dir, job, sql):
         result = job(spark, medium_dir)
     assert "REPARTITION_BY_NUM" in "".join([plan_of(result), *(plan for _, plan in written)])
     assert_matches_sql(result, medium_dir, sql)
+
+
+def test_few_requests_meet_a_large_hierarchy_in_tasks_sized_by_both(spark, medium_dir):
+    with rows_per_task(15_000), session_settings(spark, NO_BROADCASTS):
+        encoded = encoding.encode_hierarchy(spark, medium_dir)
+        assert plan_of(encoded).count("REPARTITION_BY_NUM") == 4
+        assert_matches_sql(encoded, medium_dir, encoding_sql.REQUEST_HIERARCHY_FEATURES)
