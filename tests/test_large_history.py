@@ -12,6 +12,9 @@ from shelfcast.plans import (
     preparation,
     preparation_sql,
 )
+from shelfcast.sources.booked_history import BookedHistory
+from shelfcast.sources.schemas import HISTORY
+from shelfcast.sources.tables import read_table
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
@@ -56,3 +59,16 @@ def test_few_requests_meet_a_large_hierarchy_in_tasks_sized_by_both(spark, mediu
         encoded = encoding.encode_hierarchy(spark, medium_dir)
         assert plan_of(encoded).count("REPARTITION_BY_NUM") == 4
         assert_matches_sql(encoded, medium_dir, encoding_sql.REQUEST_HIERARCHY_FEATURES)
+
+
+def test_history_is_booked_by_week_without_being_sorted(spark, small_dir, tmp_path):
+    history, booked = read_table(spark, small_dir, HISTORY), BookedHistory(spark, str(tmp_path))
+    settings_before = spark.conf.getAll
+    booked.book(history)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.getAll == settings_before
+    per_week = [rows_of(rows.groupBy("week_num").count()) for rows in (booked.read(), history)]
+    assert per_week[0] == per_week[1]
