@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DEMAND, KEYS, MEASURES, WEEK
 from shelfcast.operators.frames import add_up, stack
+from shelfcast.operators.lookups import aggregate_in_parts
 from shelfcast.operators.periods import list_periods
 from shelfcast.operators.revisions import revised_keys, superseding
 from shelfcast.sources.filesystem import Location
@@ -36,6 +38,9 @@ _TOTALS = ("n_rows", "n_revised", *_UNIT_TOTALS)
 _BUCKET = "bucket"
 _MAX_BUCKETS_PER_WEEK = 4096
 
+# A bucket is added up in slices of about this size. Each task gets several, so tasks come out even.
+_ROWS_PER_SLICE = 62_500
+
 
 def stream_latest_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
@@ -149,9 +154,14 @@ def _booked_totals(
         history = read_table(folder.spark, data_dir, HISTORY)
         largest_week = history.groupBy(WEEK).count().agg(F.max("count")).first()[0] or 1
         per_week = min(math.ceil(largest_week / rows_per_bucket), _MAX_BUCKETS_PER_WEEK)
-        per_key = add_up(_contributions(history, +1, revised=False), KEYS, _TOTALS)
-        bucketed = per_key.withColumn(_BUCKET, bucket(per_week)).hint("rebalance", _BUCKET)
-        folder.write("booked_totals", bucketed, [_BUCKET])
+        n_slices = math.ceil(largest_week / per_week / _ROWS_PER_SLICE)
+        # A slice lies within one bucket, so one shuffle serves both for adding up and for writing.
+        sliced = _contributions(history, +1, revised=False).withColumn(
+            "slice", bucket(per_week * n_slices)
+        )
+        by_key = partial(add_up, keys=["slice", *KEYS], totals=_TOTALS)
+        per_key = stack(aggregate_in_parts(sliced, ["slice"], by_key)).drop("slice")
+        folder.write("booked_totals", per_key.withColumn(_BUCKET, bucket(per_week)), [_BUCKET])
         layout.publish_text(str(per_week))
     return folder.read("booked_totals"), bucket(int(layout.read_text()))
 

@@ -15,6 +15,7 @@ from shelfcast.plans import (
 from shelfcast.sources.booked_history import BookedHistory
 from shelfcast.sources.schemas import HISTORY
 from shelfcast.sources.tables import read_table
+from shelfcast.streaming import revisions, revisions_sql
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
@@ -72,3 +73,11 @@ def test_history_is_booked_by_week_without_being_sorted(spark, small_dir, tmp_pa
     assert spark.conf.getAll == settings_before
     per_week = [rows_of(rows.groupBy("week_num").count()) for rows in (booked.read(), history)]
     assert per_week[0] == per_week[1]
+
+
+def test_booked_totals_are_added_up_and_bucketed_in_one_shuffle(spark, small_dir):
+    with rows_per_task(1_000), recording_writes() as written:
+        totals = revisions.stream_revised_totals(spark, small_dir, rows_per_bucket=200)
+    (plan,) = [plan for _, plan in written if "demand_history" in plan]
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+    assert_matches_sql(totals, small_dir, revisions_sql.REVISED_TOTALS)
