@@ -71,3 +71,21 @@ def test_client_statistics_of_a_long_history_are_learned_in_tasks_sized_by_rows(
     sized = re.findall(r"hashpartitioning\((\w+)#.*REPARTITION_BY_NUM", plan_of(statistics))
     assert sorted(sized) == ["client_id", "client_name"]
     assert_same_table(statistics, _category_statistics(history))
+
+
+def test_a_large_lookup_leaves_behind_the_entries_that_few_rows_do_not_ask_for(spark):
+    entries = spark.range(20_000).selectExpr("id % 100 AS a", "id DIV 100 AS b", "id AS value")
+    rows = spark.range(300).selectExpr("nullif(id % 120, 7) AS a", "id % 50 AS b")
+    lookup = Lookup(["a", "b"], entries, {"value": -1})
+    narrowed = lookup.narrowed_to(rows, ["a", "b"])
+    assert narrowed.table.count() < 2_000
+    assert_same_table(narrowed.apply(rows), lookup.apply(rows))
+
+
+def test_few_rows_get_the_same_features_from_narrowed_statistics(spark, history, model):
+    few = history.where("NOT client_id <=> -1 AND line_no % 23 = 0")
+    expected = model.transform(few).toArrow()
+    with rows_per_task(100), session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 500}):
+        encoded = model.transform(few)
+        assert "bit_or" in plan_of(encoded)
+        assert_same_table(encoded, expected)
