@@ -1,10 +1,15 @@
 """Pairing very many rows with their labels."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.boosting import BoostedModel, BoostSettings
+from shelfcast.models.features import MODEL_INPUTS
 from shelfcast.operators.labels import attach_labels
 from shelfcast.plans import features, features_sql
+from shelfcast.plans.boosting import train_on_labels
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
@@ -35,3 +40,22 @@ def test_the_training_matrix_pairs_labels_only_for_its_result(spark, awkward_dir
             matrix = features.training_matrix(spark, awkward_dir)
         assert not [plan for _, plan in written if "hashpartitioning(line_no" in plan]
         assert_matches_sql(matrix, awkward_dir, features_sql.TRAINING_MATRIX)
+
+
+def test_training_rewrites_wide_rows_only_if_the_target_changes_a_label(spark):
+    target = spark.range(4).selectExpr("id AS line_no", "6 AS week_num", "id / 2 AS log_demand")
+    wide = target.withColumns(dict.fromkeys(MODEL_INPUTS, F.lit(6)))
+
+    def labels_and_writes(target):
+        def labels(fit_rows, *_):
+            return [label for _, label in rows_of(fit_rows.select("line_no", "log_demand"))]
+
+        with mock.patch.object(BoostedModel, "fit", labels), recording_writes() as written:
+            return train_on_labels(wide, target, [6], BoostSettings()), len(written)
+
+    assert labels_and_writes(target) == ([0, 0.5, 1, 1.5], 0)
+    assert labels_and_writes(target.replace(0.5, 9.0, "log_demand")) == ([0, 9, 1, 1.5], 1)
+    with pytest.raises(Exception, match="row 2 has no label"):
+        labels_and_writes(target.where("line_no != 2"))
+    with pytest.raises(Exception, match="row 2 has several labels"):
+        labels_and_writes(target.union(target.where("line_no = 2")))
