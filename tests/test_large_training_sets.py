@@ -1,7 +1,32 @@
 """What the jobs around the boosted model shuffle, store and read on the way to their rows."""
 
-from shelfcast.plans.boosting import read_training_sets
-from tests.support import recording_writes
+from shelfcast.models.features import MODEL_INPUTS
+from shelfcast.plans.boosting import read_training_sets, training_sets
+from shelfcast.plans.features import encode_holdout
+from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.scratch import materialize
+from tests.support import assert_same_table, recording_writes, rows_per_task, session_settings
+
+
+def enriched_history(spark):
+    """Made-up deliveries to many clients, but of few products, routes and depots."""
+    keys = spark.range(30_000, numPartitions=2).selectExpr(
+        "id AS line_no",
+        "int(3 + id % 7) AS week_num",
+        "id % 3 AS depot_id",
+        "1L AS channel_id",
+        "nullif(id % 4, 3) AS route_id",
+        "if(id % 97 = 0, NULL, xxhash64(id DIV 3 % 6000)) AS client_id",
+        "id % 5 AS product_id",
+        "ln(1 + id % 11) AS log_demand",
+    )
+    attributes = (
+        *(f"string(product_id % 2) AS {name}" for name in ("short_name", "brand")),
+        *(f"product_id / 2 AS {name}" for name in ("weight", "pieces", "weight_per_piece")),
+        *(f"string(nullif(depot_id, 1)) AS {name}" for name in ("town", "state")),
+        "string(client_id) AS client_name",
+    )
+    return materialize(keys.selectExpr("*", *attributes))
 
 
 def test_training_sets_are_built_without_sales_and_returns(spark, awkward_dir):
@@ -9,3 +34,15 @@ def test_training_sets_are_built_without_sales_and_returns(spark, awkward_dir):
         read_training_sets(spark, awkward_dir, (3, 4, 5), (6, 7))
     (enriching,) = [plan for _, plan in written if "demanda_uni_equil" in plan]
     assert "venta" not in enriching and "proxima" not in enriching
+
+
+def test_many_training_rows_are_stored_without_the_features_of_small_lookups(spark):
+    history = enriched_history(spark)
+    expected = encode_holdout(history, OutputFolder(spark), (3, 4, 5))
+    small_only = {"spark.sql.autoBroadcastJoinThreshold": "30k"}
+    with rows_per_task(12_000), session_settings(spark, small_only):
+        fitting, validating = training_sets(history, (3, 4, 5), (6, 7))
+    one_per_table = {path.rpartition("/")[0]: path for path in fitting.inputFiles()}
+    assert max(len(spark.read.parquet(path).columns) for path in one_per_table.values()) < 30
+    columns = "line_no", "log_demand", *MODEL_INPUTS
+    assert_same_table(fitting.union(validating), expected.select(*columns))
