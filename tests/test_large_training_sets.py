@@ -5,7 +5,13 @@ from shelfcast.plans.boosting import read_training_sets, training_sets
 from shelfcast.plans.features import encode_holdout
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.scratch import materialize
-from tests.support import assert_same_table, recording_writes, rows_per_task, session_settings
+from tests.support import (
+    assert_same_table,
+    recording_writes,
+    records_read,
+    rows_per_task,
+    session_settings,
+)
 
 
 def enriched_history(spark):
@@ -46,3 +52,10 @@ def test_many_training_rows_are_stored_without_the_features_of_small_lookups(spa
     assert max(len(spark.read.parquet(path).columns) for path in one_per_table.values()) < 30
     columns = "line_no", "log_demand", *MODEL_INPUTS
     assert_same_table(fitting.union(validating), expected.select(*columns))
+
+
+def test_a_pass_over_one_training_set_reads_no_row_of_the_other(spark):
+    for rows in training_sets(enriched_history(spark), (3, 4, 5), (6, 7)):
+        before = records_read(spark)
+        n_rows = len(rows.toArrow())
+        assert records_read(spark) - before == n_rows > 0
