@@ -1,11 +1,15 @@
 """What the jobs around the boosted model shuffle, store and read on the way to their rows."""
 
+from unittest import mock
+
 from shelfcast.models.features import MODEL_INPUTS
+from shelfcast.plans import features, features_sql
 from shelfcast.plans.boosting import read_training_sets, training_sets
 from shelfcast.plans.features import encode_holdout
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.scratch import materialize
 from tests.support import (
+    assert_matches_sql,
     assert_same_table,
     recording_writes,
     records_read,
@@ -59,3 +63,13 @@ def test_a_pass_over_one_training_set_reads_no_row_of_the_other(spark):
         before = records_read(spark)
         n_rows = len(rows.toArrow())
         assert records_read(spark) - before == n_rows > 0
+
+
+def test_correlations_store_only_the_weeks_and_columns_that_they_are_about(spark, awkward_dir):
+    folder = OutputFolder(spark)
+    with mock.patch.object(features, "OutputFolder", return_value=folder):
+        correlations = features.feature_target_correlation(spark, awkward_dir)
+    stored = folder.read("enriched_history")
+    assert {row.week_num for row in stored.collect()} == {3, 4, 5, 6, 7}
+    assert not [name for name in stored.columns if name.startswith(("sales", "returns"))]
+    assert_matches_sql(correlations, awkward_dir, features_sql.FEATURE_TARGET_CORRELATION)
